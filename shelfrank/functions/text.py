@@ -9,9 +9,10 @@ from shelfrank.functions.numbers import if_finite
 
 # Padding is every character up to U+0020. No-break and full-width spaces are content.
 _PADDING = "".join(map(chr, range(0x21)))
-# Spark's casts also accept padding, "NaN", "4d" and hexadecimal, so the shape is checked first.
-_INTEGER = r"\A[+-]?[0-9]++\z"
-_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_ANY_PADDING = r"[\x00-\x20]*+"
+# Spark's casts always skip padding and also accept "NaN", "4d" and hexadecimal, so the shape is checked first.
+_INTEGER = r"[+-]?[0-9]++"
+_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
 def trim(text: Column | str) -> Column:
@@ -24,16 +25,26 @@ def split_fields(text: Column | str, separator: str, needed: int | None = None)
     return F.split(text, re.escape(separator), -1 if needed is None else needed + 1)
 
 
-def to_integer(text: Column) -> Column:
+def to_text(text: Column, padded: bool = False) -> Column:
+    """The text itself, without its padding if it may be ``padded``."""
+    return trim(text) if padded else text
+
+
+def to_integer(text: Column, padded: bool = False) -> Column:
     """An optional sign and ASCII digits, within 64 bits."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+    return F.when(_has_shape(text, _INTEGER, padded), text.try_cast("bigint"))
 
 
-def to_decimal(text: Column) -> Column:
+def to_decimal(text: Column, padded: bool = False) -> Column:
     """A finite number with optional sign, point and exponent. Adding zero turns ``-0`` into ``0``."""
-    return F.when(text.rlike(_DECIMAL), if_finite(text.try_cast("double")) + 0.0)
+    return F.when(_has_shape(text, _DECIMAL, padded), if_finite(text.try_cast("double")) + 0.0)
 
 
 def labels(text: Column | str) -> Column:
     """The distinct, trimmed, non-empty labels of a ``|``-joined list."""
     return F.array_remove(F.array_distinct(F.transform(split_fields(text, "|"), trim)), "")
+
+
+def _has_shape(text: Column, shape: str, padded: bool) -> Column:
+    padding = _ANY_PADDING if padded else ""
+    return text.rlike(rf"\A{padding}{shape}{padding}\z")

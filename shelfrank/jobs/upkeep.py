@@ -42,7 +42,7 @@ def import_recent_lists(store: Store, count: int = LiveParams.recent_count) -> D
     """Store the cache entries that live scoring reads as typed rows; quarantine stray keys and bad entries."""
     lists = recents.with_user(store.read(tables.RECENT_LISTS))
     stray = lists.where(F.isnull("user_id")).select("list_key", F.lit("stray_key").alias("reason"))
-    with cached(recents.parse_entries(lists.where(F.isnotnull("user_id")), count)) as entries:
+    with cached(recents.parse_entries(lists, count)) as entries:
         malformed = entries.where(~is_ok()).withColumnRenamed("outcome", "reason")
         rejects = malformed.unionByName(stray, allowMissingColumns=True)
         typed, _ = side_by_side(

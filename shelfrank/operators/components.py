@@ -2,14 +2,19 @@
 
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (2020). In each pass every node merges
 into the first of itself and its neighbors in a fresh pseudo-random order. The graph never grows, and it is
-expected to lose a fixed share of its nodes, so even a long chain takes only logarithmically many passes.
+expected to lose a fixed share of its nodes, so even a long chain takes only logarithmically many passes. They end
+when the edges that remain are counted to be few enough for one task.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.plans.limits import HOT_KEY_ROWS
 from shelfrank.plans.skew import Skew
-from shelfrank.plans.workspace import materialize, materialize_measured
+from shelfrank.plans.workspace import materialize_measured
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,17 +24,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges, seen = materialize_measured(_simple_edges(links))
     merges = []
-    while seen["rows"]:
-        leaders = materialize(_leaders(edges, seed=len(merges)))
-        merges.append((leaders, 2 * seen["rows"]))
-        skew = Skew.of(edges, "low", "high", row_count=seen["rows"])
+    while not merges or seen["rows"] > HOT_KEY_ROWS.of(links.sparkSession):
+        leaders, nodes = materialize_measured(_leaders(edges, seed=len(merges)))
+        merges.append((leaders, nodes["rows"]))
+        skew = Skew.of(edges, "low", "high", row_count=nodes["rows"])
         for end in ("low", "high"):
             edges = skew.lookup(edges, leaders.toDF(end, f"{end}_leader"), end)
         edges, seen = materialize_measured(_simple_edges(edges.select("low_leader", "high_leader")))
 
-    components = edges.toDF("node", "component")
-    for leaders, most_nodes in reversed(merges):
-        skew = Skew.of(leaders, "leader", row_count=most_nodes)
+    components = edges.coalesce(1).mapInArrow(_join_remainder, "node bigint, component bigint")
+    for leaders, node_count in reversed(merges):
+        skew = Skew.of(leaders, "leader", row_count=node_count)
         followed = skew.lookup(leaders, components.toDF("leader", "component"), "leader", "left")
         components = followed.select("node", F.coalesce("component", "leader").alias("component"))
     return components
@@ -48,3 +53,20 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
         F.least(low_draw, high_draw).alias("draw"),
     )
     return offers.groupBy("node").agg(F.min_by("leader", "draw").alias("leader"))
+
+
+def _join_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Union-find over the few edges that contraction has left."""
+    parent: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while parent.setdefault(node, node) != node:
+            parent[node] = parent[parent[node]]
+            node = parent[node]
+        return node
+
+    for batch in batches:
+        for low, high in zip(batch["low"].to_pylist(), batch["high"].to_pylist()):
+            parent[root(high)] = root(low)
+    if parent:
+        yield pa.record_batch({"node": list(parent), "component": [root(node) for node in parent]})

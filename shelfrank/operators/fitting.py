@@ -7,6 +7,7 @@ memory of one task; for those cases ``Alternation`` takes the same steps on Data
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.recommendation import ALS
@@ -75,8 +76,8 @@ class TrainingSet:
     def alternation(self, params: ModelParams) -> Iterator["Alternation"]:
         """Keep the ratings laid out by user and by product for the length of a block."""
         by_user, by_product = (RatingBlocks(self.ratings, owner, self.row_count, self.skew) for owner in PAIR)
-        with cached(by_user.rows), cached(by_product.rows):
-            yield Alternation(self, by_user, by_product, params)
+        with cached(by_user.rows), cached(by_user.routes), cached(by_product.rows), cached(by_product.routes):
+            yield Alternation(by_user, by_product, params)
 
     def _fit_by_alternation(self, params: ModelParams) -> FactorModel:
         products = self._random_vectors("product", params)
@@ -118,19 +119,21 @@ class TrainingSet:
         return self.owners(kind).select(f"{kind}_id", "n_ratings", F.array(*draws).alias("features"))
 
 
+@dataclass(frozen=True)
 class Alternation:
     """The two halves of an ALS iteration, in double precision."""
 
-    def __init__(self, data: TrainingSet, by_user: RatingBlocks, by_product: RatingBlocks, params: ModelParams):
-        self._data, self._by_user, self._by_product, self._params = data, by_user, by_product, params
+    by_user: RatingBlocks
+    by_product: RatingBlocks
+    params: ModelParams
 
     def fit_users(self, products: DataFrame) -> DataFrame:
         """Every user's best vector, given the products'."""
-        return self._by_user.fit(products, self._data.product_count, self._params).drop("moments")
+        return self.by_user.fit(products, self.params).drop("moments")
 
     def fit_products(self, users: DataFrame) -> DataFrame:
         """Every product's best vector, given the users', with the ``squared_error`` that remains."""
-        return self._by_product.fit(users, self._data.user_count, self._params).drop("moments")
+        return self.by_product.fit(users, self.params).drop("moments")
 
 
 def fold_in(ratings: DataFrame, model: FactorModel, regularization: float = ModelParams.regularization) -> DataFrame:
@@ -140,7 +143,7 @@ def fold_in(ratings: DataFrame, model: FactorModel, regularization: float = Mode
     newcomers, seen = materialize_measured(skew.lookup(rows, model.users.select("user_id"), "user_id", "left_anti"))
     blocks = RatingBlocks(newcomers, "user_id", seen["rows"], skew)
     params = ModelParams(rank=model.rank, regularization=regularization)
-    return blocks.fit(model.products, model.products.count(), params).select("user_id", "n_ratings", "features")
+    return blocks.fit(model.products, params).select("user_id", "n_ratings", "features")
 
 
 def _compact_number() -> Column:

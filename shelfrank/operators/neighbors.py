@@ -1,7 +1,7 @@
 """Stored similarity lists: one row per product, with an array ``recs`` of similar products and their scores.
 
 Stored lists may be unsorted, one-way and damaged. An entry counts if it has a product and a finite score, and if
-a product is left more than once, its last entry wins. A list is one row, so cleaning it needs no shuffle.
+a product is left more than once, its last entry wins. A list is cleaned and sorted inside its row.
 """
 
 from dataclasses import dataclass
@@ -42,7 +42,8 @@ def ranked_lists(neighbors: DataFrame, nine_decimals: bool = False) -> DataFrame
         score = at_nine_decimals(entry["score"]) if nine_decimals else entry["score"]
         return F.struct((-score).alias("key"), entry.alias("entry"))
 
-    lists = evaluate_once(clean_lists(neighbors), F.sort_array(F.transform("recs", keyed))["entry"].alias("ranked"))
+    lists = clean_lists(spread(neighbors, "product_id"))
+    lists = evaluate_once(lists, F.sort_array(F.transform("recs", keyed))["entry"].alias("ranked"))
     return lists.select("product_id", F.col("ranked").alias("recs"))
 
 

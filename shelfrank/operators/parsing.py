@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.text import split_fields, to_decimal, to_integer, trim
+from shelfrank.functions.text import split_fields, to_decimal, to_integer, to_text
 from shelfrank.plans.shaping import evaluate_once
 
 OK = "ok"
@@ -22,7 +22,7 @@ class Field:
 
     name: str
     position: int
-    convert: Callable[[Column], Column] | None = None
+    convert: Callable[[Column, bool], Column] = to_text
     fault: str | None = None
 
 
@@ -84,23 +84,17 @@ def parse(lines: DataFrame, layout: Layout, strict: bool = False) -> DataFrame:
     something only if it is ``ok``. With ``strict``, only a line of no characters is empty, and empty fields at the
     end of a line count as missing.
     """
-    text = F.col(layout.text_column)
-    content = trim(text) if layout.padded and not strict else text
-    if strict:
-        text = F.rtrim(text, F.lit(layout.separator))
-    parts = F.col("parts")
-
-    def value(field: Field) -> Column:
-        raw = trim(F.get(parts, field.position)) if layout.padded else F.get(parts, field.position)
-        return (field.convert(raw) if field.convert else raw).alias(field.name)
-
-    outcome = F.when(F.coalesce(content, F.lit("")) == "", EMPTY).when(F.col("short"), "too_few_fields")
+    text, parts = F.col(layout.text_column), F.col("parts")
+    is_empty = F.coalesce(to_text(text, layout.padded and not strict), F.lit("")) == ""
+    outcome = F.when(F.col("short"), F.when(is_empty, EMPTY).otherwise("too_few_fields"))
     for field in layout.fields:
         if field.fault:
-            outcome = outcome.when(F.col(field.name).isNull(), field.fault)
+            outcome = outcome.when(F.isnull(field.name), field.fault)
 
-    split = lines.withColumn("parts", split_fields(text, layout.separator, layout.width))
-    typed = evaluate_once(split, *map(value, layout.fields), (F.size(parts) < layout.width).alias("short"))
+    filled = F.rtrim(text, F.lit(layout.separator)) if strict else text
+    values = [field.convert(F.get(parts, field.position), layout.padded).alias(field.name) for field in layout.fields]
+    split = lines.withColumn("parts", split_fields(filled, layout.separator, layout.width))
+    typed = evaluate_once(split, *values, (F.size(parts) < layout.width).alias("short"))
     return typed.select(*lines.columns, *layout.names, outcome.otherwise(OK).alias("outcome"))
 
 

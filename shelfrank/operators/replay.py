@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators.history import last_ratings, rated_pairs, usable
 from shelfrank.operators.recents import cached_recents, recents_in_order, with_user
-from shelfrank.operators.scoring import LiveScorer, best_first, newest_product, without_rated
+from shelfrank.operators.scoring import LiveScorer, best_first, newest_product
 from shelfrank.plans.joins import restrict
 from shelfrank.plans.ranking import latest_rows, sorted_list, unnest
 from shelfrank.plans.shaping import spread
 from shelfrank.plans.skew import Skew
-from shelfrank.plans.workspace import materialize_measured
+from shelfrank.plans.workspace import materialize, materialize_measured
 from shelfrank.tables import PAIR
 
 
@@ -41,29 +41,33 @@ class MessageLog:
         """The rows of a stored table that are about the users, or the products, of these messages."""
         return restrict(table, self.ratings.select(id_column).distinct(), self.count)
 
+    def rated_in(self, history: DataFrame) -> DataFrame:
+        """What the users of these messages have rated in the history."""
+        return self.concerning(rated_pairs(history), "user_id")
+
 
 def candidates_of_messages(scorer: LiveScorer, log: MessageLog, history: DataFrame) -> DataFrame:
     """One row per message and candidate."""
-    found = scorer.candidates(log.requests, log.concerning(rated_pairs(history), "user_id"), log.skew)
-    lists = log.skew.lookup(log.ratings.select("message_id", *PAIR), found, PAIR).drop("product_id")
+    found = scorer.candidates(log.requests, log.rated_in(history), log.skew)
+    lists = log.skew.lookup(log.ratings.select("message_id", *PAIR), found, PAIR).drop("product_id", "candidate_ids")
     entries = unnest(lists, "candidates").withColumnsRenamed({"product_id": "candidate_id", "score": "similarity"})
     return entries.select("message_id", "candidate_id", "user_id", "similarity", "list_rank")
 
 
 def scores_of_messages(scorer: LiveScorer, log: MessageLog, history: DataFrame, cache: DataFrame) -> DataFrame:
     """One row per message and scored candidate, with the terms behind the score."""
-    found = scorer.candidates(log.requests, log.concerning(rated_pairs(history), "user_id"), log.skew)
-    scored = scorer.scores(log.skew.lookup(found, _cached_recents(scorer, log, cache), "user_id"), PAIR)
+    found = scorer.candidates(log.requests, log.rated_in(history), log.skew)
+    requests = log.skew.lookup(found.drop("candidates"), _cached_recents(scorer, log, cache), "user_id")
+    scored = scorer.scores(spread(requests, *PAIR), PAIR)
     entry = F.struct("candidate_id", "n_liked", "n_disliked", "score")
     lists = scored.groupBy(*PAIR).agg(best_first(entry).alias("recs"))
     entries = unnest(log.skew.lookup(log.ratings.select("message_id", *PAIR), lists, PAIR), "recs")
     return entries.select("message_id", "candidate_id", "list_rank", "n_liked", "n_disliked", "score")
 
 
-def lists_after_messages(scorer: LiveScorer, log: MessageLog, history: DataFrame, cache: DataFrame) -> DataFrame:
+def lists_after_messages(scorer: LiveScorer, log: MessageLog, rated: DataFrame, cache: DataFrame) -> DataFrame:
     """``message_id`` and ``recs`` of each user's last message, against the cached recent ratings."""
     requests = log.last_of_each_user.select(*PAIR, "message_id")
-    rated = log.concerning(rated_pairs(history), "user_id")
     return scorer.user_lists(requests, rated, _cached_recents(scorer, log, cache), log.skew)
 
 
@@ -73,20 +77,20 @@ def scores_as_of_arrival(scorer: LiveScorer, log: MessageLog, history: DataFrame
     Those messages are the recent ratings, and their products count as rated.
     """
     params, sent = scorer.params, log.ratings.select("message_id", *PAIR, "rating")
-    rated = log.concerning(rated_pairs(history), "user_id")
-    first_sent = sent.groupBy(*PAIR).agg(F.min("message_id").alias("sent_as"))
-    entries = without_rated(scorer.reachable(log.requests, rated.union(log.requests), log.skew), rated)
-    dated = entries.join(first_sent.withColumnRenamed("product_id", "candidate_id"), ["user_id", "candidate_id"], "left")
-    options = dated.groupBy(*PAIR).agg(sorted_list(F.struct("candidate", "sent_as"), ["place"]).alias("options"))
+    known = log.rated_in(history).unionByName(sent.drop("rating"), allowMissingColumns=True)
+    # A stored rating has no message id. It was known from the start.
+    first_id = F.when(F.count("*") == F.count("message_id"), F.min("message_id")).alias("message_id")
+    since = known.groupBy(*PAIR).agg(F.struct("product_id", first_id).alias("since"))
+    options = scorer.options(log.requests, materialize(since), log.skew, note="since")
 
     depth = params.recent_count - 1
     recent = F.collect_list(F.struct("product_id", "rating"))
     messages = log.skew.look_back(
         sent, "user_id", ["message_id"], depth, lambda past: recent.over(past.rowsBetween(-depth, 0)).alias("recents")
     )
-    unsent = F.filter("options", lambda option: F.coalesce(option["sent_as"] > F.col("message_id"), F.lit(True)))
-    candidates = F.slice(unsent["candidate"], 1, params.candidate_count).alias("candidates")
-    requests = log.skew.lookup(messages, options, PAIR).select("message_id", candidates, "recents")
+    so_far = F.filter("rated", lambda since: F.coalesce(since["message_id"] <= F.col("message_id"), F.lit(True)))
+    requests = log.skew.lookup(messages, options, PAIR)
+    requests = requests.select("message_id", scorer.first_except(so_far["product_id"]), "recents")
     return scorer.scores(spread(requests, "message_id"), ["message_id"]).select("message_id", "candidate_id", "score")
 
 

@@ -15,7 +15,8 @@ MATCHES = "id bigint, matches array<struct<id: bigint, score: double>>"
 _SCORES_AT_ONCE = 1 << 20
 _MIN_QUERIES_AT_ONCE = 16
 _STRIPES_PER_MATCH = 16
-_ROUNDING_NOISE = 1e-13
+# Single precision screens three times as fast, but is too coarse if a target is this much longer than most.
+_SINGLE_PRECISION_SPAN = 100
 
 
 @dataclass(frozen=True)
@@ -36,10 +37,10 @@ class Rule:
 
 
 class Block:
-    """Targets held in memory.
+    """One or more targets held in memory.
 
-    A matrix product screens all pairs. Its last bits depend on where a pair lies in the matrix, so the few
-    pairs that come close are scored again term by term, and only that score decides.
+    A matrix product screens all pairs, with a margin for its rounding errors. The few pairs that pass are scored
+    again term by term in double precision, and only that score decides.
     """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, rule: Rule) -> None:
@@ -51,19 +52,22 @@ class Block:
         self._copy_numbers = copy_numbers[order]
         self._lengths = lengths_of(vectors)[order]
         self._columns = np.ascontiguousarray(vectors[order].T)
-        self._screen_columns = self._columns / self._lengths if rule.cosine else self._columns
+        self._longest = self._lengths.max()
+        is_even = rule.cosine or self._longest < _SINGLE_PRECISION_SPAN * np.median(self._lengths)
+        scaled = self._columns / (self._lengths if rule.cosine else self._longest)
+        self._screen_columns = scaled.astype(np.float32 if is_even else np.float64)
+        noise = 2 * (len(scaled) + 2) * float(np.finfo(self._screen_columns.dtype).eps)
+        self._margin = max(noise, 2 / RANKING_SCALE) if rule.cosine else noise
 
     def match(self, queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """The lists of the queries that have a match. A column ``excluded`` names targets to pass over."""
-        if not len(self._ids):
-            return
         step = max(_MIN_QUERIES_AT_ONCE, _SCORES_AT_ONCE // len(self._ids))
         for start in range(0, len(queries), step):
             chunk = queries.slice(start, step)
             ids, vectors = chunk["id"].to_numpy(), to_matrix(chunk["features"])
             lengths = lengths_of(vectors)
             rows, columns = self._screen(vectors, lengths, *self._barred(chunk))
-            scores = sum(mine[rows] * theirs[columns] for mine, theirs in zip(vectors.T, self._columns))
+            scores = sum(mine.take(rows) * theirs.take(columns) for mine, theirs in zip(vectors.T, self._columns))
             if self._rule.cosine:
                 scores = scores / (lengths[rows] * self._lengths[columns])
             yield self._lists(ids, rows, self._ids[columns], scores)
@@ -89,21 +93,18 @@ class Block:
         if limit:
             # Of many targets with one vector, only those with the lowest ids can make a list.
             width = np.searchsorted(self._copy_numbers, limit + np.bincount(barred_rows, minlength=1).max())
-        if self._rule.cosine:
-            vectors, margin = vectors / lengths[:, None], 2 / RANKING_SCALE
-        else:
-            margin = _ROUNDING_NOISE * lengths * self._lengths.max()
-        scores = vectors @ self._screen_columns[:, :width]
+        scores = (vectors / lengths[:, None]).astype(self._screen_columns.dtype) @ self._screen_columns[:, :width]
         inside = barred_columns < width
         scores[barred_rows[inside], barred_columns[inside]] = -np.inf
 
-        bars = np.full(len(vectors), self._rule.floor)
+        bars = self._rule.floor / (np.ones(len(vectors)) if self._rule.cosine else lengths * self._longest)
         if limit and width > limit:
             # The limit-th best of the stripes' maxima is no higher than the limit-th best of all scores.
             stripes = min(width, _STRIPES_PER_MATCH * limit)
             maxima = scores[:, : width - width % stripes].reshape(len(vectors), -1, stripes).max(axis=1)
             bars = np.maximum(bars, np.partition(maxima, -limit, axis=1)[:, -limit])
-        return np.divmod(np.flatnonzero(scores >= (bars - margin)[:, None]), width)
+        passing = scores >= (bars - self._margin).astype(scores.dtype)[:, None]
+        return np.divmod(np.flatnonzero(passing), width)
 
     def _lists(self, ids: np.ndarray, rows: np.ndarray, targets: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
         kept = np.flatnonzero(scores > self._rule.floor)
@@ -119,8 +120,6 @@ class Block:
 
 def _copy_numbers(ids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """For each target, a lower bound on how many targets have the same vector and a lower id."""
-    if not len(ids):
-        return np.zeros(0, dtype=int)
     order = np.lexsort((ids, vectors[:, 0], lengths_of(vectors)))
     ordered, places = vectors[order], np.arange(len(ids))
     starts_run = np.concatenate([[True], (ordered[1:] != ordered[:-1]).any(axis=1)])

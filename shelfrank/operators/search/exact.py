@@ -23,6 +23,8 @@ def find_matches(queries: DataFrame, targets: DataFrame, rule: Rule, excluded: D
     ``excluded`` holds pairs of a query's ``id`` and a ``target_id`` that are passed over before the cut.
     """
     count = targets.count()
+    if not count:
+        return queries.sparkSession.createDataFrame([], MATCHES)
     if count <= VECTOR_BLOCK_ROWS.of(targets.sparkSession):
         return _against_one_block(queries, targets, rule, excluded)
     if rule.limit and excluded is None:

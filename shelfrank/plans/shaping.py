@@ -16,8 +16,9 @@ def evaluate_once(rows: DataFrame, *columns: Column) -> DataFrame:
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Partition by ``key`` at full width, ahead of a step that multiplies the rows or the work.
+    """Partition by ``key`` at a fixed width, ahead of a step that multiplies the rows or the work.
 
-    Adaptive execution sizes tasks by the bytes going in, and would pack such a step into too few.
+    Adaptive execution sizes tasks by the bytes going in, and would pack such a step into too few. The width is
+    twice the usual one, so Spark cannot take an earlier, packed shuffle on the same key for this one.
     """
-    return rows.repartition(task_count(rows.sparkSession), *key)
+    return rows.repartition(2 * task_count(rows.sparkSession), *key)

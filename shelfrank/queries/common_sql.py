@@ -73,8 +73,8 @@ def dot(left: str, right: str) -> str:
 
 def top(rows: str, group: str, order: str, count: int = 20, rank: str = "list_rank") -> str:
     """The first rows of each group, numbered."""
-    position = f"row_number() OVER (PARTITION BY {group} ORDER BY {order})::INT"
-    return f"(SELECT *, {position} AS {rank} FROM {rows} QUALIFY {rank} <= {count})"
+    numbered = f"SELECT *, row_number() OVER (PARTITION BY {group} ORDER BY {order}) AS {rank} FROM {rows}"
+    return f"(SELECT * REPLACE ({rank}::INT AS {rank}) FROM ({numbered}) WHERE {rank} <= {count})"
 
 
 DATE = "(CASE WHEN rated_at BETWEEN 0 AND 253402300799 THEN DATE '1970-01-01' + (rated_at // 86400)::INT END)"
@@ -131,9 +131,9 @@ WHERE score > 0.6
 )"""
 
 
-def unrated_in(table: str, when: str = "true") -> str:
+def unrated_in(table: str) -> str:
     """For ``candidates``: the request's user has no row for the candidate in the table."""
-    return f"NOT EXISTS (FROM {table} x WHERE x.user_id = q.user_id AND x.product_id = s.similar_id AND {when})"
+    return f"NOT EXISTS (FROM {table} x WHERE x.user_id = q.user_id AND x.product_id = s.similar_id)"
 
 
 def candidates(requests: str, key: str, allowed: str, matrix: str = SIMILARITIES, by: str = "similarity") -> str:

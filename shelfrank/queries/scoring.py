@@ -43,7 +43,8 @@ def online_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def blended_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shop front's list for every user: the live one, else the model's, else the most rated products."""
     store = scratch_store(spark, data_dir)
-    live = replay.lists_after_messages(*_replay_inputs(store), store.read(RECENT_LISTS))
+    scorer, log, history = _replay_inputs(store)
+    live = replay.lists_after_messages(scorer, log, log.rated_in(history), store.read(RECENT_LISTS))
     return offline.publish_shop_lists(store, store.table(LIVE_RECS).overwrite(live))
 
 

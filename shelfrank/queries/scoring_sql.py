@@ -24,7 +24,8 @@ SELECT message_id, candidate_id, list_rank, n_liked, n_disliked, score
 FROM {top(scores(_OF_MESSAGES, "message_id", CACHED_RECENTS), "message_id", BEST_FIRST)}
 """
 
-_UNSEEN_SO_FAR = f"{unrated_in('ratings')} AND {unrated_in('messages', 'x.message_id <= q.message_id')}"
+_FIRST_SENT = "(SELECT min(message_id) FROM messages x WHERE x.user_id = q.user_id AND x.product_id = s.similar_id)"
+_UNSEEN_SO_FAR = f"{unrated_in('ratings')} AND coalesce({_FIRST_SENT} > q.message_id, true)"
 
 REPLAY_ONLINE_RECS = f"""
 WITH messages AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY message_id) AS n FROM {MESSAGES}),
@@ -47,7 +48,7 @@ FROM {top(scores("options", "user_id", "(FROM aged WHERE age <= 21)"), "user_id"
 
 ONLINE_HIT_RATE = f"""
 WITH aged AS {_AGED},
-options AS {candidates("(FROM aged WHERE age = 2)", "user_id", unrated_in("aged", "x.age > 1"))},
+options AS {candidates("(FROM aged WHERE age = 2)", "user_id", unrated_in("(FROM aged WHERE age > 1)"))},
 listed AS {scores("options", "user_id", "(FROM aged WHERE age BETWEEN 2 AND 22)")}
 SELECT user_id, product_id AS hidden_product_id, count(candidate_id)::INT AS list_size,
     count(*) FILTER (candidate_id = product_id) > 0 AS hit

@@ -28,7 +28,7 @@ def start_user_vectors(
     def refit_users(log: MessageLog, tag: str) -> None:
         blocks = RatingBlocks(log.ratings, "user_id", log.count, log.skew)
         earlier = log.concerning(table.read(), "user_id") if table.version else None
-        table.upsert(blocks.fit(log.concerning(products, "product_id"), log.count, params, earlier), tag)
+        table.upsert(blocks.fit(log.concerning(products, "product_id"), params, earlier), tag)
 
     return start_rating_stream(table.spec.name, messages, store, interval, refit_users)
 
