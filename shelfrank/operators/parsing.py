@@ -84,8 +84,8 @@ def parse(lines: DataFrame, layout: Layout, strict: bool = False) -> DataFrame:
     something only if it is ``ok``. With ``strict``, only a line of no characters is empty, and empty fields at the
     end of a line count as missing.
     """
-    text, parts = F.col(layout.text_column), F.col("parts")
-    is_empty = F.coalesce(to_text(text, layout.padded and not strict), F.lit("")) == ""
+    text, parts = F.coalesce(layout.text_column, F.lit("")), F.col("parts")
+    is_empty = to_text(text, layout.padded and not strict) == ""
     outcome = F.when(F.col("short"), F.when(is_empty, EMPTY).otherwise("too_few_fields"))
     for field in layout.fields:
         if field.fault:

@@ -7,7 +7,7 @@ from shelfrank.operators.history import last_ratings, rated_pairs, usable
 from shelfrank.operators.recents import cached_recents, recents_in_order, with_user
 from shelfrank.operators.scoring import LiveScorer, best_first, newest_product
 from shelfrank.plans.joins import restrict
-from shelfrank.plans.ranking import latest_rows, sorted_list, unnest
+from shelfrank.plans.ranking import latest_rows, unnest
 from shelfrank.plans.shaping import spread
 from shelfrank.plans.skew import Skew
 from shelfrank.plans.workspace import materialize, materialize_measured
