@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfrank import tables
 from shelfrank.config import LiveParams
 from shelfrank.operators import replay
-from shelfrank.operators.neighbors import SimilarityMatrix
+from shelfrank.operators.matrix import SimilarityMatrix
 from shelfrank.operators.scoring import LiveScorer
 from shelfrank.sources.store import Store
 
@@ -17,9 +17,14 @@ def stored_scorer(store: Store, params: LiveParams = LiveParams()) -> LiveScorer
 
 
 def backfill_live_lists(store: Store, params: LiveParams = LiveParams()) -> DataFrame:
-    """Give every rater a list in ``live_recs``. It has no message id, so any list from the feed beats it."""
+    """Give every rater a list in ``live_recs``, and return that table.
+
+    Such a list has no message id, so it never replaces one that came from the feed.
+    """
+    table = store.table(tables.LIVE_RECS)
     lists = replay.lists_from_history(stored_scorer(store, params), store.read(tables.RATINGS))
-    return store.table(tables.LIVE_RECS).upsert(lists.withColumn("message_id", F.lit(None).cast("bigint")))
+    table.upsert(lists.withColumn("message_id", F.lit(None).cast("bigint")))
+    return table.read()
 
 
 def measure_hit_rate(store: Store, params: LiveParams = LiveParams()) -> DataFrame:

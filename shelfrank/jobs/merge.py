@@ -69,7 +69,7 @@ def _merge(
         (changes, seen), _ = side_by_side(
             store.spark,
             lambda: materialize_measured(changed),
-            lambda: delivery.quarantine(store).upsert(rejected_lines(parsed, delivery.layout)),
+            lambda: store.table(delivery.quarantine).upsert(rejected_lines(parsed, delivery.layout)),
         )
     if seen["rows"]:
         table.upsert(changes)

@@ -14,12 +14,9 @@ from shelfrank.sources.store import Store
 
 def validate_ratings(store: Store) -> DataFrame:
     """Store every problem of every rating, and the ratings without one as ``clean_ratings``. Returns the former."""
-    with cached(history.with_problems(store.read(tables.RATINGS), store.read(tables.PRODUCTS))) as checked:
-        findings, _ = side_by_side(
-            store.spark,
-            lambda: store.table(tables.RATING_FINDINGS).overwrite(checked.withColumn("problem", F.explode("problems"))),
-            lambda: store.table(tables.CLEAN_RATINGS).overwrite(checked.where(F.size("problems") == 0)),
-        )
+    ratings = store.read(tables.RATINGS)
+    findings = store.table(tables.RATING_FINDINGS).overwrite(history.findings(ratings, store.read(tables.PRODUCTS)))
+    store.table(tables.CLEAN_RATINGS).overwrite(ratings.join(findings, "rating_id", "left_anti"))
     return findings
 
 

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from shelfrank.config import LIKE_ABOVE, RATING_SCALE
 from shelfrank.functions.months import is_dated
 from shelfrank.functions.numbers import if_finite, is_finite
+from shelfrank.plans.parallel import side_by_side
 from shelfrank.plans.ranking import latest_rows, top_rows
 from shelfrank.plans.skew import Skew
+from shelfrank.plans.workspace import materialize
 from shelfrank.tables import PAIR
 
 # Oldest first. A row without a time is older than all others.
@@ -48,15 +50,23 @@ def with_previous_product(ratings: DataFrame) -> DataFrame:
     return steps.where(F.col("previous_product_id").isNotNull())
 
 
-def with_problems(ratings: DataFrame, products: DataFrame) -> DataFrame:
-    """Add the array ``problems`` to every row. It is empty for a clean one."""
+def findings(ratings: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per ``rating_id`` and ``problem``.
+
+    The repeated contents and the unlisted products are found first. Both are usually few, and the ratings then
+    meet them without being shuffled.
+    """
     # As a struct, the content joins with null equal to null and NaN equal to NaN.
     rows = ratings.withColumn("content", F.struct(*PAIR, "rating", "rated_at"))
     copies = rows.groupBy("content").agg(F.min("rating_id").alias("original_id"), F.count("*").alias("copies"))
-    originals = copies.where(F.col("copies") > 1).drop("copies")
-    listed = products.select("product_id").distinct().withColumn("listed", F.lit(True))
-    skew = Skew.of(rows, "content", "product_id")
-    rows = skew.lookup(skew.lookup(rows, originals, "content", "left"), listed, "product_id", "left")
+    unknown = ratings.select("product_id").dropna().distinct().join(products, "product_id", "left_anti")
+    originals, unlisted, skew = side_by_side(
+        ratings.sparkSession,
+        lambda: materialize(copies.where(F.col("copies") > 1).drop("copies")),
+        lambda: materialize(unknown.withColumn("unlisted", F.lit(True))),
+        lambda: Skew.of(rows, "content", "product_id"),
+    )
+    rows = skew.lookup(skew.lookup(rows, originals, "content", "left"), unlisted, "product_id", "left")
 
     checks = {
         "null_user": F.isnull("user_id"),
@@ -65,11 +75,11 @@ def with_problems(ratings: DataFrame, products: DataFrame) -> DataFrame:
         "non_finite_rating": ~is_finite("rating"),
         "off_scale": ~if_finite("rating").between(*RATING_SCALE),
         "bad_time": F.isnull("rated_at") | ~is_dated("rated_at"),
-        "unlisted_product": F.isnotnull("product_id") & F.isnull("listed"),
+        "unlisted_product": F.col("unlisted"),
         "repeated": F.col("original_id") < F.col("rating_id"),
     }
-    problems = F.concat(*(F.when(failed, F.array(F.lit(name))).otherwise(F.array()) for name, failed in checks.items()))
-    return rows.select(*ratings.columns, problems.alias("problems"))
+    problems = F.array(*(F.when(failed, name) for name, failed in checks.items()))
+    return rows.select("rating_id", F.explode(problems).alias("problem")).dropna(subset="problem")
 
 
 def matrix_profile(ratings: DataFrame) -> DataFrame:

@@ -4,15 +4,12 @@ Stored lists may be unsorted, one-way and damaged. An entry counts if it has a p
 a product is left more than once, its last entry wins. A list is cleaned and sorted inside its row.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.config import SIMILARITY_FLOOR
 from shelfrank.functions.numbers import at_nine_decimals, is_finite
 from shelfrank.operators.components import connected_components
-from shelfrank.plans.joins import broadcast_if_small
 from shelfrank.plans.ranking import unnest
 from shelfrank.plans.shaping import evaluate_once, spread
 from shelfrank.plans.skew import Skew
@@ -36,15 +33,14 @@ def clean_lists(neighbors: DataFrame) -> DataFrame:
 
 
 def ranked_lists(neighbors: DataFrame, nine_decimals: bool = False) -> DataFrame:
-    """The clean lists by falling score, ties to the lower id."""
+    """The clean lists that are not empty, by falling score, ties to the lower id."""
 
     def keyed(entry: Column) -> Column:
         score = at_nine_decimals(entry["score"]) if nine_decimals else entry["score"]
         return F.struct((-score).alias("key"), entry.alias("entry"))
 
-    lists = clean_lists(spread(neighbors, "product_id"))
-    lists = evaluate_once(lists, F.sort_array(F.transform("recs", keyed))["entry"].alias("ranked"))
-    return lists.select("product_id", F.col("ranked").alias("recs"))
+    lists = clean_lists(spread(neighbors, "product_id")).where(F.size("recs") > 0)
+    return lists.withColumn("recs", F.sort_array(F.transform("recs", keyed))["entry"])
 
 
 def edges_of(lists: DataFrame) -> DataFrame:
@@ -53,33 +49,6 @@ def edges_of(lists: DataFrame) -> DataFrame:
     return entries.select("owner_id", "product_id", "score", "list_rank").toDF(*EDGE, "score", "list_rank")
 
 
-@dataclass(frozen=True)
-class SimilarityMatrix:
-    """Ranked lists, prepared once for many lookups."""
-
-    lists: DataFrame
-    entry_count: int
-
-    @classmethod
-    def of(cls, neighbors: DataFrame, nine_decimals: bool = False) -> "SimilarityMatrix":
-        """Clean and rank stored lists. The result does not change if the stored table does."""
-        lists, seen = materialize_measured(ranked_lists(neighbors, nine_decimals), entries=F.sum(F.size("recs")))
-        return cls(lists, seen["entries"] or 0)
-
-    def pairs(self, owner: str, other: str) -> DataFrame:
-        """The entries as a table to join to, with the ids under these names and their ``similarity``.
-
-        Too large to broadcast, it is a plain scan under a shuffle, so adaptive execution can split hot pairs.
-        """
-        edges = edges_of(self.lists).drop("list_rank").toDF(owner, other, "similarity")
-        return broadcast_if_small(edges, self.entry_count)
-
-    def with_similarity(self, rows: DataFrame, owner: str, other: str) -> DataFrame:
-        """Add the score of ``other`` in the list of ``owner``, or 0 if the list or the entry is missing."""
-        found = rows.join(self.pairs(owner, other), [owner, other], "left")
-        return found.select(*rows.columns, F.coalesce("similarity", F.lit(0.0)).alias("similarity"))
-
-
 def audit(neighbors: DataFrame, floor: float = SIMILARITY_FLOOR) -> DataFrame:
     """Per list, how it breaks the laws of a fresh matrix: sound, above the floor, symmetric, without itself."""
     edges = edges_of(clean_lists(neighbors))

@@ -126,11 +126,6 @@ def file_outcomes(parsed: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def live_ratings(parsed: DataFrame) -> DataFrame:
-    """The ratings of the valid ones among parsed messages."""
-    return parsed.where(is_ok()).select("message_id", "received_at", *MESSAGE.names)
-
-
 def valid_messages(messages: DataFrame) -> DataFrame:
     """Parse messages and keep the ratings of the valid ones."""
-    return live_ratings(parse(messages, MESSAGE))
+    return parse(messages, MESSAGE).where(is_ok()).select("message_id", "received_at", *MESSAGE.names)

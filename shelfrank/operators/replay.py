@@ -1,129 +1,119 @@
 """The live scoring rule applied to logged messages and to the stored history, without a stream."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.operators.history import last_ratings, rated_pairs, usable
-from shelfrank.operators.recents import cached_recents, recents_in_order, with_user
-from shelfrank.operators.scoring import LiveScorer, best_first, newest_product
-from shelfrank.plans.joins import restrict
-from shelfrank.plans.ranking import latest_rows, unnest
-from shelfrank.plans.shaping import spread
-from shelfrank.plans.skew import Skew
-from shelfrank.plans.workspace import materialize, materialize_measured
+from shelfrank.operators.matrix import similarity_to
+from shelfrank.operators.recents import as_recents, cached_recents, recents_in_order, with_user
+from shelfrank.operators.requests import Requests
+from shelfrank.operators.scoring import LiveScorer, best_first
+from shelfrank.plans.shaping import evaluate_once
+from shelfrank.plans.workspace import materialize
 from shelfrank.tables import PAIR
 
+# Stands for the message id of a stored rating, which was known before any message.
+_FROM_THE_START = -(2**63)
 
-class MessageLog:
-    """The ratings of valid messages, which are read several times, and their number."""
 
-    def __init__(self, ratings: DataFrame, count: int) -> None:
-        self.ratings, self.count = ratings, count
-        self.skew = Skew.of(ratings, *PAIR, PAIR, row_count=count)
-
-    @classmethod
-    def of(cls, ratings: DataFrame) -> "MessageLog":
-        """Write down parsed messages, so that they are parsed only once."""
-        written, seen = materialize_measured(ratings)
-        return cls(written, seen["rows"])
-
-    @property
-    def requests(self) -> DataFrame:
-        """The distinct pairs. Messages about the same pair share their work."""
-        return self.ratings.select(*PAIR).distinct()
-
-    @property
-    def last_of_each_user(self) -> DataFrame:
-        """Each user's message with the greatest id."""
-        return latest_rows(self.ratings, ["user_id"], ["message_id"])
-
-    def concerning(self, table: DataFrame, id_column: str) -> DataFrame:
-        """The rows of a stored table that are about the users, or the products, of these messages."""
-        return restrict(table, self.ratings.select(id_column).distinct(), self.count)
-
-    def rated_in(self, history: DataFrame) -> DataFrame:
-        """What the users of these messages have rated in the history."""
-        return self.concerning(rated_pairs(history), "user_id")
-
-
-def candidates_of_messages(scorer: LiveScorer, log: MessageLog, history: DataFrame) -> DataFrame:
+def candidates_of_messages(scorer: LiveScorer, messages: Requests, history: DataFrame) -> DataFrame:
     """One row per message and candidate."""
-    found = scorer.candidates(log.requests, log.rated_in(history), log.skew)
-    lists = log.skew.lookup(log.ratings.select("message_id", *PAIR), found, PAIR).drop("product_id", "candidate_ids")
-    entries = unnest(lists, "candidates").withColumnsRenamed({"product_id": "candidate_id", "score": "similarity"})
-    return entries.select("message_id", "candidate_id", "user_id", "similarity", "list_rank")
+    chosen = scorer.candidates(messages, _rated_by(messages, history))
+    entries = chosen.select("*", F.posexplode("candidate_ids").alias("position", "candidate_id"))
+    similarity = similarity_to(F.col("candidate_id")).alias("similarity")
+    rank = (F.col("position") + 1).alias("list_rank")
+    return entries.select("message_id", "candidate_id", "user_id", similarity, rank)
 
 
-def scores_of_messages(scorer: LiveScorer, log: MessageLog, history: DataFrame, cache: DataFrame) -> DataFrame:
+def scores_of_messages(scorer: LiveScorer, messages: Requests, history: DataFrame, cache: DataFrame) -> DataFrame:
     """One row per message and scored candidate, with the terms behind the score."""
-    found = scorer.candidates(log.requests, log.rated_in(history), log.skew)
-    requests = log.skew.lookup(found.drop("candidates"), _cached_recents(scorer, log, cache), "user_id")
-    scored = scorer.scores(spread(requests, *PAIR), PAIR)
-    entry = F.struct("candidate_id", "n_liked", "n_disliked", "score")
-    lists = scored.groupBy(*PAIR).agg(best_first(entry).alias("recs"))
-    entries = unnest(log.skew.lookup(log.ratings.select("message_id", *PAIR), lists, PAIR), "recs")
-    return entries.select("message_id", "candidate_id", "list_rank", "n_liked", "n_disliked", "score")
+    chosen = scorer.candidates(messages, _rated_by(messages, history)).select("message_id", "user_id", "candidate_ids")
+    chosen = messages.skew.lookup(chosen, _recents_of(scorer, messages, cache), "user_id")
+    rank = F.row_number().over(Window.partitionBy("message_id").orderBy(*best_first())).alias("list_rank")
+    scored = scorer.scores(chosen, "message_id", messages.count)
+    return scored.select("message_id", "candidate_id", rank, "n_liked", "n_disliked", "score")
+
+
+def outcomes_of_messages(scorer: LiveScorer, messages: Requests, history: DataFrame, cache: DataFrame) -> DataFrame:
+    """One row per message with its ``n_candidates``, its ``list_size`` and the ``outcome`` that explains them."""
+    chosen = scorer.candidates(messages, _rated_by(messages, history)).select("message_id", "candidate_ids")
+    rows = messages.rows.select("message_id", *PAIR).join(chosen, "message_id", "left")
+    rows = materialize(messages.skew.lookup(rows, _recents_of(scorer, messages, cache), "user_id", "left"))
+    sizes = scorer.scores(rows, "message_id", messages.count).groupBy("message_id").count()
+    outcome = (
+        F.when(F.isnull("candidate_ids"), "no_similar_products")
+        .when(F.size("candidate_ids") == 0, "all_rated")
+        .when(F.isnull("recents"), "no_recent_ratings")
+        .when(F.isnull("count"), "no_evidence")
+        .otherwise("served")
+    )
+    return rows.join(sizes, "message_id", "left").select(
+        "message_id",
+        *PAIR,
+        F.coalesce(F.array_size("candidate_ids"), F.lit(0)).alias("n_candidates"),
+        F.coalesce("count", F.lit(0)).cast("int").alias("list_size"),
+        outcome.alias("outcome"),
+    )
 
 
-def lists_after_messages(scorer: LiveScorer, log: MessageLog, rated: DataFrame, cache: DataFrame) -> DataFrame:
-    """``message_id`` and ``recs`` of each user's last message, against the cached recent ratings."""
-    requests = log.last_of_each_user.select(*PAIR, "message_id")
-    return scorer.user_lists(requests, rated, _cached_recents(scorer, log, cache), log.skew)
+def lists_after_messages(scorer: LiveScorer, last: Requests, rated: DataFrame, cache: DataFrame) -> DataFrame:
+    """``message_id`` and ``recs`` for each user's ``last`` message, against the cached recent ratings."""
+    return scorer.user_lists(last, rated, _recents_of(scorer, last, cache))
 
 
-def scores_as_of_arrival(scorer: LiveScorer, log: MessageLog, history: DataFrame) -> DataFrame:
+def scores_as_of_arrival(scorer: LiveScorer, messages: Requests, history: DataFrame) -> DataFrame:
     """One row per message and scored candidate, knowing only the user's messages up to that one.
 
     Those messages are the recent ratings, and their products count as rated.
     """
-    params, sent = scorer.params, log.ratings.select("message_id", *PAIR, "rating")
-    known = log.rated_in(history).unionByName(sent.drop("rating"), allowMissingColumns=True)
-    # A stored rating has no message id. It was known from the start.
-    first_id = F.when(F.count("*") == F.count("message_id"), F.min("message_id")).alias("message_id")
-    since = known.groupBy(*PAIR).agg(F.struct("product_id", first_id).alias("since"))
-    options = scorer.options(log.requests, materialize(since), log.skew, note="since")
-
-    depth = params.recent_count - 1
+    sent = messages.rows.select("message_id", *PAIR, "rating")
+    stored = _rated_by(messages, history).withColumn("message_id", F.lit(_FROM_THE_START))
+    known = stored.unionByName(sent.drop("rating")).groupBy(*PAIR).agg(F.min("message_id").alias("since"))
+    so_far = F.filter("rated_product_id", lambda _, i: F.get("rated_since", i) <= F.col("message_id"))
+    chosen = evaluate_once(scorer.options(messages, materialize(known)), scorer.first_except(so_far))
+
+    depth = scorer.params.recent_count - 1
     recent = F.collect_list(F.struct("product_id", "rating"))
-    messages = log.skew.look_back(
+    pasts = messages.skew.look_back(
         sent, "user_id", ["message_id"], depth, lambda past: recent.over(past.rowsBetween(-depth, 0)).alias("recents")
     )
-    so_far = F.filter("rated", lambda since: F.coalesce(since["message_id"] <= F.col("message_id"), F.lit(True)))
-    requests = log.skew.lookup(messages, options, PAIR)
-    requests = requests.select("message_id", scorer.first_except(so_far["product_id"]), "recents")
-    return scorer.scores(spread(requests, "message_id"), ["message_id"]).select("message_id", "candidate_id", "score")
+    both = chosen.join(pasts.select("message_id", "recents").hint("merge"), "message_id")
+    return scorer.scores(both, "message_id", messages.count).select("message_id", "candidate_id", "score")
 
 
 def lists_from_history(scorer: LiveScorer, history: DataFrame) -> DataFrame:
     """``recs`` for every user, as if the user's last stored rating had just arrived."""
-    last = last_ratings(history, scorer.params.recent_count).groupBy("user_id")
-    users, seen = materialize_measured(last.agg(recents_in_order().alias("recents")))
-    return _lists_from_recents(scorer, users, seen["rows"], rated_pairs(history))
+    users = as_recents(last_ratings(history, scorer.params.recent_count))
+    return scorer.user_lists(after_newest_rating(users), rated_pairs(history))
 
 
 def hidden_rating_trials(scorer: LiveScorer, history: DataFrame) -> DataFrame:
     """For each user with two ratings or more: would the list before the last one have held its product?"""
     count = scorer.params.recent_count
-    last = (
+    users = (
         last_ratings(history, count + 1)
         .groupBy("user_id")
         .agg(
+            F.min_by("rating_id", "list_pos").alias("rating_id"),
             F.min_by("product_id", "list_pos").alias("hidden_product_id"),
             F.slice(recents_in_order(), 2, count).alias("recents"),
         )
     )
-    users, seen = materialize_measured(last.where(F.size("recents") > 0))
-    hidden = users.select("user_id", F.col("hidden_product_id").alias("product_id"), F.lit(-1).alias("times"))
-    times = usable(history).select(*PAIR, F.lit(1).alias("times")).union(hidden).groupBy(*PAIR).sum("times")
-    lists = _lists_from_recents(scorer, users, seen["rows"], times.where(F.col("sum(times)") > 0).select(*PAIR))
+    requests = after_newest_rating(users.where(F.size("recents") > 0))
+    remaining = usable(history).join(requests.rows.select("rating_id"), "rating_id", "left_anti")
+    lists = scorer.user_lists(requests, materialize(remaining.select(*PAIR)))
     hit = F.array_contains("recs.product_id", F.col("hidden_product_id"))
     return lists.select("user_id", "hidden_product_id", F.size("recs").alias("list_size"), hit.alias("hit"))
 
 
-def _lists_from_recents(scorer: LiveScorer, users: DataFrame, user_count: int, rated: DataFrame) -> DataFrame:
-    skew = Skew.of(users.select("user_id", newest_product()), *PAIR, row_count=user_count)
-    return scorer.lists_from_recents(users, rated, skew)
+def after_newest_rating(users: DataFrame) -> Requests:
+    """A request for each user, about the product at the head of the user's ``recents``."""
+    return Requests.of(users.withColumn("product_id", F.get("recents", 0)["product_id"]))
+
+
+def _rated_by(messages: Requests, history: DataFrame) -> DataFrame:
+    return messages.users.narrow(rated_pairs(history))
 
 
-def _cached_recents(scorer: LiveScorer, log: MessageLog, cache: DataFrame) -> DataFrame:
-    return cached_recents(log.concerning(with_user(cache), "user_id"), scorer.params.recent_count)
+def _recents_of(scorer: LiveScorer, messages: Requests, cache: DataFrame) -> DataFrame:
+    return cached_recents(messages.users.narrow(with_user(cache)), scorer.params.recent_count, messages.count)

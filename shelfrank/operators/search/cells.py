@@ -116,6 +116,8 @@ class CellIndex:
         def match_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tile = pa.Table.from_batches(list(batches))
             held = tile.filter(pc.invert(tile["is_query"]))
+            if not len(held):  # members are hashed to shards, which can leave one empty
+                return
             block = Block(held["id"].to_numpy(), to_matrix(held["features"]), rule)
             for batch in tile.filter(tile["is_query"]).to_batches():
                 yield from block.match(batch)

@@ -39,16 +39,13 @@ def heavy_keys(ratings: DataFrame, share: float = 0.005) -> DataFrame:
     if not 0.002 <= share <= 1:
         raise ValueError(f"the sketch cannot tell shares below 0.2% apart: {share}")
     cut = 0.75 * share
-    kinds = ("user", "product")
-    partial = ratings.groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("group")).agg(
-        F.count("*").alias("rows"),
-        *(F.expr(f"approx_top_k_accumulate({kind}_id, {_TRACKED_IDS})").alias(f"{kind}s") for kind in kinds),
+    ids = ratings.selectExpr("stack(2, 'user', user_id, 'product', product_id) AS (kind, owner_id)")
+    partial = ids.groupBy("kind", (F.spark_partition_id() % _MERGE_GROUPS).alias("group")).agg(
+        F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(owner_id, {_TRACKED_IDS})").alias("sketch")
     )
-    merged = partial.agg(
-        F.sum("rows").alias("rows"),
-        *(F.expr(f"approx_top_k_combine({kind}s, {_TRACKED_IDS})").alias(f"{kind}s") for kind in kinds),
+    sketches = partial.groupBy("kind").agg(
+        F.sum("rows").alias("rows"), F.expr(f"approx_top_k_combine(sketch, {_TRACKED_IDS})").alias("sketch")
     )
-    sketches = merged.where(F.col("rows") > 0).selectExpr("rows", "stack(2, 'user', users, 'product', products) AS (kind, sketch)")
     counts = sketches.selectExpr("rows", "kind", f"inline(approx_top_k_estimate(sketch, {int(2 / cut)}))")
     heavy = counts.where(F.isnotnull("item") & (F.col("count") >= cut * F.col("rows")))
     return heavy.select("kind", F.col("item").alias("owner_id"), F.col("count").alias("approx_ratings"))

@@ -1,36 +1,28 @@
 """Joins whose strategy follows from a counted size."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.plans.limits import BROADCAST_ROWS, PUSHED_KEYS
+from shelfrank.plans.limits import BROADCAST_ROWS
 
 
-def is_among(expression: str, numbers: Sequence[int]) -> Column:
+def is_among(expression: str, numbers: Collection[int]) -> Column:
     """``isin`` for long lists of integers, which as SQL text reach the JVM in a single call."""
     if not numbers:
         return F.lit(False)
-    return F.expr(f"{expression} IN ({', '.join(f'{number:d}L' for number in numbers)})")
+    return F.expr(f"{expression} IN ({', '.join(f'{number:d}L' for number in sorted(numbers))})")
 
 
-def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
-    """Mark a table of narrow rows for broadcast if it is small enough, and else for a shuffle join."""
-    small = row_count <= BROADCAST_ROWS.of(table.sparkSession)
-    return F.broadcast(table) if small else table.hint("merge")
-
+def fits_broadcast(spark: SparkSession, row_count: int) -> bool:
+    """Whether so many narrow rows may be sent to every executor."""
+    return row_count <= BROADCAST_ROWS.of(spark)
 
-def restrict(table: DataFrame, ids: DataFrame, row_count: int) -> DataFrame:
-    """The rows of a large table that belong to some ids, without shuffling the table if that can be helped.
 
-    ``ids`` has one column, named as in the table, and at most ``row_count`` rows. A handful are pushed into
-    the scan, where file statistics or the source's indexes skip the rest.
-    """
-    (name,) = ids.columns
-    if row_count <= PUSHED_KEYS.of(table.sparkSession):
-        return table.where(is_among(name, sorted({row[0] for row in ids.dropna().collect()})))
-    return table.join(broadcast_if_small(ids, row_count), name, "left_semi")
+def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
+    """Mark a table of narrow rows for broadcast if it is small enough, and else for a shuffle join."""
+    return F.broadcast(table) if fits_broadcast(table.sparkSession, row_count) else table.hint("merge")
 
 
 def with_key_in(table: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:

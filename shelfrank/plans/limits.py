@@ -24,6 +24,10 @@ class Limit:
 BROADCAST_ROWS = Limit("spark.shelfrank.broadcastRows", 2_000_000)
 # Keys that may be pushed into a scan as an IN list.
 PUSHED_KEYS = Limit("spark.shelfrank.pushedKeys", 500)
+# Rows in one bucket of a table that a live job looks ids up in.
+LOOKUP_BUCKET_ROWS = Limit("spark.shelfrank.lookupBucketRows", 250_000)
+# Entries of a list that can be read through in the time that it takes to shuffle and join one row.
+SCANNED_ENTRIES = Limit("spark.shelfrank.scannedEntries", 2048)
 # Rows of one key from which on the key is spread over several tasks.
 HOT_KEY_ROWS = Limit("spark.shelfrank.hotKeyRows", 100_000)
 # Members of a group whose work grows with its square, such as one user's likes, before it is split.

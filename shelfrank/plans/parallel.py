@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,5 +16,5 @@ _AT_ONCE = 4
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run the actions under the caller's job group and return their results. All end before a failure is raised."""
     with ThreadPoolExecutor(_AT_ONCE) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from shelfrank.plans.limits import task_count
 
+_MIN_TASK_ROWS = 750
+
 
 def evaluate_once(rows: DataFrame, *columns: Column) -> DataFrame:
     """Add costly named columns through a generator.
@@ -15,10 +17,12 @@ def evaluate_once(rows: DataFrame, *columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*columns))))
 
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
+def spread(rows: DataFrame, *key: str, row_count: int | None = None) -> DataFrame:
     """Partition by ``key`` at a fixed width, ahead of a step that multiplies the rows or the work.
 
     Adaptive execution sizes tasks by the bytes going in, and would pack such a step into too few. The width is
-    twice the usual one, so Spark cannot take an earlier, packed shuffle on the same key for this one.
+    twice the usual one, so Spark cannot take an earlier, packed shuffle on the same key for this one. It is
+    less if ``row_count`` says that the rows would not fill so many tasks.
     """
-    return rows.repartition(2 * task_count(rows.sparkSession), *key)
+    width = 2 * task_count(rows.sparkSession)
+    return rows.repartition(width if row_count is None else min(width, row_count // _MIN_TASK_ROWS + 1), *key)

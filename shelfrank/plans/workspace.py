@@ -1,19 +1,21 @@
 """Intermediate results that are used more than once and must survive the loss of an executor."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.session import is_local
-from shelfrank.sources.folders import Folder
+from shelfrank.sources.folders import Folder, TemporaryFolder
 
+_step_cleanup: ContextVar[ExitStack | None] = ContextVar("step_cleanup", default=None)
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder that every executor can reach. It is removed when the application ends.
+
+def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    """A new, empty folder that every executor can reach.
 
     It lies in ``spark.checkpoint.dir``. Only a single-machine session may do without that setting.
     """
@@ -22,24 +24,36 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
         if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         shared = f"file:{tempfile.gettempdir()}"
-    return Folder(spark, shared).make_temporary(f"shelfrank-{purpose}-{uuid.uuid4().hex}").path
+    return TemporaryFolder(Folder(spark, shared), f"shelfrank-{purpose}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write the rows to a scratch table and read them back.
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Write the rows to a scratch table and read them back, in their own session unless a ``reader`` is given.
 
     This cuts the lineage, and Spark plans what follows with the rows' real size and only the columns it needs.
     """
-    path = scratch_folder(rows.sparkSession, "step")
-    rows.write.mode("append").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(rows.sparkSession, "step")
+    if cleanup := _step_cleanup.get():
+        cleanup.callback(folder.remove)
+    rows.write.mode("append").parquet(folder.path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder.path)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(
+    rows: DataFrame, reader: SparkSession | None = None, /, **measures: Column
+) -> tuple[DataFrame, dict]:
     """Like ``materialize``, and take the count of ``rows`` and further aggregates in the same pass."""
     seen = Observation()
     named = [measure.alias(name) for name, measure in {"rows": F.count("*"), **measures}.items()]
-    return materialize(rows.observe(seen, *named)), seen.get
+    return materialize(rows.observe(seen, *named), reader), seen.get
+
+
+@contextmanager
+def short_lived_steps() -> Iterator[None]:
+    """What is materialized inside this block goes when it ends, so a stream does not pile up scratch tables."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_step_cleanup.reset, _step_cleanup.set(cleanup))
+        yield
 
 
 @contextmanager

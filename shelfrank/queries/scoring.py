@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.jobs import backfill, offline
 from shelfrank.operators import replay
+from shelfrank.operators.history import rated_pairs
 from shelfrank.operators.parsing import valid_messages
-from shelfrank.operators.replay import MessageLog
+from shelfrank.operators.requests import Requests, last_messages
 from shelfrank.operators.scoring import LiveScorer
 from shelfrank.plans.parallel import side_by_side
 from shelfrank.queries.context import scratch_store
 from shelfrank.queries.predictions import ranked_entries
 from shelfrank.sources.store import Store
-from shelfrank.tables import LIVE_RECS, RATING_MESSAGES, RATINGS, RECENT_LISTS
+from shelfrank.tables import LIVE_RECS, PAIR, RATING_MESSAGES, RATINGS, RECENT_LISTS
 
 
 def message_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +26,12 @@ def score_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.scores_of_messages(*_replay_inputs(store), store.read(RECENT_LISTS))
 
 
+def live_list_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every valid message whether it got a list, and if not, which input had nothing to offer."""
+    store = Store(spark, data_dir)
+    return replay.outcomes_of_messages(*_replay_inputs(store), store.read(RECENT_LISTS))
+
+
 def replay_online_recs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list that every valid message yields from the history and the feed up to that message alone."""
     return replay.scores_as_of_arrival(*_replay_inputs(Store(spark, data_dir)))
@@ -43,16 +50,19 @@ def online_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def blended_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shop front's list for every user: the live one, else the model's, else the most rated products."""
     store = scratch_store(spark, data_dir)
-    scorer, log, history = _replay_inputs(store)
-    live = replay.lists_after_messages(scorer, log, log.rated_in(history), store.read(RECENT_LISTS))
+    scorer, last = side_by_side(
+        spark, lambda: backfill.stored_scorer(store), lambda: last_messages(valid_messages(store.read(RATING_MESSAGES)))
+    )
+    rated = last.users.narrow(rated_pairs(store.read(RATINGS)))
+    live = replay.lists_after_messages(scorer, last, rated, store.read(RECENT_LISTS))
     return offline.publish_shop_lists(store, store.table(LIVE_RECS).overwrite(live))
 
 
-def _replay_inputs(store: Store) -> tuple[LiveScorer, MessageLog, DataFrame]:
-    scorer, log, history = side_by_side(
+def _replay_inputs(store: Store) -> tuple[LiveScorer, Requests, DataFrame]:
+    scorer, messages, history = side_by_side(
         store.spark,
         lambda: backfill.stored_scorer(store),
-        lambda: MessageLog.of(valid_messages(store.read(RATING_MESSAGES))),
+        lambda: Requests.of(valid_messages(store.read(RATING_MESSAGES)).select("message_id", *PAIR, "rating")),
         lambda: store.read(RATINGS),
     )
-    return scorer, log, history
+    return scorer, messages, history

@@ -7,6 +7,7 @@ from shelfrank.queries.common_sql import (
     LIVE_SCORES,
     MESSAGES,
     NEWEST_FIRST,
+    SIMILARITIES,
     USABLE,
     candidates,
     scores,
@@ -24,6 +25,17 @@ SELECT message_id, candidate_id, list_rank, n_liked, n_disliked, score
 FROM {top(scores(_OF_MESSAGES, "message_id", CACHED_RECENTS), "message_id", BEST_FIRST)}
 """
 
+LIVE_LIST_OUTCOMES = f"""
+SELECT message_id, user_id, product_id, coalesce(c.n, 0)::INT AS n_candidates, coalesce(s.n, 0)::INT AS list_size,
+    CASE WHEN product_id NOT IN (SELECT product_id FROM {SIMILARITIES}) THEN 'no_similar_products'
+        WHEN n_candidates = 0 THEN 'all_rated'
+        WHEN user_id NOT IN (SELECT user_id FROM {CACHED_RECENTS}) THEN 'no_recent_ratings'
+        WHEN list_size = 0 THEN 'no_evidence' ELSE 'served' END AS outcome
+FROM {MESSAGES} m
+LEFT JOIN (SELECT message_id, count(*) AS n FROM {_OF_MESSAGES} GROUP BY 1) c USING (message_id)
+LEFT JOIN (SELECT message_id, count(*) AS n FROM ({SCORE_MESSAGES}) GROUP BY 1) s USING (message_id)
+"""
+
 _FIRST_SENT = "(SELECT min(message_id) FROM messages x WHERE x.user_id = q.user_id AND x.product_id = s.similar_id)"
 _UNSEEN_SO_FAR = f"{unrated_in('ratings')} AND coalesce({_FIRST_SENT} > q.message_id, true)"
 

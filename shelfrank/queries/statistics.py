@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.jobs import statistics
+from shelfrank.jobs import exchange, statistics
 from shelfrank.operators import popularity, sketches
+from shelfrank.plans.workspace import scratch_folder
 from shelfrank.queries.context import RUN, read_tables, scratch_store
+from shelfrank.sources.documents import Connector
 from shelfrank.tables import PRODUCT_LINES, PRODUCTS, RATING_LINES, RATINGS
 
 
@@ -30,6 +32,14 @@ def files_to_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.load_and_score(store.read(PRODUCT_LINES), store.read(RATING_LINES), store, RUN)
 
 
+def export_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write catalog, ratings, fresh statistics and similarity lists as the shop's JSON documents, and count those."""
+    store = scratch_store(spark, data_dir)
+    statistics.recount(store)
+    target = scratch_folder(spark, "export") / "{collection}"
+    return exchange.export_documents(store, Connector("json", {"path": target.path}))
+
+
 def most_rated_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most rated products of all time, with names and mean ratings."""
     return popularity.most_rated(*read_tables(spark, data_dir, RATINGS, PRODUCTS))

@@ -45,6 +45,15 @@ FULL JOIN {VALID_RATING_LINES} r USING (product_id)
 GROUP BY 1, 2
 """
 
+EXPORT_DOCUMENTS = f"""
+SELECT 'Product' AS collection, count(*) AS n_documents FROM products
+UNION ALL SELECT 'Rating', count(*) FROM ratings
+UNION ALL SELECT unnest(['RateMoreProducts', 'AverageProducts']), count(*)
+    FROM (SELECT DISTINCT product_id FROM ratings)
+UNION ALL SELECT 'RateMoreRecentlyProducts', count(*) FROM ({RATING_STATISTICS})
+UNION ALL SELECT 'ProductRecs', count(*) FROM product_neighbors
+"""
+
 MOST_RATED_PRODUCTS = f"""
 WITH totals AS (
     SELECT product_id, count(*) AS n_ratings, {MEAN_RATING} AS avg_rating FROM ratings

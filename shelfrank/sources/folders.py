@@ -1,5 +1,8 @@
 """The little file handling that the library needs, on any file system that Spark can write to."""
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -18,6 +21,13 @@ class Folder:
         files, location = self._resolve()
         return files.exists(location)
 
+    def modified_at(self) -> int:
+        """When the location or one of its entries last changed, in epoch milliseconds."""
+        files, location = self._resolve()
+        # Object stores keep no time for a folder, but Spark leaves this file in each one that it has written.
+        marker = self / "_SUCCESS"
+        return marker.modified_at() if marker.exists() else files.getFileStatus(location).getModificationTime()
+
     def names(self) -> list[str]:
         """The names of the entries; none if the folder does not exist."""
         files, location = self._resolve()
@@ -25,20 +35,40 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in files.listStatus(location)]
 
-    def touch(self, name: str) -> None:
-        """Create an empty file. It appears all at once, which makes it fit to mark a commit."""
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
         files, location = (self / name)._resolve()
-        files.create(location, False).close()
+        with closing(files.open(location)) as stream:
+            return stream.readAllBytes().decode()
 
-    def make_temporary(self, name: str) -> "Folder":
-        """Create a new subfolder that is removed when the application ends."""
-        child = self / name
-        files, location = child._resolve()
-        if files.exists(location) or not files.mkdirs(location):
-            raise FileExistsError(f"cannot create a new folder at {child.path}")
-        files.deleteOnExit(location)
-        return child
+    def create_text(self, name: str, text: str = "") -> None:
+        """Create a small file that must not exist yet. It appears all at once, so it can mark a commit."""
+        files, location = (self / name)._resolve()
+        _, draft = (self / f"_{name}.{uuid.uuid4().hex}")._resolve()
+        with closing(files.create(draft, False)) as stream:
+            stream.write(text.encode())
+        if files.exists(location) or not files.rename(draft, location):
+            raise FileExistsError(f"another writer has created {self.path}/{name}")
 
     def _resolve(self):
         location = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
+
+
+class TemporaryFolder(Folder):
+    """A new, empty folder inside ``parent``. It goes when the application ends, unless it is removed before.
+
+    This is the only kind of folder that the library ever removes.
+    """
+
+    def __init__(self, parent: Folder, prefix: str) -> None:
+        super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid.uuid4().hex}")
+        self._files, self._made = self._resolve()
+        if self._files.exists(self._made) or not self._files.mkdirs(self._made):
+            raise FileExistsError(f"cannot create a new folder at {self.path}")
+        self._files.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
+        self._files.delete(self._made, True)
+        self._files.cancelDeleteOnExit(self._made)

@@ -1,14 +1,16 @@
 """Parquet tables that are replaced, appended to and upserted without readers ever seeing half a write.
 
-Every write goes to a new folder, and an empty marker file then commits it. A write that stops midway leaves the
-table as it was. Nothing is changed in place or deleted, so a DataFrame that was read earlier stays valid. A table
-has one writer at a time.
+Spark writes the rows to a new folder, and a small numbered file then names the folders that make up the table. A
+write that stops midway leaves the table as it was. Nothing is changed in place or deleted, so a DataFrame that
+was read earlier stays valid. A table has one writer at a time.
 """
 
+import bisect
+import json
 import re
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,123 +20,128 @@ from shelfrank.sources.folders import Folder
 from shelfrank.tables import TableSpec
 
 _VERSION = "_version"
-# So many equally old small writes are combined into one, which keeps the number of folders to read logarithmic.
+# So many folders of equally many writes are combined into one, which keeps a stream's table at few folders.
 _COMBINE_AT = 16
-_TAG = re.compile(r"[\w-]+", re.ASCII)
-_MARKER = re.compile(rf"(\d+)-(\d+)\.({_TAG.pattern})\.\w+", re.ASCII)
 
 
 @dataclass(frozen=True)
-class _Commit:
-    """A folder that holds the writes of the versions ``first`` to ``last``."""
+class Position:
+    """How far a write has come in its ``source``, such as a stream and the number of a micro-batch."""
 
-    first: int
-    last: int
-    tag: str
-    name: str
+    source: str
+    number: int
+
+
+@dataclass(frozen=True)
+class _Manifest:
+    version: int = 0
+    parts: dict[str, int] = field(default_factory=dict)  # folders, oldest first, and how many writes each holds
+    positions: dict[str, int] = field(default_factory=dict)
 
 
 class Table:
     """One stored table. Its versions are numbered from 1.
 
-    A write may carry a ``tag``, such as the id of a micro-batch. If a write with that tag was committed before,
-    it is not made again. Every write returns the rows that it committed.
+    A write may name its ``Position``. If the table has already reached it, the write is a repeat and is skipped.
     """
 
     def __init__(self, folder: Folder, spec: TableSpec) -> None:
         self.spark = folder.spark
         self.spec = spec
         self._folder = folder
+        self._manifests = folder / "_versions"
 
     @property
     def version(self) -> int:
-        """The number of the newest version; 0 before the first write."""
-        return max((commit.last for commit in self._commits()), default=0)
+        """The number of the newest version; 0 before the first write. Found by bisection, as streams make many."""
+
+        def is_missing(version: int) -> bool:
+            return not (self._manifests / _manifest_name(version)).exists()
+
+        bound = 1
+        while not is_missing(bound):
+            bound *= 2
+        return bisect.bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_missing) - 1
+
+    def position_in(self, source: str) -> int | None:
+        """The number of the last position that a write has named in this source."""
+        return self._manifest().positions.get(source)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of ``version``, by default the newest. A table that was never written is empty."""
-        return self._merged(_in_force(self._commits(), version)).drop(_VERSION)
+        return self._rows(list(self._manifest(version).parts)).drop(_VERSION)
 
-    def overwrite(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        """Replace all rows."""
-        return self._write(rows, tag, replace=True)
+    def overwrite(self, rows: DataFrame, position: Position | None = None) -> DataFrame:
+        """Replace all rows. Returns them as stored."""
+        self._write(rows, position, keep_rows=False)
+        return self.read()
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, position: Position | None = None) -> None:
         """Add rows to a table without a key."""
         if self.spec.key:
             raise ValueError(f"table {self.spec.name} has a key: use upsert")
-        return self._write(rows, tag, replace=False)
+        self._write(rows, position, keep_rows=True)
 
-    def upsert(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
+    def upsert(self, rows: DataFrame, position: Position | None = None) -> None:
         """Insert or replace by key, at most one row per key. Only these rows are written; reads pick the winners."""
         if not self.spec.key:
             raise ValueError(f"table {self.spec.name} has no key: use append")
-        return self._write(rows, tag, replace=False)
+        self._write(rows, position, keep_rows=True)
 
     def compact(self) -> None:
         """Rewrite the table as a single folder, so that reads have nothing to merge."""
-        if len(_in_force(self._commits())) > 1:
-            self._combine(_in_force(self._commits()))
+        current = self._manifest()
+        if len(current.parts) > 1:
+            self._commit(_Manifest(current.version + 1, self._combined(current.parts), current.positions))
 
     def superseded(self) -> list[str]:
-        """Folders that the newest version does not need, for a retention job to remove."""
-        commits = self._commits()
-        return sorted((self._folder / commit.name).path for commit in set(commits) - set(_in_force(commits)))
-
-    def _write(self, rows: DataFrame, tag: str | None, replace: bool) -> DataFrame:
-        commits = self._commits()
-        done = [commit for commit in commits if commit.tag == tag]
-        if not done:
-            if not replace:
-                self._combine_small_writes(_in_force(commits))
-            version = max((commit.last for commit in commits), default=0) + 1
-            numbered = self.spec.bind(rows).withColumn(_VERSION, F.lit(version).cast("bigint"))
-            done = [self._commit(numbered, 1 if replace else version, version, _checked(tag or "untagged"))]
-        return self._scan(done[:1]).drop(_VERSION)
-
-    def _combine_small_writes(self, chain: list[_Commit]) -> None:
-        increments = chain[1:]
-        while len(increments) >= _COMBINE_AT:
-            oldest, newest = increments[-_COMBINE_AT], increments[-1]
-            if oldest.last - oldest.first > newest.last - newest.first:
-                break
-            increments[-_COMBINE_AT:] = [self._combine(increments[-_COMBINE_AT:])]
-
-    def _combine(self, chain: list[_Commit]) -> _Commit:
-        return self._commit(self._merged(chain), chain[0].first, chain[-1].last, "combined")
-
-    def _commit(self, rows: DataFrame, first: int, last: int, tag: str) -> _Commit:
-        name = f"{first:08d}-{last:08d}.{tag}.{uuid.uuid4().hex[:8]}"
+        """Folders that the newest version does not need, for a retention job to remove while no job writes."""
+        unused = set(self._folder.names()) - set(self._manifest().parts)
+        return sorted((self._folder / name).path for name in unused if name.startswith("part-"))
+
+    def _write(self, rows: DataFrame, position: Position | None, keep_rows: bool) -> None:
+        current = self._manifest()
+        version, positions = current.version + 1, dict(current.positions)
+        if position:
+            if positions.get(position.source, -1) >= position.number:
+                return
+            positions[position.source] = position.number
+        added = self._new_part(self.spec.bind(rows).withColumn(_VERSION, F.lit(version).cast("bigint")))
+        kept = self._with_fewer_folders(current.parts) if keep_rows else {}
+        self._commit(_Manifest(version, {**kept, added: 1}, positions))
+
+    def _with_fewer_folders(self, parts: dict[str, int]) -> dict[str, int]:
+        """The oldest folder is left alone: it may hold a whole history."""
+        entries = list(parts.items())
+        older, newest = dict(entries[:-_COMBINE_AT]), dict(entries[-_COMBINE_AT:])
+        if not older or len(set(newest.values())) > 1:
+            return parts
+        return self._with_fewer_folders({**older, **self._combined(newest)})
+
+    def _combined(self, parts: dict[str, int]) -> dict[str, int]:
+        return {self._new_part(self._rows(list(parts))): sum(parts.values())}
+
+    def _new_part(self, rows: DataFrame) -> str:
+        name = f"part-{uuid.uuid4().hex}"
         rows.write.parquet((self._folder / name).path)
-        (self._folder / "_commits").touch(name)
-        return _Commit(first, last, tag, name)
+        return name
 
-    def _commits(self) -> list[_Commit]:
-        markers = map(_MARKER.fullmatch, (self._folder / "_commits").names())
-        return [_Commit(int(m[1]), int(m[2]), m[3], m[0]) for m in markers if m]
-
-    def _scan(self, chain: list[_Commit]) -> DataFrame:
+    def _rows(self, parts: list[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.spec.columns}, {_VERSION} bigint")
-        return reader.parquet(*((self._folder / commit.name).path for commit in chain))
-
-    def _merged(self, chain: list[_Commit]) -> DataFrame:
-        rows = self._scan(chain)
-        if self.spec.key and len(chain) > 1:
+        rows = reader.parquet(*((self._folder / name).path for name in parts))
+        if self.spec.key and len(parts) > 1:
             return latest_rows(rows, self.spec.key, [*self.spec.order, _VERSION])
         return rows
 
+    def _manifest(self, version: int | None = None) -> _Manifest:
+        newest = self.version
+        version = newest if version is None else version
+        if not 0 <= version <= newest:
+            raise LookupError(f"table {self.spec.name} has no version {version}")
+        return _Manifest(**json.loads(self._manifests.read_text(_manifest_name(version)))) if version else _Manifest()
 
-def _in_force(commits: list[_Commit], version: int | None = None) -> list[_Commit]:
-    """The fewest folders that make up a version, oldest first."""
-    widest = {commit.last: commit for commit in sorted(commits, key=lambda commit: -commit.first)}
-    last = max(widest, default=0) if version is None else version
-    chain = []
-    while last > 0:
-        if last not in widest:
-            raise LookupError(f"version {last} does not exist")
-        chain.append(widest[last])
-        last = widest[last].first - 1
-    return chain[::-1]
+    def _commit(self, manifest: _Manifest) -> None:
+        self._manifests.create_text(_manifest_name(manifest.version), json.dumps(asdict(manifest)))
 
 
 class Store:
@@ -147,34 +154,50 @@ class Store:
 
     def table(self, spec: TableSpec) -> Table:
         """The store's own table of that declaration, whether or not it was written yet."""
-        return Table(self.folder / spec.name, spec)
+        return Table(self.folder / _plain_name(spec.name), spec)
+
+    def has(self, spec: TableSpec) -> bool:
+        """Whether ``read`` would find the table."""
+        return self._locate(spec) is not None
 
-    def find(self, spec: TableSpec) -> DataFrame | None:
+    def read(self, spec: TableSpec) -> DataFrame:
         """A table that a job wrote, or a plain export ``<name>.parquet`` after a check of its schema."""
+        source = self._require(spec)
+        return source.read() if isinstance(source, Table) else spec.bind(self.spark.read.parquet(source.path))
+
+    def stamp(self, spec: TableSpec) -> tuple[int, int]:
+        """A value that changes when what ``read`` returns does."""
+        source = self._require(spec)
+        return self.table(spec).version, source.version if isinstance(source, Table) else source.modified_at()
+
+    def once(self, step: str, action: Callable[[], object]) -> None:
+        """Run ``action`` unless a step of this name has already finished in this store."""
+        finished = self.folder / "_finished"
+        if not (finished / _plain_name(step)).exists():
+            action()
+            finished.create_text(step)
+
+    def _locate(self, spec: TableSpec) -> Table | Folder | None:
         for folder in self._readable:
             table, export = Table(folder / spec.name, spec), folder / f"{spec.name}.parquet"
             if table.version:
-                return table.read()
+                return table
             if export.exists():
-                return spec.bind(self.spark.read.parquet(export.path))
+                return export
         return None
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        """Like ``find``, for a table that must be there."""
-        rows = self.find(spec)
-        if rows is None:
+    def _require(self, spec: TableSpec) -> Table | Folder:
+        source = self._locate(spec)
+        if source is None:
             raise FileNotFoundError(f"no table {spec.name} in {' or '.join(f.path for f in self._readable)}")
-        return rows
+        return source
 
-    def once(self, step: str, action: Callable[[], object]) -> None:
-        """Run ``action`` unless a step of this name has already finished in this store."""
-        finished = self.folder / "_finished"
-        if not (finished / _checked(step)).exists():
-            action()
-            finished.touch(step)
+
+def _manifest_name(version: int) -> str:
+    return f"{version:010d}.json"
 
 
-def _checked(tag: str) -> str:
-    if not _TAG.fullmatch(tag):
-        raise ValueError(f"only letters, digits, '_' and '-' may name a write or a step: {tag!r}")
-    return tag
+def _plain_name(name: str) -> str:
+    if not re.fullmatch(r"[\w-]+", name, re.ASCII):
+        raise ValueError(f"only letters, digits, '_' and '-' may name a table or a step: {name!r}")
+    return name

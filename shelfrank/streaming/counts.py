@@ -9,10 +9,10 @@ from shelfrank.config import BATCH_INTERVAL, LIST_SIZE
 from shelfrank.functions.months import is_dated
 from shelfrank.operators.parsing import valid_messages
 from shelfrank.operators.popularity import mean_rating, rating_totals, summed_totals
-from shelfrank.plans.joins import restrict
+from shelfrank.plans.lookup import IdSet
 from shelfrank.plans.ranking import latest_rows, sorted_list, top_rows
 from shelfrank.sources.store import Store
-from shelfrank.streaming.runner import start_stream
+from shelfrank.streaming.runner import Batch, start_stream
 
 _HOUR = 3600
 
@@ -28,11 +28,11 @@ def start_product_statistics(
     if not table.version:
         table.overwrite(history.select("*", mean_rating()))
 
-    def upsert(changed: DataFrame, tag: str) -> None:
-        before = restrict(history, changed.select("product_id"), changed.count())
-        both = before.unionByName(changed.withColumn("n_streamed", F.col("n_ratings")))
+    def upsert(batch: Batch) -> None:
+        before = IdSet(batch.rows.select("product_id"), batch.count).keep(history)
+        both = before.unionByName(batch.rows.withColumn("n_streamed", F.col("n_ratings")))
         totals = both.groupBy("product_id").agg(*summed_totals(), F.sum("n_streamed").alias("n_streamed"))
-        table.upsert(totals.select("*", mean_rating()), tag)
+        table.upsert(totals.select("*", mean_rating()), batch.position)
 
     return start_stream(table.spec.name, rating_totals(valid_messages(messages), "product_id"), store, interval, upsert)
 
@@ -48,13 +48,13 @@ def start_hourly_top(
     hour_start = (F.col("rated_at") - F.col("rated_at") % _HOUR).alias("hour_start")
     totals = rating_totals(valid_messages(messages).where(is_dated("rated_at")), hour_start, "product_id")
 
-    def replace_hours(changed: DataFrame, tag: str) -> None:
-        stored = restrict(table.read(), changed.select("hour_start").distinct(), changed.count())
-        entrants = stored.select("hour_start", F.inline("entries")).unionByName(changed)
+    def replace_hours(batch: Batch) -> None:
+        stored = IdSet(batch.rows.select("hour_start"), batch.count).keep(table.read())
+        entrants = stored.select("hour_start", F.inline("entries")).unionByName(batch.rows)
         current = latest_rows(entrants, ["hour_start", "product_id"], ["n_ratings"])
         top = top_rows(current, ["hour_start"], [F.desc("n_ratings"), "product_id"], size)
         entries = sorted_list(F.struct("product_id", "n_ratings", "avg_rating"), ["list_rank"])
-        table.upsert(top.groupBy("hour_start").agg(entries.alias("entries")), tag)
+        table.upsert(top.groupBy("hour_start").agg(entries.alias("entries")), batch.position)
 
     counts = totals.select("hour_start", "product_id", "n_ratings", mean_rating())
     return start_stream(table.spec.name, counts, store, interval, replace_hours)

@@ -1,0 +1,27 @@
+"""The stored rating history as a live job consults it."""
+
+from pyspark.sql import DataFrame
+
+from shelfrank import tables
+from shelfrank.operators.history import rated_pairs
+from shelfrank.plans.lookup import BucketedLookup, IdSet
+from shelfrank.sources.store import Store
+
+
+class RatedHistory:
+    """Tells, batch after batch, what some users have rated. It takes up a reloaded ``ratings`` table by itself."""
+
+    def __init__(self, store: Store) -> None:
+        self._store = store
+        self._stamp: tuple[int, int] | None = None
+        self._lookup: BucketedLookup | None = None
+
+    def pairs_of(self, users: IdSet) -> DataFrame:
+        """At least the rated pairs of these users. They can be read until the next call."""
+        stamp = self._store.stamp(tables.RATINGS)
+        if stamp != self._stamp:
+            if self._lookup:
+                self._lookup.close()
+            ratings = self._store.read(tables.RATINGS)
+            self._stamp, self._lookup = stamp, BucketedLookup(rated_pairs(ratings), "user_id", ratings.count())
+        return self._lookup.rows_of(users)

@@ -9,13 +9,13 @@ from shelfrank.config import BATCH_INTERVAL
 from shelfrank.jobs.merge import current_ratings
 from shelfrank.jobs.training import stored_model
 from shelfrank.operators.catalog import current_listings
-from shelfrank.operators.history import rated_pairs
 from shelfrank.operators.model import FactorModel
 from shelfrank.operators.parsing import MESSAGE, valid_messages
-from shelfrank.operators.replay import MessageLog
+from shelfrank.operators.requests import Requests
 from shelfrank.plans.ranking import latest_rows
 from shelfrank.sources.store import Store
-from shelfrank.streaming.runner import start_rating_stream, start_stream
+from shelfrank.streaming.history import RatedHistory
+from shelfrank.streaming.runner import Batch, start_rating_stream, start_stream
 from shelfrank.tables import PAIR
 
 
@@ -23,8 +23,8 @@ def start_rating_log(messages: DataFrame, store: Store, interval: str | None = B
     """Append every valid message to ``rating_log``."""
     table = store.table(tables.RATING_LOG)
 
-    def append(log: MessageLog, tag: str) -> None:
-        table.append(log.ratings, tag)
+    def append(batch: Batch) -> None:
+        table.append(batch.rows, batch.position)
 
     return start_rating_stream(table.spec.name, messages, store, interval, append)
 
@@ -41,31 +41,29 @@ def start_distinct_ratings(
         firsts = ratings.withWatermark("received_at", remember_for).dropDuplicatesWithinWatermark(MESSAGE.names)
     else:
         firsts = ratings.select(*MESSAGE.names).dropDuplicates()
-    return start_stream(table.spec.name, firsts, store, interval, table.append)
+    return start_stream(table.spec.name, firsts, store, interval, lambda new: table.append(new.rows, new.position))
 
 
 def start_rating_upserts(messages: DataFrame, store: Store, interval: str | None = BATCH_INTERVAL) -> StreamingQuery:
     """Upsert live ratings into ``current_ratings``. That table orders by time, so a late message loses."""
     table = current_ratings(store)
 
-    def upsert(log: MessageLog, tag: str) -> None:
-        table.upsert(latest_rows(log.ratings.drop("received_at"), table.spec.key, table.spec.order), tag)
+    def upsert(batch: Batch) -> None:
+        table.upsert(latest_rows(table.spec.bind(batch.rows), table.spec.key, table.spec.order), batch.position)
 
     return start_rating_stream(table.spec.name, messages, store, interval, upsert)
 
 
 def start_enrichment(messages: DataFrame, store: Store, interval: str | None = BATCH_INTERVAL) -> StreamingQuery:
     """Append live ratings to ``enriched_ratings`` with the product's name, ``rated_before`` and a prediction."""
-    table = store.table(tables.ENRICHED_RATINGS)
-
-    def enrich(log: MessageLog, tag: str) -> None:
-        model = stored_model(store)
-        users, products = log.concerning(model.users, "user_id"), log.concerning(model.products, "product_id")
-        names = current_listings(log.concerning(store.read(tables.PRODUCTS), "product_id"), "product_name")
-        rated = log.concerning(rated_pairs(store.read(tables.RATINGS)), "user_id").distinct()
-        rows = FactorModel(users, products, model.rank).predict(log.ratings, log.skew)
-        rows = log.skew.lookup(rows, names, "product_id", "left")
-        rows = log.skew.lookup(rows, rated.withColumn("rated_before", F.lit(True)), PAIR, "left")
-        table.append(rows.fillna({"rated_before": False}), tag)
+    table, history = store.table(tables.ENRICHED_RATINGS), RatedHistory(store)
+
+    def enrich(batch: Batch) -> None:
+        arrived, model = Requests(batch.rows.select("message_id", *PAIR, "rating"), batch.count), stored_model(store)
+        needed = FactorModel(arrived.users.narrow(model.users), arrived.products.narrow(model.products), model.rank)
+        names = current_listings(arrived.products.narrow(store.read(tables.PRODUCTS)), "product_name")
+        rated = history.pairs_of(arrived.users).distinct().withColumn("rated_before", F.lit(True))
+        rows = arrived.skew.lookup(needed.predict(arrived.rows, arrived.skew), names, "product_id", "left")
+        table.append(arrived.skew.lookup(rows, rated, PAIR, "left").fillna({"rated_before": False}), batch.position)
 
     return start_rating_stream(table.spec.name, messages, store, interval, enrich)

@@ -10,9 +10,10 @@ from shelfrank.jobs.training import publish_model, stored_product_vectors
 from shelfrank.operators.fitting import TrainingSet
 from shelfrank.operators.least_squares import RatingBlocks
 from shelfrank.operators.model import whole_vectors
-from shelfrank.operators.replay import MessageLog
+from shelfrank.operators.requests import Requests
 from shelfrank.sources.store import Store
-from shelfrank.streaming.runner import start_rating_stream
+from shelfrank.streaming.runner import Batch, start_rating_stream
+from shelfrank.tables import PAIR
 
 
 def start_user_vectors(
@@ -25,10 +26,11 @@ def start_user_vectors(
     table = store.table(tables.LIVE_USER_VECTORS)
     products = whole_vectors(stored_product_vectors(store), params.rank)
 
-    def refit_users(log: MessageLog, tag: str) -> None:
-        blocks = RatingBlocks(log.ratings, "user_id", log.count, log.skew)
-        earlier = log.concerning(table.read(), "user_id") if table.version else None
-        table.upsert(blocks.fit(log.concerning(products, "product_id"), params, earlier), tag)
+    def refit_users(batch: Batch) -> None:
+        arrived = Requests(batch.rows.select("message_id", *PAIR, "rating"), batch.count)
+        blocks = RatingBlocks(arrived.rows, "user_id", arrived.count, arrived.skew)
+        earlier = arrived.users.keep(table.read()) if table.version else None
+        table.upsert(blocks.fit(arrived.products.narrow(products), params, earlier), batch.position)
 
     return start_rating_stream(table.spec.name, messages, store, interval, refit_users)
 
@@ -43,8 +45,8 @@ def start_retraining(
     """Append valid messages to ``training_log``, and publish a new model whenever ``every`` more have come."""
     table = store.table(tables.TRAINING_LOG)
 
-    def learn(log: MessageLog, tag: str) -> None:
-        table.append(log.ratings, tag)
+    def learn(batch: Batch) -> None:
+        table.append(batch.rows, batch.position)
         retrain_if_behind(store, params, by=every)
 
     return start_rating_stream(table.spec.name, messages, store, interval, learn)

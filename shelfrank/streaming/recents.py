@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -11,36 +12,50 @@ from shelfrank import tables
 from shelfrank.config import BATCH_INTERVAL, LiveParams
 from shelfrank.operators.parsing import valid_messages
 from shelfrank.sources.store import Store
-from shelfrank.streaming.runner import start_stream
+from shelfrank.streaming.runner import Batch, start_stream
 
-# The fields of a recent rating. The first two order a user's ratings.
-_FIELDS = ["rated_at", "message_id", "product_id", "rating"]
+_TIME_ORDER = ["rated_at", "message_id"]
+_RATING = [*_TIME_ORDER, "product_id", "rating"]
+# A call into Python costs milliseconds per key, so the at most 512 users of a range of ids share one.
+_RANGE_BITS = 9
 
 
 def changed_recents(ratings: DataFrame, count: int = LiveParams.recent_count) -> DataFrame:
-    """For a stream of ratings, a stream of each touched user's ``recents``: the last ``count``, newest first."""
+    """For a stream of ratings, a stream of the last ``count`` ratings of every user whom a batch touches."""
+    arrivals = ratings.select("user_id", *_RATING)
+    columns = arrivals.columns
 
-    def thin_out(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Cut before the shuffle, so that a flood from one user does not land in one task."""
-        for frame in frames:
-            yield frame.sort_values(_FIELDS[:2]).groupby("user_id").tail(count)
+    def last_of_each_user(frame: pd.DataFrame) -> pd.DataFrame:
+        return frame.sort_values(_TIME_ORDER).groupby("user_id").tail(count)
 
-    def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        recents = list(map(tuple, state.get[0])) if state.exists else []
+    def update(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        kept = pd.DataFrame(dict(zip(columns, state.get))) if state.exists else None
+        touched = set()
         for frame in frames:
-            recents = sorted([*recents, *zip(*(frame[name].tolist() for name in _FIELDS))], reverse=True)[:count]
-        state.update((recents,))
-        yield pd.DataFrame({"user_id": [key[0]], "recents": [recents]})
+            touched.update(frame["user_id"])
+            kept = last_of_each_user(pd.concat([kept, frame[columns]]))
+        state.update(tuple(kept[name].tolist() for name in columns))
+        yield kept[kept["user_id"].isin(touched)]
+
+    # Cutting before the shuffle keeps a flood from one user from landing in one task.
+    thinned = arrivals.mapInPandas(lambda frames: map(last_of_each_user, frames), arrivals.schema)
+    ranges = thinned.withColumn("id_range", F.shiftright("user_id", _RANGE_BITS)).groupBy("id_range")
+    state_schema = ", ".join(f"{name} array<{kind}>" for name, kind in arrivals.dtypes)
+    return ranges.applyInPandasWithState(update, arrivals.schema, state_schema, "update", GroupStateTimeout.NoTimeout)
+
 
-    schema = tables.LIVE_RECENTS.schema
-    arrivals = ratings.select("user_id", *_FIELDS)
-    by_user = arrivals.mapInPandas(thin_out, arrivals.schema).groupBy("user_id")
-    return by_user.applyInPandasWithState(update, schema, schema[1:], "update", GroupStateTimeout.NoTimeout)
+def newest_first(changed: DataFrame) -> DataFrame:
+    """A batch of ``changed_recents`` as one row per user with the array ``recents``."""
+    return changed.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct(*_RATING)), asc=False).alias("recents"))
 
 
 def start_recent_ratings(
     messages: DataFrame, store: Store, interval: str | None = BATCH_INTERVAL, count: int = LiveParams.recent_count
 ) -> StreamingQuery:
-    """Publish the changed lists to ``live_recents``. A late message takes its place by time."""
-    table, changed = store.table(tables.LIVE_RECENTS), changed_recents(valid_messages(messages), count)
-    return start_stream(table.spec.name, changed, store, interval, table.upsert)
+    """Keep each user's last ratings in ``live_recents``. A late message takes its place by time."""
+    table = store.table(tables.LIVE_RECENTS)
+
+    def publish(batch: Batch) -> None:
+        table.upsert(newest_first(batch.rows), batch.position)
+
+    return start_stream(table.spec.name, changed_recents(valid_messages(messages), count), store, interval, publish)

@@ -89,6 +89,7 @@ CURRENT_RATINGS = TableSpec(
     key=PAIR,
     order=("rated_at", "message_id"),
 )
+RATING_TABLES = (RATINGS, LEGACY_RATINGS, CLEAN_RATINGS, LATEST_RATINGS, CURRENT_RATINGS)
 
 # Quarantine and findings.
 REJECTED_LINES = TableSpec(
@@ -96,6 +97,9 @@ REJECTED_LINES = TableSpec(
     "source_name string, file_name string, line_id bigint, reason string, line_text string",
     key=("source_name", "file_name", "line_id"),
 )
+REJECTED_PRODUCT_LINES = REJECTED_LINES.named("rejected_product_lines")
+REJECTED_RATING_LINES = REJECTED_LINES.named("rejected_rating_lines")
+REJECTED_LEGACY_LINES = REJECTED_LINES.named("rejected_legacy_rating_lines")
 REJECTED_MESSAGES = TableSpec("rejected_messages", f"{RATING_MESSAGES.columns}, reason string")
 REJECTED_RECENTS = TableSpec("rejected_recents", "list_key string, list_pos int, reason string, entry string")
 LOAD_REPORT = TableSpec(
@@ -121,7 +125,7 @@ MONTHLY_TOTALS = TableSpec(
     "product_id bigint, yearmonth string, n_ratings bigint, n_added bigint, rating_sum double",
     key=("product_id", "yearmonth"),
 )
-APPLIED_FILES = TableSpec("applied_files", "file_name string, totals_version bigint")
+APPLIED_FILES = TableSpec("applied_files", "file_name string")
 REACH_SKETCHES = TableSpec(
     "reach_sketches", "product_id bigint, yearmonth string, raters binary", key=("product_id", "yearmonth")
 )
@@ -173,8 +177,8 @@ LIVE_CANDIDATES = TableSpec(
     key=("user_id",),
     order=("message_id",),
 )
-SERVED_MATRIX = TableSpec("served_matrix", PRODUCT_NEIGHBORS.columns)
-MATRIX_SCHEDULE = TableSpec("matrix_schedule", "matrix_version int, valid_from bigint, n_entries bigint")
+SERVED_MATRIX = TableSpec("served_matrix", "product_id bigint, similar_ids array<bigint>, similarities array<double>")
+MATRIX_SCHEDULE = TableSpec("matrix_schedule", "matrix_version int, valid_from bigint, n_entries bigint, longest int")
 LIVE_RECENTS = TableSpec(
     "live_recents",
     "user_id bigint, recents array<struct<rated_at: bigint, message_id: bigint, product_id: bigint, rating: double>>",
@@ -203,3 +207,5 @@ LIVE_USER_VECTORS = TableSpec(
     "user_id bigint, n_ratings bigint, features array<double>, moments array<double>",
     key=("user_id",),
 )
+
+BY_NAME = {spec.name: spec for spec in list(globals().values()) if isinstance(spec, TableSpec)}
