@@ -5,9 +5,8 @@ memory of one task; for those cases ``Alternation`` takes the same steps on Data
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.ml.recommendation import ALS
@@ -21,7 +20,7 @@ from shelfrank.operators.model import FactorModel
 from shelfrank.plans.limits import RATING_BLOCK_ROWS
 from shelfrank.plans.parallel import side_by_side
 from shelfrank.plans.skew import Skew
-from shelfrank.plans.workspace import cached, materialize, materialize_measured
+from shelfrank.plans.workspace import materialize, materialize_measured
 from shelfrank.tables import PAIR
 
 KINDS = ("user", "product")
@@ -65,27 +64,21 @@ class TrainingSet:
         if not self.row_count:
             return [FactorModel(*(self._random_vectors(kind, each) for kind in KINDS), each.rank) for each in grid]
         if self._heaviest > block_rows or self.row_count > block_rows * _MAX_MLLIB_BLOCKS:
-            return [self._fit_by_alternation(each) for each in grid]
+            steps = Alternation.of(self.ratings, self.row_count, self.skew, grid[0])
+            fits = (partial(self._fit_by_alternation, replace(steps, params=each)) for each in grid)
+            return side_by_side(spark, *fits)
 
         worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(self.row_count / _MIN_MLLIB_BLOCK_ROWS))
         blocks = max(worthwhile, math.ceil(self.row_count / block_rows))
         rows = self._numbered() if len(grid) == 1 else materialize(self._numbered())
         return side_by_side(spark, *(partial(self._fit_with_mllib, rows, blocks, each) for each in grid))
 
-    @contextmanager
-    def alternation(self, params: ModelParams) -> Iterator["Alternation"]:
-        """Keep the ratings laid out by user and by product for the length of a block."""
-        by_user, by_product = (RatingBlocks(self.ratings, owner, self.row_count, self.skew) for owner in PAIR)
-        with cached(by_user.rows), cached(by_user.routes), cached(by_product.rows), cached(by_product.routes):
-            yield Alternation(by_user, by_product, params)
-
-    def _fit_by_alternation(self, params: ModelParams) -> FactorModel:
-        products = self._random_vectors("product", params)
-        with self.alternation(params) as steps:
-            for _ in range(params.iterations - 1):
-                products = materialize(steps.fit_products(steps.fit_users(products)))
-            users = materialize(steps.fit_users(products))
-            return FactorModel(users, materialize(steps.fit_products(users)), params.rank)
+    def _fit_by_alternation(self, steps: "Alternation") -> FactorModel:
+        products = self._random_vectors("product", steps.params)
+        for _ in range(steps.params.iterations - 1):
+            products = materialize(steps.fit_products(steps.fit_users(products)))
+        users = materialize(steps.fit_users(products))
+        return FactorModel(users, materialize(steps.fit_products(users)), steps.params.rank)
 
     def _numbered(self) -> DataFrame:
         """MLlib takes 32-bit ids, so it is given the owners' numbers."""
@@ -127,6 +120,12 @@ class Alternation:
     by_product: RatingBlocks
     params: ModelParams
 
+    @classmethod
+    def of(cls, ratings: DataFrame, row_count: int, skew: Skew, params: ModelParams) -> "Alternation":
+        """Lay about ``row_count`` usable ratings out by user and by product, for any number of iterations."""
+        layouts = (RatingBlocks.of(ratings, owner, row_count, skew).materialized for owner in PAIR)
+        return cls(*side_by_side(ratings.sparkSession, *layouts), params)
+
     def fit_users(self, products: DataFrame) -> DataFrame:
         """Every user's best vector, given the products'."""
         return self.by_user.fit(products, self.params).drop("moments")
@@ -141,7 +140,7 @@ def fold_in(ratings: DataFrame, model: FactorModel, regularization: float = Mode
     rows = usable(ratings)
     skew = Skew.of(rows, *PAIR)
     newcomers, seen = materialize_measured(skew.lookup(rows, model.users.select("user_id"), "user_id", "left_anti"))
-    blocks = RatingBlocks(newcomers, "user_id", seen["rows"], skew)
+    blocks = RatingBlocks.of(newcomers, "user_id", seen["rows"], skew)
     params = ModelParams(rank=model.rank, regularization=regularization)
     return blocks.fit(model.products, params).select("user_id", "n_ratings", "features")
 

@@ -22,7 +22,7 @@ def read_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[D
 
 def scratch_store(spark: SparkSession, data_dir: str) -> Store:
     """An empty store that reads its inputs from the folder."""
-    return Store(spark, scratch_folder(spark, "store"), inputs=data_dir)
+    return Store(spark, scratch_folder(spark, "store").path, inputs=data_dir)
 
 
 def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:

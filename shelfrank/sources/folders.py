@@ -1,5 +1,6 @@
 """The little file handling that the library needs, on any file system that Spark can write to."""
 
+import os
 import uuid
 from contextlib import closing
 
@@ -11,7 +12,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.path = str(path).rstrip("/")
+        self.path = os.fspath(path).rstrip("/")
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")

@@ -28,7 +28,7 @@ def start_user_vectors(
 
     def refit_users(batch: Batch) -> None:
         arrived = Requests(batch.rows.select("message_id", *PAIR, "rating"), batch.count)
-        blocks = RatingBlocks(arrived.rows, "user_id", arrived.count, arrived.skew)
+        blocks = RatingBlocks.of(arrived.rows, "user_id", arrived.count, arrived.skew)
         earlier = arrived.users.keep(table.read()) if table.version else None
         table.upsert(blocks.fit(arrived.products.narrow(products), params, earlier), batch.position)
 

@@ -147,7 +147,7 @@ class _Shop(random.Random):
 
     def _vectors(self, owners: list[int]) -> list[tuple]:
         alike = [0.5, -0.25] * 5
-        damaged = [[0.0] * 10, [NAN] + [1.0] * 9, [INF] * 10, [None] + [1.0] * 9, [1.0] * 9, [1.0] * 11, [], [-9.0] * 10]
+        damaged = [[0] * 10, [NAN] + [1] * 9, [INF] * 10, [None] + [1] * 9, [1] * 9, [1] * 11, [], [-9] * 10]
         usual = [self._mostly([self.gauss(0.3, 0.5) for _ in range(10)], [alike], 1 / 3) for _ in owners]
         return list(zip(owners, usual[: -len(damaged)] + damaged))
 

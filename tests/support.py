@@ -6,7 +6,6 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,13 +65,6 @@ def assert_same_rows(found: DataFrame | Iterable[tuple], expected: Iterable[tupl
     assert len(found) == len(expected), f"found {len(found)} rows, expected {len(expected)}"
 
 
-def best_vector(fixed: np.ndarray, ratings: np.ndarray, regularization: float = 0.01) -> np.ndarray:
-    """The vector with the least squared error plus its penalty, as one plain least-squares problem."""
-    rank = fixed.shape[1]
-    penalty = math.sqrt(regularization * len(ratings)) * np.eye(rank)
-    return np.linalg.lstsq(np.vstack([fixed, penalty]), np.concatenate([ratings, np.zeros(rank)]))[0]
-
-
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [round(value, 6) for value in row if isinstance(value, float)]
