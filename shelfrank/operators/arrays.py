@@ -1,10 +1,19 @@
 """Conversions between Arrow list columns and numpy, for the linear algebra that runs inside tasks."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 
+def slices_of(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of at most ``size``, none of them empty."""
+    for batch in batches:
+        for start in range(0, len(batch), size):
+            yield batch.slice(start, size)
+
+
 def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of equally long lists as a matrix with one row per list."""
     values = pc.list_flatten(column).to_numpy()
@@ -28,5 +37,7 @@ def lengths_of(vectors: np.ndarray) -> np.ndarray:
 
 
 def directions_of(vectors: np.ndarray) -> np.ndarray:
-    """The rows scaled to length 1. None may be all zero."""
-    return vectors / lengths_of(vectors)[:, None]
+    """The rows scaled to length 1. An all-zero row gets the direction of the first axis."""
+    lengths = lengths_of(vectors)[:, None]
+    first_axis = np.repeat(np.eye(1, vectors.shape[1]), len(vectors), axis=0)
+    return np.divide(vectors, lengths, out=first_axis, where=lengths > 0)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators.arrays import directions_of, to_matrix
 from shelfrank.operators.search.block import Rule
-from shelfrank.operators.search.cells import CellIndex, Cells, is_drawn
+from shelfrank.operators.search.cells import CellIndex, is_drawn
 from shelfrank.operators.search.exact import find_matches
+from shelfrank.operators.search.tiles import match_in_tiles, route
 from shelfrank.plans.shaping import spread
 from shelfrank.plans.workspace import materialize_measured
 
@@ -52,14 +53,16 @@ def find_most_pairs(vectors: DataFrame, floor: float, recall: float = 0.96) -> D
     """
     rule, count = Rule(cosine=True, floor=floor, limit=None), vectors.count()
     if count:
-        index = CellIndex(vectors, count, rule)
-        reach = _calibrate_reach(index, floor, recall)
+        index = CellIndex.of(vectors, count, math.isqrt(count), by_length=False)
+        (cells,) = index.bands
+        reach = _calibrate_reach(index.sample, cells.centers, floor, recall)
 
-        def is_near(cells: Cells, chunk: pa.RecordBatch) -> np.ndarray:
-            affinity = cells.affinity(directions_of(to_matrix(chunk["features"])))
+        def is_near(chunk: pa.RecordBatch) -> np.ndarray:
+            affinity = directions_of(to_matrix(chunk["features"])) @ cells.centers.T
             return affinity >= np.minimum(reach, affinity.max(axis=1, keepdims=True)) - 1e-9
 
-        lists = index.match(vectors, is_near)
+        visits = route(vectors.withColumn("bar", F.lit(float(floor))), cells.numbers, is_near)
+        lists = match_in_tiles(visits, index, rule)
     else:
         lists = find_matches(vectors, vectors, rule)
     # A pair counts if its lower id finds it, so none comes twice and mirroring needs no shuffle.
@@ -68,14 +71,13 @@ def find_most_pairs(vectors: DataFrame, floor: float, recall: float = 0.96) -> D
     return found.select(mirrored, "match.score")
 
 
-def _calibrate_reach(index: CellIndex, floor: float, recall: float) -> float:
-    chosen = np.sort(np.random.default_rng(0).permutation(len(index.sample))[:_CALIBRATION_VECTORS])
-    directions = directions_of(to_matrix(index.sample["features"])[chosen])
+def _calibrate_reach(sample: np.ndarray, centers: np.ndarray, floor: float, recall: float) -> float:
+    directions = sample[np.sort(np.random.default_rng(0).permutation(len(sample))[:_CALIBRATION_VECTORS])]
     cosines = directions @ directions.T
     lower, higher = np.nonzero(np.triu(cosines > floor, k=1))
     if not len(lower):
         return -1.0
-    affinity = index.cells.affinity(directions)
+    affinity = directions @ centers.T
     needed = affinity[lower, affinity.argmax(axis=1)[higher]]
     reach = np.quantile(needed, 1 - recall, method="lower")
     close = needed[cosines[lower, higher] > _CLOSE_COSINE]

@@ -8,13 +8,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from shelfrank.functions.numbers import RANKING_SCALE
-from shelfrank.operators.arrays import lengths_of, to_lists, to_matrix
+from shelfrank.operators.arrays import lengths_of, slices_of, to_lists, to_matrix
+from shelfrank.operators.search.frame import Frame
 
 MATCHES = "id bigint, matches array<struct<id: bigint, score: double>>"
 
-_SCORES_AT_ONCE = 1 << 20
+_SCORES_AT_ONCE = 1 << 19
 _MIN_QUERIES_AT_ONCE = 16
 _STRIPES_PER_MATCH = 16
+# The outermost targets, which tell a query how far out a target must lie to make its list.
+_FIRST_LOOK = 1024
 # Single precision screens three times as fast, but is too coarse if a target is this much longer than most.
 _SINGLE_PRECISION_SPAN = 100
 
@@ -24,7 +27,7 @@ class Rule:
     """Which targets match a query: those that score above ``floor``, and of these the best ``limit``.
 
     Limited lists are ordered by falling score, ties to the lower id; unlimited ones by id. With ``cosine``,
-    nothing matches its own id, and scores are ranked at nine decimals.
+    nothing matches its own id, and scores are ranked at nine decimals. Dot products need a limit.
     """
 
     cosine: bool
@@ -32,47 +35,82 @@ class Rule:
     limit: int | None
 
     def __post_init__(self) -> None:
-        if not self.floor >= 0 or (self.limit is not None and self.limit < 1):
-            raise ValueError(f"the floor must not be negative and a limit must be positive: {self}")
+        if not self.floor >= 0 or not (self.cosine if self.limit is None else self.limit > 0):
+            raise ValueError(f"the floor must not be negative and the limit must be positive: {self}")
 
 
 class Block:
     """One or more targets held in memory.
 
-    A matrix product screens all pairs, with a margin for its rounding errors. The few pairs that pass are scored
-    again term by term in double precision, and only that score decides.
+    A matrix product screens the pairs, on a scale up to 1 and with a margin for its rounding errors. The few that
+    pass are scored again term by term in double precision, and only that score decides.
     """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, rule: Rule) -> None:
-        copy_numbers = _copy_numbers(ids, vectors) if rule.limit else np.zeros(len(ids), dtype=int)
-        order = np.lexsort((ids, copy_numbers))
-        self._rule = rule
-        self._ids = ids[order]
+        lengths = lengths_of(vectors)
+        self._rule, self._longest, self._frame = rule, lengths.max(), Frame.of(vectors)
+        reach = np.ones(len(ids)) if rule.cosine else lengths_of(self._frame.targets(vectors))
+        order = np.lexsort((ids, -reach))
+        self._ids, self._lengths, self._reach = ids[order], lengths[order], reach[order]
         self._by_id = np.argsort(self._ids)
-        self._copy_numbers = copy_numbers[order]
-        self._lengths = lengths_of(vectors)[order]
+        self._copy_numbers = _copy_numbers(ids, vectors)[order]
         self._columns = np.ascontiguousarray(vectors[order].T)
-        self._longest = self._lengths.max()
-        is_even = rule.cosine or self._longest < _SINGLE_PRECISION_SPAN * np.median(self._lengths)
+
+        is_even = rule.cosine or self._longest < _SINGLE_PRECISION_SPAN * np.median(lengths)
         scaled = self._columns / (self._lengths if rule.cosine else self._longest)
         self._screen_columns = scaled.astype(np.float32 if is_even else np.float64)
-        noise = 2 * (len(scaled) + 2) * float(np.finfo(self._screen_columns.dtype).eps)
+        noise = 2 * (len(self._columns) + 2) * float(np.finfo(self._screen_columns.dtype).eps)
         self._margin = max(noise, 2 / RANKING_SCALE) if rule.cosine else noise
 
     def match(self, queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """The lists of the queries that have a match. A column ``excluded`` names targets to pass over."""
-        step = max(_MIN_QUERIES_AT_ONCE, _SCORES_AT_ONCE // len(self._ids))
-        for start in range(0, len(queries), step):
-            chunk = queries.slice(start, step)
-            ids, vectors = chunk["id"].to_numpy(), to_matrix(chunk["features"])
-            lengths = lengths_of(vectors)
-            rows, columns = self._screen(vectors, lengths, *self._barred(chunk))
-            scores = sum(mine.take(rows) * theirs.take(columns) for mine, theirs in zip(vectors.T, self._columns))
-            if self._rule.cosine:
-                scores = scores / (lengths[rows] * self._lengths[columns])
-            yield self._lists(ids, rows, self._ids[columns], scores)
-
-    def _barred(self, queries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """The lists of the queries that have a match.
+
+        Targets that score below a query's ``bar`` may be left out. A column ``excluded`` names some to pass over.
+        """
+        widths = self._widths(queries)
+        widest_first = np.argsort(-widths)[: np.count_nonzero(widths)]
+        while len(widest_first):
+            width = widths[widest_first[0]]
+            chunk, widest_first = np.split(widest_first, [max(_MIN_QUERIES_AT_ONCE, _SCORES_AT_ONCE // width)])
+            yield self._match_within(queries.take(chunk), width)
+
+    def _widths(self, queries: pa.RecordBatch) -> np.ndarray:
+        """How many of the targets, outermost first, each query must see."""
+        if self._rule.cosine or len(self._ids) <= _FIRST_LOOK or not len(queries):
+            return np.full(len(queries), len(self._ids))
+        bars = [self._screen(chunk, _FIRST_LOOK)[1] for chunk in slices_of([queries], _SCORES_AT_ONCE // _FIRST_LOOK)]
+        vectors = to_matrix(queries["features"])
+        needed = self._frame.needed_reach(vectors, np.concatenate(bars) * lengths_of(vectors) * self._longest)
+        return np.searchsorted(-self._reach, -needed, side="right")
+
+    def _match_within(self, queries: pa.RecordBatch, width: int) -> pa.RecordBatch:
+        rough, bars = self._screen(queries, width)
+        rows, columns = np.divmod(np.flatnonzero(rough >= bars.astype(rough.dtype)[:, None]), width)
+        vectors = to_matrix(queries["features"])
+        scores = sum(mine.take(rows) * theirs.take(columns) for mine, theirs in zip(vectors.T, self._columns))
+        if self._rule.cosine:
+            scores = scores / (lengths_of(vectors)[rows] * self._lengths[columns])
+        return self._lists(queries["id"].to_numpy(), rows, self._ids[columns], scores)
+
+    def _screen(self, queries: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Rough scores with the first ``width`` targets, and for each query one that all its matches reach."""
+        limit, vectors = self._rule.limit, to_matrix(queries["features"])
+        lengths = lengths_of(vectors)
+        rough = (vectors / lengths[:, None]).astype(self._screen_columns.dtype) @ self._screen_columns[:, :width]
+        barred_rows, barred_columns = self._barred(queries, width)
+        rough[barred_rows, barred_columns] = -np.inf
+
+        bars = queries["bar"].to_numpy() / (1 if self._rule.cosine else lengths * self._longest)
+        if limit and width > limit:
+            # Of many targets with one vector, only those with the lowest ids can make a list.
+            rough[:, self._copy_numbers[:width] >= limit + np.bincount(barred_rows, minlength=1).max()] = -np.inf
+            # The limit-th best of the stripes' maxima is no higher than the limit-th best of all scores.
+            stripes = min(width, _STRIPES_PER_MATCH * limit)
+            maxima = rough[:, : width - width % stripes].reshape(len(vectors), -1, stripes).max(axis=1)
+            bars = np.maximum(bars, np.partition(maxima, -limit, axis=1)[:, -limit])
+        return rough, bars - self._margin
+
+    def _barred(self, queries: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The rows and columns of the pairs that must not match."""
         rows = targets = np.empty(0, dtype=np.int64)
         if self._rule.cosine:
@@ -82,30 +120,9 @@ class Block:
             rows = np.concatenate([rows, np.repeat(np.arange(len(queries)), sizes)])
             targets = np.concatenate([targets, queries["excluded"].flatten().to_numpy()])
         columns = self._by_id.take(np.searchsorted(self._ids, targets, sorter=self._by_id), mode="clip")
-        held = self._ids[columns] == targets
+        held = (self._ids[columns] == targets) & (columns < width)
         return rows[held], columns[held]
 
-    def _screen(
-        self, vectors: np.ndarray, lengths: np.ndarray, barred_rows: np.ndarray, barred_columns: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The rows and columns of all pairs that may match, and of few others."""
-        limit, width = self._rule.limit, len(self._ids)
-        if limit:
-            # Of many targets with one vector, only those with the lowest ids can make a list.
-            width = np.searchsorted(self._copy_numbers, limit + np.bincount(barred_rows, minlength=1).max())
-        scores = (vectors / lengths[:, None]).astype(self._screen_columns.dtype) @ self._screen_columns[:, :width]
-        inside = barred_columns < width
-        scores[barred_rows[inside], barred_columns[inside]] = -np.inf
-
-        bars = self._rule.floor / (np.ones(len(vectors)) if self._rule.cosine else lengths * self._longest)
-        if limit and width > limit:
-            # The limit-th best of the stripes' maxima is no higher than the limit-th best of all scores.
-            stripes = min(width, _STRIPES_PER_MATCH * limit)
-            maxima = scores[:, : width - width % stripes].reshape(len(vectors), -1, stripes).max(axis=1)
-            bars = np.maximum(bars, np.partition(maxima, -limit, axis=1)[:, -limit])
-        passing = scores >= (bars - self._margin).astype(scores.dtype)[:, None]
-        return np.divmod(np.flatnonzero(passing), width)
-
     def _lists(self, ids: np.ndarray, rows: np.ndarray, targets: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
         kept = np.flatnonzero(scores > self._rule.floor)
         if self._rule.limit:

@@ -1,143 +1,83 @@
-"""Targets too many for one task, grouped into cells of similar direction and length.
+"""Targets grouped into cells of similar length and direction, so that a query can pass over most of them.
 
-A query is sent only to the cells that can hold a match. The bounds are those of the Voronoi partitioning in
-Lu et al., "Efficient Processing of k Nearest Neighbor Joins using MapReduce" (2012), moved to the unit sphere.
+The length bands follow Teflioudi, Gemulla and Mykytiuk, "LEMP: Fast Retrieval of Large Entries in a Matrix
+Product" (2015). The bounds on directions are those of the Voronoi partitioning in Lu et al., "Efficient Processing
+of k Nearest Neighbor Joins using MapReduce" (2012), moved to the unit sphere.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.arrays import directions_of, lengths_of, to_lists, to_matrix
-from shelfrank.operators.search.block import MATCHES, Block, Rule
-from shelfrank.plans.limits import VECTOR_BLOCK_ROWS
-from shelfrank.plans.shaping import spread
-from shelfrank.plans.skew import Skew
+from shelfrank.operators.arrays import directions_of, lengths_of, slices_of, to_matrix
+from shelfrank.operators.search.frame import Frame
 from shelfrank.plans.workspace import materialize
 
+# These bound the number of cells, and with it the size of everything that is collected or broadcast about them.
+_MAX_BANDS = 12
 _MAX_DIRECTIONS = 4096
-_SAMPLE_PER_DIRECTION = 32
+_SAMPLE_PER_CELL = 32
+
+ROWS_AT_ONCE = 256
+_MIN_SAMPLE = 1024
 _CLUSTERING_PASSES = 5
-# Dot products favor long vectors, so the length bands narrow towards the top. With the directions they bound
-# the number of cells, and so the size of everything that is collected or broadcast here.
-_LENGTH_QUANTILES = (3 / 4, 15 / 16, 63 / 64, 255 / 256, 1023 / 1024)
-_ROWS_AT_ONCE = 256
-_TILES_PER_BLOCK = 16
 _BOUND_MARGIN = 1e-6
-_TILE = ("cell", "shard", "lane")
 
 
 @dataclass(frozen=True)
-class Cells:
-    """What a query needs to know about the cells. All arrays but ``centers`` have one entry per cell."""
-
-    centers: np.ndarray
-    number: np.ndarray
-    direction: np.ndarray  # the row of ``centers`` that is nearest to all members
-    size: np.ndarray
-    radius: np.ndarray  # the widest angle between a member and that center
-    shortest: np.ndarray
-    longest: np.ndarray
+class Band:
+    """The cells of the targets in one range of lengths. Every array has one entry per cell."""
 
-    def affinity(self, directions: np.ndarray) -> np.ndarray:
-        """The cosine of each query with each cell's center."""
-        return (directions @ self.centers.T)[:, self.direction]
+    numbers: np.ndarray
+    centers: np.ndarray  # a target belongs to the cell whose center is nearest to its direction
+    radius: np.ndarray  # the widest angle between a member and the center
+    longest: np.ndarray
 
     def best_cosine(self, directions: np.ndarray) -> np.ndarray:
         """An upper bound on the cosine of each query with any member of each cell."""
-        affinity = self.affinity(directions).clip(-1, 1)
+        affinity = (directions @ self.centers.T).clip(-1, 1)
         within_radius = np.cos(np.maximum(np.arccos(affinity) - self.radius, 0))
         # Members lie beyond the plane halfway between their center and the one nearest to the query.
-        nearest = self.centers[self.direction[affinity.argmax(axis=1)]]
-        center_distance = np.sqrt(np.maximum(2 - 2 * self.affinity(nearest), _BOUND_MARGIN))
+        nearest = self.centers[affinity.argmax(axis=1)]
+        center_distance = np.sqrt(np.maximum(2 - 2 * nearest @ self.centers.T, _BOUND_MARGIN))
         plane_distance = (affinity.max(axis=1, keepdims=True) - affinity) / center_distance
         beyond_plane = np.sqrt(np.maximum(1 - plane_distance**2, 0))
         return np.minimum(within_radius, beyond_plane) + _BOUND_MARGIN
 
 
-# Given the cells and some queries, says for each query and cell whether to look there.
-Router = Callable[[Cells, pa.RecordBatch], np.ndarray]
-
-
+@dataclass(frozen=True)
 class CellIndex:
-    """A table of targets with their cells. ``count`` is the number of targets, which must not be zero."""
-
-    def __init__(self, targets: DataFrame, count: int, rule: Rule) -> None:
-        self._rule = rule
-        self._tile_rows = max(1, VECTOR_BLOCK_ROWS.of(targets.sparkSession) // _TILES_PER_BLOCK)
-        direction_count = min(_MAX_DIRECTIONS, math.isqrt(count))
-        self.sample = targets.where(is_drawn(_SAMPLE_PER_DIRECTION * direction_count / count)).toArrow().sort_by("id")
-        vectors = to_matrix(self.sample["features"])
-        centers = _cluster(directions_of(vectors), direction_count)
-        bands = np.empty(0) if rule.cosine else np.quantile(lengths_of(vectors), _LENGTH_QUANTILES)
-
-        self._members = materialize(_assign_cells(targets, centers, bands))
-        extent = self._members.groupBy("cell").agg(
-            F.count("*").alias("size"),
-            F.min("affinity").alias("affinity"),
-            F.min("length").alias("shortest"),
-            F.max("length").alias("longest"),
-        )
-        number, size, affinity, shortest, longest = (c.to_numpy() for c in extent.toArrow().sort_by("cell"))
-        radius = np.arccos(affinity.clip(-1, 1))
-        self.cells = Cells(centers, number, number % len(centers), size, radius, shortest, longest)
-
-    def match(
-        self, queries: DataFrame, router: Router, excluded: DataFrame | None = None, one_shard: bool = False
-    ) -> DataFrame:
-        """Partial lists, one for each query and each shard of the cells that ``router`` sends it to.
-
-        A cell with many members is split into shards and one with many visitors into lanes, so a task holds a
-        bounded number of both, even if most vectors are alike.
-        """
-        visits = materialize(self._route(queries, router)).select("id", "features", F.explode("cells").alias("cell"))
-        shards = self._parts(self._members, "shards")
-        grid = F.broadcast(shards.join(self._parts(visits, "lanes"), "cell"))
-        members = self._members.join(grid, "cell").withColumn("shard", _part_of("shards"))
-        visitors = visits.join(grid, "cell").withColumn("lane", _part_of("lanes"))
-        if one_shard:
-            members, visitors = members.where(F.col("shard") == 0), visitors.withColumn("shard", F.lit(0))
-        else:
-            visitors = visitors.withColumn("shard", _every_part("shards"))
-
-        visitors = visitors.select(*_TILE, "id", "features", F.lit(True).alias("is_query"))
-        if excluded is not None:
-            visitors = visitors.join(_exclusions_by_shard(excluded, members), ["id", "cell", "shard"], "left")
-        members = members.withColumn("lane", _every_part("lanes"))
-        members = members.select(*_TILE, "id", "features", F.lit(False).alias("is_query"))
-        rule = self._rule
-
-        def match_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tile = pa.Table.from_batches(list(batches))
-            held = tile.filter(pc.invert(tile["is_query"]))
-            if not len(held):  # members are hashed to shards, which can leave one empty
-                return
-            block = Block(held["id"].to_numpy(), to_matrix(held["features"]), rule)
-            for batch in tile.filter(tile["is_query"]).to_batches():
-                yield from block.match(batch)
-
-        tiles = spread(visitors.unionByName(members, allowMissingColumns=True), *_TILE)
-        return tiles.groupBy(*_TILE).applyInArrow(match_tile, MATCHES)
-
-    def _route(self, queries: DataFrame, router: Router) -> DataFrame:
-        cells = self.cells
-
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in _chunks(batches):
-                wanted = router(cells, chunk)
-                numbers = to_lists(cells.number[np.nonzero(wanted)[1]], wanted.sum(axis=1))
-                yield chunk.select(["id", "features"]).append_column("cells", numbers)
-
-        return queries.mapInArrow(route, "id bigint, features array<double>, cells array<int>")
-
-    def _parts(self, rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / self._tile_rows).cast("int").alias(name))
+    """The targets as ``members`` with their ``cell``, and the ``bands`` that describe the cells, longest first."""
+
+    members: DataFrame
+    bands: list[Band]
+    frame: Frame | None  # in which the cells lie, if they are for dot products
+    sample: np.ndarray  # the directions of some random targets, by id
+
+    @classmethod
+    def of(cls, targets: DataFrame, count: int, cell_rows: int, by_length: bool) -> "CellIndex":
+        """Group ``count`` targets, at least one, into cells of about ``cell_rows``. Cosines need only one band."""
+        cell_count = math.ceil(count / cell_rows)
+        drawn = targets.where(is_drawn(max(_SAMPLE_PER_CELL * min(cell_count, _MAX_DIRECTIONS), _MIN_SAMPLE) / count))
+        sample, frame, edges = to_matrix(drawn.toArrow().sort_by("id")["features"]), None, np.empty(0)
+        if by_length:
+            frame = Frame.of(sample)
+            sample, edges = frame.targets(sample), _band_edges(targets, frame, cell_rows)
+        sample, cells_so_far = directions_of(sample), [0, *(2**band for band in range(len(edges))), cell_count]
+        centers = [_cluster(sample, wanted) for wanted in np.diff(cells_so_far).clip(1, _MAX_DIRECTIONS)]
+
+        members = materialize(_assign_cells(targets, frame, edges, centers))
+        extents = members.groupBy("cell").agg(F.min("affinity"), F.max("length")).toArrow().sort_by("cell")
+        numbers, affinity, longest = (column.to_numpy() for column in extents)
+        (band, direction), radius = np.divmod(numbers, _MAX_DIRECTIONS), np.arccos(affinity.clip(-1, 1))
+        filled = {i: band == i for i in np.unique(band)}
+        bands = [Band(numbers[its], centers[i][direction[its]], radius[its], longest[its]) for i, its in filled.items()]
+        return cls(members.select("cell", "id", "features"), bands, frame, sample)
 
 
 def is_drawn(share: float) -> Column:
@@ -145,45 +85,45 @@ def is_drawn(share: float) -> Column:
     return F.pmod(F.xxhash64("id", F.lit("draw")), 1 << 40) < share * (1 << 40)
 
 
-def _part_of(parts: str) -> Column:
-    return F.pmod(F.xxhash64("id"), parts).cast("int")
+def _band_edges(targets: DataFrame, frame: Frame, cell_rows: int) -> np.ndarray:
+    """The falling lengths that about one, two, four and so on cells' worth of targets exceed."""
 
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"length": lengths_of(frame.targets(to_matrix(batch["features"])))})
 
-def _every_part(parts: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+    drawn = targets.where(is_drawn(_SAMPLE_PER_CELL / cell_rows)).mapInArrow(measure, "length double")
+    places = min(_SAMPLE_PER_CELL, cell_rows) * 2 ** np.arange(_MAX_BANDS - 1)
+    lengths = drawn.orderBy(F.desc("length")).limit(int(places[-1]) + 1).toArrow()["length"].to_numpy()
+    return lengths[places[places < len(lengths)]]
 
 
-def _exclusions_by_shard(excluded: DataFrame, members: DataFrame) -> DataFrame:
-    places = members.select(F.col("id").alias("target_id"), "cell", "shard")
-    placed = Skew.of(excluded, "target_id").lookup(excluded.distinct(), places, "target_id")
-    return placed.groupBy("id", "cell", "shard").agg(F.collect_list("target_id").alias("excluded"))
-
-
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), _ROWS_AT_ONCE):
-            yield batch.slice(start, _ROWS_AT_ONCE)
-
-
-def _cluster(directions: np.ndarray, count: int) -> np.ndarray:
+def _cluster(sample: np.ndarray, count: int) -> np.ndarray:
     """Up to ``count`` unit centers from a few passes of k-means. Poor centers cost time, never matches."""
-    centers = np.random.default_rng(0).permutation(np.unique(directions, axis=0))[:count]
-    pieces = np.array_split(directions, math.ceil(len(directions) / _ROWS_AT_ONCE))
+    centers = np.random.default_rng(0).permutation(np.unique(sample, axis=0))[:count]
+    pieces = np.array_split(sample, math.ceil(len(sample) / ROWS_AT_ONCE))
     for _ in range(_CLUSTERING_PASSES):
         nearest = np.concatenate([(piece @ centers.T).argmax(axis=1) for piece in pieces])
         sums = _BOUND_MARGIN * centers  # keeps a center in place if its members cancel out
-        np.add.at(sums, nearest, directions)
+        np.add.at(sums, nearest, sample)
         centers = directions_of(sums)
     return centers
 
 
-def _assign_cells(targets: DataFrame, centers: np.ndarray, bands: np.ndarray) -> DataFrame:
+def _assign_cells(targets: DataFrame, frame: Frame | None, edges: np.ndarray, centers: list[np.ndarray]) -> DataFrame:
+    def placed(batch: pa.RecordBatch) -> np.ndarray:
+        vectors = to_matrix(batch["features"])
+        return frame.targets(vectors) if frame else vectors
+
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches):
-            vectors = to_matrix(chunk["features"])
-            lengths, affinity = lengths_of(vectors), directions_of(vectors) @ centers.T
-            cell = np.searchsorted(bands, lengths) * len(centers) + affinity.argmax(axis=1)
-            found = {"cell": cell.astype(np.int32), "affinity": affinity.max(axis=1), "length": lengths}
-            yield pa.record_batch({"id": chunk["id"], "features": chunk["features"], **found})
+        for batch in batches:
+            bands = np.searchsorted(-edges, -lengths_of(placed(batch)))
+            for band in np.unique(bands):
+                for chunk in slices_of([batch.filter(bands == band)], ROWS_AT_ONCE):
+                    vectors = placed(chunk)
+                    affinity = directions_of(vectors) @ centers[band].T
+                    cell = (band * _MAX_DIRECTIONS + affinity.argmax(axis=1)).astype(np.int32)
+                    found = {"cell": cell, "affinity": affinity.max(axis=1), "length": lengths_of(vectors)}
+                    yield pa.record_batch({"id": chunk["id"], "features": chunk["features"], **found})
 
     return targets.mapInArrow(assign, "id bigint, features array<double>, cell int, affinity double, length double")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from shelfrank.functions.numbers import at_nine_decimals
 from shelfrank.operators.arrays import directions_of, lengths_of, to_matrix
 from shelfrank.operators.search.block import MATCHES, Block, Rule
-from shelfrank.operators.search.cells import CellIndex, Cells
+from shelfrank.operators.search.cells import CellIndex
+from shelfrank.operators.search.tiles import match_in_tiles, route, tile_rows
 from shelfrank.plans.limits import VECTOR_BLOCK_ROWS
 from shelfrank.plans.ranking import sorted_list, top_rows
 from shelfrank.plans.shaping import spread
@@ -25,6 +26,7 @@ def find_matches(queries: DataFrame, targets: DataFrame, rule: Rule, excluded: D
     count = targets.count()
     if not count:
         return queries.sparkSession.createDataFrame([], MATCHES)
+    queries = queries.withColumn("bar", F.lit(float(rule.floor)))
     if count <= VECTOR_BLOCK_ROWS.of(targets.sparkSession):
         return _against_one_block(queries, targets, rule, excluded)
     if rule.limit and excluded is None:
@@ -32,7 +34,9 @@ def find_matches(queries: DataFrame, targets: DataFrame, rule: Rule, excluded: D
         needed = top_rows(targets, ["features"], ["id"], rule.limit + 1).select("id", "features")
         targets, measured = materialize_measured(needed)
         count = measured["rows"]
-    return _through_cells(queries, CellIndex(targets, count, rule), rule, excluded)
+    # Sending a query to a cell costs as much as thousands of scores, so cells are nearly as large as tiles.
+    index = CellIndex.of(targets, count, tile_rows(targets.sparkSession) // 2 + 1, by_length=not rule.cosine)
+    return _through_cells(queries, index, rule, excluded)
 
 
 def _against_one_block(queries: DataFrame, targets: DataFrame, rule: Rule, excluded: DataFrame | None) -> DataFrame:
@@ -56,26 +60,32 @@ def _against_one_block(queries: DataFrame, targets: DataFrame, rule: Rule, exclu
 
 def _through_cells(queries: DataFrame, index: CellIndex, rule: Rule, excluded: DataFrame | None) -> DataFrame:
     """Learn a score to beat from each query's most promising cell, then visit every cell that can beat it."""
+    bands, frame = index.bands, index.frame
+    all_cells = np.concatenate([band.numbers for band in bands])
 
-    def most_promising(cells: Cells, chunk: pa.RecordBatch) -> np.ndarray:
-        promise = cells.affinity(directions_of(to_matrix(chunk["features"]))) * (1 if rule.cosine else cells.shortest)
-        promise[:, cells.size <= rule.limit] = -np.inf
-        return np.arange(len(cells.size)) == promise.argmax(axis=1)[:, None]
-
-    def can_reach_bar(cells: Cells, chunk: pa.RecordBatch) -> np.ndarray:
+    def directions(chunk: pa.RecordBatch) -> np.ndarray:
         vectors = to_matrix(chunk["features"])
-        best = cells.best_cosine(directions_of(vectors))
-        if not rule.cosine:
-            best *= lengths_of(vectors)[:, None] * cells.longest
-        return best >= chunk["bar"].to_numpy()[:, None]
+        return directions_of(frame.queries(vectors) if frame else vectors)
+
+    def is_most_promising(chunk: pa.RecordBatch) -> np.ndarray:
+        affinity = directions(chunk) @ bands[0].centers.T
+        return np.arange(affinity.shape[1]) == affinity.argmax(axis=1)[:, None]
+
+    def can_reach_bar(chunk: pa.RecordBatch) -> np.ndarray:
+        best, bars = np.hstack([band.best_cosine(directions(chunk)) for band in bands]), chunk["bar"].to_numpy()
+        if frame:
+            best = best.clip(min=0) * np.concatenate([band.longest for band in bands])
+            bars = frame.needed_reach(to_matrix(chunk["features"]), bars)
+        return best >= bars[:, None]
 
     if not rule.limit:
-        partial = index.match(queries.withColumn("bar", F.lit(rule.floor)), can_reach_bar, excluded)
+        partial = match_in_tiles(route(queries, all_cells, can_reach_bar), index, rule, excluded)
         return partial.groupBy("id").agg(F.sort_array(F.flatten(F.collect_list("matches"))).alias("matches"))
 
-    first_lists = index.match(queries, most_promising, excluded, one_shard=True)
-    bars = first_lists.select("id", F.get("matches", rule.limit - 1)["score"].alias("bar"))
-    partial = index.match(queries.join(bars, "id", "left").fillna({"bar": rule.floor}), can_reach_bar, excluded)
+    first = match_in_tiles(route(queries, bands[0].numbers, is_most_promising), index, rule, excluded, one_shard=True)
+    bars = first.select("id", F.get("matches", rule.limit - 1)["score"].alias("to_beat"))
+    raised = queries.join(bars, "id", "left").withColumn("bar", F.coalesce("to_beat", "bar"))
+    partial = match_in_tiles(route(raised, all_cells, can_reach_bar), index, rule, excluded)
     order = [-(at_nine_decimals("match.score") if rule.cosine else F.col("match.score")), F.col("match.id")]
     best = top_rows(partial.select("id", F.explode("matches").alias("match")), ["id"], order, rule.limit)
     return best.groupBy("id").agg(sorted_list("match", order).alias("matches"))

@@ -42,7 +42,7 @@ def brute_force(queries, targets, rule, excluded):
             yield number, found
 
 
-@pytest.mark.parametrize("block_rows", [1000, 200], ids=["one block", "cells"])
+@pytest.mark.parametrize("block_rows", [2000, 384], ids=["one block", "cells"])
 @pytest.mark.parametrize(
     ("rule", "excluding"),
     [
@@ -53,7 +53,7 @@ def brute_force(queries, targets, rule, excluded):
     ],
 )
 def test_search_finds_what_brute_force_finds(spark, block_rows, rule, excluding):
-    targets = awkward_vectors(400, seed=1)
+    targets = awkward_vectors(400 if rule.cosine else 1500, seed=1)
     queries = targets if rule.cosine else awkward_vectors(150, seed=2)
     pairs = {(q, t) for q in range(0, 150, 2) for t in range(400) if (q + t) % 3 == 0 or q == 4} if excluding else set()
     excluded = spark.createDataFrame([*pairs, (2, 9999)], "id bigint, target_id bigint") if excluding else None
