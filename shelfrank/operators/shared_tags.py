@@ -1,8 +1,8 @@
 """Stand-in neighbors for products without a similarity list: the cosine of their sets of tags.
 
-Sets meet under a *signature*, at first their rarest shared tag (prefix filtering; Bayardo, Ma and Srikant,
-"Scaling Up All Pairs Similarity Search", 2007). Where too many sets have one signature, it is lengthened by the
-next shared tag instead of pairing them all. The result is exact.
+Sets of compatible sizes meet under a *signature*, at first their rarest shared tag (prefix filtering; Bayardo, Ma
+and Srikant, "Scaling Up All Pairs Similarity Search", 2007). Where too many sets have one signature, it is
+lengthened by the next shared tag instead of pairing them all. The result is exact.
 """
 
 from functools import reduce
@@ -15,18 +15,22 @@ from shelfrank.functions.numbers import at_nine_decimals
 from shelfrank.operators.catalog import product_labels
 from shelfrank.plans.limits import GROUP_ROWS
 from shelfrank.plans.ranking import sorted_list, top_rows
+from shelfrank.plans.shaping import evaluate_once, spread
 from shelfrank.plans.skew import Skew
-from shelfrank.plans.workspace import materialize_measured
+from shelfrank.plans.workspace import materialize, materialize_measured
 
 # A signature is lengthened only for sets with at most this many tags left, which bounds its offspring.
 _MAX_TAGS_LEFT = 10
 _SET = ("set_id", "warm")
+_GROUP = ("signature", "size_class")
 
 
 def stand_in_neighbors(
     products: DataFrame, neighbors: DataFrame, size: int = LIST_SIZE, floor: float = SIMILARITY_FLOOR
 ) -> DataFrame:
     """For each *cold* product, which owns no list, the ``size`` most similar *warm* ones, which do."""
+    if not 0 < floor < 1:
+        raise ValueError(f"the floor must lie between 0 and 1: {floor}")
     owners = neighbors.select("product_id", F.lit(True).alias("warm"))
     listed = product_labels(products, "tags").where(F.size("labels") > 0).join(owners, "product_id", "left")
     tagged, seen = materialize_measured(
@@ -48,30 +52,32 @@ def stand_in_neighbors(
 
 
 def _rarest_first(sets: DataFrame, set_count: int) -> DataFrame:
+    """Each set's ``tags``, rarest first, and as ``bits`` the same tags hashed into one number."""
     uses = sets.select(*_SET, F.explode("tags").alias("tag"))
     counted = Skew.of(uses, "tag", row_count=set_count).lookup(uses, uses.groupBy("tag").count(), "tag")
-    return counted.groupBy(*_SET).agg(sorted_list("tag", ["count"]).alias("tags"))
+    bits = F.expr("bit_or(shiftleft(1L, hash(tag) & 63))").alias("bits")
+    by_set = spread(counted, *_SET, row_count=set_count).groupBy(*_SET)
+    return by_set.agg(sorted_list("tag", ["count"]).alias("tags"), bits)
 
 
 def _similar_sets(sets: DataFrame, set_count: int, size: int, floor: float) -> DataFrame:
     """Scored pairs of a cold ``set_id`` and a warm ``other_id``, among them each cold set's ``size`` best."""
     group_rows = GROUP_ROWS.of(sets.sparkSession)
     warm, too_long = F.col("warm"), _tags_left() > _MAX_TAGS_LEFT
-    growing = sets.select("*", F.array().cast("array<string>").alias("signature"), F.lit(0).alias("position"))
-    found = []
+    growing, found = _unsigned(sets, floor), []
     while True:
-        entries, _ = materialize_measured(_lengthened(growing, floor))
-        counts = entries.groupBy("signature").agg(F.count_if(warm).alias("n_warm"), F.count_if(~warm).alias("n_cold"))
-        crowded = counts.where(F.least("n_warm", "n_cold") > group_rows).select("signature")
-        skew = Skew.of(entries, "signature", row_count=set_count)
+        entries = materialize(_lengthened(growing, floor))
+        counts = entries.groupBy(*_GROUP).agg(F.count_if(warm).alias("n_warm"), F.count_if(~warm).alias("n_cold"))
+        crowded = counts.where(F.least("n_warm", "n_cold") > group_rows).select(*_GROUP)
+        skew = Skew.of(entries, _GROUP, row_count=set_count)
         if crowded.isEmpty():
             found.append(_meet(entries.where(~warm), entries.where(warm), skew, floor))
             return reduce(DataFrame.union, found).distinct()
 
-        roomy = skew.lookup(entries, crowded, "signature", "left_anti")
-        crowd, _ = materialize_measured(skew.lookup(entries, crowded, "signature", "left_semi"))
+        roomy = skew.lookup(entries, crowded, _GROUP, "left_anti")
+        crowd = materialize(skew.lookup(entries, crowded, _GROUP, "left_semi"))
         # Of the sets that share nothing beyond the signature, the smallest score highest with anyone.
-        smallest = top_rows(crowd.where(warm & ~too_long), ["signature"], [F.size("tags"), "set_id"], size)
+        smallest = top_rows(crowd.where(warm & ~too_long), _GROUP, [F.size("tags"), "set_id"], size)
         found += [
             _meet(roomy.where(~warm), roomy.where(warm), skew, floor),
             _meet(crowd.where(~warm), smallest.drop("list_rank").union(crowd.where(warm & too_long)), skew, floor),
@@ -80,22 +86,44 @@ def _similar_sets(sets: DataFrame, set_count: int, size: int, floor: float) -> D
         growing = crowd.where(~too_long)
 
 
+def _unsigned(sets: DataFrame, floor: float) -> DataFrame:
+    """A warm set enters under the class of its size, a cold one under every class that can hold a partner."""
+    slack = F.when(F.col("warm"), 1.0).otherwise(floor * floor)
+    least, most = (F.floor(F.log(4.0, F.greatest(F.size("tags") * ratio, F.lit(1)))) for ratio in (slack, 1 / slack))
+    start = {"signature": F.array().cast("array<string>"), "position": F.lit(0)}
+    return sets.withColumn("size_class", F.explode(F.sequence(least, most))).withColumns(start)
+
+
 def _lengthened(entries: DataFrame, floor: float) -> DataFrame:
     """Each signature with one later tag added, as long as enough tags remain to reach the floor."""
     positions = F.explode(F.sequence(F.col("position") + 1, F.size("tags")))
     longer = entries.where(_tags_left() > 0).withColumn("position", positions)
     longer = longer.withColumn("signature", F.array_append("signature", F.element_at("tags", F.col("position"))))
-    return longer.where(F.size("signature") + _tags_left() >= floor * floor * F.size("tags"))
+    return longer.where(_most_in_common() >= floor * floor * F.size("tags"))
 
 
 def _meet(cold: DataFrame, warm: DataFrame, skew: Skew, floor: float) -> DataFrame:
-    others = warm.select("signature", F.col("set_id").alias("other_id"), F.col("tags").alias("other_tags"))
-    common = F.size(F.array_intersect("tags", "other_tags")).cast("bigint")
-    score = common / F.sqrt(F.size("tags").cast("double") * F.size("other_tags"))
-    met = skew.lookup(others, cold.select("signature", "set_id", "tags"), "signature")
-    scored = met.select("set_id", "other_id", common.alias("n_common"), score.alias("score"))
+    """Two bounds in the join condition turn nearly all pairs away, so few have their tags compared.
+
+    Every bit in which two sets differ is a tag that only one of them has.
+    """
+    side = [*_GROUP, "set_id", "tags", "bits", F.size("tags"), _most_in_common()]
+    cold = cold.select(*side).toDF(*_GROUP, "set_id", "tags", "bits", "n_tags", "most")
+    warm = warm.select(*side).toDF(*_GROUP, "other_id", "other_tags", "other_bits", "other_n_tags", "other_most")
+    unshared = F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits")))
+    at_most = F.least("most", "other_most", (F.col("n_tags") + F.col("other_n_tags") - unshared) / 2)
+    norm = F.sqrt(F.col("n_tags").cast("double") * F.col("other_n_tags"))
+
+    hopeful = skew.lookup(warm, cold, _GROUP).where(at_most >= floor * norm)
+    compared = evaluate_once(hopeful, F.size(F.array_intersect("tags", "other_tags")).cast("bigint").alias("n_common"))
+    scored = compared.select("set_id", "other_id", "n_common", (F.col("n_common") / norm).alias("score"))
     return scored.where(at_nine_decimals("score") > at_nine_decimals(F.lit(floor)))
 
 
 def _tags_left() -> Column:
     return F.size("tags") - F.col("position")
+
+
+def _most_in_common() -> Column:
+    """How many tags a set can share with one whose rarest shared tags are the signature."""
+    return F.size("signature") + _tags_left()

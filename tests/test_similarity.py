@@ -78,6 +78,19 @@ def test_accounts_that_like_most_of_the_catalog_count_in_full(spark, tmp_path):
         assert_matches_sql(found, str(tmp_path), similarity_sql.CO_LIKED_PRODUCTS)
 
 
+def test_crowded_tags_and_long_tag_lists_lose_no_neighbor(spark, tmp_path):
+    draws, tags = random.Random(4), [f"tag{i}" for i in range(30)]
+
+    def some_tags():
+        return "|".join(draws.choices(tags, [1 / (i + 1) for i in range(30)], k=draws.choice([1, 2, 4, 6, 9, 40])))
+
+    write_table(tmp_path, "products", [(product, product, None, None, None, some_tags()) for product in range(900)])
+    write_table(tmp_path, "product_neighbors", [(product, []) for product in range(900) if product % 3])
+    with settings(spark, {limits.GROUP_ROWS.setting: 30}):
+        found = similarity.cold_product_neighbors(spark, str(tmp_path))
+        assert_matches_sql(found, str(tmp_path), similarity_sql.COLD_PRODUCT_NEIGHBORS)
+
+
 def test_components_of_a_long_chain_and_a_star(spark, as_if_huge):
     chain, star = [(i, i + 1) for i in range(300)], [(leaf, 1000) for leaf in range(1001, 1200)]
     links = spark.createDataFrame([*chain, *star, (2000, 2001), (2001, 2000), (3000, 3000)], "a bigint, b bigint")
