@@ -59,11 +59,11 @@ def findings(ratings: DataFrame, products: DataFrame) -> DataFrame:
     # As a struct, the content joins with null equal to null and NaN equal to NaN.
     rows = ratings.withColumn("content", F.struct(*PAIR, "rating", "rated_at"))
     copies = rows.groupBy("content").agg(F.min("rating_id").alias("original_id"), F.count("*").alias("copies"))
-    unknown = ratings.select("product_id").dropna().distinct().join(products, "product_id", "left_anti")
+    rated, listed = (table.select("product_id").dropna().distinct() for table in (ratings, products))
     originals, unlisted, skew = side_by_side(
         ratings.sparkSession,
         lambda: materialize(copies.where(F.col("copies") > 1).drop("copies")),
-        lambda: materialize(unknown.withColumn("unlisted", F.lit(True))),
+        lambda: materialize(rated.join(listed, "product_id", "left_anti").withColumn("unlisted", F.lit(True))),
         lambda: Skew.of(rows, "content", "product_id"),
     )
     rows = skew.lookup(skew.lookup(rows, originals, "content", "left"), unlisted, "product_id", "left")

@@ -11,7 +11,7 @@ from shelfrank.config import SIMILARITY_FLOOR
 from shelfrank.functions.numbers import at_nine_decimals, is_finite
 from shelfrank.operators.components import connected_components
 from shelfrank.plans.ranking import unnest
-from shelfrank.plans.shaping import evaluate_once, spread
+from shelfrank.plans.shaping import evaluate_once, on_all_cores
 from shelfrank.plans.skew import Skew
 from shelfrank.plans.workspace import materialize_measured
 
@@ -39,7 +39,7 @@ def ranked_lists(neighbors: DataFrame, nine_decimals: bool = False) -> DataFrame
         score = at_nine_decimals(entry["score"]) if nine_decimals else entry["score"]
         return F.struct((-score).alias("key"), entry.alias("entry"))
 
-    lists = clean_lists(spread(neighbors, "product_id")).where(F.size("recs") > 0)
+    lists = clean_lists(on_all_cores(neighbors, "product_id")).where(F.size("recs") > 0)
     return lists.withColumn("recs", F.sort_array(F.transform("recs", keyed))["entry"])
 
 

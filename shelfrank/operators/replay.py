@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators.history import last_ratings, rated_pairs, usable
 from shelfrank.operators.matrix import similarity_to
-from shelfrank.operators.recents import as_recents, cached_recents, recents_in_order, with_user
+from shelfrank.operators.recents import as_recents, cached_recents, recents_in_order
 from shelfrank.operators.requests import Requests
 from shelfrank.operators.scoring import LiveScorer, best_first
 from shelfrank.plans.shaping import evaluate_once
@@ -116,4 +116,4 @@ def _rated_by(messages: Requests, history: DataFrame) -> DataFrame:
 
 
 def _recents_of(scorer: LiveScorer, messages: Requests, cache: DataFrame) -> DataFrame:
-    return cached_recents(messages.users.narrow(with_user(cache)), scorer.params.recent_count, messages.count)
+    return cached_recents(cache, messages.users, scorer.params.recent_count)

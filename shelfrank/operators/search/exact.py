@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import at_nine_decimals
-from shelfrank.operators.arrays import directions_of, lengths_of, to_matrix
+from shelfrank.operators.arrays import directions_of, to_matrix
 from shelfrank.operators.search.block import MATCHES, Block, Rule
 from shelfrank.operators.search.cells import CellIndex
 from shelfrank.operators.search.tiles import match_in_tiles, route, tile_rows
 from shelfrank.plans.limits import VECTOR_BLOCK_ROWS
+from shelfrank.plans.parallel import side_by_side
 from shelfrank.plans.ranking import sorted_list, top_rows
 from shelfrank.plans.shaping import spread
 from shelfrank.plans.workspace import materialize_measured
@@ -23,12 +24,12 @@ def find_matches(queries: DataFrame, targets: DataFrame, rule: Rule, excluded: D
 
     ``excluded`` holds pairs of a query's ``id`` and a ``target_id`` that are passed over before the cut.
     """
-    count = targets.count()
+    count, query_count = side_by_side(queries.sparkSession, targets.count, queries.count)
     if not count:
         return queries.sparkSession.createDataFrame([], MATCHES)
     queries = queries.withColumn("bar", F.lit(float(rule.floor)))
     if count <= VECTOR_BLOCK_ROWS.of(targets.sparkSession):
-        return _against_one_block(queries, targets, rule, excluded)
+        return _against_one_block(spread(queries, "id", row_count=query_count), targets, rule, excluded)
     if rule.limit and excluded is None:
         # Of many targets with one vector only the lowest ids can make a list; one more stands in for the query.
         needed = top_rows(targets, ["features"], ["id"], rule.limit + 1).select("id", "features")
@@ -43,7 +44,6 @@ def _against_one_block(queries: DataFrame, targets: DataFrame, rule: Rule, exclu
     """The targets were counted and are few: every task gets them all and finishes its queries alone."""
     held = targets.toArrow()
     shared = queries.sparkSession.sparkContext.broadcast((held["id"].to_numpy(), to_matrix(held["features"])))
-    queries = spread(queries, "id")
     if excluded is not None:
         # Only held targets matter, which bounds each set by the size of the block.
         held_ids = F.broadcast(targets.select(F.col("id").alias("target_id")))

@@ -27,5 +27,14 @@ def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
 
 def with_key_in(table: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of ``table`` whose key occurs in ``others``. Null is a key value like any other."""
+    return _join_keys(table, others, key, "left_semi")
+
+
+def without_key_in(table: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows that ``with_key_in`` leaves out."""
+    return _join_keys(table, others, key, "left_anti")
+
+
+def _join_keys(table: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     keys = others.select(*(F.col(name).alias(f"wanted_{name}") for name in key))
-    return table.join(keys, [F.col(name).eqNullSafe(F.col(f"wanted_{name}")) for name in key], "left_semi")
+    return table.join(keys, [F.col(name).eqNullSafe(F.col(f"wanted_{name}")) for name in key], how)

@@ -92,5 +92,5 @@ class BucketedLookup:
         spark, rows = self._rows.sparkSession, self._rows.selectExpr("*", self._bucket)
         self._copy = scratch_folder(spark, "lookup")
         # Rebalancing writes a bucket from one task, or from several if it holds a hot key.
-        rows.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(self._copy.path)
+        self._copy.add_parquet(rows.hint("rebalance", "bucket"), partition_by="bucket")
         return spark.read.schema(rows.schema).parquet(self._copy.path)

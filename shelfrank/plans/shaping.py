@@ -1,11 +1,11 @@
-"""Two nudges for steps whose cost Catalyst cannot see."""
+"""Nudges for steps whose cost Catalyst cannot see."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.plans.limits import task_count
 
-_MIN_TASK_ROWS = 750
+_MIN_TASK_ROWS = 400
 
 
 def evaluate_once(rows: DataFrame, *columns: Column) -> DataFrame:
@@ -26,3 +26,9 @@ def spread(rows: DataFrame, *key: str, row_count: int | None = None) -> DataFram
     """
     width = 2 * task_count(rows.sparkSession)
     return rows.repartition(width if row_count is None else min(width, row_count // _MIN_TASK_ROWS + 1), *key)
+
+
+def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Deal out rows that stem from fewer files than there are cores, ahead of a step that is slow per row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, key)

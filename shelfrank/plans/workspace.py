@@ -35,7 +35,7 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     folder = scratch_folder(rows.sparkSession, "step")
     if cleanup := _step_cleanup.get():
         cleanup.callback(folder.remove)
-    rows.write.mode("append").parquet(folder.path)
+    folder.add_parquet(rows)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder.path)
 
 

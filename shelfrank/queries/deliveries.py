@@ -62,5 +62,4 @@ def import_recent_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_recent_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cache of recent ratings rebuilt from the history, one row per entry as it reads back."""
     cache = upkeep.rebuild_recent_lists(scratch_store(spark, data_dir))
-    entries = recents.parse_entries(recents.with_user(cache))
-    return entries.select("list_key", "list_pos", "product_id", "rating", "entry")
+    return recents.parse_entries(cache).select("list_key", "list_pos", "product_id", "rating", "entry")

@@ -4,7 +4,10 @@ import os
 import uuid
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# A reader may unpack a whole row group of long lists at once, so groups are a quarter of the usual size.
+_ROW_GROUP_BYTES = 32 << 20
 
 
 class Folder:
@@ -36,6 +39,11 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in files.listStatus(location)]
 
+    def add_parquet(self, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Write rows into the folder, leaving whatever it holds."""
+        writer = rows.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.parquet(self.path, partitionBy=partition_by)
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         files, location = (self / name)._resolve()

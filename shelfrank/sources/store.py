@@ -15,6 +15,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.plans.joins import with_key_in, without_key_in
 from shelfrank.plans.ranking import latest_rows
 from shelfrank.sources.folders import Folder
 from shelfrank.tables import TableSpec
@@ -123,15 +124,21 @@ class Table:
 
     def _new_part(self, rows: DataFrame) -> str:
         name = f"part-{uuid.uuid4().hex}"
-        rows.write.parquet((self._folder / name).path)
+        (self._folder / name).add_parquet(rows)
         return name
 
     def _rows(self, parts: list[str]) -> DataFrame:
+        """The oldest folder is usually far the largest. While the later ones are small, it is not shuffled."""
+        key, order = self.spec.key, self.spec.order
+        if not key or len(parts) < 2:
+            return self._scan(parts)
+        oldest, later = self._scan(parts[:1]), self._scan(parts[1:])
+        rivals = later.union(with_key_in(oldest, later, key)) if order else later
+        return without_key_in(oldest, later, key).union(latest_rows(rivals, key, [*order, _VERSION]))
+
+    def _scan(self, parts: list[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.spec.columns}, {_VERSION} bigint")
-        rows = reader.parquet(*((self._folder / name).path for name in parts))
-        if self.spec.key and len(parts) > 1:
-            return latest_rows(rows, self.spec.key, [*self.spec.order, _VERSION])
-        return rows
+        return reader.parquet(*((self._folder / name).path for name in parts))
 
     def _manifest(self, version: int | None = None) -> _Manifest:
         newest = self.version

@@ -40,10 +40,14 @@ def start_retraining(
     store: Store,
     interval: str | None = BATCH_INTERVAL,
     params: ModelParams = ModelParams(),
-    every: int = 50_000,
+    growth: float = 0.01,
 ) -> StreamingQuery:
-    """Append valid messages to ``training_log``, and publish a new model whenever ``every`` more have come."""
+    """Append valid messages to ``training_log``, and publish a new model from time to time.
+
+    That is whenever the messages that the newest model lacks amount to the share ``growth`` of the history.
+    """
     table = store.table(tables.TRAINING_LOG)
+    every = max(1, round(growth * store.read(tables.RATINGS).count()))
 
     def learn(batch: Batch) -> None:
         table.append(batch.rows, batch.position)
@@ -55,10 +59,10 @@ def start_retraining(
 def retrain_if_behind(store: Store, params: ModelParams = ModelParams(), by: int = 1) -> bool:
     """Publish a model of the history and the training log, unless the newest lacks fewer than ``by`` messages."""
     logged = store.table(tables.TRAINING_LOG).read()
-    count, last_message_id = logged.agg(F.count("*"), F.max("message_id")).first()
-    newest = store.table(tables.FACTOR_MODEL).read().select("n_messages").first()
+    count, newest = logged.count(), store.table(tables.FACTOR_MODEL).read().select("n_messages").first()
     if newest and count - newest["n_messages"] < by:
         return False
     ratings = store.read(tables.RATINGS).unionByName(logged, allowMissingColumns=True)
+    (last_message_id,) = logged.agg(F.max("message_id")).first()
     publish_model(TrainingSet(ratings).fit(params), params, store, count, last_message_id)
     return True
