@@ -15,7 +15,7 @@ from shelfrank.operators.catalog import DETAILS, current_listings
 from shelfrank.operators.history import current_opinions
 from shelfrank.operators.parsing import rejected_lines
 from shelfrank.plans.parallel import side_by_side
-from shelfrank.plans.workspace import cached, materialize_measured
+from shelfrank.plans.workspace import materialize_measured
 from shelfrank.sources.store import Store, Table
 
 
@@ -37,7 +37,7 @@ def current_ratings(store: Store) -> Table:
 
 def merge_products(lines: DataFrame, store: Store) -> DataFrame:
     """A product's last valid line replaces all its values. Returns the table with a ``change_kind`` per row."""
-    return _merge(CATALOG, lines, store, current_products(store), _newest_listings, F.lit(True))
+    return _merge(CATALOG, lines, store, current_products, _newest_listings, F.lit(True))
 
 
 def merge_ratings(lines: DataFrame, store: Store) -> DataFrame:
@@ -46,34 +46,33 @@ def merge_ratings(lines: DataFrame, store: Store) -> DataFrame:
     At the very same time, a line beats what was loaded before, but not a rating from the live feed.
     """
     new, old = (F.struct(*(f"{side}.{name}" for name in tables.CURRENT_RATINGS.order)) for side in ("new", "old"))
-    return _merge(RATINGS, lines, store, current_ratings(store), _newest_ratings, new >= old)
+    return _merge(RATINGS, lines, store, current_ratings, _newest_ratings, new >= old)
 
 
 def _merge(
     delivery: Delivery,
     lines: DataFrame,
     store: Store,
-    table: Table,
+    open_table: Callable[[Store], Table],
     newest: Callable[[DataFrame], DataFrame],
     new_wins: Column,
 ) -> DataFrame:
-    key = list(table.spec.key)
-    stored = table.read()
+    table, parsed = side_by_side(store.spark, lambda: open_table(store), lambda: delivery.parse(lines))
+    key, stored = list(table.spec.key), table.read()
     values = F.struct(*(name for name in stored.columns if name not in key))
     kind = F.when(F.isnull("old"), "inserted").when(new_wins & (F.col("new") != F.col("old")), "updated")
 
-    with cached(delivery.parse(lines)) as parsed:
-        offered = newest(delivery.records(parsed)).select(*key, values.alias("new"))
-        compared = offered.join(stored.select(*key, values.alias("old")), key, "left")
-        changed = compared.select(*key, "new.*", kind.alias("change_kind")).dropna(subset="change_kind")
-        (changes, seen), _ = side_by_side(
-            store.spark,
-            lambda: materialize_measured(changed),
-            lambda: store.table(delivery.quarantine).upsert(rejected_lines(parsed, delivery.layout)),
-        )
+    offered = newest(delivery.records(parsed)).select(*key, values.alias("new"))
+    compared = offered.join(stored.select(*key, values.alias("old")), key, "left")
+    changed = compared.select(*key, "new.*", kind.alias("change_kind")).dropna(subset="change_kind")
+    (changes, seen), _ = side_by_side(
+        store.spark,
+        lambda: materialize_measured(changed),
+        lambda: store.table(delivery.quarantine).upsert(rejected_lines(parsed, delivery.layout)),
+    )
     if seen["rows"]:
         table.upsert(changes)
-    return table.read().join(changes.select(*key, "change_kind"), key, "left").fillna({"change_kind": "unchanged"})
+    return stored.join(changes, key, "left_anti").withColumn("change_kind", F.lit("unchanged")).unionByName(changes)
 
 
 def _newest_listings(products: DataFrame) -> DataFrame:

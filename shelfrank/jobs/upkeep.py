@@ -9,7 +9,7 @@ from shelfrank.operators import history, recents
 from shelfrank.operators.parsing import is_ok
 from shelfrank.plans.parallel import side_by_side
 from shelfrank.plans.shaping import on_all_cores
-from shelfrank.plans.workspace import cached
+from shelfrank.plans.workspace import materialize
 from shelfrank.sources.store import Store
 
 
@@ -40,12 +40,11 @@ def import_recent_lists(store: Store, count: int = LiveParams.recent_count) -> D
     """Store the cache entries that live scoring reads as typed rows; quarantine stray keys and bad entries."""
     lists = recents.with_user(store.read(tables.RECENT_LISTS))
     stray = lists.where(F.isnull("user_id")).select("list_key", F.lit("stray_key").alias("reason"))
-    with cached(recents.parse_entries(on_all_cores(recents.list_heads(lists, count), "user_id"))) as entries:
-        malformed = entries.where(~is_ok()).withColumnRenamed("outcome", "reason")
-        rejects = malformed.unionByName(stray, allowMissingColumns=True)
-        typed, _ = side_by_side(
-            store.spark,
-            lambda: store.table(tables.RECENT_RATINGS).overwrite(entries.where(is_ok())),
-            lambda: store.table(tables.REJECTED_RECENTS).overwrite(rejects),
-        )
+    entries = materialize(recents.parse_entries(on_all_cores(recents.list_heads(lists, count), "user_id")))
+    malformed = entries.where(~is_ok()).withColumnRenamed("outcome", "reason")
+    typed, _ = side_by_side(
+        store.spark,
+        lambda: store.table(tables.RECENT_RATINGS).overwrite(entries.where(is_ok())),
+        lambda: store.table(tables.REJECTED_RECENTS).overwrite(malformed.unionByName(stray, allowMissingColumns=True)),
+    )
     return typed

@@ -11,7 +11,9 @@ DETAILS = ("product_name", "image_url", "categories", "tags")
 
 
 def current_listings(products: DataFrame, *details: str) -> DataFrame:
-    """One row per product with the given details of its newest listing."""
+    """One row per product with the given details of its newest listing. A merged catalog has no others."""
+    if "listing_id" not in products.columns:
+        return products.select("product_id", *details)
     listings = products.where(F.col("product_id").isNotNull()).select("product_id", "listing_id", *details)
     return latest_rows(listings, ["product_id"], ["listing_id"]).drop("listing_id")
 

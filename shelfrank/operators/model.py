@@ -13,13 +13,14 @@ from shelfrank.operators.search.approximate import estimate_pair_counts, find_mo
 from shelfrank.operators.search.block import Rule
 from shelfrank.operators.search.exact import find_matches
 from shelfrank.plans.ranking import unnest
+from shelfrank.plans.shaping import evaluate_once
 from shelfrank.plans.skew import Skew
 from shelfrank.tables import RECS_TYPE
 
 
 def whole_vectors(factors: DataFrame, rank: int = ModelParams.rank) -> DataFrame:
     """The rows whose ``features`` are ``rank`` finite numbers."""
-    return factors.where(is_vector("features", rank))
+    return evaluate_once(factors, is_vector("features", rank).alias("is_whole")).where("is_whole").drop("is_whole")
 
 
 @dataclass(frozen=True)

@@ -25,7 +25,7 @@ def clean_lists(neighbors: DataFrame) -> DataFrame:
     sound = F.col("sound")
     has_repeats = F.size(F.array_distinct(sound["product_id"])) < F.size(sound)
     placed = F.transform(sound, lambda e, i: F.struct(e["product_id"].alias("id"), (-i).alias("age"), e.alias("entry")))
-    lists = evaluate_once(neighbors, _sound_entries().alias("sound"))
+    lists = evaluate_once(on_all_cores(neighbors, "product_id"), _sound_entries().alias("sound"))
     lists = evaluate_once(lists, F.when(has_repeats, F.sort_array(placed)).alias("by_id"))
     winners = F.filter("by_id", lambda e, i: ~e["id"].eqNullSafe(F.get("by_id", i - 1)["id"]))["entry"]
     lists = evaluate_once(lists, F.coalesce(winners, sound).alias("winners"))
@@ -39,7 +39,7 @@ def ranked_lists(neighbors: DataFrame, nine_decimals: bool = False) -> DataFrame
         score = at_nine_decimals(entry["score"]) if nine_decimals else entry["score"]
         return F.struct((-score).alias("key"), entry.alias("entry"))
 
-    lists = clean_lists(on_all_cores(neighbors, "product_id")).where(F.size("recs") > 0)
+    lists = clean_lists(neighbors).where(F.size("recs") > 0)
     return lists.withColumn("recs", F.sort_array(F.transform("recs", keyed))["entry"])
 
 

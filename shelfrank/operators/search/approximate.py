@@ -14,9 +14,9 @@ from shelfrank.operators.search.cells import CellIndex, is_drawn
 from shelfrank.operators.search.exact import find_matches
 from shelfrank.operators.search.tiles import match_in_tiles, route
 from shelfrank.plans.shaping import spread
-from shelfrank.plans.workspace import materialize_measured
+from shelfrank.plans.workspace import materialize, materialize_measured
 
-_FIRST_PANEL = 512
+_FIRST_PANEL = 2048
 _PANEL_GROWTH = 4
 _CALIBRATION_VECTORS = 2048
 _CLOSE_COSINE = 0.9
@@ -40,7 +40,7 @@ def find_most_matches(queries: DataFrame, targets: DataFrame, rule: Rule, recall
         )
         if seen["rows"] and seen["single"] <= (1 - recall) * seen["picks"]:
             lists = find_matches(queries, shortlist.drop("count"), rule)
-            full, _ = materialize_measured(lists.where(F.size("matches") == rule.limit))
+            full = materialize(lists.where(F.size("matches") == rule.limit))
             return full.unionByName(find_matches(queries.join(full, "id", "left_anti"), targets, rule))
         share *= _PANEL_GROWTH
     return find_matches(queries, targets, rule)

@@ -54,13 +54,3 @@ def short_lived_steps() -> Iterator[None]:
     with ExitStack() as cleanup:
         cleanup.callback(_step_cleanup.reset, _step_cleanup.set(cleanup))
         yield
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows on the executors for the length of a block that writes several tables from them."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.jobs import offline
-from shelfrank.jobs.training import stored_model
+from shelfrank.jobs.model_store import stored_model
 from shelfrank.operators import evaluation
 from shelfrank.operators.history import rated_pairs
 from shelfrank.operators.parsing import valid_messages

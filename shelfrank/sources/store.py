@@ -163,6 +163,13 @@ class Store:
         """The store's own table of that declaration, whether or not it was written yet."""
         return Table(self.folder / _plain_name(spec.name), spec)
 
+    def own_copy(self, spec: TableSpec) -> Table:
+        """Like ``table``, but on first use it is filled from the inputs."""
+        table = self.table(spec)
+        if not table.version:
+            table.overwrite(self.read(spec))
+        return table
+
     def has(self, spec: TableSpec) -> bool:
         """Whether ``read`` would find the table."""
         return self._locate(spec) is not None

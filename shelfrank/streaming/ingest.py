@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfrank import tables
 from shelfrank.config import BATCH_INTERVAL
 from shelfrank.jobs.merge import current_ratings
-from shelfrank.jobs.training import stored_model
+from shelfrank.jobs.model_store import stored_model
 from shelfrank.operators.catalog import current_listings
 from shelfrank.operators.model import FactorModel
 from shelfrank.operators.parsing import MESSAGE, valid_messages

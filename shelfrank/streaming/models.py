@@ -6,25 +6,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank import tables
 from shelfrank.config import BATCH_INTERVAL, ModelParams
-from shelfrank.jobs.training import publish_model, stored_product_vectors
+from shelfrank.jobs.model_store import publish_model, stored_params, stored_product_vectors
 from shelfrank.operators.fitting import TrainingSet
 from shelfrank.operators.least_squares import RatingBlocks
-from shelfrank.operators.model import whole_vectors
 from shelfrank.operators.requests import Requests
 from shelfrank.sources.store import Store
 from shelfrank.streaming.runner import Batch, start_rating_stream
 from shelfrank.tables import PAIR
 
 
-def start_user_vectors(
-    messages: DataFrame, store: Store, interval: str | None = BATCH_INTERVAL, params: ModelParams = ModelParams()
-) -> StreamingQuery:
+def start_user_vectors(messages: DataFrame, store: Store, interval: str | None = BATCH_INTERVAL) -> StreamingQuery:
     """Keep in ``live_user_vectors`` the vector that best fits all of a user's live ratings.
 
-    Each vector is stored with the moments behind it, a fixed number of sums that a batch only adds to.
+    Each vector is stored with the moments behind it, a fixed number of sums that a batch only adds to. They hold
+    for one set of product vectors, so after a new model the job starts over in a new store.
     """
     table = store.table(tables.LIVE_USER_VECTORS)
-    products = whole_vectors(stored_product_vectors(store), params.rank)
+    products, params = stored_product_vectors(store), stored_params(store)
 
     def refit_users(batch: Batch) -> None:
         arrived = Requests(batch.rows.select("message_id", *PAIR, "rating"), batch.count)

@@ -143,6 +143,7 @@ FACTOR_MODEL = TableSpec(
     "factor_model",
     "kind string, owner_id bigint, n_ratings bigint, features array<double>, "
     "rank int, iterations int, regularization double, seed bigint, n_messages bigint, last_message_id bigint",
+    key=("kind", "owner_id"),
 )
 TRAINING_PROGRESS = TableSpec(
     "training_progress", "product_id bigint, n_ratings bigint, features array<double>, squared_error double"

@@ -27,7 +27,7 @@ def wide_dir(tmp_path_factory):
     folder, draws = tmp_path_factory.mktemp("wide"), np.random.default_rng(5)
     products = draws.normal(0.1, 1, size=(2500, 10)) * draws.lognormal(sigma=0.4, size=(2500, 1))
     write_table(folder, "product_factors", list(enumerate(products.tolist())))
-    write_table(folder, "user_factors", list(enumerate(draws.normal(0.3, 1, size=(1500, 10)).tolist())))
+    write_table(folder, "user_factors", list(enumerate(draws.normal(0.3, 1, size=(5000, 10)).tolist())))
     users = np.where(draws.random(90_000) < 1 / 3, 7, draws.integers(10**6, size=90_000))
     pairs = zip(users.tolist(), draws.zipf(1.3, size=90_000).tolist())
     write_table(folder, "ratings", [(i, *pair, 4.0, i * 80) for i, pair in enumerate(pairs)])

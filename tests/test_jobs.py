@@ -57,6 +57,7 @@ def test_a_stopped_merge_leaves_the_old_table_and_can_be_run_again(store, odd_di
     assert_same_rows(store.read(tables.CURRENT_RATINGS), before)
     merged = merge.merge_ratings(delivery[1], store).drop("message_id")
     assert_matches_sql(merged, odd_dir, deliveries_sql.MERGE_RATINGS)
+    assert_same_rows(store.read(tables.CURRENT_RATINGS).drop("message_id"), merged.drop("change_kind").collect())
 
 
 @pytest.mark.parametrize(

@@ -6,6 +6,7 @@ import pytest
 from shelfrank import tables
 from shelfrank.config import ModelParams
 from shelfrank.jobs import training
+from shelfrank.jobs.model_store import stored_model, stored_params
 from shelfrank.operators.fitting import Alternation
 from shelfrank.queries import live
 from shelfrank.queries import training as queries
@@ -45,7 +46,7 @@ def test_training_on_odd_rows_stores_a_least_squares_fit_and_its_parameters(spar
     last, fixed = (users, products) if fitted_last == "user_id" else (products, users)
     assert_same_vectors(last, best_vectors(ratings_of(odd_dir), fitted_last, fixed, 0.1), tolerance=1e-4)
     assert {(row["rank"], row["iterations"], row["regularization"], row["seed"]) for row in rows} == {(3, 2, 0.1, 5)}
-    assert training.stored_model(store).users.count() == len(users)
+    assert stored_model(store).users.count() == len(users)
 
 
 def test_offline_lists_follow_from_the_returned_vectors(spark, odd_dir):
@@ -103,6 +104,15 @@ def test_folding_in_again_finds_nobody_missing(store):
     assert training.add_missing_users(store).count() == 0
 
 
+def test_users_are_folded_into_a_fitted_model_of_any_rank(store, odd_dir):
+    params = ModelParams(rank=3, iterations=1, regularization=0.5)
+    training.train(store.read(tables.RATINGS).where("user_id <> 100"), store, params)
+    training.add_missing_users(store)
+    users, products = vectors_of(store.read(tables.FACTOR_MODEL).collect())
+    assert_same_vectors(users, best_vectors(ratings_of(odd_dir), "user_id", products, 0.5), tolerance=1e-4)
+    assert stored_params(store) == params
+
+
 def test_a_warm_start_takes_the_steps_of_the_plain_version(spark, sample_dir):
     *_, (users, products, _) = iterations_from(sample_dir, 10)
     expected = [("user", *row) for row in weight_rows(users)] + [("product", *row) for row in weight_rows(products)]
@@ -119,10 +129,9 @@ def test_a_warm_start_on_odd_rows_resumes_after_a_stop(store, odd_dir, as_if_hug
         return fit_products(steps, users)
 
     monkeypatch.setattr(Alternation, "fit_products", stop_at_the_second)
-    start, params = training.stored_product_vectors(store), ModelParams(iterations=3)
     with pytest.raises(InterruptedError):
-        training.refit(store, start, "run", params)
-    training.refit(store, start, "run", params)
+        training.refit(store, "run", ModelParams(iterations=3))
+    training.refit(store, "run", ModelParams(iterations=3))
 
     *_, (*expected, _) = iterations_from(odd_dir, 3)
     assert len(calls) == 4
