@@ -61,8 +61,8 @@ def find_most_pairs(vectors: DataFrame, floor: float, recall: float = 0.96) -> D
             affinity = directions_of(to_matrix(chunk["features"])) @ cells.centers.T
             return affinity >= np.minimum(reach, affinity.max(axis=1, keepdims=True)) - 1e-9
 
-        visits = route(vectors.withColumn("bar", F.lit(float(floor))), cells.numbers, is_near)
-        lists = match_in_tiles(visits, index, rule)
+        queries = spread(vectors, "id", row_count=count).withColumn("bar", F.lit(float(floor)))
+        lists = match_in_tiles(route(queries, cells.numbers, is_near), index, rule)
     else:
         lists = find_matches(vectors, vectors, rule)
     # A pair counts if its lower id finds it, so none comes twice and mirroring needs no shuffle.
@@ -100,7 +100,7 @@ def estimate_pair_counts(vectors: DataFrame, floors: Sequence[float]) -> DataFra
         above = [int(np.count_nonzero(cosines > floor)) for floor in floors]
         return pa.table({"tried": [len(members) * (len(members) - 1)], "above": [above]})
 
-    groups = spread(vectors.withColumn("group", group), "group").groupBy("group")
+    groups = spread(vectors.withColumn("group", group), "group", row_count=count).groupBy("group")
     counts = groups.applyInArrow(count_in_group, "tried bigint, above array<bigint>")
     estimates = [
         F.struct(F.lit(floor).alias("floor"), F.try_divide(F.sum(F.col("above")[i]), F.sum("tried")).alias("share"))

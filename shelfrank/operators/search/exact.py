@@ -27,9 +27,9 @@ def find_matches(queries: DataFrame, targets: DataFrame, rule: Rule, excluded: D
     count, query_count = side_by_side(queries.sparkSession, targets.count, queries.count)
     if not count:
         return queries.sparkSession.createDataFrame([], MATCHES)
-    queries = queries.withColumn("bar", F.lit(float(rule.floor)))
+    queries = spread(queries, "id", row_count=query_count).withColumn("bar", F.lit(float(rule.floor)))
     if count <= VECTOR_BLOCK_ROWS.of(targets.sparkSession):
-        return _against_one_block(spread(queries, "id", row_count=query_count), targets, rule, excluded)
+        return _against_one_block(queries, targets, rule, excluded)
     if rule.limit and excluded is None:
         # Of many targets with one vector only the lowest ids can make a list; one more stands in for the query.
         needed = top_rows(targets, ["features"], ["id"], rule.limit + 1).select("id", "features")

@@ -37,9 +37,8 @@ def route(queries: DataFrame, cells: np.ndarray, wants: Callable[[pa.RecordBatch
             wanted = wants(chunk)
             yield chunk.append_column("cells", to_lists(cells[np.nonzero(wanted)[1]], wanted.sum(axis=1)))
 
-    routed = spread(queries.select("id", "features", "bar"), "id").mapInArrow(
-        with_cells, "id bigint, features array<double>, bar double, cells array<int>"
-    )
+    schema = "id bigint, features array<double>, bar double, cells array<int>"
+    routed = queries.select("id", "features", "bar").mapInArrow(with_cells, schema)
     return materialize(routed).select("id", "features", "bar", F.explode("cells").alias("cell"))
 
 
@@ -73,7 +72,7 @@ def match_in_tiles(
             for batch in queries.to_batches():
                 yield from block.match(batch)
 
-    tiles = spread(visitors.unionByName(members, allowMissingColumns=True), *_TILE)
+    tiles = spread(visitors.unionByName(members, allowMissingColumns=True), *_TILE, row_count=visits.count())
     return tiles.groupBy(*_TILE).applyInArrow(match_tile, MATCHES)
 
 

@@ -50,7 +50,7 @@ def materialize_measured(
 
 @contextmanager
 def short_lived_steps() -> Iterator[None]:
-    """What is materialized inside this block goes when it ends, so a stream does not pile up scratch tables."""
+    """What is materialized inside this block or function goes when it ends, and not only with the application."""
     with ExitStack() as cleanup:
         cleanup.callback(_step_cleanup.reset, _step_cleanup.set(cleanup))
         yield
