@@ -31,6 +31,11 @@ def rated_pairs(ratings: DataFrame) -> DataFrame:
     return ratings.where(has_pair()).select(*PAIR)
 
 
+def liked_pairs(ratings: DataFrame, like_above: float = LIKE_ABOVE) -> DataFrame:
+    """Who has ever liked what, once per pair."""
+    return usable(ratings).where(F.col("rating") > like_above).select(*PAIR).distinct()
+
+
 def current_opinions(ratings: DataFrame) -> DataFrame:
     """The newest usable row of every user and product, with the number of versions that it stands for."""
     return latest_rows(usable(ratings), PAIR, TIME_ORDER, F.count("*").alias("n_versions"))

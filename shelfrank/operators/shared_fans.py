@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.config import LIKE_ABOVE, LIST_SIZE
 from shelfrank.functions.numbers import at_nine_decimals
-from shelfrank.operators.history import usable
+from shelfrank.operators.history import liked_pairs
 from shelfrank.operators.neighbors import EDGE
 from shelfrank.plans.joins import broadcast_if_small, is_among
 from shelfrank.plans.limits import GROUP_ROWS, HOT_KEY_ROWS
@@ -29,7 +29,7 @@ def co_liked(
 ) -> DataFrame:
     """Each product's ``size`` best partners among those that share at least ``min_common`` fans with it."""
     group_rows = GROUP_ROWS.of(ratings.sparkSession)
-    likes, seen = materialize_measured(usable(ratings).where(F.col("rating") > like_above).select(*PAIR).distinct())
+    likes, seen = materialize_measured(liked_pairs(ratings, like_above))
     skew = Skew.of(likes, *PAIR, row_count=seen["rows"])
     activity = likes.groupBy("user_id").agg(F.count("*").alias("n_liked"))
     busiest = activity.where(F.col("n_liked") > group_rows).orderBy(F.desc("n_liked"), "user_id")

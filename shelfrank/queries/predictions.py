@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfrank.jobs import offline
 from shelfrank.jobs.model_store import stored_model
 from shelfrank.operators import evaluation
-from shelfrank.operators.history import rated_pairs
+from shelfrank.operators.history import liked_pairs, rated_pairs
 from shelfrank.operators.parsing import valid_messages
 from shelfrank.plans.ranking import unnest
 from shelfrank.plans.skew import Skew
@@ -58,7 +58,7 @@ def model_error_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, how much of what the user liked in the live feed the model's list had foreseen."""
     store = Store(spark, data_dir)
-    return evaluation.list_quality(stored_model(store), valid_messages(store.read(RATING_MESSAGES)))
+    return evaluation.list_quality(stored_model(store), liked_pairs(valid_messages(store.read(RATING_MESSAGES))))
 
 
 def catalog_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from shelfrank import tables
 from shelfrank.config import ModelParams
 from shelfrank.jobs import training
 from shelfrank.jobs.model_store import stored_model, stored_params
+from shelfrank.operators.evaluation import against_hot_list, split_by_time
 from shelfrank.operators.fitting import Alternation
 from shelfrank.queries import live
 from shelfrank.queries import training as queries
@@ -76,6 +77,38 @@ def test_held_out_predictions_beat_the_mean(spark, sample_dir):
     assert (known["prediction"] - known["rating"]).abs().mean() < (past["rating"].mean() - known["rating"]).abs().mean()
 
 
+@BOTH_PLANS
+def test_lists_are_scored_as_in_plain_python(spark, store, odd_dir, plans):
+    cutoff = 1_641_000_000
+    past, later = (ratings_of(odd_dir, f"(FROM {USABLE} WHERE rated_at {side} {cutoff})") for side in ("<", ">="))
+    halves = split_by_time(store.read(tables.RATINGS), cutoff)
+    model = training.train(halves[0], store, ModelParams(iterations=1))
+    users, products = vectors_of(store.read(tables.FACTOR_MODEL).collect())
+    counts = past["product_id"].value_counts()
+
+    def measures(score):
+        for user in users:
+            rated = set(past["product_id"][past["user_id"] == user])
+            liked = set(later["product_id"][(later["user_id"] == user) & (later["rating"] > 3)]) - rated
+            best = sorted((-score(user, p), p) for p in products if p not in rated and score(user, p) > 0)[:20]
+            gains = [1 / np.log2(rank + 2) for rank, (_, product) in enumerate(best) if product in liked]
+            if liked:
+                ideal = sum(1 / np.log2(rank + 2) for rank in range(min(20, len(liked))))
+                yield bool(gains), len(gains) / len(liked), sum(gains) / ideal
+
+    scores = {"model": lambda user, product: users[user] @ products[product], "popular": lambda _, p: counts[p]}
+    results = {method: list(measures(score)) for method, score in scores.items()}
+    with settings(spark, plans):
+        expected = [(method, len(rows), *np.mean(rows, axis=0)) for method, rows in results.items()]
+        assert_same_rows(against_hot_list(model, *halves), expected)
+
+
+def test_both_kinds_of_list_are_scored_on_the_same_held_out_users(spark, sample_dir):
+    model, popular = sorted(queries.holdout_ranking_quality(spark, sample_dir).collect())
+    assert model["n_users"] == popular["n_users"] > 0
+    assert all(0 < row["recall"] <= row["hit_rate"] <= 1 for row in (model, popular))
+
+
 def test_tuning_stores_the_model_with_the_lowest_held_out_error(spark, sample_dir, tmp_path):
     store, ratings = Store(spark, str(tmp_path), inputs=sample_dir), ratings_of(sample_dir)
     trials = training.tune(store, queries.HOLDOUT_FROM).collect()
