@@ -5,10 +5,13 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import settings as trials
+from hypothesis import strategies as st
 
 from shelfrank.operators.arrays import from_matrix
 from shelfrank.operators.components import connected_components
-from shelfrank.operators.search.block import Rule
+from shelfrank.operators.search.block import Block, Rule
 from shelfrank.operators.search.exact import find_matches
 from shelfrank.plans import limits
 from shelfrank.queries import similarity, similarity_sql
@@ -62,6 +65,23 @@ def test_search_finds_what_brute_force_finds(spark, block_rows, rule, excluding)
         assert_same_rows(found, brute_force(queries, targets, rule, pairs))
 
 
+@trials(max_examples=60, deadline=None, database=None, derandomize=True)
+@given(
+    seed=st.integers(0, 2**32),
+    spreads=st.lists(st.sampled_from([0.0, 2.0**-60, 2.0**-20, 1.0, 2.0**40]), min_size=1, max_size=5),
+    mean=st.sampled_from([2.0**-70, 1.0, -(2.0**20)]),
+    levels=st.sampled_from([1, 3, 1000]),
+)
+def test_pruning_by_reach_loses_nothing_among_flat_tied_or_lopsided_targets(seed, spreads, mean, levels):
+    draws, rule = np.random.default_rng(seed), Rule(cosine=False, floor=0.0, limit=5)
+    targets = mean + (draws.normal(size=(2500, len(spreads))) * levels).round() * spreads
+    targets, queries = targets[targets.any(axis=1)], draws.normal(size=(8, len(spreads)))
+    batch = pa.record_batch({"id": np.arange(8), "features": from_matrix(queries), "bar": np.zeros(8)})
+    lists = [row for part in Block(np.arange(len(targets)), targets, rule).match(batch) for row in part.to_pylist()]
+    found = [(row["id"], [(match["id"], match["score"]) for match in row["matches"]]) for row in lists]
+    assert_same_rows(found, brute_force(queries, targets, rule, set()))
+
+
 def test_a_score_exactly_on_the_floor_is_no_match(spark):
     vectors = as_table(spark, np.array([[1.0, 0.0], [3.0, 4.0], [0.0, 1.0]]))
     assert_same_rows(find_matches(vectors, vectors, Rule(True, 0.6, None)), [(1, [(2, 0.8)]), (2, [(1, 0.8)])])
