@@ -36,17 +36,17 @@ LEFT JOIN (SELECT message_id, count(*) AS n FROM {_OF_MESSAGES} GROUP BY 1) c US
 LEFT JOIN (SELECT message_id, count(*) AS n FROM ({SCORE_MESSAGES}) GROUP BY 1) s USING (message_id)
 """
 
-_FIRST_SENT = "(SELECT min(message_id) FROM messages x WHERE x.user_id = q.user_id AND x.product_id = s.similar_id)"
-_UNSEEN_SO_FAR = f"{unrated_in('ratings')} AND coalesce({_FIRST_SENT} > q.message_id, true)"
+_UNSEEN_SO_FAR = f"""{unrated_in("ratings")} AND NOT EXISTS (
+    FROM first_sent f WHERE f.user_id = q.user_id AND f.product_id = s.similar_id AND f.message_id <= q.message_id)"""
 
 REPLAY_ONLINE_RECS = f"""
-WITH messages AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY message_id) AS n FROM {MESSAGES}),
-recents AS (
-    SELECT m.message_id, p.product_id, p.rating
-    FROM (SELECT *, unnest(generate_series(n - 20, n)) AS earlier FROM messages) m
-    JOIN messages p ON p.user_id = m.user_id AND p.n = m.earlier)
-SELECT message_id, candidate_id, score
-FROM {scores(candidates("messages", "message_id", _UNSEEN_SO_FAR), "message_id", "recents", "message_id")}
+WITH first_sent AS (SELECT user_id, product_id, min(message_id) AS message_id FROM {MESSAGES} GROUP BY 1, 2),
+options AS MATERIALIZED {candidates(MESSAGES, "message_id", _UNSEEN_SO_FAR)},
+pasts AS (
+    SELECT message_id, list(product_id) OVER past AS products, list(rating) OVER past AS stars FROM {MESSAGES}
+    WINDOW past AS (PARTITION BY user_id ORDER BY message_id ROWS 20 PRECEDING)),
+recents AS MATERIALIZED (SELECT message_id, unnest(products) AS product_id, unnest(stars) AS rating FROM pasts)
+SELECT message_id, candidate_id, score FROM {scores("options", "message_id", "recents", "message_id")}
 """
 
 _AGED = f"(SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY {NEWEST_FIRST}) AS age FROM {USABLE})"
