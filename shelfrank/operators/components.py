@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.plans.limits import HOT_KEY_ROWS
 from shelfrank.plans.skew import Skew
-from shelfrank.plans.workspace import materialize_measured
+from shelfrank.plans.workspace import Succession, materialize_measured
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,15 +22,17 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two id columns; direction and repeats do not matter.
     """
-    edges, seen = materialize_measured(_simple_edges(links))
-    merges = []
+    passes, merges = Succession(), []
+    with passes.next_step():
+        edges, seen = materialize_measured(_simple_edges(links))
     while not merges or seen["rows"] > HOT_KEY_ROWS.of(links.sparkSession):
         leaders, nodes = materialize_measured(_leaders(edges, seed=len(merges)))
         merges.append((leaders, nodes["rows"]))
         skew = Skew.of(edges, "low", "high", row_count=nodes["rows"])
         for end in ("low", "high"):
             edges = skew.lookup(edges, leaders.toDF(end, f"{end}_leader"), end)
-        edges, seen = materialize_measured(_simple_edges(edges.select("low_leader", "high_leader")))
+        with passes.next_step():
+            edges, seen = materialize_measured(_simple_edges(edges.select("low_leader", "high_leader")))
 
     components = edges.coalesce(1).mapInArrow(_join_remainder, "node bigint, component bigint")
     for leaders, node_count in reversed(merges):

@@ -1,115 +1,48 @@
 """Fitting a factor model to explicit ratings by alternating least squares (ALS).
 
-MLlib does it wherever it can. It cannot start from given vectors, and it keeps all ratings of an owner in the
-memory of one task; for those cases ``Alternation`` takes the same steps on DataFrames.
+One solver serves every size. It splits the ratings of a hot owner over tasks, and it starts from a hash of the seed
+and the product's id, so a seed gives the same model on any cluster and under any partitioning. MLlib's does neither.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.config import ModelParams
 from shelfrank.operators.history import usable
 from shelfrank.operators.least_squares import RatingBlocks
 from shelfrank.operators.model import FactorModel
-from shelfrank.plans.limits import RATING_BLOCK_ROWS
 from shelfrank.plans.parallel import side_by_side
 from shelfrank.plans.skew import Skew
-from shelfrank.plans.workspace import materialize, materialize_measured
+from shelfrank.plans.workspace import Succession, materialize, materialize_measured
 from shelfrank.tables import PAIR
 
 KINDS = ("user", "product")
-# Ids are numbered within this many hash buckets, so that no task numbers them all.
-_NUMBERING_BUCKETS = 4093
-# Every MLlib task keeps a buffer per pair of blocks, which stops being practical about here.
-_MAX_MLLIB_BLOCKS = 1000
-_MIN_MLLIB_BLOCK_ROWS = 100_000
 
 
 class TrainingSet:
-    """The usable rows of a rating table, counted per user and per product."""
+    """The usable rows of a rating table, with their number and their hot owners."""
 
     def __init__(self, ratings: DataFrame) -> None:
         self.ratings = usable(ratings)
-        owners = self.ratings.selectExpr("stack(2, 'user', user_id, 'product', product_id) AS (kind, owner_id)")
-        counts = owners.groupBy("kind", "owner_id").agg(F.count("*").alias("n_ratings"))
-        self._owners, seen = materialize_measured(
-            counts.withColumn("number", _compact_number()),
-            users=F.count_if(F.col("kind") == "user"),
-            mentions=F.sum("n_ratings"),
-            heaviest=F.max("n_ratings"),
-        )
-        self.user_count, self.product_count = seen["users"], seen["rows"] - seen["users"]
-        self.row_count, self._heaviest = (seen["mentions"] or 0) // 2, seen["heaviest"] or 0
-        self.skew = Skew.of(self.ratings, *PAIR, row_count=self._heaviest)
+        find_skew = partial(Skew.of, self.ratings, *PAIR)
+        self.row_count, self.skew = side_by_side(ratings.sparkSession, self.ratings.count, find_skew)
 
     def owners(self, kind: str) -> DataFrame:
-        """The distinct users or products, with their ``n_ratings`` and a ``number`` of few bits."""
-        of_kind = self._owners.where(F.col("kind") == kind)
-        return of_kind.select(F.col("owner_id").alias(f"{kind}_id"), "n_ratings", "number")
+        """The distinct users or products."""
+        return self.ratings.select(f"{kind}_id").distinct()
 
     def fit(self, params: ModelParams) -> FactorModel:
-        """Fit from a random start. Both tables of the model also have ``n_ratings``."""
+        """Fit from the start that the seed gives. Both tables of the model also have ``n_ratings``."""
         return self.fit_each([params])[0]
 
     def fit_each(self, grid: Sequence[ModelParams]) -> list[FactorModel]:
-        """Fit one model per set of parameters."""
-        spark = self.ratings.sparkSession
-        block_rows = RATING_BLOCK_ROWS.of(spark)
-        if not self.row_count:
-            return [FactorModel(*(self._random_vectors(kind, each) for kind in KINDS), each.rank) for each in grid]
-        if self._heaviest > block_rows or self.row_count > block_rows * _MAX_MLLIB_BLOCKS:
-            steps = Alternation.of(self.ratings, self.row_count, self.skew, grid[0])
-            fits = (partial(self._fit_by_alternation, replace(steps, params=each)) for each in grid)
-            return side_by_side(spark, *fits)
-
-        worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(self.row_count / _MIN_MLLIB_BLOCK_ROWS))
-        blocks = max(worthwhile, math.ceil(self.row_count / block_rows))
-        rows = self._numbered() if len(grid) == 1 else materialize(self._numbered())
-        return side_by_side(spark, *(partial(self._fit_with_mllib, rows, blocks, each) for each in grid))
-
-    def _fit_by_alternation(self, steps: "Alternation") -> FactorModel:
-        products = self._random_vectors("product", steps.params)
-        for _ in range(steps.params.iterations - 1):
-            products = materialize(steps.fit_products(steps.fit_users(products)))
-        users = materialize(steps.fit_users(products))
-        return FactorModel(users, materialize(steps.fit_products(users)), steps.params.rank)
-
-    def _numbered(self) -> DataFrame:
-        """MLlib takes 32-bit ids, so it is given the owners' numbers."""
-        rows = self.ratings
-        for kind in KINDS:
-            numbers = self.owners(kind).select(f"{kind}_id", F.col("number").cast("int").alias(f"{kind}_number"))
-            rows = self.skew.lookup(rows, numbers, f"{kind}_id")
-        return rows.select("user_number", "product_number", "rating")
-
-    def _fit_with_mllib(self, rows: DataFrame, blocks: int, params: ModelParams) -> FactorModel:
-        estimator = ALS(
-            rank=params.rank,
-            maxIter=params.iterations,
-            regParam=params.regularization,
-            seed=params.seed,
-            userCol="user_number",
-            itemCol="product_number",
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-        )
-        fitted = estimator.fit(rows)
-
-        def under_own_ids(kind: str, factors: DataFrame) -> DataFrame:
-            vectors = factors.select(F.col("id").alias("number"), F.col("features").cast("array<double>"))
-            return self.owners(kind).join(vectors, "number").drop("number")
-
-        return FactorModel(*map(under_own_ids, KINDS, (fitted.userFactors, fitted.itemFactors)), params.rank)
-
-    def _random_vectors(self, kind: str, params: ModelParams) -> DataFrame:
-        draws = [F.xxhash64(f"{kind}_id", F.lit(params.seed), F.lit(i)) / 2.0**64 for i in range(params.rank)]
-        return self.owners(kind).select(f"{kind}_id", "n_ratings", F.array(*draws).alias("features"))
+        """Fit one model per set of parameters. The ratings are laid out once for all."""
+        steps = Alternation.of(self.ratings, self.row_count, self.skew, grid[0])
+        return side_by_side(self.ratings.sparkSession, *(replace(steps, params=each).from_seed for each in grid))
 
 
 @dataclass(frozen=True)
@@ -128,11 +61,22 @@ class Alternation:
 
     def fit_users(self, products: DataFrame) -> DataFrame:
         """Every user's best vector, given the products'."""
-        return self.by_user.fit(products, self.params).drop("moments")
+        return self.by_user.fit(products, self.params)
 
     def fit_products(self, users: DataFrame) -> DataFrame:
         """Every product's best vector, given the users', with the ``squared_error`` that remains."""
-        return self.by_product.fit(users, self.params).drop("moments")
+        return self.by_product.fit(users, self.params)
+
+    def from_seed(self) -> FactorModel:
+        """Run all iterations from pseudo-random product vectors. Only the last one's scratch tables remain."""
+        draws = [F.xxhash64("product_id", F.lit(self.params.seed), F.lit(i)) / 2.0**64 for i in range(self.params.rank)]
+        products, iterations = self.by_user.routes.select("product_id", F.array(*draws).alias("features")), Succession()
+        for _ in range(self.params.iterations - 1):
+            with iterations.next_step():
+                products = materialize(self.fit_products(self.fit_users(products)))
+        with iterations.next_step():
+            users = materialize(self.fit_users(products))
+            return FactorModel(users, materialize(self.fit_products(users)), self.params.rank)
 
 
 def fold_in(ratings: DataFrame, model: FactorModel, regularization: float = ModelParams.regularization) -> DataFrame:
@@ -143,10 +87,3 @@ def fold_in(ratings: DataFrame, model: FactorModel, regularization: float = Mode
     blocks = RatingBlocks.of(newcomers, "user_id", seen["rows"], skew)
     params = ModelParams(rank=model.rank, regularization=regularization)
     return blocks.fit(model.products, params).select("user_id", "n_ratings", "features")
-
-
-def _compact_number() -> Column:
-    """Nearly gapless numbers for the owners of each kind, the same on every run."""
-    bucket = F.pmod(F.xxhash64("owner_id"), _NUMBERING_BUCKETS)
-    place = F.row_number().over(Window.partitionBy("kind", bucket).orderBy("owner_id")).cast("bigint")
-    return (place - 1) * _NUMBERING_BUCKETS + bucket

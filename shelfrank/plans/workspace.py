@@ -54,3 +54,24 @@ def short_lived_steps() -> Iterator[None]:
     with ExitStack() as cleanup:
         cleanup.callback(_step_cleanup.reset, _step_cleanup.set(cleanup))
         yield
+
+
+class Succession:
+    """The steps of an iteration, of which each needs only what the one before it has materialized."""
+
+    def __init__(self) -> None:
+        self._earlier = ExitStack()
+
+    @contextmanager
+    def next_step(self) -> Iterator[None]:
+        """When this block ends, what the step before it has materialized goes."""
+        cleanup = ExitStack()
+        if outer := _step_cleanup.get():
+            outer.push(cleanup)
+        token = _step_cleanup.set(cleanup)
+        try:
+            yield
+        finally:
+            _step_cleanup.reset(token)
+        self._earlier.close()
+        self._earlier = cleanup

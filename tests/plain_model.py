@@ -60,6 +60,12 @@ def weight_rows(vectors: Vectors) -> list[tuple[int, int, float]]:
     return [(int(owner), *entry) for owner, vector in vectors.items() for entry in enumerate(vector.tolist(), start=1)]
 
 
+def counted_weight_rows(ratings: pd.DataFrame, products: Vectors) -> list[tuple[int, int, float, int]]:
+    """The ``weight_rows`` of the users' best vectors, each with the number of ratings that it was fitted to."""
+    counts = ratings["user_id"][ratings["product_id"].isin(products)].value_counts().to_dict()
+    return [(*row, counts[row[0]]) for row in weight_rows(best_vectors(ratings, "user_id", products))]
+
+
 def assert_same_vectors(found: Vectors, expected: Vectors, tolerance: float = 1e-8) -> None:
     """The same owners, with vectors that differ by at most ``tolerance`` in any number."""
     assert found.keys() == expected.keys()

@@ -9,6 +9,7 @@ from shelfrank.jobs import training
 from shelfrank.jobs.model_store import stored_model, stored_params
 from shelfrank.operators.evaluation import against_hot_list, split_by_time
 from shelfrank.operators.fitting import Alternation
+from shelfrank.plans.limits import RATING_BLOCK_ROWS
 from shelfrank.queries import live
 from shelfrank.queries import training as queries
 from shelfrank.queries.common_sql import MESSAGES, USABLE, USER_VECTORS
@@ -16,6 +17,7 @@ from shelfrank.sources.store import Store
 from tests.plain_model import (
     assert_same_vectors,
     best_vectors,
+    counted_weight_rows,
     iterations_from,
     ratings_of,
     stored_product_vectors,
@@ -32,24 +34,37 @@ def test_a_trained_model_fits_the_sample(spark, sample_dir):
     rows, ratings = queries.train_factor_model(spark, sample_dir).collect(), ratings_of(sample_dir)
     users, products = vectors_of(rows)
     assert training_error(ratings, users, products) <= ratings["rating"].std() / 2
-    assert_same_vectors(users, best_vectors(ratings, "user_id", products), tolerance=0.01)
+    assert_same_vectors(products, best_vectors(ratings, "product_id", users))
     for kind in ("user", "product"):
         counts = {row["owner_id"]: row["n_ratings"] for row in rows if row["kind"] == kind}
         assert counts == ratings[f"{kind}_id"].value_counts().to_dict()
 
 
-@pytest.mark.parametrize(("plans", "fitted_last"), [({}, "user_id"), (AS_IF_HUGE, "product_id")], ids=["small", "huge"])
-def test_training_on_odd_rows_stores_a_least_squares_fit_and_its_parameters(spark, store, odd_dir, plans, fitted_last):
+@BOTH_PLANS
+def test_training_on_odd_rows_stores_a_least_squares_fit_and_its_parameters(spark, store, odd_dir, plans):
     with settings(spark, plans):
         training.train(store.read(tables.RATINGS), store, ModelParams(rank=3, iterations=2, regularization=0.1, seed=5))
     rows = store.read(tables.FACTOR_MODEL).collect()
     users, products = vectors_of(rows)
-    last, fixed = (users, products) if fitted_last == "user_id" else (products, users)
-    assert_same_vectors(last, best_vectors(ratings_of(odd_dir), fitted_last, fixed, 0.1), tolerance=1e-4)
+    assert_same_vectors(products, best_vectors(ratings_of(odd_dir), "product_id", users, 0.1))
     assert {(row["rank"], row["iterations"], row["regularization"], row["seed"]) for row in rows} == {(3, 2, 0.1, 5)}
     assert stored_model(store).users.count() == len(users)
 
 
+def test_a_seed_fixes_the_model_under_any_limits_and_partitioning(spark, store):
+    def fitted(plans, ratings, seed=42):
+        with settings(spark, plans):
+            training.train(ratings, store, ModelParams(iterations=4, seed=seed))
+        return vectors_of(store.read(tables.FACTOR_MODEL).collect())
+
+    ratings, wide = store.read(tables.RATINGS), {"spark.sql.shuffle.partitions": 5, RATING_BLOCK_ROWS.setting: 500}
+    usual = fitted({}, ratings)
+    for other in (fitted(AS_IF_HUGE, ratings), fitted(wide, ratings.repartition(3, "rating_id"))):
+        for found, expected in zip(other, usual):
+            assert_same_vectors(found, expected, tolerance=1e-6)
+    assert not np.allclose(fitted({}, ratings, seed=1)[0][7], usual[0][7])
+
+
 def test_offline_lists_follow_from_the_returned_vectors(spark, odd_dir):
     rows = queries.offline_recommendations(spark, odd_dir).collect()
     users, products = vectors_of(rows)
@@ -67,14 +82,18 @@ def test_offline_lists_follow_from_the_returned_vectors(spark, odd_dir):
         assert_same_rows([(recs,)], [(expected,)])
 
 
-def test_held_out_predictions_beat_the_mean(spark, sample_dir):
-    found, ratings = queries.holdout_predictions(spark, sample_dir).toArrow().to_pandas(), ratings_of(sample_dir)
+def test_held_out_predictions_beat_the_mean_and_are_reported(spark, sample_dir, tmp_path):
+    store, ratings = Store(spark, str(tmp_path), inputs=sample_dir), ratings_of(sample_dir)
+    found = training.predict_holdout(store, queries.HOLDOUT_FROM).toArrow().to_pandas()
     past = ratings[ratings["rated_at"] < queries.HOLDOUT_FROM]
     is_known = found["user_id"].isin(past["user_id"]) & found["product_id"].isin(past["product_id"])
     assert sorted(found["rating_id"]) == sorted(ratings["rating_id"][ratings["rated_at"] >= queries.HOLDOUT_FROM])
     assert found["is_cold"].tolist() == found["prediction"].isna().tolist() == (~is_known).tolist()
     known = found[is_known]
-    assert (known["prediction"] - known["rating"]).abs().mean() < (past["rating"].mean() - known["rating"]).abs().mean()
+    errors = (known["prediction"] - known["rating"]).abs()
+    assert errors.mean() < (past["rating"].mean() - known["rating"]).abs().mean()
+    report = len(found), 1 - is_known.mean(), errors.mean(), (errors**2).mean() ** 0.5
+    assert_same_rows(store.read(tables.HOLDOUT_REPORT), [report])
 
 
 @BOTH_PLANS
@@ -127,9 +146,9 @@ def test_tuning_stores_the_model_with_the_lowest_held_out_error(spark, sample_di
 @BOTH_PLANS
 def test_missing_users_get_their_best_vectors(spark, odd_dir, plans):
     ratings = ratings_of(odd_dir, f"{USABLE} r ANTI JOIN {USER_VECTORS} u USING (user_id)")
-    expected = best_vectors(ratings, "user_id", stored_product_vectors(odd_dir))
+    expected = counted_weight_rows(ratings, stored_product_vectors(odd_dir))
     with settings(spark, plans):
-        assert_same_rows(queries.fold_in_users(spark, odd_dir).drop("n_ratings"), weight_rows(expected))
+        assert_same_rows(queries.fold_in_users(spark, odd_dir), expected)
 
 
 def test_folding_in_again_finds_nobody_missing(store):
@@ -189,8 +208,8 @@ def test_the_last_retrained_model_covers_history_and_feed(spark, sample_dir):
 
 
 def test_live_user_vectors_fit_the_feed(spark, sample_dir):
-    expected = best_vectors(ratings_of(sample_dir, MESSAGES), "user_id", stored_product_vectors(sample_dir))
-    assert_same_rows(live.stream_user_vectors(spark, sample_dir).drop("n_ratings"), weight_rows(expected))
+    expected = counted_weight_rows(ratings_of(sample_dir, MESSAGES), stored_product_vectors(sample_dir))
+    assert_same_rows(live.stream_user_vectors(spark, sample_dir), expected)
 
 
 @pytest.mark.parametrize("query", [queries.offline_recommendations, queries.train_until_converged, live.full_refresh])
