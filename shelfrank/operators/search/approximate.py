@@ -1,23 +1,25 @@
 """Cheaper searches that may miss matches. Each measures on a sample how much it can afford to leave out."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.arrays import directions_of, to_matrix
+from shelfrank.operators.arrays import directions_of, lengths_of, slices_of, to_matrix
 from shelfrank.operators.search.block import Rule
-from shelfrank.operators.search.cells import CellIndex, is_drawn
+from shelfrank.operators.search.cells import CellIndex
 from shelfrank.operators.search.exact import find_matches
 from shelfrank.operators.search.tiles import match_in_tiles, route
+from shelfrank.plans.ranking import top_rows
 from shelfrank.plans.shaping import spread
-from shelfrank.plans.workspace import materialize, materialize_measured
+from shelfrank.plans.workspace import materialize
 
-_FIRST_PANEL = 2048
-_PANEL_GROWTH = 4
+_PANEL = 512
+_TARGETS_AT_ONCE = 2048
+_ROUNDING = 1e-9
 _CALIBRATION_VECTORS = 2048
 _CLOSE_COSINE = 0.9
 _CLOSE_RECALL = 0.999
@@ -25,25 +27,55 @@ _COUNTING_GROUP = 1024
 
 
 def find_most_matches(queries: DataFrame, targets: DataFrame, rule: Rule, recall: float = 0.97) -> DataFrame:
-    """Like ``find_matches`` with a limit, but against a shortlist. About ``recall`` of the true matches remain.
+    """Like ``find_matches`` for dot products, but against a ``shortlist``. About ``recall`` of the matches remain.
 
-    The highest dot products go to few targets. A panel of queries is searched exactly, and what it picks is the
-    shortlist. The share of picks made only once estimates what other queries will miss (Good, 1953); the panel
-    grows until that is small enough. Queries that cannot fill their list from the shortlist are searched exactly.
+    The few queries that match nothing on the shortlist are searched in full, so none loses its list.
     """
-    share = _FIRST_PANEL / max(queries.count(), 1)
-    while share < 1 / 2:
-        panel_lists = find_matches(queries.where(is_drawn(share)), targets, rule)
-        picks = panel_lists.select(F.explode("matches.id").alias("id")).groupBy("id").count()
-        shortlist, seen = materialize_measured(
-            targets.join(picks, "id"), picks=F.sum("count"), single=F.count_if(F.col("count") == 1)
-        )
-        if seen["rows"] and seen["single"] <= (1 - recall) * seen["picks"]:
-            lists = find_matches(queries, shortlist.drop("count"), rule)
-            full = materialize(lists.where(F.size("matches") == rule.limit))
-            return full.unionByName(find_matches(queries.join(full, "id", "left_anti"), targets, rule))
-        share *= _PANEL_GROWTH
-    return find_matches(queries, targets, rule)
+    lists = materialize(find_matches(queries, shortlist(queries, targets, rule, recall), rule))
+    return lists.unionByName(find_matches(queries.join(lists, "id", "left_anti"), targets, rule))
+
+
+def shortlist(queries: DataFrame, targets: DataFrame, rule: Rule, recall: float) -> DataFrame:
+    """The targets that come nearest to making the list of some query of a random panel.
+
+    The highest dot products go to few targets, and the fewer the more targets there are. The panel also tells where
+    to cut: how near its own picks come for the rest of the panel is how near those of any other query will come.
+    """
+    panel = to_matrix(queries.orderBy(F.xxhash64("id"), "id").limit(_PANEL).toArrow()["features"])
+    if not len(panel):
+        return targets
+    directions = directions_of(panel)
+    bars = np.maximum(_last_listed_scores(directions, targets, rule.limit), rule.floor / lengths_of(panel))
+
+    def with_margins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in slices_of(batches, _TARGETS_AT_ONCE):
+            margins = to_matrix(chunk["features"]) @ directions.T - bars
+            picks = np.count_nonzero(margins >= -_ROUNDING, axis=1)
+            best_two = np.partition(margins, max(len(bars) - 2, 0), axis=1)[:, -2:]
+            found = {"picks": picks, "best": best_two[:, -1], "next_best": best_two[:, 0]}
+            yield pa.record_batch({"id": chunk["id"], "features": chunk["features"], **found})
+
+    schema = "id bigint, features array<double>, picks bigint, best double, next_best double"
+    rated = materialize(targets.mapInArrow(with_margins, schema))
+    # Targets with one vector tie, but only so many of them can be picked.
+    picked = top_rows(rated.where(F.col("picks") > 0), ["features"], ["id"], rule.limit)
+    (cut,) = picked.agg(F.percentile("next_best", 1 - recall, F.col("picks"))).first()
+    return rated.where(F.col("best") >= (cut or 0.0) - _ROUNDING).select("id", "features")
+
+
+def _last_listed_scores(panel: np.ndarray, targets: DataFrame, limit: int) -> np.ndarray:
+    """The score at the end of each panel query's list; minus infinity if there are too few targets."""
+
+    def best_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = np.full((len(panel), limit), -np.inf)
+        for chunk in slices_of(batches, _TARGETS_AT_ONCE):
+            best = np.partition(np.hstack([best, panel @ to_matrix(chunk["features"]).T]), -limit, axis=1)[:, -limit:]
+        yield pa.record_batch({"query": np.repeat(np.arange(len(panel)), limit), "score": best.ravel()})
+
+    offered = targets.mapInArrow(best_of_task, "query bigint, score double")
+    ranked = top_rows(offered, ["query"], [F.desc("score")], limit)
+    scores = dict(ranked.where(F.col("list_rank") == limit).select("query", "score").collect())
+    return np.array([scores.get(query, -np.inf) for query in range(len(panel))])
 
 
 def find_most_pairs(vectors: DataFrame, floor: float, recall: float = 0.96) -> DataFrame:
@@ -51,7 +83,7 @@ def find_most_pairs(vectors: DataFrame, floor: float, recall: float = 0.96) -> D
 
     A vector visits only the cells whose center is near it. How near is read off the true pairs of a sample.
     """
-    rule, count = Rule(cosine=True, floor=floor, limit=None), vectors.count()
+    rule, count = Rule(cosine=True, floor=floor, limit=None, one_way=True), vectors.count()
     if count:
         index = CellIndex.of(vectors, count, math.isqrt(count), by_length=False)
         (cells,) = index.bands
@@ -66,7 +98,7 @@ def find_most_pairs(vectors: DataFrame, floor: float, recall: float = 0.96) -> D
     else:
         lists = find_matches(vectors, vectors, rule)
     # A pair counts if its lower id finds it, so none comes twice and mirroring needs no shuffle.
-    found = lists.select("id", F.explode("matches").alias("match")).where(F.col("id") < F.col("match.id"))
+    found = lists.select("id", F.explode("matches").alias("match"))
     mirrored = F.stack(F.lit(2), "id", "match.id", "match.id", "id").alias("id", "other_id")
     return found.select(mirrored, "match.score")
 

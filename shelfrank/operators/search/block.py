@@ -27,12 +27,14 @@ class Rule:
     """Which targets match a query: those that score above ``floor``, and of these the best ``limit``.
 
     Limited lists are ordered by falling score, ties to the lower id; unlimited ones by id. With ``cosine``,
-    nothing matches its own id, and scores are ranked at nine decimals. Dot products need a limit.
+    nothing matches its own id, and scores are ranked at nine decimals. Dot products need a limit. An unlimited search
+    that is ``one_way`` finds only targets with a greater id.
     """
 
     cosine: bool
     floor: float
     limit: int | None
+    one_way: bool = False
 
     def __post_init__(self) -> None:
         if not self.floor >= 0 or not (self.cosine if self.limit is None else self.limit > 0):
@@ -85,7 +87,10 @@ class Block:
 
     def _match_within(self, queries: pa.RecordBatch, width: int) -> pa.RecordBatch:
         rough, bars = self._screen(queries, width)
-        rows, columns = np.divmod(np.flatnonzero(rough >= bars.astype(rough.dtype)[:, None]), width)
+        passed = rough >= bars.astype(rough.dtype)[:, None]
+        if self._rule.one_way:
+            passed &= queries["id"].to_numpy()[:, None] < self._ids[:width]
+        rows, columns = np.divmod(np.flatnonzero(passed), width)
         vectors = to_matrix(queries["features"])
         scores = sum(mine.take(rows) * theirs.take(columns) for mine, theirs in zip(vectors.T, self._columns))
         if self._rule.cosine:

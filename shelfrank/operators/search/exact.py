@@ -25,7 +25,7 @@ def find_matches(queries: DataFrame, targets: DataFrame, rule: Rule, excluded: D
     ``excluded`` holds pairs of a query's ``id`` and a ``target_id`` that are passed over before the cut.
     """
     count, query_count = side_by_side(queries.sparkSession, targets.count, queries.count)
-    if not count:
+    if not count or not query_count:
         return queries.sparkSession.createDataFrame([], MATCHES)
     queries = spread(queries, "id", row_count=query_count).withColumn("bar", F.lit(float(rule.floor)))
     if count <= VECTOR_BLOCK_ROWS.of(targets.sparkSession):

@@ -4,9 +4,13 @@ import numpy as np
 import pytest
 
 from shelfrank import tables
+from shelfrank.jobs.model_store import stored_model
 from shelfrank.jobs.statistics import extend_reach
+from shelfrank.operators.search.approximate import shortlist
+from shelfrank.operators.search.block import Rule
 from shelfrank.queries import predictions, similarity, statistics
 from shelfrank.queries.common_sql import POSITIVE_PREDICTIONS, SIMILAR_PAIRS, TOP_PRODUCTS, YEARMONTH
+from shelfrank.sources.store import Store
 from tests.odd_shop import write_table
 from tests.support import run_sql
 
@@ -83,6 +87,14 @@ def test_nearly_top_products_hold_most_true_entries_with_true_scores(spark, data
     assert ordered["list_rank"].max() <= 20
 
 
+@pytest.mark.parametrize(("folder", "most"), [("sample_dir", 0.9), ("wide_dir", 0.3)])
+def test_users_are_scored_against_part_of_the_catalog_at_every_size(spark, request, folder, most):
+    model = stored_model(Store(spark, request.getfixturevalue(folder)))
+    users, products = (side.toDF("id", "features") for side in (model.users, model.products))
+    users = users.where("exists(features, x -> x <> 0)")
+    assert shortlist(users, products, Rule(False, 0.0, 20), recall=0.97).count() < most * products.count()
+
+
 def test_most_similar_pairs_are_true_mirrored_and_nearly_complete(spark, data_dir):
     found = by_key(similarity.approx_similar_products(spark, data_dir).toArrow())
     exact = by_key(run_sql(data_dir, f"FROM {SIMILAR_PAIRS}"))
