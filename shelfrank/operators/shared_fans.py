@@ -1,18 +1,23 @@
 """Similar products without a model: the cosine of their sets of fans.
 
-Counting shared fans costs the square of what each user likes, so the few accounts that like a good part of the
-catalog would dominate. They are taken out of the counting and become bits of a mask on each product instead. They
-still count in full.
+Counting shared fans costs the square of what each user likes, so accounts that like a good part of the catalog would
+dominate. They are taken out of the counting and become bits of a *mask* on each product instead. They still count in
+full: in the pairs that other users make, and tile by tile in those that only such accounts make.
 """
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.config import LIKE_ABOVE, LIST_SIZE
 from shelfrank.functions.numbers import at_nine_decimals
+from shelfrank.operators.arrays import to_lists, to_matrix
 from shelfrank.operators.history import liked_pairs
 from shelfrank.operators.neighbors import EDGE
-from shelfrank.plans.joins import broadcast_if_small, is_among
+from shelfrank.plans.joins import fits_broadcast
 from shelfrank.plans.limits import GROUP_ROWS, HOT_KEY_ROWS
 from shelfrank.plans.ranking import top_rows
 from shelfrank.plans.shaping import spread
@@ -20,35 +25,45 @@ from shelfrank.plans.skew import Skew
 from shelfrank.plans.workspace import materialize, materialize_measured
 from shelfrank.tables import PAIR
 
-# With this many bits there are 1,024 masks and 59,049 pairs of a mask and a part of it, whatever the data.
-_MASKED_USERS = 10
+# A bit costs about a 6,000th of a counted pair. So it pays for the first 256 busy accounts whatever they like, and for
+# any other that likes a 64th of the catalog. The bound on their number keeps a mask within two kilobytes.
+_ALWAYS_MASKED = 256
+_MASKED_SHARE = 1 / 64
+_MAX_MASKED = 16_384
+_TILE_GROUPS = 4
 
 
 def co_liked(
     ratings: DataFrame, size: int = LIST_SIZE, min_common: int = 3, like_above: float = LIKE_ABOVE
 ) -> DataFrame:
     """Each product's ``size`` best partners among those that share at least ``min_common`` fans with it."""
-    group_rows = GROUP_ROWS.of(ratings.sparkSession)
-    likes, seen = materialize_measured(liked_pairs(ratings, like_above))
+    spark, group_rows = ratings.sparkSession, GROUP_ROWS.of(ratings.sparkSession)
+    likes, seen = materialize_measured(liked_pairs(ratings, like_above), catalog=F.approx_count_distinct("product_id"))
     skew = Skew.of(likes, *PAIR, row_count=seen["rows"])
     activity = likes.groupBy("user_id").agg(F.count("*").alias("n_liked"))
-    busiest = activity.where(F.col("n_liked") > group_rows).orderBy(F.desc("n_liked"), "user_id")
-    masked = [row["user_id"] for row in busiest.take(_MASKED_USERS)]
-
-    bit = sum((F.when(F.col("user_id") == user, 1 << i).otherwise(0) for i, user in enumerate(masked)), F.lit(0))
-    fans = likes.groupBy("product_id").agg(F.count("*").alias("fans"), F.bit_or(bit).alias("mask"))
-    products, kept = materialize_measured(fans.where(F.col("fans") >= min_common))
+    busiest = activity.where(F.col("n_liked") > group_rows).orderBy(F.desc("n_liked"), "user_id").take(_MAX_MASKED)
+    masked = [user for i, (user, n) in enumerate(busiest) if i < _ALWAYS_MASKED or n > _MASKED_SHARE * seen["catalog"]]
+    word_count = max(math.ceil(len(masked) / 64), 1)
+
+    bits = pa.table({"user_id": pa.array(masked, pa.int64()), "bit": np.arange(len(masked), dtype=np.int32)})
+    likes = likes.join(F.broadcast(spark.createDataFrame(bits)), "user_id", "left")
+    totals = F.count("*").alias("fans"), F.count("bit").alias("n_masked"), _mask(word_count).alias("mask")
+    products, kept = materialize_measured(
+        likes.groupBy("product_id").agg(*totals).where(F.col("fans") >= min_common),
+        heavy=F.count_if(F.col("n_masked") >= min_common),
+    )
 
-    counted = skew.lookup(likes.where(~is_among("user_id", masked)), products, "product_id")
+    counted = skew.lookup(likes.where(F.isnull("bit")).drop("bit"), products.drop("mask"), "product_id")
     pairs = _count_shared(materialize(skew.lookup(counted, activity, "user_id")), min_common, group_rows)
-    if len(masked) >= min_common:
-        pairs = pairs.unionByName(_partners_by_mask(products, len(masked), min_common, size))
-    pairs = pairs.groupBy(*EDGE, "fans", "mask").agg(F.sum("n_counted").alias("n_counted"))
+    if kept["heavy"]:
+        heavy = products.where(F.col("n_masked") >= min_common)
+        pairs = pairs.unionByName(_partners_by_mask(heavy, kept["heavy"], min_common, size))
+    pairs = pairs.groupBy(*EDGE).agg(F.sum("n_counted").alias("n_counted"))
 
-    others = broadcast_if_small(products.toDF("similar_id", "other_fans", "other_mask"), kept["rows"])
+    shared_bits = " + ".join(f"bit_count(mask[{word}] & other_mask[{word}])" for word in range(word_count))
     scored = (
-        pairs.join(others, "similar_id")
-        .withColumn("n_common", F.col("n_counted") + _shared_bits())
+        _with_both_ends(pairs, products.drop("n_masked"), fits_broadcast(spark, kept["rows"] * word_count))
+        .withColumn("n_common", F.col("n_counted") + F.expr(shared_bits))
         .where(F.col("n_common") >= min_common)
         .withColumn("score", F.col("n_common") / F.sqrt(F.col("fans").cast("double") * F.col("other_fans")))
     )
@@ -56,6 +71,20 @@ def co_liked(
     return best.select(*EDGE, "list_rank", "n_common", "score")
 
 
+def _mask(word_count: int) -> Column:
+    return F.array(*(F.expr(f"bit_or(if(bit div 64 = {i}, shiftleft(1L, bit % 64), 0L))") for i in range(word_count)))
+
+
+def _with_both_ends(pairs: DataFrame, products: DataFrame, are_few: bool) -> DataFrame:
+    """Add the fans and the mask of both products. A much liked one is an end of a good part of all pairs."""
+    others = products.toDF("similar_id", "other_fans", "other_mask")
+    if are_few:
+        return pairs.join(F.broadcast(products), "product_id").join(F.broadcast(others), "similar_id")
+    pairs, seen = materialize_measured(pairs)
+    skew = Skew.of(pairs, *EDGE, row_count=seen["rows"])
+    return skew.lookup(skew.lookup(pairs, others, "similar_id"), products, "product_id")
+
+
 def _count_shared(likes: DataFrame, min_common: int, basket_rows: int) -> DataFrame:
     """Shared fans per pair, in one or more parts, leaving out pairs that cannot reach ``min_common``.
 
@@ -72,7 +101,7 @@ def _count_shared(likes: DataFrame, min_common: int, basket_rows: int) -> DataFr
         F.explode(F.sequence(F.lit(0), basket_count - 1)).alias("basket"),
         F.pmod(F.xxhash64("user_id"), part_count).alias("part"),
     )
-    place = ["product_id", "part", "fans", "mask"]
+    place = ["product_id", "part", "fans", "n_masked"]
     delivered = orders.join(baskets, ["user_id", "basket"]).select(*place, "contents")
     counts = (
         spread(delivered, "product_id", "part")
@@ -80,32 +109,45 @@ def _count_shared(likes: DataFrame, min_common: int, basket_rows: int) -> DataFr
         .groupBy(*place, "similar_id")
         .agg(F.count("*").alias("n_counted"))
     )
-    may_qualify = (part_count > 1) | (F.col("n_counted") + F.bit_count("mask") >= min_common)
-    return counts.where((F.col("similar_id") != F.col("product_id")) & may_qualify).drop("part")
+    may_qualify = (part_count > 1) | (F.col("n_counted") + F.col("n_masked") >= min_common)
+    return counts.where((F.col("similar_id") != F.col("product_id")) & may_qualify).select(*EDGE, "n_counted")
 
 
-def _partners_by_mask(products: DataFrame, bits: int, min_common: int, size: int) -> DataFrame:
+def _partners_by_mask(products: DataFrame, count: int, min_common: int, size: int) -> DataFrame:
     """The partners that can make a product's list although only masked users like both.
 
-    Among the products that some set of masked users all like, those with the fewest fans score highest with
-    anyone. So each such set needs only its first ``size`` products, and one more in place of the product itself.
+    Products with one mask have the same best partners, and of them those with the fewest fans score highest with
+    anyone. So each mask asks once and offers its first ``size`` products, and one more in place of the asker itself.
     """
-    subsets = (
-        products.select("mask")
-        .distinct()
-        .withColumn("subset", F.explode(F.sequence(F.lit(1), F.lit((1 << bits) - 1))))
-        .where((F.col("mask").bitwiseAND(F.col("subset")) == F.col("subset")) & (F.bit_count("subset") >= min_common))
+    offers, seen = materialize_measured(top_rows(products, ["mask"], ["fans", "product_id"], size + 1))
+    side = math.ceil(seen["rows"] / (_TILE_GROUPS * GROUP_ROWS.of(products.sparkSession)))
+    own, every = F.pmod(F.hash("product_id"), side), F.explode(F.sequence(F.lit(0), F.lit(side - 1)))
+    asking = offers.where(F.col("list_rank") == 1).select("mask", own.alias("lane"), every.alias("shard"))
+    offered = offers.select("mask", "product_id", "fans", every.alias("lane"), own.alias("shard"))
+    tiles = spread(asking.unionByName(offered, allowMissingColumns=True), "lane", "shard").groupBy("lane", "shard")
+    found = tiles.applyInArrow(
+        lambda tile: _best_in_tile(tile, min_common, size + 1),
+        "mask array<bigint>, partners array<struct<similar_id: bigint, strength: double>>",
     )
-    fewest_fans = ["fans", "product_id"]
-    of_mask = top_rows(products, ["mask"], fewest_fans, size + 1).drop("list_rank")
-    of_subset = top_rows(of_mask.join(subsets, "mask"), ["subset"], fewest_fans, size + 1)
-    offers = of_subset.select("subset", *products.columns).toDF("subset", "similar_id", "other_fans", "other_mask")
-    offered = subsets.join(offers, "subset").drop("subset").distinct()
-    strength = _shared_bits() * _shared_bits() / F.col("other_fans")
-    best = top_rows(offered, ["mask"], [strength.desc(), "similar_id"], size + 1).select("mask", "similar_id")
-    pairs = products.join(F.broadcast(best), "mask").where(F.col("similar_id") != F.col("product_id"))
-    return pairs.withColumn("n_counted", F.lit(0).cast("bigint"))
-
-
-def _shared_bits() -> Column:
-    return F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask")))
+
+    partners = found.select("mask", F.inline("partners"))
+    best = top_rows(partners, ["mask"], [F.desc("strength"), "similar_id"], size + 1).select("mask", "similar_id")
+    pairs = Skew.of(products, "mask", row_count=count).lookup(products, best, "mask")
+    return pairs.where(F.col("similar_id") != F.col("product_id")).select(*EDGE, F.lit(0).alias("n_counted"))
+
+
+def _best_in_tile(tile: pa.Table, min_common: int, limit: int) -> pa.Table:
+    """For each asking mask the ``limit`` offers with the most shared bits for their fans, ties to the lower id."""
+    asking, offers = tile.filter(tile["fans"].is_null()), tile.filter(tile["fans"].is_valid()).sort_by("product_id")
+    shared = np.zeros((len(asking), len(offers)), np.int32)
+    for mine, theirs in zip(*(to_matrix(side["mask"]).view(np.uint64).T for side in (asking, offers))):
+        shared += np.bitwise_count(mine[:, None] & theirs)
+    kept = shared >= min_common
+    strength = kept * shared * shared / offers["fans"].to_numpy()
+    if len(offers) > limit:
+        bar = np.partition(strength, -limit, axis=1)[:, [-limit]]
+        above, tied = strength > bar, strength == bar
+        kept &= above | (tied & (tied.cumsum(axis=1) <= limit - above.sum(axis=1, keepdims=True)))
+    ids = offers["product_id"].to_numpy()[np.nonzero(kept)[1]]
+    partners = pa.StructArray.from_arrays([ids, strength[kept]], ["similar_id", "strength"])
+    return pa.table({"mask": asking["mask"], "partners": to_lists(partners, kept.sum(axis=1))})

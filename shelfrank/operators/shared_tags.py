@@ -64,27 +64,58 @@ def _similar_sets(sets: DataFrame, set_count: int, size: int, floor: float) -> D
     """Scored pairs of a cold ``set_id`` and a warm ``other_id``, among them each cold set's ``size`` best."""
     group_rows = GROUP_ROWS.of(sets.sparkSession)
     warm, too_long = F.col("warm"), _tags_left() > _MAX_TAGS_LEFT
-    growing, found = _unsigned(sets, floor), []
+    growing, found, crowds = _unsigned(sets, floor), [], []
     while True:
-        entries = materialize(_lengthened(growing, floor))
+        entries, seen = materialize_measured(_lengthened(growing, floor), too_long=F.count_if(too_long))
         counts = entries.groupBy(*_GROUP).agg(F.count_if(warm).alias("n_warm"), F.count_if(~warm).alias("n_cold"))
         crowded = counts.where(F.least("n_warm", "n_cold") > group_rows).select(*_GROUP)
         skew = Skew.of(entries, _GROUP, row_count=set_count)
         if crowded.isEmpty():
-            found.append(_meet(entries.where(~warm), entries.where(warm), skew, floor))
-            return reduce(DataFrame.union, found).distinct()
-
+            break
         roomy = skew.lookup(entries, crowded, _GROUP, "left_anti")
         crowd = materialize(skew.lookup(entries, crowded, _GROUP, "left_semi"))
         # Of the sets that share nothing beyond the signature, the smallest score highest with anyone.
         smallest = top_rows(crowd.where(warm & ~too_long), _GROUP, [F.size("tags"), "set_id"], size)
         found += [
             _meet(roomy.where(~warm), roomy.where(warm), skew, floor),
-            _meet(crowd.where(~warm), smallest.drop("list_rank").union(crowd.where(warm & too_long)), skew, floor),
-            _meet(crowd.where(~warm & too_long), crowd.where(warm & ~too_long), skew, floor),
+            _meet(crowd.where(~warm & ~too_long), smallest, skew, floor),
         ]
+        if seen["too_long"]:
+            crowds.append(crowd)
         growing = crowd.where(~too_long)
 
+    pairs = reduce(DataFrame.union, found, _meet(entries.where(~warm), entries.where(warm), skew, floor))
+    return _with_long_sets(pairs, reduce(DataFrame.union, crowds), size, floor) if crowds else pairs.distinct()
+
+
+def _with_long_sets(pairs: DataFrame, crowds: DataFrame, size: int, floor: float) -> DataFrame:
+    """Add the pairs within crowded groups that have a set with too many tags left to lengthen its signature.
+
+    The warm sets of a group that have one *shape*, the same number of tags and of tags left, share a bound on their
+    score. A cold set first meets only the lowest ids of each shape. That gives it a score to beat, and it meets the
+    rest of a shape only if they could beat it.
+    """
+    is_long = (_tags_left() > _MAX_TAGS_LEFT).alias("is_long")
+    shape = F.struct(F.size("tags").alias("n_tags"), _most_in_common().alias("most"), is_long)
+    skew = Skew.of(crowds, _GROUP)
+    cold, warm = crowds.where(~F.col("warm")), crowds.where("warm").withColumn("shape", shape)
+    heads = materialize(top_rows(warm, [*_GROUP, "shape"], ["set_id"], size + 1))
+    first_of_rest = F.max(F.when(F.col("list_rank") > size, F.col("set_id")))
+    shapes = heads.groupBy(*_GROUP, "shape").agg(first_of_rest.alias("rest"))
+
+    norm = F.sqrt(F.size("tags").cast("double") * F.col("shape.n_tags"))
+    bound = F.least(_most_in_common(), "shape.most") / norm
+    visits = skew.lookup(cold, shapes, _GROUP).where((is_long | F.col("shape.is_long")) & (bound >= floor))
+    first = _meet(visits, heads.where(F.col("list_rank") <= size), skew, floor, within="shape")
+    known = materialize(pairs.union(first).distinct())
+
+    place = F.struct((-at_nine_decimals("score")).alias("key"), "other_id")
+    bars = top_rows(known, ["set_id"], [place], size).where(F.col("list_rank") == size)
+    best_place = F.struct((-at_nine_decimals(bound)).alias("key"), F.col("rest").alias("other_id"))
+    hopeful = visits.where(F.isnotnull("rest")).join(bars.select("set_id", place.alias("bar")), "set_id", "left")
+    hopeful = hopeful.where(F.isnull("bar") | (best_place < F.col("bar")))
+    return known.union(_meet(hopeful, warm, skew, floor, within="shape")).distinct()
+
 
 def _unsigned(sets: DataFrame, floor: float) -> DataFrame:
     """A warm set enters under the class of its size, a cold one under every class that can hold a partner."""
@@ -102,19 +133,21 @@ def _lengthened(entries: DataFrame, floor: float) -> DataFrame:
     return longer.where(_most_in_common() >= floor * floor * F.size("tags"))
 
 
-def _meet(cold: DataFrame, warm: DataFrame, skew: Skew, floor: float) -> DataFrame:
-    """Two bounds in the join condition turn nearly all pairs away, so few have their tags compared.
+def _meet(cold: DataFrame, warm: DataFrame, skew: Skew, floor: float, within: str | None = None) -> DataFrame:
+    """Score the pairs of each group, or only those that agree on the column ``within``.
 
-    Every bit in which two sets differ is a tag that only one of them has.
+    Two bounds in the join condition turn nearly all pairs away, so few have their tags compared. Every bit in which
+    two sets differ is a tag that only one of them has.
     """
-    side = [*_GROUP, "set_id", "tags", "bits", F.size("tags"), _most_in_common()]
-    cold = cold.select(*side).toDF(*_GROUP, "set_id", "tags", "bits", "n_tags", "most")
-    warm = warm.select(*side).toDF(*_GROUP, "other_id", "other_tags", "other_bits", "other_n_tags", "other_most")
+    side = [*_GROUP, "set_id", "tags", "bits", F.size("tags"), _most_in_common(), within or F.lit(0)]
+    names = ("tags", "bits", "n_tags", "most", "part")
+    cold = cold.select(*side).toDF(*_GROUP, "set_id", *names)
+    warm = warm.select(*side).toDF(*_GROUP, "other_id", *(f"other_{name}" for name in names))
     unshared = F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits")))
     at_most = F.least("most", "other_most", (F.col("n_tags") + F.col("other_n_tags") - unshared) / 2)
     norm = F.sqrt(F.col("n_tags").cast("double") * F.col("other_n_tags"))
 
-    hopeful = skew.lookup(warm, cold, _GROUP).where(at_most >= floor * norm)
+    hopeful = skew.lookup(warm, cold, _GROUP).where((F.col("part") == F.col("other_part")) & (at_most >= floor * norm))
     compared = evaluate_once(hopeful, F.size(F.array_intersect("tags", "other_tags")).cast("bigint").alias("n_common"))
     scored = compared.select("set_id", "other_id", "n_common", (F.col("n_common") / norm).alias("score"))
     return scored.where(at_nine_decimals("score") > at_nine_decimals(F.lit(floor)))

@@ -16,7 +16,7 @@ from shelfrank.operators.search.exact import find_matches
 from shelfrank.plans import limits
 from shelfrank.queries import similarity, similarity_sql
 from tests.odd_shop import write_table
-from tests.support import assert_matches_sql, assert_same_rows, settings
+from tests.support import AS_IF_HUGE, assert_matches_sql, assert_same_rows, settings
 
 
 def awkward_vectors(count, seed):
@@ -88,16 +88,31 @@ def test_a_score_exactly_on_the_floor_is_no_match(spark):
     assert_same_rows(find_matches(vectors.where("id = 0"), vectors, Rule(False, 0.0, 5)), [(0, [(1, 3.0), (0, 1.0)])])
 
 
-def test_accounts_that_like_most_of_the_catalog_count_in_full(spark, tmp_path):
+@pytest.mark.parametrize(("heavy", "plans"), [(5, {}), (50, AS_IF_HUGE), (130, {})], ids=["5", "50 and huge", "130"])
+def test_accounts_that_like_most_of_the_catalog_count_in_full(spark, tmp_path, heavy, plans):
     draws = random.Random(3)
-    likes = [(user, product) for user in range(5) for product in draws.sample(range(150), 110)]
-    likes += [(user, product) for user in range(5, 60) for product in draws.sample(range(150), 4)]
+    likes = [(user, product) for user in range(heavy) for product in draws.sample(range(150), 110 - user // 2)]
+    likes += [(user, product) for user in range(500, 555) for product in draws.sample(range(150), 4)]
     write_table(tmp_path, "ratings", [(number, *pair, 5.0, 0) for number, pair in enumerate(likes)])
-    with settings(spark, {limits.GROUP_ROWS.setting: 10}):
+    with settings(spark, {**plans, limits.GROUP_ROWS.setting: 10}):
         found = similarity.co_liked_products(spark, str(tmp_path))
         assert_matches_sql(found, str(tmp_path), similarity_sql.CO_LIKED_PRODUCTS)
 
 
+def test_many_long_and_nearly_equal_tag_lists_lose_no_neighbor(spark, tmp_path):
+    draws, usual = random.Random(5), [f"tag{i}" for i in range(26)]
+
+    def long_list(product):
+        own = f"own{product % draws.choice([7, 999])}"
+        return "|".join([*draws.sample(usual, draws.choice([14, 24, 25, 26])), own])
+
+    write_table(tmp_path, "products", [(p, p, None, None, None, long_list(p)) for p in range(600)])
+    write_table(tmp_path, "product_neighbors", [(product, []) for product in range(600) if product % 3])
+    with settings(spark, {limits.GROUP_ROWS.setting: 30}):
+        found = similarity.cold_product_neighbors(spark, str(tmp_path))
+        assert_matches_sql(found, str(tmp_path), similarity_sql.COLD_PRODUCT_NEIGHBORS)
+
+
 def test_crowded_tags_and_long_tag_lists_lose_no_neighbor(spark, tmp_path):
     draws, tags = random.Random(4), [f"tag{i}" for i in range(30)]
 
