@@ -22,14 +22,14 @@ def backfill_live_lists(store: Store, params: LiveParams = LiveParams()) -> Data
     Such a list has no message id, so it never replaces one that came from the feed.
     """
     table = store.table(tables.LIVE_RECS)
-    lists = replay.lists_from_history(stored_scorer(store, params), store.read(tables.RATINGS))
+    lists = replay.lists_from_history(stored_scorer(store, params), store.in_force(tables.RATINGS))
     table.upsert(lists.withColumn("message_id", F.lit(None).cast("bigint")))
     return table.read()
 
 
 def measure_hit_rate(store: Store, params: LiveParams = LiveParams()) -> DataFrame:
     """Store for each user whether the rule foresaw the last rating, and the share of hits as ``hit_rate``."""
-    trials = replay.hidden_rating_trials(stored_scorer(store, params), store.read(tables.RATINGS))
+    trials = replay.hidden_rating_trials(stored_scorer(store, params), store.in_force(tables.RATINGS))
     stored = store.table(tables.HIT_TRIALS).overwrite(trials)
     counts = stored.agg(F.count("*").alias("n_users"), F.count_if("hit").alias("n_hits"))
     store.table(tables.HIT_RATE).overwrite(counts.withColumn("hit_rate", F.try_divide("n_hits", "n_users")))

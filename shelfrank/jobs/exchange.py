@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from shelfrank.jobs.in_force import follow_load
 from shelfrank.plans.parallel import side_by_side
 from shelfrank.sources.documents import COLLECTIONS, Collection, Connector
 from shelfrank.sources.store import Store
@@ -26,8 +27,8 @@ def export_documents(
 
     def export(collection: Collection) -> tuple[str, int]:
         seen = Observation()
-        rows = store.read(collection.table).observe(seen, F.count("*").alias("rows"))
-        target.write(collection, rows, "overwrite" if replace else "errorifexists")
+        documents = collection.to_documents(store.in_force(collection.table)).observe(seen, F.count("*").alias("rows"))
+        target.write(collection, documents, "overwrite" if replace else "errorifexists")
         return collection.name, seen.get["rows"]
 
     exports = (partial(export, collection) for collection in collections if store.has(collection.table))
@@ -38,7 +39,9 @@ def import_documents(source: Connector, store: Store, collections: Sequence[Coll
     """Replace the collections' tables by their documents. Returns how many each one had."""
 
     def take_over(collection: Collection) -> tuple[str, int]:
-        return collection.name, store.table(collection.table).overwrite(source.read(store.spark, collection)).count()
+        stored = store.table(collection.table).overwrite(collection.to_rows(source.read(store.spark, collection)))
+        follow_load(store, collection.table)
+        return collection.name, stored.count()
 
     imports = (partial(take_over, collection) for collection in collections)
     return store.spark.createDataFrame(side_by_side(store.spark, *imports), _REPORT)

@@ -5,39 +5,23 @@ delivery again finds nothing to change.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank import tables
+from shelfrank.jobs.in_force import current_products, current_ratings, follow_ratings, newest_listings, newest_ratings
 from shelfrank.jobs.load import CATALOG, RATINGS, Delivery
-from shelfrank.operators.catalog import DETAILS, current_listings
-from shelfrank.operators.history import current_opinions
 from shelfrank.operators.parsing import rejected_lines
 from shelfrank.plans.parallel import side_by_side
 from shelfrank.plans.workspace import materialize_measured
 from shelfrank.sources.store import Store, Table
 
 
-def current_products(store: Store) -> Table:
-    """The catalog with one row per product. On first use it is filled from ``products``."""
-    table = store.table(tables.CURRENT_PRODUCTS)
-    if not table.version:
-        table.overwrite(_newest_listings(store.read(tables.PRODUCTS)))
-    return table
-
-
-def current_ratings(store: Store) -> Table:
-    """The ratings with one row per user and product. On first use it is filled from ``ratings``."""
-    table = store.table(tables.CURRENT_RATINGS)
-    if not table.version:
-        table.overwrite(_newest_ratings(store.read(tables.RATINGS)))
-    return table
-
-
 def merge_products(lines: DataFrame, store: Store) -> DataFrame:
     """A product's last valid line replaces all its values. Returns the table with a ``change_kind`` per row."""
-    return _merge(CATALOG, lines, store, current_products, _newest_listings, F.lit(True))
+    return _merge(CATALOG, lines, store, current_products, newest_listings, F.lit(True))
 
 
 def merge_ratings(lines: DataFrame, store: Store) -> DataFrame:
@@ -46,7 +30,9 @@ def merge_ratings(lines: DataFrame, store: Store) -> DataFrame:
     At the very same time, a line beats what was loaded before, but not a rating from the live feed.
     """
     new, old = (F.struct(*(f"{side}.{name}" for name in tables.CURRENT_RATINGS.order)) for side in ("new", "old"))
-    return _merge(RATINGS, lines, store, current_ratings, _newest_ratings, new >= old)
+    merged = _merge(RATINGS, lines, store, current_ratings, partial(newest_ratings, is_delivered=True), new >= old)
+    follow_ratings(store)
+    return merged
 
 
 def _merge(
@@ -60,24 +46,20 @@ def _merge(
     table, parsed = side_by_side(store.spark, lambda: open_table(store), lambda: delivery.parse(lines))
     key, stored = list(table.spec.key), table.read()
     values = F.struct(*(name for name in stored.columns if name not in key))
-    kind = F.when(F.isnull("old"), "inserted").when(new_wins & (F.col("new") != F.col("old")), "updated")
+    fields = [name for name in delivery.layout.names if name not in key]
+    new, old = (F.struct(*(f"{side}.{name}" for name in fields)) for side in ("new", "old"))
+    # A line that only confirms a row is written for the sake of its origin, and reported as no change.
+    kind = F.when(F.isnull("old"), "inserted").when(new != old, "updated").otherwise("unchanged")
 
     offered = newest(delivery.records(parsed)).select(*key, values.alias("new"))
     compared = offered.join(stored.select(*key, values.alias("old")), key, "left")
-    changed = compared.select(*key, "new.*", kind.alias("change_kind")).dropna(subset="change_kind")
+    changed = compared.where(F.isnull("old") | (new_wins & (F.col("new") != F.col("old"))))
     (changes, seen), _ = side_by_side(
         store.spark,
-        lambda: materialize_measured(changed),
+        lambda: materialize_measured(changed.select(*key, "new.*", kind.alias("change_kind"))),
         lambda: store.table(delivery.quarantine).upsert(rejected_lines(parsed, delivery.layout)),
     )
     if seen["rows"]:
         table.upsert(changes)
-    return stored.join(changes, key, "left_anti").withColumn("change_kind", F.lit("unchanged")).unionByName(changes)
-
-
-def _newest_listings(products: DataFrame) -> DataFrame:
-    return current_listings(products, *DETAILS)
-
-
-def _newest_ratings(ratings: DataFrame) -> DataFrame:
-    return current_opinions(ratings).withColumn("message_id", F.lit(None).cast("bigint"))
+    merged = stored.join(changes, key, "left_anti").withColumn("change_kind", F.lit("unchanged")).unionByName(changes)
+    return merged.select(*delivery.layout.names, "change_kind")

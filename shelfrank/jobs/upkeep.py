@@ -15,8 +15,8 @@ from shelfrank.sources.store import Store
 
 def validate_ratings(store: Store) -> DataFrame:
     """Store every problem of every rating, and the ratings without one as ``clean_ratings``. Returns the former."""
-    ratings = store.read(tables.RATINGS)
-    findings = store.table(tables.RATING_FINDINGS).overwrite(history.findings(ratings, store.read(tables.PRODUCTS)))
+    ratings, products = store.read(tables.RATINGS), store.in_force(tables.PRODUCTS)
+    findings = store.table(tables.RATING_FINDINGS).overwrite(history.findings(ratings, products))
     store.table(tables.CLEAN_RATINGS).overwrite(ratings.join(findings, "rating_id", "left_anti"))
     return findings
 
@@ -28,12 +28,12 @@ def compact_ratings(store: Store) -> DataFrame:
 
 def profile_users(store: Store) -> DataFrame:
     """Store each user's rated products, likes and dislikes."""
-    return store.table(tables.USER_PROFILES).overwrite(history.user_profiles(store.read(tables.RATINGS)))
+    return store.table(tables.USER_PROFILES).overwrite(history.user_profiles(store.in_force(tables.RATINGS)))
 
 
 def rebuild_recent_lists(store: Store, count: int = LiveParams.recent_count) -> DataFrame:
     """Replace the cache of recent ratings by each user's last ratings of the history."""
-    return store.table(tables.RECENT_LISTS).overwrite(recents.rebuild_cache(store.read(tables.RATINGS), count))
+    return store.table(tables.RECENT_LISTS).overwrite(recents.rebuild_cache(store.in_force(tables.RATINGS), count))
 
 
 def import_recent_lists(store: Store, count: int = LiveParams.recent_count) -> DataFrame:

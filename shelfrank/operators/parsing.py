@@ -112,12 +112,12 @@ def rejected_lines(parsed: DataFrame, layout: Layout) -> DataFrame:
     """The rejected lines, untouched, with their source and reason."""
     source = F.lit(layout.source_name).alias("source_name")
     reason = F.col("outcome").alias("reason")
-    return parsed.where(is_rejected()).select(source, "file_name", "line_id", reason, "line_text")
+    return parsed.where(is_rejected()).select(source, "file_path", "file_name", "line_id", reason, "line_text")
 
 
 def file_outcomes(parsed: DataFrame, layout: Layout) -> DataFrame:
     """What became of the lines of each file."""
-    return parsed.groupBy(F.lit(layout.source_name).alias("source_name"), "file_name").agg(
+    return parsed.groupBy(F.lit(layout.source_name).alias("source_name"), "file_path", "file_name").agg(
         F.count("*").alias("n_lines"),
         F.count_if(F.col("outcome") == EMPTY).alias("n_blank"),
         F.count_if(is_rejected()).alias("n_rejected"),

@@ -23,7 +23,7 @@ class Limit:
 # Rows of a few numbers each that may be broadcast: some 100 MB as a hash table.
 BROADCAST_ROWS = Limit("spark.shelfrank.broadcastRows", 2_000_000)
 # Keys that may be pushed into a scan as an IN list.
-PUSHED_KEYS = Limit("spark.shelfrank.pushedKeys", 500)
+PUSHED_KEYS = Limit("spark.shelfrank.pushedKeys", 2_000)
 # Rows in one bucket of a table that a live job looks ids up in.
 LOOKUP_BUCKET_ROWS = Limit("spark.shelfrank.lookupBucketRows", 250_000)
 # Entries of a list that can be read through in the time that it takes to shuffle and join one row.

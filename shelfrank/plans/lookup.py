@@ -1,19 +1,22 @@
 """Finding the rows of some ids in a large table, without shuffling or even reading all of it."""
 
 import math
+from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.plans.joins import fits_broadcast, is_among
 from shelfrank.plans.limits import LOOKUP_BUCKET_ROWS, PUSHED_KEYS
 from shelfrank.plans.skew import Skew
-from shelfrank.plans.workspace import materialize_measured, scratch_folder
-from shelfrank.sources.folders import TemporaryFolder
+from shelfrank.plans.workspace import materialize_measured
+from shelfrank.sources.folders import Folder
 
 # More folders than this are slow to list on an object store.
 _MAX_BUCKETS = 32_768
+# Ids are first taken modulo this prime, so that regular gaps between them leave no bucket empty.
+_PRIME = 1_000_003
 
 
 class IdSet:
@@ -34,24 +37,27 @@ class IdSet:
         written, seen = materialize_measured(ids)
         return cls(written, seen["rows"])
 
+    @property
+    def is_handful(self) -> bool:
+        """Whether the ids are few enough to be written into a plan."""
+        return self.count <= PUSHED_KEYS.of(self._spark)
+
+    @cached_property
+    def handful(self) -> set[int]:
+        """The ids themselves, if ``is_handful``."""
+        return {row[0] for row in self.ids.collect()} if self.count else set()
+
     def keep(self, table: DataFrame) -> DataFrame:
         """The rows with one of the ids."""
-        return table.where(self._is_listed) if self._is_handful() else self._join(table, "left_semi")
+        return table.where(is_among(self.name, self.handful)) if self.is_handful else self._join(table, "left_semi")
 
     def drop(self, table: DataFrame) -> DataFrame:
         """The rows with another id."""
-        return table.where(~self._is_listed) if self._is_handful() else self._join(table, "left_anti")
+        return table.where(~is_among(self.name, self.handful)) if self.is_handful else self._join(table, "left_anti")
 
     def narrow(self, table: DataFrame) -> DataFrame:
         """Like ``keep`` where that takes no shuffle, and else all rows. For tables that are joined afterwards."""
-        return self.keep(table) if self._is_handful() or fits_broadcast(self._spark, self.count) else table
-
-    def _is_handful(self) -> bool:
-        return self.count <= PUSHED_KEYS.of(self._spark)
-
-    @cached_property
-    def _is_listed(self) -> Column:
-        return is_among(self.name, [row[0] for row in self.ids.collect()] if self.count else [])
+        return self.keep(table) if self.is_handful or fits_broadcast(self._spark, self.count) else table
 
     def _join(self, table: DataFrame, how: str) -> DataFrame:
         if fits_broadcast(self._spark, self.count):
@@ -62,35 +68,34 @@ class IdSet:
         return table.where(~is_hot).join(self.ids, self.name, how).unionByName(hot)
 
 
-class BucketedLookup:
-    """A table of about ``row_count`` rows that is asked for the rows of some ids again and again.
+@dataclass(frozen=True)
+class BucketedTable:
+    """Rows in one folder per bucket of an id, and sorted by it. A handful of ids cost a few pages of a few files."""
 
-    The first time that the ids are few, the table is copied into one folder per hash bucket of ``key``. From
-    then on such a lookup reads only the buckets of its ids.
-    """
+    rows: DataFrame  # with the column ``bucket``
+    bucket_count: int
 
-    def __init__(self, rows: DataFrame, key: str, row_count: int) -> None:
-        self._rows = rows
-        self._bucket_count = min(_MAX_BUCKETS, math.ceil(row_count / LOOKUP_BUCKET_ROWS.of(rows.sparkSession)))
-        self._bucket = f"pmod(xxhash64({key}), {self._bucket_count}) AS bucket"
-        self._copy: TemporaryFolder | None = None
+    @classmethod
+    def write(cls, rows: DataFrame, key: str, row_count: int, folder: Folder) -> "BucketedTable":
+        """Write about ``row_count`` rows to a new folder."""
+        buckets = min(_MAX_BUCKETS, math.ceil(max(row_count, 1) / LOOKUP_BUCKET_ROWS.of(rows.sparkSession)))
+        dealt = rows.withColumn("bucket", (F.pmod(key, _PRIME) % buckets).cast("int"))
+        # Rebalancing writes a bucket from one task, or from several if it holds a hot key.
+        folder.add_parquet(dealt.hint("rebalance", "bucket").sortWithinPartitions("bucket", key), partition_by="bucket")
+        return cls.open(folder, rows.schema.toDDL(), buckets)
 
-    def rows_of(self, wanted: IdSet) -> DataFrame:
-        """At least the rows of these ids; see ``IdSet.narrow``."""
-        if 2 * wanted.count >= self._bucket_count:
-            return wanted.narrow(self._rows)
-        buckets = {row["bucket"] for row in wanted.ids.selectExpr(self._bucket).collect()}
-        return wanted.narrow(self._bucketed.where(is_among("bucket", buckets)).drop("bucket"))
+    @classmethod
+    def open(cls, folder: Folder, columns: str, bucket_count: int) -> "BucketedTable":
+        """A table that was written earlier."""
+        return cls(folder.spark.read.schema(f"{columns}, bucket int").parquet(folder.path), bucket_count)
 
-    def close(self) -> None:
-        """Remove the copy. Nothing that ``rows_of`` has returned may be read afterwards."""
-        if self._copy:
-            self._copy.remove()
+    def all_rows(self) -> DataFrame:
+        """The rows as they were given."""
+        return self.rows.drop("bucket")
 
-    @cached_property
-    def _bucketed(self) -> DataFrame:
-        spark, rows = self._rows.sparkSession, self._rows.selectExpr("*", self._bucket)
-        self._copy = scratch_folder(spark, "lookup")
-        # Rebalancing writes a bucket from one task, or from several if it holds a hot key.
-        self._copy.add_parquet(rows.hint("rebalance", "bucket"), partition_by="bucket")
-        return spark.read.schema(rows.schema).parquet(self._copy.path)
+    def rows_of(self, wanted: IdSet) -> DataFrame:
+        """At least the rows of these ids; see ``IdSet.narrow``."""
+        if not wanted.is_handful:
+            return wanted.narrow(self.all_rows())
+        buckets = {number % _PRIME % self.bucket_count for number in wanted.handful}
+        return wanted.keep(self.rows.where(is_among("bucket", buckets)).drop("bucket"))

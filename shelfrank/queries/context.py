@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank import tables
 from shelfrank.plans.workspace import scratch_folder
+from shelfrank.sources.documents import Connector
 from shelfrank.sources.feed import read_message_files
 from shelfrank.sources.store import Store
 from shelfrank.tables import TableSpec
@@ -16,8 +17,8 @@ RUN = "query"
 
 
 def read_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[DataFrame]:
-    """Tables of the folder, with their schemas checked."""
-    return [Store(spark, data_dir).read(spec) for spec in specs]
+    """Tables of the folder as they are in force, with their schemas checked."""
+    return [Store(spark, data_dir).in_force(spec) for spec in specs]
 
 
 def scratch_store(spark: SparkSession, data_dir: str) -> Store:
@@ -25,6 +26,11 @@ def scratch_store(spark: SparkSession, data_dir: str) -> Store:
     return Store(spark, scratch_folder(spark, "store").path, inputs=data_dir)
 
 
+def document_files(spark: SparkSession) -> Connector:
+    """JSON files in a scratch folder, which stand in for the shop's document database."""
+    return Connector("json", {"path": (scratch_folder(spark, "documents") / "{collection}").path})
+
+
 def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's rating messages as a stream."""
     return read_message_files(spark, f"{data_dir}/{tables.RATING_MESSAGES.name}.parquet")

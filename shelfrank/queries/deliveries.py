@@ -13,13 +13,13 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_store(spark, data_dir)
     sources = {load.CATALOG: PRODUCT_LINES, load.RATINGS: RATING_LINES, load.ARCHIVE: LEGACY_RATING_LINES}
     rejects = load.collect_rejects({delivery: store.read(spec) for delivery, spec in sources.items()}, store)
-    return rejects.drop("file_name")
+    return rejects.drop("file_path", "file_name")
 
 
 def strict_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only the files in which every line parses; one verdict per file."""
     store = scratch_store(spark, data_dir)
-    return load.load_faultless_files(store.read(PRODUCT_LINES), store.read(RATING_LINES), store)
+    return load.load_faultless_files(store.read(PRODUCT_LINES), store.read(RATING_LINES), store).drop("file_path")
 
 
 def merge_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def merge_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest rating of every pair after the delivery was upserted, marked inserted, updated or unchanged."""
     store = scratch_store(spark, data_dir)
-    return merge.merge_ratings(store.read(RATING_LINES), store).drop("message_id")
+    return merge.merge_ratings(store.read(RATING_LINES), store)
 
 
 def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,30 @@
 """The live jobs, run as streams over all logged messages. Each query returns what its job has stored by then."""
 
+from datetime import UTC, datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank import tables
+from shelfrank.jobs import in_force, merge
+from shelfrank.jobs.model_store import stored_product_vectors
 from shelfrank.jobs.refresh import refresh_everything
+from shelfrank.operators.model import similar_products
 from shelfrank.operators.parsing import MESSAGE, OK
 from shelfrank.plans.ranking import unnest
-from shelfrank.queries.context import RUN, after_stream, message_stream, scratch_store
+from shelfrank.queries.context import RUN, after_stream, document_files, message_stream, scratch_store
 from shelfrank.queries.training import model_vectors, weights
-from shelfrank.streaming import counts, ingest, lists, models, recents
+from shelfrank.sources.documents import collection_of
+from shelfrank.sources.store import Store
+from shelfrank.streaming import counts, ingest, lists, models, recents, rollout
 from shelfrank.streaming.runner import quarantine_of
 from shelfrank.tables import PAIR
 
+# From this moment on, messages use the matrix of the stored model.
+SWAP_AT = int(datetime(2025, 1, 1, tzinfo=UTC).timestamp())
+
 
 def online_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's list after the user's last valid message. An empty list is one row without a product."""
@@ -26,6 +38,25 @@ def stream_stateful_recs(spark: SparkSession, data_dir: str) -> DataFrame:
     return unnest(stored, "recs", keep_empty=True).select(*PAIR, "score")
 
 
+def stream_served_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's list from cached ratings that the feed keeps fresh, as read back from the shop's documents."""
+    shop, collection = document_files(spark), collection_of(tables.LIVE_RECS)
+    store = after_stream(spark, data_dir, partial(lists.start_served_lists, mirror=shop))
+    served = store.table(tables.LIVE_RECS)
+    return collection.to_rows(shop.read(spark, collection)) if served.version else served.read()
+
+
+def statistics_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly counts by origin and the means of each pair's newest rating, after history, files and feed in turn."""
+
+    def start_after_merge(messages: DataFrame, store: Store, interval: str | None) -> StreamingQuery:
+        in_force.update_statistics(store)
+        merge.merge_ratings(store.read(tables.RATING_LINES), store)
+        return ingest.start_rating_upserts(messages, store, interval)
+
+    return in_force.monthly_statistics(after_stream(spark, data_dir, start_after_merge))
+
+
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live lists after loading the delivered files, counting, fitting a model and working off the feed."""
     store = scratch_store(spark, data_dir)
@@ -84,6 +115,26 @@ def stream_user_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_retrain_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last model version, which covers the history and the whole feed."""
-    store = after_stream(spark, data_dir, models.start_retraining)
-    models.retrain_if_behind(store)
-    return model_vectors(store)
+    return model_vectors(after_stream(spark, data_dir, models.start_retraining))
+
+
+def stream_matrix_swap(spark: SparkSession, data_dir: str, swap_at: int = SWAP_AT) -> DataFrame:
+    """Each user's candidates, where a second matrix is built and published while the stream runs."""
+    store = scratch_store(spark, data_dir)
+    rollout.publish_matrix(store.read(tables.PRODUCT_NEIGHBORS), store)
+    stream = rollout.start_candidate_selection(message_stream(spark, data_dir), store, interval="50 milliseconds")
+    try:
+        rollout.publish_matrix(similar_products(stored_product_vectors(store)), store, valid_from=swap_at)
+        # The first call may be answered by a look for new input that began before the matrix was published.
+        stream.processAllAvailable()
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    return stored_candidates(store)
+
+
+def stored_candidates(store: Store) -> DataFrame:
+    """The table ``live_candidates`` as one row per user and candidate."""
+    entries = unnest(store.table(tables.LIVE_CANDIDATES).read().drop("product_id"), "recs")
+    renamed = entries.withColumnsRenamed({"product_id": "candidate_id", "score": "similarity"})
+    return renamed.select("user_id", "candidate_id", "message_id", "matrix_version", "similarity")

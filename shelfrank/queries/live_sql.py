@@ -1,6 +1,8 @@
 """The results of ``live`` as DuckDB SQL."""
 
 from shelfrank.queries.common_sql import (
+    BEST_FIRST,
+    CACHED_RECENTS,
     CATALOG,
     DATE,
     LAST_MESSAGES,
@@ -9,14 +11,19 @@ from shelfrank.queries.common_sql import (
     MESSAGES,
     PARSED_MESSAGES,
     PRODUCT_VECTORS,
+    SIMILAR_PAIRS,
+    SIMILARITIES,
     USABLE,
     USER_VECTORS,
+    VALID_RATING_LINES,
+    YEARMONTH,
     candidates,
     dot,
     scores,
     top,
     unrated_in,
 )
+from shelfrank.queries.live import SWAP_AT
 
 ONLINE_RECOMMENDATIONS = f"""
 SELECT user_id, candidate_id AS product_id, message_id, score
@@ -74,3 +81,39 @@ WITH counts AS (
 SELECT hour_start, product_id, list_rank, n_ratings, avg_rating
 FROM {top("counts", "hour_start", "n_ratings DESC, product_id")}
 """
+
+STREAM_SERVED_LISTS = f"""
+WITH sent AS (FROM {top(MESSAGES, "user_id", "message_id DESC", 21, "list_pos")}),
+recents AS (
+    SELECT user_id, product_id, rating FROM sent
+    UNION ALL SELECT user_id, product_id, rating FROM {CACHED_RECENTS} c
+    WHERE list_pos + (SELECT count(*) FROM sent WHERE sent.user_id = c.user_id) <= 21),
+options AS {candidates(LAST_MESSAGES, "user_id", unrated_in("ratings") + " AND " + unrated_in(MESSAGES))},
+lists AS (
+    SELECT user_id, list({{'product_id': candidate_id, 'score': score}} ORDER BY {BEST_FIRST}) AS recs
+    FROM {scores("options", "user_id", "recents")} GROUP BY 1)
+SELECT user_id, message_id, coalesce(recs, []) AS recs FROM {LAST_MESSAGES} m LEFT JOIN lists USING (user_id)
+"""
+
+STATISTICS_IN_FORCE = f"""
+WITH records AS (
+    SELECT user_id, product_id, rating, rated_at, 1 AS source, rating_id AS id FROM {USABLE}
+    UNION ALL SELECT user_id, product_id, rating, rated_at, 2, line_id FROM {VALID_RATING_LINES}
+    UNION ALL SELECT user_id, product_id, rating, rated_at, 3, message_id FROM {MESSAGES}),
+in_force AS (FROM {top("records", "user_id, product_id", "rated_at DESC NULLS LAST, source DESC, id DESC", 1)}),
+months AS (
+    SELECT product_id, {YEARMONTH} AS yearmonth, count(*) AS month_count,
+        count(*) FILTER (source = 2) AS n_delivered, count(*) FILTER (source = 3) AS n_streamed
+    FROM in_force GROUP BY 1, 2),
+totals AS (SELECT product_id, count(*) AS total_count, avg(rating) AS avg_rating FROM in_force GROUP BY 1)
+FROM months JOIN totals USING (product_id)
+"""
+
+
+def _candidates_under(version: int, matrix: str, when: str) -> str:
+    requests = f"(FROM {LAST_MESSAGES} WHERE epoch(received_at) {when} {SWAP_AT})"
+    chosen = candidates(requests, "user_id", unrated_in("ratings"), matrix, by="round(similarity, 9)")
+    return f"SELECT user_id, candidate_id, message_id, {version} AS matrix_version, similarity FROM {chosen}"
+
+
+STREAM_MATRIX_SWAP = f"{_candidates_under(1, SIMILARITIES, '<')} UNION ALL {_candidates_under(2, SIMILAR_PAIRS, '>=')}"

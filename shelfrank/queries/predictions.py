@@ -7,6 +7,7 @@ from shelfrank.jobs.model_store import stored_model
 from shelfrank.operators import evaluation
 from shelfrank.operators.history import liked_pairs, rated_pairs
 from shelfrank.operators.parsing import valid_messages
+from shelfrank.operators.reasons import with_reasons
 from shelfrank.plans.ranking import unnest
 from shelfrank.plans.skew import Skew
 from shelfrank.queries.context import scratch_store
@@ -17,7 +18,7 @@ from shelfrank.tables import PAIR, RATING_MESSAGES, RATINGS
 def predict_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted rating of every rated pair whose user and product both have a vector."""
     store = Store(spark, data_dir)
-    pairs = rated_pairs(store.read(RATINGS))
+    pairs = rated_pairs(store.in_force(RATINGS))
     return stored_model(store).predict(pairs.distinct(), Skew.of(pairs, *PAIR), keep_unknown=False)
 
 
@@ -34,14 +35,21 @@ def user_top_unrated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_user_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly the lists of ``user_top_products``, scoring most users against a shortlist only."""
+    """Nearly the lists of ``user_top_products``, scoring the users against a shortlist only."""
     return ranked_entries(stored_model(Store(spark, data_dir)).nearly_top_products())
 
 
+def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each entry of ``user_top_products`` with its reason: the most similar product that the user already liked."""
+    store = scratch_store(spark, data_dir)
+    model = stored_model(store)
+    return with_reasons(offline.publish_user_lists(model, store), model, store.in_force(RATINGS))
+
+
 def product_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's campaign audience: the 20 users who would rate it highest and have not yet."""
     store = Store(spark, data_dir)
-    return stored_model(store).audiences(store.read(RATINGS))
+    return stored_model(store).audiences(store.in_force(RATINGS))
 
 
 def serve_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +60,7 @@ def serve_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_error_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's coverage and error on each month's ratings, which show when it is time to train again."""
     store = Store(spark, data_dir)
-    return evaluation.error_by_month(store.read(RATINGS), stored_model(store))
+    return evaluation.error_by_month(store.in_force(RATINGS), stored_model(store))
 
 
 def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +72,7 @@ def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lists show each product, beside how often it is really rated."""
     store = Store(spark, data_dir)
-    return evaluation.exposure(stored_model(store), store.read(RATINGS))
+    return evaluation.exposure(stored_model(store), store.in_force(RATINGS))
 
 
 def ranked_entries(lists: DataFrame) -> DataFrame:

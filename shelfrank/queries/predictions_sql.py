@@ -5,6 +5,7 @@ from shelfrank.queries.common_sql import (
     MESSAGES,
     POSITIVE_PREDICTIONS,
     PRODUCT_VECTORS,
+    SIMILAR_PAIRS,
     TOP_PRODUCTS,
     USABLE,
     USER_VECTORS,
@@ -76,3 +77,15 @@ SELECT p.product_id, count(list_rank) AS n_lists, count(*) FILTER (list_rank = 1
 FROM {PRODUCT_VECTORS} p LEFT JOIN {TOP_PRODUCTS} t USING (product_id)
 GROUP BY p.product_id
 """
+
+EXPLAIN_RECOMMENDATIONS = f"""
+WITH entries AS (SELECT user_id, product_id, list_rank FROM {TOP_PRODUCTS}),
+likes AS (SELECT DISTINCT user_id, product_id AS similar_id FROM {USABLE} WHERE rating > 3),
+support AS (
+    SELECT user_id, product_id, similar_id, score, count(*) OVER (PARTITION BY user_id, product_id) AS n_supporting
+    FROM entries JOIN likes USING (user_id) JOIN {SIMILAR_PAIRS} s USING (product_id, similar_id))
+SELECT user_id, product_id, list_rank, coalesce(n_supporting, 0) AS n_supporting, similar_id AS because_id,
+    score AS similarity
+FROM entries LEFT JOIN {top("support", "user_id, product_id", "round(score, 9) DESC, similar_id", 1, "place")} best
+    USING (user_id, product_id)
+"""

@@ -53,7 +53,7 @@ def blended_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     scorer, last = side_by_side(
         spark, lambda: backfill.stored_scorer(store), lambda: last_messages(valid_messages(store.read(RATING_MESSAGES)))
     )
-    rated = last.users.narrow(rated_pairs(store.read(RATINGS)))
+    rated = last.users.narrow(rated_pairs(store.in_force(RATINGS)))
     live = replay.lists_after_messages(scorer, last, rated, store.read(RECENT_LISTS))
     return offline.publish_shop_lists(store, store.table(LIVE_RECS).overwrite(live))
 
@@ -63,6 +63,6 @@ def _replay_inputs(store: Store) -> tuple[LiveScorer, Requests, DataFrame]:
         store.spark,
         lambda: backfill.stored_scorer(store),
         lambda: Requests.of(valid_messages(store.read(RATING_MESSAGES)).select("message_id", *PAIR, "rating")),
-        lambda: store.read(RATINGS),
+        lambda: store.in_force(RATINGS),
     )
     return scorer, messages, history

@@ -1,12 +1,16 @@
 """Counts, means and hot lists."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfrank.jobs import exchange, statistics
+from shelfrank.jobs import backfill, exchange, offline, purge, statistics
+from shelfrank.jobs.model_store import stored_model
 from shelfrank.operators import popularity, sketches
-from shelfrank.plans.workspace import scratch_folder
-from shelfrank.queries.context import RUN, read_tables, scratch_store
-from shelfrank.sources.documents import Connector
+from shelfrank.plans.parallel import side_by_side
+from shelfrank.queries.context import RUN, document_files, read_tables, scratch_store
+from shelfrank.sources.documents import COLLECTIONS
 from shelfrank.tables import PRODUCT_LINES, PRODUCTS, RATING_LINES, RATINGS
 
 
@@ -32,12 +36,19 @@ def files_to_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.load_and_score(store.read(PRODUCT_LINES), store.read(RATING_LINES), store, RUN)
 
 
+def purge_dominant_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What deleting the accounts with half a percent of all ratings or more does to each product's count and mean."""
+    return purge.purge_dominant_accounts(scratch_store(spark, data_dir), RUN)
+
+
 def export_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write catalog, ratings, fresh statistics and similarity lists as the shop's JSON documents, and count those."""
-    store = scratch_store(spark, data_dir)
-    statistics.recount(store)
-    target = scratch_folder(spark, "export") / "{collection}"
-    return exchange.export_documents(store, Connector("json", {"path": target.path}))
+    """Hand catalog, ratings, fresh statistics and all lists to the shop: each ``document`` as read back, in JSON."""
+    store, shop = scratch_store(spark, data_dir), document_files(spark)
+    jobs = statistics.recount, backfill.backfill_live_lists, partial(offline.publish_user_lists, stored_model(store))
+    side_by_side(spark, *(partial(job, store) for job in jobs))
+    exchange.export_documents(store, shop)
+    written = (shop.read(spark, each).select(F.lit(each.name), F.to_json(F.struct("*"))) for each in COLLECTIONS)
+    return reduce(DataFrame.union, written).toDF("collection", "document")
 
 
 def most_rated_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +79,7 @@ def tag_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_monthly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct raters per product, by month and overall, from sketches that can be extended."""
     store = scratch_store(spark, data_dir)
-    return statistics.extend_reach(store.read(RATINGS), store)
+    return statistics.extend_reach(store.in_force(RATINGS), store)
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from shelfrank.queries.common_sql import (
     CATALOG,
     DATE,
     MEAN_RATING,
+    POSITIVE_PREDICTIONS,
     USABLE,
     VALID_PRODUCT_LINES,
     VALID_RATING_LINES,
@@ -45,13 +46,24 @@ FULL JOIN {VALID_RATING_LINES} r USING (product_id)
 GROUP BY 1, 2
 """
 
-EXPORT_DOCUMENTS = f"""
-SELECT 'Product' AS collection, count(*) AS n_documents FROM products
+PURGE_DOMINANT_ACCOUNTS = f"""
+WITH dominant AS (
+    SELECT user_id, true AS purged FROM ratings WHERE user_id IS NOT NULL
+    GROUP BY 1 HAVING 200 * count(*) >= (SELECT count(*) FROM ratings))
+SELECT product_id, count(purged) AS n_removed, count(*) - count(purged) AS n_ratings, {MEAN_RATING} AS avg_before,
+    {MEAN_RATING} FILTER (purged IS NULL) AS avg_rating
+FROM ratings LEFT JOIN dominant USING (user_id) GROUP BY 1
+"""
+
+DOCUMENTS_PER_COLLECTION = f"""
+SELECT 'Product' AS collection, count(DISTINCT product_id) AS count FROM products
 UNION ALL SELECT 'Rating', count(*) FROM ratings
 UNION ALL SELECT unnest(['RateMoreProducts', 'AverageProducts']), count(*)
     FROM (SELECT DISTINCT product_id FROM ratings)
 UNION ALL SELECT 'RateMoreRecentlyProducts', count(*) FROM ({RATING_STATISTICS})
 UNION ALL SELECT 'ProductRecs', count(*) FROM product_neighbors
+UNION ALL SELECT 'UserRecs', count(DISTINCT user_id) FROM {POSITIVE_PREDICTIONS}
+UNION ALL SELECT 'StreamRecs', count(DISTINCT user_id) FROM {USABLE}
 """
 
 MOST_RATED_PRODUCTS = f"""

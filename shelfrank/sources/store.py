@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfrank.plans.joins import with_key_in, without_key_in
 from shelfrank.plans.ranking import latest_rows
 from shelfrank.sources.folders import Folder
-from shelfrank.tables import TableSpec
+from shelfrank.tables import MERGED_FORMS, TableSpec
 
 _VERSION = "_version"
 # So many folders of equally many writes are combined into one, which keeps a stream's table at few folders.
@@ -72,6 +72,14 @@ class Table:
         """The rows as of ``version``, by default the newest. A table that was never written is empty."""
         return self._rows(list(self._manifest(version).parts)).drop(_VERSION)
 
+    def base_of(self, version: int | None = None) -> str | None:
+        """Names the oldest folder of a version. It changes only when the table is replaced or compacted."""
+        return next(iter(self._manifest(version).parts), None)
+
+    def written_after(self, version: int) -> DataFrame:
+        """All rows that were appended or upserted after a version with the same base, also those that lost."""
+        return self._scan(list(self._manifest().parts)[1:]).where(F.col(_VERSION) > version).drop(_VERSION)
+
     def overwrite(self, rows: DataFrame, position: Position | None = None) -> DataFrame:
         """Replace all rows. Returns them as stored."""
         self._write(rows, position, keep_rows=False)
@@ -124,7 +132,8 @@ class Table:
 
     def _new_part(self, rows: DataFrame) -> str:
         name = f"part-{uuid.uuid4().hex}"
-        (self._folder / name).add_parquet(rows)
+        order = self.spec.key or self.spec.sorted_by
+        (self._folder / name).add_parquet(rows.sortWithinPartitions(*order) if order else rows)
         return name
 
     def _rows(self, parts: list[str]) -> DataFrame:
@@ -179,6 +188,27 @@ class Store:
         source = self._require(spec)
         return source.read() if isinstance(source, Table) else spec.bind(self.spark.read.parquet(source.path))
 
+    def merged_form(self, spec: TableSpec) -> Table | None:
+        """The keyed form of the catalog or the ratings, if there is one that was filled since their last load."""
+        for folder in self._readable if spec in MERGED_FORMS else ():
+            merged = Table(folder / MERGED_FORMS[spec].name, MERGED_FORMS[spec])
+            loads = Table(folder / spec.name, spec).version
+            if merged.version and (merged.position_in(spec.name) or 0) >= loads:
+                return merged
+            if loads:
+                break
+        return None
+
+    def in_force(self, spec: TableSpec) -> DataFrame:
+        """Like ``read``, but the catalog and the ratings come with all that was merged and streamed into them.
+
+        They then have one row per key, and a hash of the key stands in for the row's id.
+        """
+        merged = self.merged_form(spec)
+        if merged is None:
+            return self.read(spec)
+        return spec.bind(merged.read().withColumn(spec.schema.names[0], F.xxhash64(*merged.spec.key)))
+
     def stamp(self, spec: TableSpec) -> tuple[int, int]:
         """A value that changes when what ``read`` returns does."""
         source = self._require(spec)

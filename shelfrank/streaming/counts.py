@@ -23,7 +23,7 @@ def start_product_statistics(
     """Keep ``live_statistics`` at the history, as it was at the job's first start, plus all valid messages."""
     baseline, table = store.table(tables.HISTORY_TOTALS), store.table(tables.LIVE_STATISTICS)
     if not baseline.version:
-        baseline.overwrite(rating_totals(store.read(tables.RATINGS).where(F.isnotnull("product_id")), "product_id"))
+        baseline.overwrite(rating_totals(store.in_force(tables.RATINGS).where(F.isnotnull("product_id")), "product_id"))
     history = baseline.read().withColumn("n_streamed", F.lit(0))
     if not table.version:
         table.overwrite(history.select("*", mean_rating()))

@@ -6,15 +6,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank import tables
 from shelfrank.config import BATCH_INTERVAL
-from shelfrank.jobs.merge import current_ratings
-from shelfrank.jobs.model_store import stored_model
+from shelfrank.jobs.in_force import current_ratings, follow_ratings
+from shelfrank.jobs.model_store import stored_model, stored_params
 from shelfrank.operators.catalog import current_listings
 from shelfrank.operators.model import FactorModel
 from shelfrank.operators.parsing import MESSAGE, valid_messages
 from shelfrank.operators.requests import Requests
+from shelfrank.plans.parallel import side_by_side
 from shelfrank.plans.ranking import latest_rows
 from shelfrank.sources.store import Store
-from shelfrank.streaming.history import RatedHistory
+from shelfrank.streaming.lookups import Lookup, RatedHistory
 from shelfrank.streaming.runner import Batch, start_rating_stream, start_stream
 from shelfrank.tables import PAIR
 
@@ -45,25 +46,39 @@ def start_distinct_ratings(
 
 
 def start_rating_upserts(messages: DataFrame, store: Store, interval: str | None = BATCH_INTERVAL) -> StreamingQuery:
-    """Upsert live ratings into ``current_ratings``. That table orders by time, so a late message loses."""
-    table = current_ratings(store)
+    """Upsert live ratings into the ratings in force. That table orders by time, so a late message loses."""
+    spec = current_ratings(store).spec
 
     def upsert(batch: Batch) -> None:
-        table.upsert(latest_rows(table.spec.bind(batch.rows), table.spec.key, table.spec.order), batch.position)
+        ratings = spec.bind(batch.rows.withColumn("is_delivered", F.lit(False)))
+        current_ratings(store).upsert(latest_rows(ratings, spec.key, spec.order), batch.position)
+        follow_ratings(store)
 
-    return start_rating_stream(table.spec.name, messages, store, interval, upsert)
+    return start_rating_stream(spec.name, messages, store, interval, upsert)
 
 
 def start_enrichment(messages: DataFrame, store: Store, interval: str | None = BATCH_INTERVAL) -> StreamingQuery:
     """Append live ratings to ``enriched_ratings`` with the product's name, ``rated_before`` and a prediction."""
-    table, history = store.table(tables.ENRICHED_RATINGS), RatedHistory(store)
+
+    def listed_names() -> DataFrame:
+        return current_listings(store.in_force(tables.PRODUCTS), "product_name")
+
+    table = store.table(tables.ENRICHED_RATINGS)
+    model = tables.FACTOR_MODEL, tables.USER_FACTORS, tables.PRODUCT_FACTORS
+    history, names, users, products = side_by_side(
+        store.spark,
+        lambda: RatedHistory(store),
+        lambda: Lookup.over(store, "names", "product_id", listed_names, tables.PRODUCTS, tables.CURRENT_PRODUCTS),
+        lambda: Lookup.over(store, "user_vectors", "user_id", lambda: stored_model(store).users, *model),
+        lambda: Lookup.over(store, "product_vectors", "product_id", lambda: stored_model(store).products, *model),
+    )
 
     def enrich(batch: Batch) -> None:
-        arrived, model = Requests(batch.rows.select("message_id", *PAIR, "rating"), batch.count), stored_model(store)
-        needed = FactorModel(arrived.users.narrow(model.users), arrived.products.narrow(model.products), model.rank)
-        names = current_listings(arrived.products.narrow(store.read(tables.PRODUCTS)), "product_name")
+        arrived = Requests(batch.rows.select("message_id", *PAIR, "rating"), batch.count)
+        vectors = users.rows_of(arrived.users), products.rows_of(arrived.products)
         rated = history.pairs_of(arrived.users).distinct().withColumn("rated_before", F.lit(True))
-        rows = arrived.skew.lookup(needed.predict(arrived.rows, arrived.skew), names, "product_id", "left")
+        rows = FactorModel(*vectors, stored_params(store).rank).predict(arrived.rows, arrived.skew)
+        rows = arrived.skew.lookup(rows, names.rows_of(arrived.products), "product_id", "left")
         table.append(arrived.skew.lookup(rows, rated, PAIR, "left").fillna({"rated_before": False}), batch.position)
 
     return start_rating_stream(table.spec.name, messages, store, interval, enrich)

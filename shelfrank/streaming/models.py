@@ -11,7 +11,7 @@ from shelfrank.operators.fitting import TrainingSet
 from shelfrank.operators.least_squares import RatingBlocks
 from shelfrank.operators.requests import Requests
 from shelfrank.sources.store import Store
-from shelfrank.streaming.runner import Batch, start_rating_stream
+from shelfrank.streaming.runner import Batch, WithLastStep, start_rating_stream
 from shelfrank.tables import PAIR
 
 
@@ -27,7 +27,7 @@ def start_user_vectors(messages: DataFrame, store: Store, interval: str | None =
     def refit_users(batch: Batch) -> None:
         arrived = Requests(batch.rows.select("message_id", *PAIR, "rating"), batch.count)
         blocks = RatingBlocks.of(arrived.rows, "user_id", arrived.count, arrived.skew)
-        earlier = arrived.users.keep(table.read()) if table.version else None
+        earlier = arrived.users.keep(table.read())
         table.upsert(blocks.fit(arrived.products.narrow(products), params, earlier), batch.position)
 
     return start_rating_stream(table.spec.name, messages, store, interval, refit_users)
@@ -42,16 +42,18 @@ def start_retraining(
 ) -> StreamingQuery:
     """Append valid messages to ``training_log``, and publish a new model from time to time.
 
-    That is whenever the messages that the newest model lacks amount to the share ``growth`` of the history.
+    That is whenever the messages that the newest model lacks amount to the share ``growth`` of the history, and
+    once more when the job ends, so that the last version covers all that it has logged.
     """
     table = store.table(tables.TRAINING_LOG)
-    every = max(1, round(growth * store.read(tables.RATINGS).count()))
+    every = max(1, round(growth * store.in_force(tables.RATINGS).count()))
 
     def learn(batch: Batch) -> None:
         table.append(batch.rows, batch.position)
         retrain_if_behind(store, params, by=every)
 
-    return start_rating_stream(table.spec.name, messages, store, interval, learn)
+    stream = start_rating_stream(table.spec.name, messages, store, interval, learn)
+    return WithLastStep(stream, lambda: retrain_if_behind(store, params))
 
 
 def retrain_if_behind(store: Store, params: ModelParams = ModelParams(), by: int = 1) -> bool:
@@ -60,7 +62,16 @@ def retrain_if_behind(store: Store, params: ModelParams = ModelParams(), by: int
     count, newest = logged.count(), store.table(tables.FACTOR_MODEL).read().select("n_messages").first()
     if newest and count - newest["n_messages"] < by:
         return False
-    ratings = store.read(tables.RATINGS).unionByName(logged, allowMissingColumns=True)
+    ratings = _history_beside(logged, store).unionByName(logged, allowMissingColumns=True)
     (last_message_id,) = logged.agg(F.max("message_id")).first()
     publish_model(TrainingSet(ratings).fit(params), params, store, count, last_message_id)
     return True
+
+
+def _history_beside(logged: DataFrame, store: Store) -> DataFrame:
+    """The ratings in force, without those that another job has upserted from the logged messages."""
+    merged = store.merged_form(tables.RATINGS)
+    if merged is None:
+        return store.read(tables.RATINGS)
+    ratings, is_streamed = merged.read(), F.isnotnull("message_id")
+    return ratings.where(~is_streamed).unionByName(ratings.where(is_streamed).join(logged, "message_id", "left_anti"))

@@ -16,8 +16,8 @@ from shelfrank.streaming.runner import Batch, start_stream
 
 _TIME_ORDER = ["rated_at", "message_id"]
 _RATING = [*_TIME_ORDER, "product_id", "rating"]
-# A call into Python costs milliseconds per key, so the at most 1,024 users of a range of ids share one.
-_RANGE_BITS = 10
+# A call into Python costs milliseconds per key, so a range of 64 ids shares one. A message rewrites no more state.
+_RANGE_BITS = 6
 
 
 def changed_recents(ratings: DataFrame, count: int = LiveParams.recent_count) -> DataFrame:

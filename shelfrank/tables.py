@@ -16,13 +16,15 @@ class TableSpec:
     """A table's declaration.
 
     A table with a ``key`` can be upserted. Of two rows with one key, the one that is greater in ``order`` wins,
-    and after that the one written later.
+    and after that the one written later. Each file is sorted by the key, or else by ``sorted_by``, so that looking
+    up a few ids skips most of it.
     """
 
     name: str
     columns: str
     key: tuple[str, ...] = ()
     order: tuple[str, ...] = ()
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def schema(self) -> T.StructType:
@@ -61,6 +63,7 @@ def _fits(found: T.DataType, wanted: T.DataType) -> bool:
 _NARROWER = {T.LongType: (T.ByteType, T.ShortType, T.IntegerType), T.DoubleType: (T.FloatType,)}
 
 _LINE = "line_id bigint, file_name string, line_text string"
+_FILE = "source_name string, file_path string, file_name string"
 _PRODUCT = "product_id bigint, product_name string, image_url string, categories string, tags string"
 _RATING = "user_id bigint, product_id bigint, rating double, rated_at bigint"
 RECS_TYPE = "array<struct<product_id: bigint, score: double>>"
@@ -85,32 +88,32 @@ LATEST_RATINGS = TableSpec(
 CURRENT_PRODUCTS = TableSpec("current_products", _PRODUCT, key=("product_id",))
 CURRENT_RATINGS = TableSpec(
     "current_ratings",
-    f"{_RATING}, message_id bigint",  # set if the rating came from the live feed
+    f"{_RATING}, message_id bigint, is_delivered boolean",  # whether it came from the live feed or a merged file
     key=PAIR,
     order=("rated_at", "message_id"),
 )
+# A loaded table's keyed form, which holds what was merged and streamed since the load.
+MERGED_FORMS = {PRODUCTS: CURRENT_PRODUCTS, RATINGS: CURRENT_RATINGS}
 RATING_TABLES = (RATINGS, LEGACY_RATINGS, CLEAN_RATINGS, LATEST_RATINGS, CURRENT_RATINGS)
 
 # Quarantine and findings.
 REJECTED_LINES = TableSpec(
     "rejected_lines",
-    "source_name string, file_name string, line_id bigint, reason string, line_text string",
-    key=("source_name", "file_name", "line_id"),
+    f"{_FILE}, line_id bigint, reason string, line_text string",
+    key=("source_name", "file_path", "line_id"),
 )
 REJECTED_PRODUCT_LINES = REJECTED_LINES.named("rejected_product_lines")
 REJECTED_RATING_LINES = REJECTED_LINES.named("rejected_rating_lines")
 REJECTED_LEGACY_LINES = REJECTED_LINES.named("rejected_legacy_rating_lines")
 REJECTED_MESSAGES = TableSpec("rejected_messages", f"{RATING_MESSAGES.columns}, reason string")
 REJECTED_RECENTS = TableSpec("rejected_recents", "list_key string, list_pos int, reason string, entry string")
-LOAD_REPORT = TableSpec(
-    "load_report",
-    "source_name string, file_name string, n_lines bigint, n_blank bigint, n_rejected bigint, n_loaded bigint",
-)
+LOAD_REPORT = TableSpec("load_report", f"{_FILE}, n_lines bigint, n_blank bigint, n_rejected bigint, n_loaded bigint")
 FILE_VERDICTS = TableSpec(
-    "file_verdicts",
-    "source_name string, file_name string, n_lines bigint, n_bad bigint, first_bad_line_id bigint, accepted boolean",
+    "file_verdicts", f"{_FILE}, n_lines bigint, n_bad bigint, first_bad_line_id bigint, accepted boolean"
 )
 RATING_FINDINGS = TableSpec("rating_findings", "rating_id bigint, problem string")
+PURGED_ACCOUNTS = TableSpec("purged_accounts", "run string, user_id bigint, n_ratings bigint")
+PURGE_REPORT = TableSpec("purge_report", "product_id bigint, n_removed bigint, avg_before double")
 
 # Statistics.
 PRODUCT_COUNTS = TableSpec("product_counts", "product_id bigint, n_ratings bigint")
@@ -125,7 +128,13 @@ MONTHLY_TOTALS = TableSpec(
     "product_id bigint, yearmonth string, n_ratings bigint, n_added bigint, rating_sum double",
     key=("product_id", "yearmonth"),
 )
-APPLIED_FILES = TableSpec("applied_files", "file_name string")
+STATISTICS_IN_FORCE = TableSpec(
+    "statistics_in_force",
+    "product_id bigint, total_count bigint, avg_rating double, months array<struct<yearmonth: string, "
+    "month_count: bigint, n_delivered: bigint, n_streamed: bigint, rating_sum: double>>",
+    key=("product_id",),
+)
+APPLIED_FILES = TableSpec("applied_files", "file_path string")
 REACH_SKETCHES = TableSpec(
     "reach_sketches", "product_id bigint, yearmonth string, raters binary", key=("product_id", "yearmonth")
 )
@@ -171,15 +180,27 @@ HIT_RATE = TableSpec("hit_rate", "n_users bigint, n_hits bigint, hit_rate double
 LIVE_RECS = TableSpec(
     "live_recs", f"user_id bigint, message_id bigint, recs {RECS_TYPE}", key=("user_id",), order=("message_id",)
 )
-LEARNED_RECS = TableSpec("learned_recs", USER_RECS.columns, key=("user_id",))
+LEARNED_RECS = TableSpec("learned_recs", LIVE_RECS.columns, key=("user_id",))
 LIVE_CANDIDATES = TableSpec(
     "live_candidates",
-    f"user_id bigint, message_id bigint, matrix_version int, recs {RECS_TYPE}",
+    f"user_id bigint, message_id bigint, matrix_version int, recs {RECS_TYPE}, "
+    "product_id bigint, received_at timestamp",  # of the message, in case a matrix is published for its time later
     key=("user_id",),
     order=("message_id",),
 )
-SERVED_MATRIX = TableSpec("served_matrix", "product_id bigint, similar_ids array<bigint>, similarities array<double>")
-MATRIX_SCHEDULE = TableSpec("matrix_schedule", "matrix_version int, valid_from bigint, n_entries bigint, longest int")
+SERVED_MATRIX = TableSpec(
+    "served_matrix",
+    "product_id bigint, similar_ids array<bigint>, similarities array<double>",
+    sorted_by=("product_id",),
+)
+MATRIX_SCHEDULE = TableSpec(
+    "matrix_schedule", "matrix_version int, valid_from bigint, table_version int, n_entries bigint, longest int"
+)
+FRESH_RECENTS = TableSpec(
+    "fresh_recents",
+    "user_id bigint, recents array<struct<message_id: bigint, product_id: bigint, rating: double>>",
+    key=("user_id",),
+)
 LIVE_RECENTS = TableSpec(
     "live_recents",
     "user_id bigint, recents array<struct<rated_at: bigint, message_id: bigint, product_id: bigint, rating: double>>",
@@ -187,7 +208,8 @@ LIVE_RECENTS = TableSpec(
 )
 RATING_LOG = TableSpec("rating_log", f"message_id bigint, {_RATING}")
 TRAINING_LOG = RATING_LOG.named("training_log")
-STREAMED_PAIRS = TableSpec("streamed_pairs", "user_id bigint, product_id bigint")
+STREAMED_PAIRS = TableSpec("streamed_pairs", "user_id bigint, product_id bigint", sorted_by=PAIR)
+SERVED_PAIRS = STREAMED_PAIRS.named("served_pairs")
 DISTINCT_RATINGS = TableSpec("distinct_ratings", _RATING)
 ENRICHED_RATINGS = TableSpec(
     "enriched_ratings",

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from shelfrank.session import build_session
 from shelfrank.sources.store import Store
 from tests.odd_shop import write_empty_shop, write_odd_shop
+from tests.small_shop import SmallShop
 from tests.support import AS_IF_HUGE, settings
 
 
@@ -30,6 +31,8 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -53,3 +56,10 @@ def store(spark: SparkSession, tmp_path: Path, odd_dir: str) -> Store:
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
     with settings(spark, AS_IF_HUGE):
         yield
+
+
+@pytest.fixture
+def shop(spark: SparkSession, tmp_path: Path) -> Iterator[SmallShop]:
+    yield SmallShop(spark, tmp_path)
+    for stream in spark.streams.active:
+        stream.stop()

@@ -73,6 +73,8 @@ def _sort_key(row: tuple) -> tuple:
 def _is_close(mine: object, theirs: object, tolerance: float) -> bool:
     if isinstance(mine, float) and isinstance(theirs, float):
         return math.isclose(mine, theirs, rel_tol=tolerance, abs_tol=tolerance) or repr(mine) == repr(theirs)
+    if isinstance(mine, dict) and isinstance(theirs, dict):
+        return _is_close(list(mine.items()), list(theirs.items()), tolerance)
     if isinstance(mine, tuple | list) and isinstance(theirs, tuple | list):
         return len(mine) == len(theirs) and all(_is_close(a, b, tolerance) for a, b in zip(mine, theirs))
     return mine == theirs

@@ -4,10 +4,11 @@ import pytest
 
 from shelfrank import tables
 from shelfrank.config import ModelParams
-from shelfrank.jobs import load, merge, offline, refresh, statistics, upkeep
+from shelfrank.jobs import in_force, load, merge, offline, purge, refresh, statistics, upkeep
 from shelfrank.queries import deliveries_sql, live_sql, statistics_sql
-from shelfrank.queries.common_sql import VALID_PRODUCT_LINES, VALID_RATING_LINES
+from shelfrank.queries.common_sql import VALID_PRODUCT_LINES, VALID_RATING_LINES, YEARMONTH
 from shelfrank.queries.context import message_stream
+from shelfrank.sources.lines import read_lines
 from shelfrank.sources.store import Table
 from tests.odd_shop import write_odd_shop, write_table
 from tests.support import assert_matches_sql, assert_same_rows
@@ -50,14 +51,14 @@ def test_a_strict_load_stores_nothing_of_a_refused_file(store, delivery):
 
 
 def test_a_stopped_merge_leaves_the_old_table_and_can_be_run_again(store, odd_dir, delivery, monkeypatch):
-    before = merge.current_ratings(store).read().collect()
+    before = in_force.current_ratings(store).read().collect()
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         stop_upserts_of(tables.CURRENT_RATINGS, patch)
         merge.merge_ratings(delivery[1], store)
     assert_same_rows(store.read(tables.CURRENT_RATINGS), before)
-    merged = merge.merge_ratings(delivery[1], store).drop("message_id")
+    merged = merge.merge_ratings(delivery[1], store)
     assert_matches_sql(merged, odd_dir, deliveries_sql.MERGE_RATINGS)
-    assert_same_rows(store.read(tables.CURRENT_RATINGS).drop("message_id"), merged.drop("change_kind").collect())
+    assert_same_rows(store.in_force(tables.RATINGS).drop("rating_id"), merged.drop("change_kind").collect())
 
 
 @pytest.mark.parametrize(
@@ -79,6 +80,41 @@ def test_no_file_counts_twice_or_is_lost_when_adding_statistics_stops(store, odd
     assert_matches_sql(statistics.add_delivery(lines, store), odd_dir, statistics_sql.REFRESH_STATISTICS)
 
 
+def test_files_with_one_name_in_several_folders_are_told_apart(spark, store, delivery, tmp_path):
+    for day, text in {"mon": "1,9,4,0", "tue": "2,9,2,0", "wed": "broken\n3,9,3,0", "thu": "also broken"}.items():
+        (tmp_path / day).mkdir()
+        (tmp_path / day / "ratings.csv").write_text(text)
+        statistics.add_delivery(read_lines(spark, str(tmp_path / day)), store)
+    week = read_lines(spark, f"{tmp_path}/*/ratings.csv")
+    assert_same_rows(statistics.add_delivery(week, store).where("n_added > 0"), [(9, "197001", 3, 3, 3.0)])
+    assert_same_rows(store.read(tables.REJECTED_RATING_LINES).select("line_text"), [("broken",), ("also broken",)])
+
+    verdicts = load.load_faultless_files(delivery[0], week, store).where("file_name = 'ratings.csv'").collect()
+    accepted = {row["file_path"].split("/")[-2]: row["accepted"] for row in verdicts}
+    assert accepted == {"mon": True, "tue": True, "wed": False, "thu": False}
+    assert_same_rows(store.read(tables.RATINGS).select(*tables.PAIR), [(1, 9), (2, 9)])
+
+
+def test_a_stopped_purge_goes_on_with_the_same_accounts(store, odd_dir, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(statistics, "recount", stop)
+        purge.purge_dominant_accounts(store, "monday")
+    report = purge.purge_dominant_accounts(store, "monday")
+    assert_matches_sql(report, odd_dir, statistics_sql.PURGE_DOMINANT_ACCOUNTS)
+
+    dominant = """SELECT user_id FROM ratings WHERE user_id IS NOT NULL
+        GROUP BY 1 HAVING count(*) >= 0.005 * (SELECT count(*) FROM ratings)"""
+    remaining = f"FROM ratings ANTI JOIN ({dominant}) d USING (user_id)"
+    assert_matches_sql(store.read(tables.PURGED_ACCOUNTS).select("user_id"), odd_dir, dominant)
+    assert_matches_sql(store.read(tables.RATINGS), odd_dir, remaining)
+    lists = f"FROM recent_lists ANTI JOIN ({dominant}) d ON list_key = 'userId:' || user_id"
+    assert_matches_sql(store.read(tables.RECENT_LISTS), odd_dir, lists)
+    vectors = f"SELECT user_id FROM user_factors EXCEPT ({dominant})"
+    assert_matches_sql(store.read(tables.USER_FACTORS).select("user_id"), odd_dir, vectors)
+    months = f"SELECT product_id, {YEARMONTH} AS yearmonth, count(*) AS n_ratings {remaining} GROUP BY 1, 2"
+    assert_matches_sql(store.read(tables.MONTHLY_COUNTS), odd_dir, months)
+
+
 def test_a_restarted_scoreboard_run_skips_the_finished_load(store, odd_dir, delivery, monkeypatch):
     statistics.load_and_score(*delivery, store, "monday")
     monkeypatch.setattr(statistics, "load_all", stop)

@@ -8,11 +8,14 @@ import pytest
 
 from shelfrank import tables
 from shelfrank.jobs import exchange, statistics
+from shelfrank.queries.common_sql import CATALOG, TOP_PRODUCTS
+from shelfrank.queries.statistics import export_documents
+from shelfrank.queries.statistics_sql import DOCUMENTS_PER_COLLECTION
 from shelfrank.sources.documents import COLLECTIONS, Connector, collection_of
 from shelfrank.sources.feed import from_kafka_records
 from shelfrank.sources.lines import read_lines
 from shelfrank.sources.store import Store
-from tests.support import assert_same_rows, settings
+from tests.support import assert_matches_sql, assert_same_rows, run_sql, settings
 
 
 def test_line_ids_follow_the_order_of_delivery_across_splits_and_files(spark, tmp_path):
@@ -24,7 +27,7 @@ def test_line_ids_follow_the_order_of_delivery_across_splits_and_files(spark, tm
 
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 3000, "spark.sql.files.openCostInBytes": 1}):
         found = sorted(read_lines(spark, str(tmp_path)).collect())
-    assert [row[1:] for row in found] == [(name, line) for name, lines in files.items() for line in lines]
+    assert [row[1:3] for row in found] == [(name, line) for name, lines in files.items() for line in lines]
     assert len({row["line_id"] for row in found}) == len(found)
 
 
@@ -36,7 +39,7 @@ def test_kafka_ids_are_distinct_and_follow_the_offsets(spark):
     assert [messages[number] for number in sorted(messages)] == ["a", "b", "c", None]
 
 
-def test_documents_come_back_as_the_rows_that_were_exported(spark, store, tmp_path):
+def test_documents_come_back_as_the_rows_that_were_exported(spark, store, odd_dir, tmp_path):
     files = Connector("json", {"path": f"{tmp_path}/export/{{collection}}"})
     statistics.recount(store)
     exported = dict(exchange.export_documents(store, files).collect())
@@ -47,13 +50,25 @@ def test_documents_come_back_as_the_rows_that_were_exported(spark, store, tmp_pa
     assert len(collections) == 6
     for collection in collections:
         found, expected = (each.read(collection.table).select(*collection.columns) for each in (other, store))
-        assert_same_rows(found, expected.collect())
+        if collection.table == tables.PRODUCTS:
+            assert_matches_sql(found, odd_dir, f"SELECT {', '.join(collection.columns)} FROM {CATALOG}")
+        else:
+            assert_same_rows(found, expected.collect())
+
+
+def test_the_hand_over_has_every_collection_and_one_document_per_product(spark, odd_dir):
+    documents = export_documents(spark, odd_dir)
+    assert_matches_sql(documents.groupBy("collection").count(), odd_dir, DOCUMENTS_PER_COLLECTION)
+    lists = [json.loads(row["document"]) for row in documents.where("collection = 'UserRecs'").collect()]
+    entries = [(each["userId"], *entry.values()) for each in lists for entry in each["recs"]]
+    expected = run_sql(odd_dir, f"SELECT user_id, product_id, score FROM {TOP_PRODUCTS}")
+    assert_same_rows(entries, zip(*expected.to_pydict().values()))
 
 
 def test_documents_carry_the_field_names_of_the_shop(spark):
     rows = spark.createDataFrame([(7, 3, [(417, 0.5)])], tables.LIVE_RECS.columns)
     document = json.loads(collection_of(tables.LIVE_RECS).to_documents(rows).toJSON().first())
-    assert document == {"userId": 7, "recs": [{"productId": 417, "score": 0.5}]}
+    assert document == {"userId": 7, "recs": [{"productId": 417, "score": 0.5}], "messageId": 3}
 
 
 def test_an_export_never_replaces_files(store, tmp_path):
