@@ -17,6 +17,7 @@ from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 from tests.support import AS_IF_HUGE, assert_same_rows, settings
 
 ITEMS = "item_id bigint, text string"
+MANY_BLOCKS = {**AS_IF_HUGE, decontamination.QUERY_BLOCK_ROWS.setting: 4}
 
 
 def test_the_common_subsequence_is_that_of_the_recursive_definition():
@@ -89,7 +90,7 @@ def test_half_a_question_leaks_only_together_with_its_answer(spark):
     assert find_leaks(docs, benchmark).select("doc_id", "item_id", "answer_found").collect() == [(0, 7, True)]
 
 
-@pytest.mark.parametrize("plans", [{}, {**AS_IF_HUGE, decontamination.QUERY_BLOCK_ROWS.setting: 4}], ids=["one", "many"])
+@pytest.mark.parametrize("plans", [{}, MANY_BLOCKS], ids=["one", "many"])
 def test_odd_rows_on_both_sides_in_any_number_of_blocks(spark, odd_docs, plans):
     end_of_long_text = " ".join(prose(1, 60_000).split()[-20:])
     rows = [(1, None), (2, " ?"), (3, end_of_long_text), (None, prose(33, 50)), (5, "two words"), (6, "same line")]

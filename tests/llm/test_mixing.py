@@ -55,7 +55,8 @@ def test_odd_rows_are_mixed_as_reported_and_keep_their_columns(spark, odd_docs,
 
 
 def test_smaller_mixes_lie_within_larger_ones_and_unnamed_sources_give_nothing(spark):
-    docs = spark.range(30_000).selectExpr("id AS doc_id", "'a b' AS text", "elt(int(id % 3) + 1, 'x', 'y', 'z') AS source")
+    source = "elt(int(id % 3) + 1, 'x', 'y', 'z') AS source"
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "'a b' AS text", source)
     report = plan_mix(docs, Recipe({"x": 3, "y": 1}, budgets=(0.1, 0.4, 1.2))).report().toPandas()
     assert (np.diff(report.pivot(index="doc_id", columns="budget", values="copies"), axis=1) >= 0).all()
     taken = report.pivot_table("taken", "source", "budget", "sum")
@@ -64,7 +65,7 @@ def test_smaller_mixes_lie_within_larger_ones_and_unnamed_sources_give_nothing(s
 
 def test_thresholds_take_what_sorting_would_even_if_positions_are_close(spark):
     draws, budgets = random.Random(0), [0.0, 0.2, 100.2, 777.2, 1e9]
-    rows = [(group, draws.randrange(2**bits), draws.randrange(9)) for group, bits in enumerate((60, 7)) for _ in range(300)]
+    rows = [(group, draws.randrange(2**bits), draws.randrange(9)) for group, bits in [(0, 60), (1, 7)] * 300]
     wanted = [(group, *budget) for group in range(3) for budget in enumerate(budgets)]
     found = find_thresholds(
         spark.createDataFrame(rows, "group int, position bigint, weight bigint"),

@@ -15,6 +15,7 @@ from tests import support
 from tests.llm.corpus import documents, odd_rows, with_clashing_columns
 
 HEX, ACCESS = "0123456789abcdef" * 2, "AKIA" + "TEST" * 4
+ATOMS = ["a", "Bc", "abc", "[ab]", "[a-g]", "[^a]", ".", "é"]
 PIECES = [
     *("token", "TOKEN", "Api_Key", "apikey", "passwd", "ſecret", "=", ": ", " = '", '"', "abc", "abcdefgh", " ", "\n"),
     *("😀", "é", HEX, HEX[:23], ACCESS, ACCESS[:-1], "ghp_" + "t" * 36, "xoxb-" + "1" * 10, "Bearer ", "x://me:word@"),
@@ -53,7 +54,7 @@ def _compound(parts):
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(st.recursive(st.sampled_from(["a", "Bc", "abc", "[ab]", "[a-g]", "[^a]", ".", "é"]), _compound, max_leaves=8), st.data())
+@given(st.recursive(st.sampled_from(ATOMS), _compound, max_leaves=8), st.data())
 def test_a_query_never_rules_out_a_match(pattern, data):
     assert holds(trigram_query(pattern), data.draw(st.from_regex(pattern, fullmatch=True, alphabet="abcdefgBé")))
 
@@ -80,7 +81,8 @@ def test_the_sample_report_follows_from_the_spans(spark, sample_dir, sample_docs
     for doc in sample_docs:
         spans = [":".join(map(str, span)) for span in plain_spans(doc["text"])]
         digest = hashlib.sha256(",".join(span for span in spans if span.startswith(base)).encode()).hexdigest()
-        expected.append((doc["doc_id"], *(sum(s.startswith(kind) for s in spans) for kind in base), digest, ",".join(spans)))
+        counts = [sum(span.startswith(kind) for span in spans) for kind in base]
+        expected.append((doc["doc_id"], *counts, digest, ",".join(spans)))
     support.assert_same_rows(queries.secret_spans(spark, sample_dir), expected)
 
 

@@ -71,7 +71,9 @@ def test_no_documents_have_no_duplicates(no_docs):
     assert drop_near_duplicates(no_docs).count() == 0
 
 
-@pytest.mark.parametrize(("distance", "claimed", "crowd"), [(0, 0, 4), (2, 0, 512), (2, 0, 4), (2, 10**10, 4), (4, 0, 30)])
+@pytest.mark.parametrize(
+    ("distance", "claimed", "crowd"), [(0, 0, 4), (2, 0, 512), (2, 0, 4), (2, 10**10, 4), (4, 0, 30)]
+)
 def test_links_connect_what_all_close_pairs_connect(spark, distance, claimed, crowd):
     draws = random.Random(1)
     values = near_copies(1200) | {draws.getrandbits(64) for _ in range(300)}

@@ -17,8 +17,8 @@ PAGES = "page_id bigint, url string"
 def plain_verdict(url, rules):
     host, path = re.match(r"([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
     host = host.encode().lower().decode()
-    fitting = [(len(h + p), len(h), a, h + p) for h, p, a in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
-    action, rule = max(fitting)[2:] if fitting else (None, None)
+    fitting = [(len(h + p), a, h + p) for h, p, a in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+    action, rule = max(fitting)[1:] if fitting else (None, None)
     return host, path, rule, action
 
 
@@ -62,7 +62,8 @@ def test_odd_urls_and_rules_without_a_join(spark, capsys):
 
 
 def test_empty_tables(spark):
-    pages, rules = spark.createDataFrame([(1, "a://x.net/")], PAGES), spark.createDataFrame(queries.URL_RULES, RULE_COLUMNS)
+    pages = spark.createDataFrame([(1, "a://x.net/")], PAGES)
+    rules = spark.createDataFrame(queries.URL_RULES, RULE_COLUMNS)
     assert judge_urls(pages.limit(0), rules, rules.limit(0)).count() == 0
     assert judge_urls(pages, rules.limit(0), rules.limit(0)).collect() == [(1, "x.net", "/", None, "allow", None)]
 
