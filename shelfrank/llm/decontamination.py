@@ -3,7 +3,7 @@
 Corpus and benchmark share one latent semantic space. Documents are read in half-overlapping passages, and a passage
 is a candidate for each benchmark passage whose cosine with it is high. A candidate is confirmed by the longest common
 subsequence of the words, which allows words to be changed, added or left out, and with less of it if the item's answer
-follows. Case and punctuation do not matter.
+follows or the words are many. Case and punctuation do not matter.
 
 The benchmark is the query set. It goes to the documents in blocks of bounded size, and the corpus is never shuffled.
 """
@@ -12,6 +12,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +46,9 @@ class LeakRules:
     min_cosine: float = 0.42
     # The share of a benchmark passage, by the IDF of its words, that the common subsequence must have.
     min_overlap: float = 0.55
-    min_overlap_with_answer: float = 0.4
+    # Less is enough if the answer follows, or if the subsequence has so many words that it quotes part of the item.
+    min_partial_overlap: float = 0.33
+    quote_words: int = 13
     # Fewer common words than this are chance, unless they are all of the item and all of the document.
     min_words: int = 8
     # An item without an answer is taken as a text to be completed, with so many closing words as its answer.
@@ -111,20 +114,20 @@ class Matcher:
 
     def __call__(self, words: Words) -> Iterator[tuple[int, int | None, float, float, bool]]:
         """Text, item, cosine, overlap and answer check of every confirmed candidate."""
-        halves, first_rows = lay_out(words, self._half, gap=2)
+        rules, (halves, first_rows) = self._rules, lay_out(words, self._half, gap=2)
         for rows, queries, cosines in self._candidates(halves):
             # Half a passage on either side takes in what the candidate's own bounds cut off.
             around = halves[rows[:, None] + np.arange(-1, 3)].reshape(len(rows), -1)
             overlaps = common_subsequence(self._words[queries], self._shares[queries], around)
-            near = np.flatnonzero(overlaps >= min(self._rules.min_overlap_with_answer, self._rules.min_overlap))
+            near = np.flatnonzero(overlaps >= min(rules.min_partial_overlap, rules.min_overlap))
             patterns = self._words[queries[near]]
             counts = common_subsequence(patterns, patterns > 0, around[near])
             texts = np.searchsorted(first_rows, rows[near], side="right") - 1
-            needed = np.minimum(self._rules.min_words, np.maximum(self._lengths[queries[near]], words.counts[texts]))
-            for i, text in zip(near[counts >= needed], texts[counts >= needed].tolist()):
+            needed = np.minimum(rules.min_words, np.maximum(self._lengths[queries[near]], words.counts[texts]))
+            for i, text, count in compress(zip(near, texts.tolist(), counts), counts >= needed):
                 passage, end = int(queries[i]), first_rows[text] * self._half + words.counts[text]
                 answered = self._has_answer(passage, halves.ravel()[(rows[i] - 1) * self._half : end])
-                if answered or overlaps[i] >= self._rules.min_overlap:
+                if answered or overlaps[i] >= rules.min_overlap or count >= rules.quote_words:
                     item = self._passages["item_id"][passage].as_py()
                     yield text, item, round(float(cosines[i]), 3), round(float(overlaps[i]), 4), answered
 

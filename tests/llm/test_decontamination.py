@@ -82,6 +82,12 @@ def test_quotes_and_paraphrases_are_found_even_if_one_item_fills_a_third_of_the_
     assert len(found & paraphrases) >= 0.9 * len(paraphrases)
 
 
+def test_part_of_a_long_item_is_a_leak_but_a_stock_phrase_is_not(spark):
+    item = [f"q{i}" for i in range(80)]
+    docs = documents(spark, [" ".join(item[20:34]), " ".join(item[20:27]), *(prose(i, 500) for i in range(200))])
+    assert find_leaks(docs, spark.createDataFrame([(7, " ".join(item))], ITEMS)).select("doc_id").collect() == [(0,)]
+
+
 def test_half_a_question_leaks_only_together_with_its_answer(spark):
     question = [f"q{i}" for i in range(24)]
     half = " ".join(word if i % 2 else "other" for i, word in enumerate(question))
