@@ -28,11 +28,11 @@ def slices_by_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise(cuts.tolist()))
 
 
-def text_chunks(texts: pa.Array) -> Iterator[pa.Array]:
-    """The texts in runs of about a megabyte, with null as the empty text. A text is never cut."""
+def text_chunks(texts: pa.Array, size: int = _CHUNK_BYTES) -> Iterator[pa.Array]:
+    """The texts in runs of about ``size`` bytes, with null as the empty text. A text is never cut."""
     texts = texts.fill_null("")
     weights = pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES
-    return (texts[part] for part in slices_by_weight(weights, _CHUNK_BYTES))
+    return (texts[part] for part in slices_by_weight(weights, size))
 
 
 def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:

@@ -31,6 +31,8 @@ _BLOCKS = (
     f"boundaries {elias_fano.LAYOUT}, id_bytes int, ids binary"
 )
 _SHARDS = "shard int, shard_start bigint"
+# The more text is encoded at once, the fewer of its words are distinct.
+_ENCODED_BYTES = 4 << 20
 # Rows are large and never repeat, so row groups are kept small and no dictionary is tried.
 _WRITE_OPTIONS = {
     "compression": "zstd",
@@ -54,7 +56,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary, bloc
 
     def encoded(batches: Iterator[pa.RecordBatch], encoder: Encoder) -> Iterator[tuple[int, int | None, bytes]]:
         for batch in batches:
-            ids = (packed for texts in text_chunks(batch["text"]) for packed in encoder(texts))
+            ids = (packed for texts in text_chunks(batch["text"], _ENCODED_BYTES) for packed in encoder(texts))
             yield from zip(batch["shard"].to_pylist(), batch["doc_id"].to_pylist(), ids)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,14 +14,17 @@ _REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 128
 # Stands between words that are encoded in one call. It is rare in text, and a single token in byte-level vocabularies.
 _MARKER = "\x7f"
+# The letters of Latin-1, which normalization only lower-cases, and punctuation that is in no special token.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_MARKS = '!"#$%&()*,.:;?'
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer file and how to use it. The file need only exist where the job is submitted.
 
-    ``wordwise`` promises that the tokenizer drops white space and that no token reaches across it. The ids of a text
-    are then those of its words, and each distinct word is encoded only once.
+    ``wordwise`` promises that the tokenizer lower-cases, drops white space, and ends a token where letters end. The
+    ids of a text are then those of its words, and each word is encoded only once, however it is cased or punctuated.
 
     The text of a special token inside a document becomes that token, as it does in the library, unless
     ``specials_as_text`` is set.
@@ -56,10 +59,16 @@ class Encoder:
             return [self._ids(text).tobytes() + self._end for text in texts.to_pylist()]
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        packed = pa.array(self._look_up(words.dictionary.cast(pa.binary()).to_numpy(False).tolist()), pa.binary())
+        stems, marks = map(self._packed, _stems_and_marks(words.dictionary))
+        packed = pc.binary_join_element_wise(stems, marks, b"")
         joined = pc.binary_join(pa.ListArray.from_arrays(split.offsets, packed.take(words.indices)), b"")
         return [ids + self._end for ids in joined.to_pylist()]
 
+    def _packed(self, words: pa.Array) -> pa.Array:
+        distinct = words.dictionary_encode()
+        found = self._look_up(distinct.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist())
+        return pa.array(found, pa.binary()).take(distinct.indices)
+
     def _look_up(self, words: list[bytes]) -> list[bytes]:
         if len(self._known) > _REMEMBERED_WORDS:
             # The words met last are the rarest, so they make room.
@@ -84,3 +93,10 @@ class Encoder:
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
+
+
+def _stems_and_marks(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Of a plain word its letters in lower case and the punctuation after them. Any other word is its own stem."""
+    stems, marks = pc.ascii_rtrim(words, _PLAIN_MARKS), pc.utf8_ltrim(words, _PLAIN_LETTERS)
+    is_plain = pc.equal(pc.ascii_ltrim(marks, _PLAIN_MARKS), "")
+    return pc.if_else(is_plain, pc.utf8_lower(stems), words), pc.if_else(is_plain, marks, "")

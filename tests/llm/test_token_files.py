@@ -58,7 +58,10 @@ def test_a_boundary_takes_few_bits_beyond_the_log_of_the_mean_length():
 
 def test_encoding_word_by_word_equals_encoding_whole_texts(words):
     plain, wordwise = plain_encoder(words), word_encoder(words)
-    pieces = st.sampled_from([" ", "\n", "'s", "'", "Σ", "\u0301", "\x7f", "\x85", "<|endoftext|>", "ab", "7"])
+    marks = [" ", " ", "\n", ".", "!?", "'s", "'", "\u0301", "\u030c", "\x7f", "\x85", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    pieces = st.sampled_from([*marks, "Σ", "J", "İ", "É", "Ab", "7"])
+    latin = [" ".join(f"{chr(code)} A{chr(code)}, {chr(code)}b{chr(code)}" for code in range(0x250))]
+    assert wordwise(latin) == [plain(*latin)]
 
     @TRIALS
     @given(st.lists(st.lists(pieces | st.text(max_size=3), max_size=12).map("".join), min_size=1, max_size=3))
