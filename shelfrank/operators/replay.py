@@ -106,9 +106,9 @@ def hidden_rating_trials(scorer: LiveScorer, history: DataFrame) -> DataFrame:
     return lists.select("user_id", "hidden_product_id", F.size("recs").alias("list_size"), hit.alias("hit"))
 
 
-def after_newest_rating(users: DataFrame) -> Requests:
+def after_newest_rating(users: DataFrame, at_most: int | None = None) -> Requests:
     """A request for each user, about the product at the head of the user's ``recents``."""
-    return Requests.of(users.withColumn("product_id", F.get("recents", 0)["product_id"]))
+    return Requests.of(users.withColumn("product_id", F.get("recents", 0)["product_id"]), at_most)
 
 
 def _rated_by(messages: Requests, history: DataFrame) -> DataFrame:

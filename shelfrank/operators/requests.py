@@ -4,10 +4,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from shelfrank.plans.lookup import IdSet
+from shelfrank.plans.lookup import IdSet, computed_once, is_handful
 from shelfrank.plans.ranking import latest_rows
 from shelfrank.plans.skew import Skew
-from shelfrank.plans.workspace import materialize_measured
 from shelfrank.tables import PAIR
 
 
@@ -21,10 +20,9 @@ class Requests:
         self.rows, self.count = rows, count
 
     @classmethod
-    def of(cls, rows: DataFrame) -> "Requests":
-        """Write the rows down, so that they are computed only once."""
-        written, seen = materialize_measured(rows)
-        return cls(written, seen["rows"])
+    def of(cls, rows: DataFrame, at_most: int | None = None) -> "Requests":
+        """Compute and count the rows once."""
+        return cls(*computed_once(rows, at_most))
 
     @cached_property
     def skew(self) -> Skew:
@@ -42,6 +40,8 @@ class Requests:
         return IdSet(self.rows.select("product_id"), self.count)
 
 
-def last_messages(ratings: DataFrame) -> Requests:
+def last_messages(ratings: DataFrame, at_most: int | None = None) -> Requests:
     """Of each user's live ratings, the one with the greatest ``message_id``."""
-    return Requests.of(latest_rows(ratings.select(*PAIR, "message_id", "received_at"), ["user_id"], ["message_id"]))
+    rows = ratings.select(*PAIR, "message_id", "received_at")
+    rows = rows.coalesce(1) if is_handful(rows.sparkSession, at_most) else rows
+    return Requests.of(latest_rows(rows, ["user_id"], ["message_id"]), at_most)

@@ -4,7 +4,7 @@ import math
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.plans.joins import fits_broadcast, is_among
@@ -19,8 +19,22 @@ _MAX_BUCKETS = 32_768
 _PRIME = 1_000_003
 
 
+def is_handful(spark: SparkSession, count: int | None) -> bool:
+    """Whether so many ids or narrow rows may be written into a plan."""
+    return count is not None and count <= PUSHED_KEYS.of(spark)
+
+
+def computed_once(rows: DataFrame, at_most: int | None = None) -> tuple[DataFrame, int]:
+    """Narrow rows in a form that is cheap to read again, and their number. A known handful needs no scratch table."""
+    if is_handful(rows.sparkSession, at_most):
+        held = rows.toArrow()
+        return rows.sparkSession.createDataFrame(held, rows.schema), len(held)
+    written, seen = materialize_measured(rows)
+    return written, seen["rows"]
+
+
 class IdSet:
-    """The values of a one-column table, of which at most ``count`` differ and none is null.
+    """The values of a one-column table of at most ``count`` rows, none of them null.
 
     It filters tables that have a column of the same name. A handful of ids are pushed into the scan, more are
     broadcast, and only a set that is too large for that makes the table shuffle.
@@ -29,23 +43,18 @@ class IdSet:
     def __init__(self, ids: DataFrame, count: int) -> None:
         (self.name,) = ids.columns
         self.ids, self.count = ids.distinct(), count
-        self._spark = ids.sparkSession
+        self.is_handful = is_handful(ids.sparkSession, count)
+        self._rows, self._spark = ids, ids.sparkSession
 
     @classmethod
-    def of(cls, ids: DataFrame) -> "IdSet":
+    def of(cls, ids: DataFrame, at_most: int | None = None) -> "IdSet":
         """Compute and count the ids once."""
-        written, seen = materialize_measured(ids)
-        return cls(written, seen["rows"])
-
-    @property
-    def is_handful(self) -> bool:
-        """Whether the ids are few enough to be written into a plan."""
-        return self.count <= PUSHED_KEYS.of(self._spark)
+        return cls(*computed_once(ids, at_most))
 
     @cached_property
     def handful(self) -> set[int]:
         """The ids themselves, if ``is_handful``."""
-        return {row[0] for row in self.ids.collect()} if self.count else set()
+        return {row[0] for row in self._rows.collect()} if self.count else set()
 
     def keep(self, table: DataFrame) -> DataFrame:
         """The rows with one of the ids."""
