@@ -55,16 +55,19 @@ class Skew:
         """True for the rows with a hot value of the key."""
         return is_among(_hash_of(key), self.hot_hashes[key])
 
-    def lookup(self, rows: DataFrame, table: DataFrame, key: Key, how: str = "inner") -> DataFrame:
+    def lookup(
+        self, rows: DataFrame, table: DataFrame, key: Key, how: str = "inner", salt_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Join ``rows`` to a table that has few rows per key.
 
         The rows of a hot value are salted, and its table rows copied once per salt. The salt is a hash of the
-        row, so a retried task deals the same way. Rows must therefore differ, by an id or by being aggregated.
+        row, or of its columns ``salt_by``, so a retried task deals the same way. Rows must therefore differ there.
         """
         if not self.has_hot(key):
             return rows.join(table, _names(key), how)
         shares = F.when(self.is_hot(key), self.shares).otherwise(1)
-        salt = F.when(self.is_hot(key), F.pmod(F.xxhash64(*rows.columns), self.shares).cast("int")).otherwise(0)
+        draw = F.xxhash64(*(salt_by or rows.columns))
+        salt = F.when(self.is_hot(key), F.pmod(draw, self.shares).cast("int")).otherwise(0)
         copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), shares - 1)))
         return rows.withColumn("salt", salt).join(copies, [*_names(key), "salt"], how).drop("salt")
 

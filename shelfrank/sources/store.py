@@ -120,8 +120,10 @@ class Table:
         self._commit(_Manifest(version, {**kept, added: 1}, positions))
 
     def _with_fewer_folders(self, parts: dict[str, int]) -> dict[str, int]:
-        """The oldest folder is left alone: it may hold a whole history."""
+        """The oldest folder may hold a whole history, so upserts are folded into it only by the thousand."""
         entries = list(parts.items())
+        if self.spec.key and sum(writes for _, writes in entries[1:]) >= _COMBINE_AT**3:
+            return self._combined(parts)
         older, newest = dict(entries[:-_COMBINE_AT]), dict(entries[-_COMBINE_AT:])
         if not older or len(set(newest.values())) > 1:
             return parts

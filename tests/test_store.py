@@ -69,6 +69,15 @@ def test_many_small_writes_stay_in_few_folders(store, rows, monkeypatch):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
 
 
+def test_upserts_are_folded_into_the_oldest_folder_in_the_end(store, rows, monkeypatch):
+    monkeypatch.setattr(store_module, "_COMBINE_AT", 2)
+    table = store.table(KEYED)
+    for number in range(10):
+        table.upsert(rows(f"({number % 2}, 0, '{number}')"))
+    assert table.base_of(1) == table.base_of(9) != table.base_of(10)
+    assert_same_rows(table.read(), [(0, 0, "8"), (1, 0, "9")])
+
+
 def test_of_two_writers_of_one_version_the_second_fails(store):
     store.folder.create_text("1.json", "first")
     with pytest.raises(FileExistsError):
