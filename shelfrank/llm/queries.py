@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.llm import url_filter
+from shelfrank.llm import chat, url_filter
 from shelfrank.llm.decontamination import contamination_report
 from shelfrank.llm.importance import ImportanceModel, resample
 from shelfrank.llm.language_id import LanguageModel, identify_languages
@@ -73,6 +73,11 @@ def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return resample(docs, ImportanceModel.fit(target, docs), good / judged if judged else 1.0)
 
 
+def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The finished turns of ``conversations`` as training text with a loss mask."""
+    return chat.render(chat.fold_events(chat.transcript_events(read_table(spark, data_dir, "conversations"))))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, whether it quotes or paraphrases a benchmark item, and which one most closely."""
     return contamination_report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
