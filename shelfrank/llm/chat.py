@@ -27,7 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfrank.plans.joins import broadcast_if_small
 from shelfrank.plans.ranking import sorted_list
+from shelfrank.plans.workspace import materialize_measured
 
 MESSAGE, REGENERATE, DELTA, EDIT = KINDS = ("message", "regenerate", "delta", "edit")
 
@@ -60,8 +62,7 @@ def fold_events(events: DataFrame) -> DataFrame:
     kind_order = F.array_position(F.lit(list(KINDS)), F.col("kind"))
     text = F.coalesce("text", F.lit("")).alias("text")
     event = F.struct("seq", kind_order.alias("kind_order"), "kind", "role", text).alias("event")
-    part = F.shiftright(F.col("turn").cast("long"), _PART_TURNS.bit_length() - 1).alias("part")
-    log = events.where(kind_order > 0).select("conv_id", part, "turn", event).repartition("conv_id", "part")
+    log = events.where(kind_order > 0).select("conv_id", _part(), "turn", event).repartition("conv_id", "part")
 
     in_turn = Window.partitionBy("conv_id", "part", "turn").orderBy("event")
     is_new = F.col("event.seq").isNull() | ~F.col("event").eqNullSafe(F.lag("event").over(in_turn))
@@ -106,7 +107,8 @@ def render(messages: DataFrame, trained_roles: Iterable[str] = ("assistant",)) -
     end = F.col("next") - len(_TURN_END)
     span = F.struct((end - F.length("body")).alias("start"), end.alias("end"))
     spans = F.sort_array(F.collect_list(F.when(F.col("role").isin(*trained_roles), span)))
-    return turns.groupBy(*page).agg(_joined(written, "place").alias("text"), spans.alias("loss_spans"))
+    text = F.array_join(sorted_list(written, ["place"]), "")
+    return turns.groupBy(*page).agg(text.alias("text"), spans.alias("loss_spans"))
 
 
 def unescape(body: str) -> str:
@@ -119,26 +121,45 @@ def parse_turns(text: str) -> list[tuple[str, str]]:
     return [(_ROLES.get(label) or unquote_plus(label[1:-1]), unescape(body)) for label, body in _TURN.findall(text)]
 
 
-def digest_conversations(rendered: DataFrame) -> DataFrame:
+def digest_conversations(rendered: DataFrame, turns: DataFrame) -> DataFrame:
     """Read rendered text back, to show that it still holds what was said. One row per conversation.
 
     ``turns_sha256`` covers role, line break, text and line break of each of the ``n_turns`` turns. ``loss_sha256``
-    covers the ``loss_chars`` unescaped characters under the mask. A digest is sequential, so a conversation's rows
-    stream through one task, which holds only one of them at a time.
+    covers the ``loss_chars`` unescaped characters under the mask.
+
+    ``turns`` has ``conv_id`` and ``turn`` at least once for each message, as the log does. It tells which conversations
+    are a single row, and those are read where they lie. A digest is sequential, so the rows of any other are shuffled
+    to one task and stream through it.
     """
+    parts = F.struct(_part())
+    spans = turns.groupBy(F.struct("conv_id").alias("key")).agg(
+        ((F.min(parts) != F.max(parts)) | (F.count("*") > _PART_TURNS)).alias("is_split")
+    )
+    split, seen = materialize_measured(spans.where("is_split"))
+    pages = rendered.withColumn("key", F.struct("conv_id")).join(broadcast_if_small(split, seen["rows"]), "key", "left")
+
     layout = to_arrow_schema(StructType.fromDDL(_DIGESTS))
 
-    def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digest_each(whole: pa.Array) -> pa.Array:
+        return pa.array([page and _digest(page["conv_id"], [page]) for page in whole.to_pylist()], pa.struct(layout))
+
+    def digest_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
-        digests = (_digest(*conversation) for conversation in groupby(rows, itemgetter("conv_id")))
+        digests = (
+            digest or _digest(conv_id, (row["rest"] for row in group))
+            for (conv_id, digest), group in groupby(rows, itemgetter("conv_id", "digest"))
+        )
         return (pa.RecordBatch.from_pylist(some, layout) for some in batched(digests, 4096))
 
-    pages = rendered.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("part"), "page")
-    return pages.select("conv_id", "text", "loss_spans").mapInArrow(read_back, _DIGESTS)
+    content = F.struct("conv_id", "text", "loss_spans")
+    digest = F.arrow_udf(digest_each, _DIGESTS)(F.when(F.isnull("is_split"), content)).alias("digest")
+    left = pages.select("conv_id", "part", "page", digest, F.when(F.col("is_split"), content).alias("rest"))
+    ordered = left.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("part"), "page")
+    return ordered.mapInArrow(digest_rest, _DIGESTS)
 
 
-def _joined(text: Column, order: str) -> Column:
-    return F.array_join(sorted_list(text, [order]), "")
+def _part() -> Column:
+    return F.shiftright(F.col("turn").cast("long"), _PART_TURNS.bit_length() - 1).alias("part")
 
 
 def _digest(conv_id: int | None, pages: Iterable[dict]) -> dict:
