@@ -1,7 +1,7 @@
 """From raw documents to token files: quality rules, near-deduplication, decontamination, mixing and tokenizing.
 
 Every stage takes all that the stage before it kept. All but the last return rows of ``documents`` unchanged, with any
-extra columns. A stage treats nulls, ties, repeated rows and empty tables as the operator that it calls does.
+extra columns, whatever their names. Texts of any length are read whole, and an empty table gives an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,27 +18,39 @@ TOKEN_FOLDER_SETTING = "spark.shelfrank.tokenFolder"
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are null, too short or repetitive."""
+    """Drop documents that are null, empty, too short or repetitive. Only the text counts, row by row."""
     return drop_repetitive(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates, once."""
+    """Keep one row of each group of near duplicates: that with the least id, null last, and ties by the text's hash.
+
+    Repeated rows are duplicates too, and all texts without words are one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that quote or paraphrase an item of the folder's ``benchmark``."""
+    """Drop documents that quote or paraphrase an item of the folder's ``benchmark``.
+
+    Null and empty texts stay. Rows that share an id are judged each by its own text.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document as often as the mix takes it: not at all, once, or twice under the same id."""
+    """Return each document as often as the mix takes it: not at all, once, or twice under the same id.
+
+    Null is a source of its own, a null text has no words, and repeated rows are taken equally often.
+    """
     return plan_mix(docs, MIX).apply(docs)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files, and return each row's ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32`` from them."""
+    """Write the token files, and return each row's ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32`` from them.
+
+    A null or empty text is just the end id. Repeated rows are all written, and rows without an id come last.
+    """
     return written_tokens(docs, word_vocabulary(), spark.conf.get(TOKEN_FOLDER_SETTING, None))
 
 
