@@ -65,7 +65,7 @@ class MixPlan:
         if fits_broadcast(rows.sparkSession, self.quota_count):
             joined = rows.join(F.broadcast(quotas), "group")
         else:
-            joined = Skew.of(self.sizes, "group").lookup(rows, quotas, "group")
+            joined = Skew.of(self.sizes, "group").lookup(rows, quotas, "group", salt_by=["position"])
         return joined.withColumn("copies", F.col("passes") + (F.col("position") < F.col("threshold")).cast("int"))
 
 

@@ -7,6 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +19,9 @@ _ROW_BYTES = 64
 _LARGE_TASK_BYTES = 128 << 20
 # Values of an array that travel through a shuffle as one row.
 _SEGMENT_VALUES = 4096
-_SEGMENTS = "segment bigint, data binary"
+# The arrays of more tasks than this are merged in two steps, so that no task adds up a segment of all of them.
+_TASKS_PER_LANE = 1024
+_SEGMENTS = "lane bigint, segment bigint, data binary"
 
 
 def slices_by_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
@@ -44,16 +47,9 @@ def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Calla
     return F.arrow_udf(apply, result_type)
 
 
-def large_task_count(rows: DataFrame) -> int | None:
-    """The fewest tasks that keep all cores busy and each read a bounded input; None if the size is unknown."""
-    size = int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(size / _LARGE_TASK_BYTES))
-    return tasks if tasks < 2**31 else None
-
-
 def in_large_tasks(rows: DataFrame) -> DataFrame:
     """Merge small input splits, without a shuffle, ahead of a step whose every task emits a whole array."""
-    tasks = large_task_count(rows)
+    tasks = _large_task_count(rows)
     return rows.coalesce(tasks) if tasks else rows
 
 
@@ -71,26 +67,36 @@ def accumulate(
     """
     size = math.prod(shape)
 
-    def as_rows(segments: Mapping[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        filled = {start: values.tobytes() for start, values in segments.items() if values.any()}
+    def as_rows(segments: Mapping[tuple[int, int], np.ndarray]) -> Iterator[pa.RecordBatch]:
+        filled = [(*place, values.tobytes()) for place, values in segments.items() if values.any()]
         if filled:
-            yield pa.record_batch({"segment": list(filled), "data": list(filled.values())})
+            yield pa.record_batch(list(zip(*filled)), ["lane", "segment", "data"])
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        flat = np.zeros(size, dtype)
+        flat, lane = np.zeros(size, dtype), TaskContext.get().partitionId() // _TASKS_PER_LANE
         for batch in batches:
             add(flat.reshape(shape), batch)
-        yield from as_rows({start: flat[start : start + _SEGMENT_VALUES] for start in range(0, size, _SEGMENT_VALUES)})
+        starts = range(0, size, _SEGMENT_VALUES)
+        yield from as_rows({(lane, start): flat[start : start + _SEGMENT_VALUES] for start in starts})
 
     def merge_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merged: dict[int, np.ndarray] = {}
+        merged: dict[tuple[int, int], np.ndarray] = {}
         for batch in batches:
             for start, data in zip(batch["segment"].to_pylist(), batch["data"]):
-                merged[start] = merge(merged.get(start, 0), np.frombuffer(data.as_buffer(), dtype))
+                merged[0, start] = merge(merged.get((0, start), 0), np.frombuffer(data.as_buffer(), dtype))
         yield from as_rows(merged)
 
-    partial = rows.mapInArrow(fold, _SEGMENTS).repartition("segment")
+    partial = rows.mapInArrow(fold, _SEGMENTS)
+    if (_large_task_count(rows) or math.inf) > _TASKS_PER_LANE:
+        partial = partial.repartition("lane", "segment").mapInArrow(merge_segments, _SEGMENTS)
     total = np.zeros(size, dtype)
-    for start, data in partial.mapInArrow(merge_segments, _SEGMENTS).collect():
+    for _, start, data in partial.repartition("segment").mapInArrow(merge_segments, _SEGMENTS).collect():
         total[start : start + _SEGMENT_VALUES] = np.frombuffer(data, dtype)
     return total.reshape(shape)
+
+
+def _large_task_count(rows: DataFrame) -> int | None:
+    """The fewest tasks that keep all cores busy and each read a bounded input; None if the size is unknown."""
+    size = int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(size / _LARGE_TASK_BYTES))
+    return tasks if tasks < 2**31 else None

@@ -66,5 +66,6 @@ def bit_of() -> Column:
 def _cut(rows: DataFrame, whole: str, step: int, part: str) -> DataFrame:
     """One row per ``step`` trigrams of the binary column ``whole``, with the bytes that hold them as ``part``."""
     starts = F.when(F.length(whole) >= 3, F.sequence(F.lit(1), F.length(whole) - 2, F.lit(step)))
+    # From a plain explode Catalyst would infer a filter that computes the starts a second time.
     spread = rows.select("*", F.explode_outer(starts).alias("start")).where(F.col("start").isNotNull())
     return spread.select("block", "bit", F.substring(whole, F.col("start"), step + 2).alias(part))
