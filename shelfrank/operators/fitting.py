@@ -1,7 +1,7 @@
 """Fitting a factor model to explicit ratings by alternating least squares (ALS).
 
 One solver serves every size. It splits the ratings of a hot owner over tasks, and it starts from a hash of the seed
-and the product's id, so a seed gives the same model on any cluster and under any partitioning. MLlib's does neither.
+and the user's id, so a seed gives the same model on any cluster and under any partitioning. MLlib's does neither.
 """
 
 from collections.abc import Sequence
@@ -68,15 +68,17 @@ class Alternation:
         return self.by_product.fit(users, self.params)
 
     def from_seed(self) -> FactorModel:
-        """Run all iterations from pseudo-random product vectors. Only the last one's scratch tables remain."""
-        draws = [F.xxhash64("product_id", F.lit(self.params.seed), F.lit(i)) / 2.0**64 for i in range(self.params.rank)]
-        products, iterations = self.by_user.routes.select("product_id", F.array(*draws).alias("features")), Succession()
-        for _ in range(self.params.iterations - 1):
+        """Run all iterations from pseudo-random user vectors. Only the last one's scratch tables remain.
+
+        The users are fitted last, so their vectors follow from the products' just as those folded in later do.
+        """
+        draws = [F.xxhash64("user_id", F.lit(self.params.seed), F.lit(i)) / 2.0**64 for i in range(self.params.rank)]
+        users, iterations = self.by_product.routes.select("user_id", F.array(*draws).alias("features")), Succession()
+        for _ in range(self.params.iterations):
             with iterations.next_step():
-                products = materialize(self.fit_products(self.fit_users(products)))
-        with iterations.next_step():
-            users = materialize(self.fit_users(products))
-            return FactorModel(users, materialize(self.fit_products(users)), self.params.rank)
+                products = materialize(self.fit_products(users))
+            users = self.fit_users(products)
+        return FactorModel(materialize(users), products, self.params.rank)
 
 
 def fold_in(ratings: DataFrame, model: FactorModel, regularization: float = ModelParams.regularization) -> DataFrame:

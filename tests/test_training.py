@@ -34,7 +34,7 @@ def test_a_trained_model_fits_the_sample(spark, sample_dir):
     rows, ratings = queries.train_factor_model(spark, sample_dir).collect(), ratings_of(sample_dir)
     users, products = vectors_of(rows)
     assert training_error(ratings, users, products) <= ratings["rating"].std() / 2
-    assert_same_vectors(products, best_vectors(ratings, "product_id", users))
+    assert_same_vectors(users, best_vectors(ratings, "user_id", products))
     for kind in ("user", "product"):
         counts = {row["owner_id"]: row["n_ratings"] for row in rows if row["kind"] == kind}
         assert counts == ratings[f"{kind}_id"].value_counts().to_dict()
@@ -46,7 +46,7 @@ def test_training_on_odd_rows_stores_a_least_squares_fit_and_its_parameters(spar
         training.train(store.read(tables.RATINGS), store, ModelParams(rank=3, iterations=2, regularization=0.1, seed=5))
     rows = store.read(tables.FACTOR_MODEL).collect()
     users, products = vectors_of(rows)
-    assert_same_vectors(products, best_vectors(ratings_of(odd_dir), "product_id", users, 0.1))
+    assert_same_vectors(users, best_vectors(ratings_of(odd_dir), "user_id", products, 0.1))
     assert {(row["rank"], row["iterations"], row["regularization"], row["seed"]) for row in rows} == {(3, 2, 0.1, 5)}
     assert stored_model(store).users.count() == len(users)
 
