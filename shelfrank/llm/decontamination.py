@@ -42,8 +42,8 @@ class LeakRules:
     """When a document counts as leaking an item."""
 
     space: SpaceSettings = SpaceSettings()
-    # The cosine that makes a candidate. An item that fills the share s of a passage needs sqrt(s) times as much.
-    min_cosine: float = 0.42
+    # The cosine that makes a candidate. A short item needs less, by the square root of its length.
+    min_cosine: float = 0.36
     # The share of a benchmark passage, by the IDF of its words, that the common subsequence must have.
     min_overlap: float = 0.55
     # Less is enough if the answer follows, or if the subsequence has so many words that it quotes part of the item.
@@ -108,7 +108,9 @@ class Matcher:
         halves = embed(self._words.reshape(-1, self._half))
         self._vectors = unit_rows(halves[0::2] + halves[1::2])
         self._lengths = np.count_nonzero(self._words, axis=1)
-        self._floors = (rules.min_cosine * np.sqrt(self._lengths / self._words.shape[1])).astype(np.float32)
+        # However a full passage is quoted, one of the document's holds three quarters of it.
+        reach = np.minimum(self._lengths / (1.5 * self._half), 1)
+        self._floors = (rules.min_cosine * np.sqrt(reach)).astype(np.float32)
         rarity = embed.rarity(self._words)
         self._shares = rarity / np.maximum(rarity.sum(axis=1, keepdims=True), 1e-9)
 
