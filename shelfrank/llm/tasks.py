@@ -35,7 +35,9 @@ def text_chunks(texts: pa.Array, size: int = _CHUNK_BYTES) -> Iterator[pa.Array]
     """The texts in runs of about ``size`` bytes, with null as the empty text. A text is never cut."""
     texts = texts.fill_null("")
     weights = pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES
-    return (texts[part] for part in slices_by_weight(weights, size))
+    yield from (texts[part] for part in slices_by_weight(weights, size))
+    # A worker outlives its tasks, and Arrow would keep the memory of the largest batch that it has ever seen.
+    pa.default_memory_pool().release_unused()
 
 
 def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:

@@ -9,8 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# Some 140 MB in each Python worker.
-_REMEMBERED_WORDS = 1_000_000
+# Some 80 MB in each Python worker.
+_REMEMBERED_WORDS = 600_000
 _WORDS_PER_CALL = 128
 # Stands between words that are encoded in one call. It is rare in text, and a single token in byte-level vocabularies.
 _MARKER = "\x7f"
