@@ -11,7 +11,7 @@ from shelfrank.llm.mixing import plan_mix
 from shelfrank.llm.queries import MIX, read_table, word_vocabulary, written_tokens
 from shelfrank.llm.repetition import drop_repetitive
 from shelfrank.llm.simhash import drop_near_duplicates
-from shelfrank.plans.workspace import materialize
+from shelfrank.plans.workspace import Succession, materialize
 
 # Names a new folder that the token files are kept in. Without it they go when the application ends.
 TOKEN_FOLDER_SETTING = "spark.shelfrank.tokenFolder"
@@ -64,8 +64,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read by the next."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to the folder's ``documents``. Each result is written as Parquet, and goes once it is used."""
+    docs, results = read_table(spark, sf_dir, "documents"), Succession()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with results.next_step():
+            docs = materialize(stage(spark, docs, sf_dir))
     return docs
