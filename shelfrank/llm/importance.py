@@ -4,9 +4,12 @@ After Xie, Santurkar, Ma and Liang, "Data Selection for Language Models via Impo
 raw text each get a bag-of-n-grams model over hashed words and word pairs. A document's importance weight is the
 ratio of its two likelihoods. Adding Gumbel noise to the log weights and keeping the k highest draws k documents
 without replacement, in proportion to their weights.
+
+Smoothing lets a long, good text outweigh a few words that the target would never use, such as abuse. Examples of
+unwanted text tell which words those are. The target gives them no probability, so a text with them is never drawn.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +23,8 @@ from shelfrank.plans.workspace import materialize_measured
 
 # The inverse hyperbolic sine of any key lies within this bound, even for a text of two gigabytes.
 _KEY_REACH = 32.0
+# Words are barred by buckets so fine that a barred word seldom shares one with a harmless word.
+_BARRING_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -28,6 +33,7 @@ class ImportanceModel:
 
     log_ratios: np.ndarray  # one row for words, one for word pairs
     bits: int
+    barred_words: np.ndarray = field(default_factory=lambda: np.zeros(1 << _BARRING_BITS, bool))
 
     @classmethod
     def fit(cls, target: DataFrame, raw: DataFrame, bits: int = 16, prior: float = 10.0) -> "ImportanceModel":
@@ -40,37 +46,64 @@ class ImportanceModel:
         scale = target_counts.sum(axis=1, keepdims=True) / np.maximum(raw_counts.sum(axis=1, keepdims=True), 1)
         return cls(np.log((target_counts + prior) / (raw_counts * scale + prior)), bits)
 
-    def log_weight(self, text: Column | str) -> Column:
-        """The log importance weight of a whole text; 0 if it is null or blank."""
+    def barring(
+        self, unwanted: DataFrame, harmless: DataFrame, min_ratio: float = 200.0, min_evidence: float = 12.0
+    ) -> "ImportanceModel":
+        """This model, with the words barred that mark the ``text`` of ``unwanted`` against that of ``harmless``.
+
+        A word counts once per text. It is barred if it is ``min_ratio`` times as frequent in unwanted text, and the
+        log likelihood ratio against equal frequencies exceeds ``min_evidence``. If either corpus is empty, none is.
+        """
+        marked, others = (_count_texts_with_word(corpus) for corpus in (unwanted, harmless))
+        barred = np.zeros(len(marked), bool)
+        if marked.any() and others.any():
+            share = marked.sum() / (marked.sum() + others.sum())
+            suspects = np.flatnonzero(marked * (1 - share) > min_ratio * others * share)
+            seen = np.stack([marked[suspects], others[suspects]])
+            expected = np.outer([share, 1 - share], seen.sum(axis=0))
+            barred[suspects] = (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=0) > min_evidence
+        return replace(self, barred_words=barred)
+
+    def weigh(self, text: Column | str) -> Column:
+        """A whole text's ``log_weight`` and its ``n_barred`` distinct barred words; both 0 if it is null or blank."""
         hasher = WordHasher(keep_symbols=True)
 
         def weigh(texts: pa.Array) -> pa.Array:
-            total = np.zeros(len(texts))
-            for ratios, (owners, buckets) in zip(self.log_ratios, _ngrams(hasher(texts), self.bits)):
+            words, total = hasher(texts), np.zeros(len(texts))
+            for ratios, (owners, buckets) in zip(self.log_ratios, _ngrams(words, self.bits)):
                 total += np.bincount(owners, ratios[buckets], len(texts))
-            return pa.array(total)
+            barred = np.bincount(_distinct_words(words, self.barred_words)[0], minlength=len(texts))
+            return pa.StructArray.from_arrays([total, barred], ["log_weight", "n_barred"])
 
-        return per_text(weigh, "double")(text)
+        return per_text(weigh, "log_weight double, n_barred bigint")(text)
+
+    def log_weight(self, text: Column | str) -> Column:
+        """The log importance weight of a whole text under the smoothed models; 0 if it is null or blank."""
+        return self.weigh(text)["log_weight"]
 
 
-def resample(docs: DataFrame, model: ImportanceModel, share: float, seed: int = 0) -> DataFrame:
-    """Draw ``share`` of the documents (``doc_id``, ``text``), rounded to a whole number k.
+def resample(docs: DataFrame, model: ImportanceModel, share: float, seed: int = 0, free_words: int = 1) -> DataFrame:
+    """Draw ``share`` of the eligible documents (``doc_id``, ``text``), rounded to a whole number k.
 
-    Returns for every row ``doc_id``, ``log_weight``, ``key`` (that plus the Gumbel noise) and whether it is among
-    the k ``kept``. The noise is a hash of seed, id and text, so reruns agree. Rows equal in id and text tie, and are
-    kept or left together, whichever comes nearer to k. A null text weighs like an empty one.
+    A document is eligible with up to ``free_words`` distinct barred words, as one may be a quote or a hash collision.
+    Returns for every row ``doc_id``, ``log_weight``, ``key`` (that plus the Gumbel noise), whether it is among
+    the k ``kept``, and ``n_barred``. The noise is a hash of seed, id and text, so reruns agree. Rows equal in id and
+    text tie, and are kept or left together, whichever comes nearer to k. A null text weighs like an empty one.
     """
     # 52 bits and a half are exact as a double, which keeps the draw strictly between 0 and 1.
     uniform = (F.shiftright(random_position(seed, "doc_id", "text"), POSITION_BITS - 52) + 0.5) / 2.0**52
-    weighed = docs.select("doc_id", model.log_weight("text").alias("log_weight"), uniform.alias("uniform"))
-    key = F.col("log_weight") - F.log(-F.log("uniform"))
-    keyed, seen = materialize_measured(weighed.select("doc_id", "log_weight", key.alias("key")))
+    weighed = docs.select("doc_id", model.weigh("text").alias("found"), uniform.alias("uniform"))
+    key, is_eligible = F.col("found.log_weight") - F.log(-F.log("uniform")), F.col("n_barred") <= free_words
+    keyed = weighed.select("doc_id", "found.*", key.alias("key"))
+    keyed, seen = materialize_measured(keyed, eligible=F.count_if(is_eligible))
 
     # The k-th highest key is found by histograms, over a position that falls as the key rises.
     position = ((_KEY_REACH - F.asinh("key")) * (2.0**POSITION_BITS / (2 * _KEY_REACH))).cast("long")
-    rows = keyed.select(F.lit(0).alias("group"), position.alias("position"), F.lit(1).alias("weight"))
-    budget = docs.sparkSession.sql("SELECT 0 AS group, 0 AS tier, :k AS budget", {"k": round(share * seen["rows"])})
-    return keyed.withColumn("kept", position < find_thresholds(rows, budget).first()["threshold"])
+    rows = keyed.where(is_eligible).withColumns({"group": F.lit(0), "position": position, "weight": F.lit(1)})
+    count = round(share * seen["eligible"])
+    budget = docs.sparkSession.sql("SELECT 0 AS group, 0 AS tier, :k AS budget", {"k": count})
+    threshold = find_thresholds(rows.select("group", "position", "weight"), budget).first()["threshold"]
+    return keyed.select("doc_id", "log_weight", "key", (is_eligible & (position < threshold)).alias("kept"), "n_barred")
 
 
 def _ngrams(words: Words, bits: int) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -90,3 +123,21 @@ def _count_ngrams(corpus: DataFrame, bits: int) -> np.ndarray:
                 row += np.bincount(buckets, minlength=len(row))
 
     return accumulate(in_large_tasks(corpus).select("text"), add, (2, 1 << bits))
+
+
+def _distinct_words(words: Words, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the barring bucket of each text's distinct words, or only of those in the buckets ``among``."""
+    buckets = bucket_of(words.hashes, _BARRING_BITS)
+    places = words.text_index << _BARRING_BITS | buckets
+    places = np.sort(places if among is None else places[among[buckets]])
+    return np.divmod(places[np.diff(places, prepend=-1) > 0], 1 << _BARRING_BITS)
+
+
+def _count_texts_with_word(corpus: DataFrame) -> np.ndarray:
+    hasher = WordHasher(keep_symbols=True)
+
+    def add(counts: np.ndarray, batch: pa.RecordBatch) -> None:
+        for texts in text_chunks(batch["text"]):
+            np.add.at(counts, _distinct_words(hasher(texts))[1], 1)
+
+    return accumulate(in_large_tasks(corpus).select("text"), add, (1 << _BARRING_BITS,))

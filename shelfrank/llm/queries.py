@@ -64,13 +64,18 @@ def token_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's importance weight towards those labelled as of good quality, and whether it is drawn.
 
-    The sample is as large a share of the corpus as such documents are of those with a quality label.
+    Documents with the words that mark those labelled as toxic are never drawn. Of the others, the sample is as large
+    a share as the good ones are of those that have a quality label and are not labelled as toxic.
     """
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
-    is_good = F.col("quality") == 1
-    good, judged = labels.agg(F.count_if(is_good), F.count("quality")).first()
-    target = docs.join(broadcast_if_small(labels.where(is_good).select("doc_id"), good), "doc_id", "left_semi")
-    return resample(docs, ImportanceModel.fit(target, docs), good / judged if judged else 1.0)
+    kinds = F.col("quality") == 1, F.col("toxic") == 1, F.col("toxic") == 0
+    good_share = F.avg(F.when(~F.col("toxic").eqNullSafe(1), (F.col("quality") == 1).cast("int")))
+    share, *counts = labels.agg(F.coalesce(good_share, F.lit(1.0)), *map(F.count_if, kinds)).first()
+    good, toxic, harmless = (
+        docs.join(broadcast_if_small(labels.where(kind).select("doc_id"), count), "doc_id", "left_semi")
+        for kind, count in zip(kinds, counts)
+    )
+    return resample(docs, ImportanceModel.fit(good, docs).barring(toxic, harmless), share)
 
 
 def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
