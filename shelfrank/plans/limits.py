@@ -1,4 +1,4 @@
-"""The sizes at which a plan changes shape. None of them changes a result.
+"""The sizes at which a plan changes shape. None of them changes a result by more than the rounding of a sum.
 
 Each can be set on the session as ``spark.shelfrank.<name>``.
 """
