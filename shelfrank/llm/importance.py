@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shelfrank.llm.hashing import WordHasher, Words, bucket_of, mix
 from shelfrank.llm.selection import POSITION_BITS, find_thresholds, random_position
 from shelfrank.llm.tasks import accumulate, in_large_tasks, per_text, text_chunks
-from shelfrank.plans.workspace import materialize_measured
+from shelfrank.plans.workspace import materialize, materialize_measured
 
 # The inverse hyperbolic sine of any key lies within this bound, even for a text of two gigabytes.
 _KEY_REACH = 32.0
@@ -94,15 +94,16 @@ def resample(docs: DataFrame, model: ImportanceModel, share: float, seed: int =
     uniform = (F.shiftright(random_position(seed, "doc_id", "text"), POSITION_BITS - 52) + 0.5) / 2.0**52
     weighed = docs.select("doc_id", model.weigh("text").alias("found"), uniform.alias("uniform"))
     key, is_eligible = F.col("found.log_weight") - F.log(-F.log("uniform")), F.col("n_barred") <= free_words
-    keyed = weighed.select("doc_id", "found.*", key.alias("key"))
+    # The only group is stored on both sides, or Catalyst would fold it away and leave joins without a key.
+    keyed = weighed.select("doc_id", "found.*", key.alias("key"), F.lit(0).alias("group"))
     keyed, seen = materialize_measured(keyed, eligible=F.count_if(is_eligible))
 
     # The k-th highest key is found by histograms, over a position that falls as the key rises.
     position = ((_KEY_REACH - F.asinh("key")) * (2.0**POSITION_BITS / (2 * _KEY_REACH))).cast("long")
-    rows = keyed.where(is_eligible).withColumns({"group": F.lit(0), "position": position, "weight": F.lit(1)})
+    rows = keyed.where(is_eligible).select("group", position.alias("position"), F.lit(1).alias("weight"))
     count = round(share * seen["eligible"])
     budget = docs.sparkSession.sql("SELECT 0 AS group, 0 AS tier, :k AS budget", {"k": count})
-    threshold = find_thresholds(rows.select("group", "position", "weight"), budget).first()["threshold"]
+    threshold = find_thresholds(rows, materialize(budget)).first()["threshold"]
     return keyed.select("doc_id", "log_weight", "key", (is_eligible & (position < threshold)).alias("kept"), "n_barred")
 
 
