@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from shelfrank.llm.hashing import mix
 from shelfrank.llm.tasks import accumulate, in_large_tasks
 from shelfrank.operators.arrays import to_lists
+from shelfrank.plans.limits import Limit
 from shelfrank.plans.workspace import materialize_measured, short_lived_steps
 
 # Enough for some hundred million listed keys. The size grows with the logarithm of the universe only.
-_MAX_BYTES = 256 << 20
+CASCADE_BYTES = Limit("spark.shelfrank.cascadeBytes", 256 << 20)
 # A rate of one half would save a bit or two per key, and take four times as many levels and Spark jobs.
 _LATER_ERROR_RATE = 1 / 16
 
@@ -29,6 +30,10 @@ _LATER_ERROR_RATE = 1 / 16
 Level = tuple[np.ndarray, int]
 
 
+class CascadeTooLarge(ValueError):
+    """The next level would take the cascade over ``CASCADE_BYTES``. Its size is known before it is filled."""
+
+
 @dataclass(frozen=True)
 class BloomCascade:
     """Answers exactly for listed keys and for the universe that it was built on. Other keys may pass for listed."""
@@ -47,7 +52,7 @@ class BloomCascade:
         error_rate = min(seen["rows"] / (math.sqrt(2) * max(outside.count(), 1)), _LATER_ERROR_RATE)
         levels: list[Level] = []
         while seen["rows"]:
-            room = _MAX_BYTES - sum(words.nbytes for words, _ in levels)
+            room = CASCADE_BYTES.of(listed.sparkSession) - sum(words.nbytes for words, _ in levels)
             levels.append(_fill(inside, seen["rows"], error_rate, len(levels), room))
             passing = _passing(outside, levels[-1], len(levels) - 1).distinct().subtract(inside)
             outside, (inside, seen), error_rate = inside, materialize_measured(passing), _LATER_ERROR_RATE
@@ -70,7 +75,7 @@ def _fill(keys: DataFrame, count: int, error_rate: float, depth: int, room: int)
     hash_count = math.ceil(-math.log2(error_rate))
     word_count = math.ceil(count * hash_count / math.log(2) / 64)
     if 8 * word_count > room:
-        raise ValueError(f"a cascade may take {_MAX_BYTES} bytes; split the list and apply its parts in turn")
+        raise CascadeTooLarge(f"a level needs {8 * word_count} bytes, and {CASCADE_BYTES.setting} leaves {room}")
 
     def add(words: np.ndarray, batch: pa.RecordBatch) -> None:
         digests = _digests(batch["key"])

@@ -1,7 +1,8 @@
 """Judging URLs by allow and block rules and by a blocklist of hosts, without joining the corpus to either.
 
 Every rule that could fit a URL is one of a few *keys*: a suffix of its host followed by a prefix of its path. A Bloom
-filter cascade over the keys of the whole corpus says exactly which of them are listed.
+filter cascade over the keys of the whole corpus says exactly which of them are listed. Only a list whose cascade is too
+large to broadcast is joined instead, with the same verdicts.
 """
 
 import re
@@ -10,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.bloom_cascade import BloomCascade
+from shelfrank.llm.bloom_cascade import BloomCascade, CascadeTooLarge
 from shelfrank.plans.shaping import evaluate_once
+from shelfrank.plans.skew import Skew
 from shelfrank.plans.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -63,10 +65,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocklist: DataFrame) -> Data
 
     places = pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"))
     places = evaluate_once(places, _possible_keys(entries).alias("keys"))
-    listed = entries.select(F.concat("kind", "host", "path").alias("key"))
-    cascade = BloomCascade.build(listed, places.select(F.explode("keys").alias("key")))
+    hits = _with_hits(places, entries.select(F.concat("kind", "host", "path").alias("key")))
 
-    hits = places.withColumn("hits", cascade.members(pages.sparkSession, F.col("keys")))
     rule = _longest(F.filter("hits", lambda key: ~key.startswith(_LISTED_HOST)))
     host = _longest(F.filter("hits", lambda key: key.startswith(_LISTED_HOST)))
     verdict = F.when(~F.coalesce(rule, host).startswith(_ALLOW_RULE), BLOCK).otherwise(ALLOW)
@@ -74,6 +74,23 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocklist: DataFrame) -> Data
     return hits.withColumns(named).drop("keys", "hits")
 
 
+def _with_hits(places: DataFrame, listed: DataFrame) -> DataFrame:
+    """Add ``hits``, those of each row's ``keys`` that are listed. No hits may also be null."""
+    try:
+        cascade = BloomCascade.build(listed, places.select(F.explode("keys").alias("key")))
+    except CascadeTooLarge:
+        return _with_joined_hits(places, listed)
+    return places.withColumn("hits", cascade.members(places.sparkSession, F.col("keys")))
+
+
+def _with_joined_hits(places: DataFrame, listed: DataFrame) -> DataFrame:
+    """Pages with equal keys are looked up once. Both joins are salted, for a common suffix and for a large site."""
+    asked = materialize(places.select("keys").distinct().select("keys", F.explode("keys").alias("key")))
+    found = Skew.of(asked, "key").lookup(asked, listed.distinct(), "key", "left_semi")
+    hits = found.groupBy("keys").agg(F.collect_list("key").alias("hits"))
+    return Skew.of(places, "keys").lookup(places, hits, "keys", "left")
+
+
 def _lower(text: Column | str) -> Column:
     return F.translate(text, _UPPER, _UPPER.lower())
 

@@ -5,11 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from shelfrank.llm import bloom_cascade, queries
-from shelfrank.llm.bloom_cascade import BloomCascade
+from shelfrank.llm import queries
+from shelfrank.llm.bloom_cascade import CASCADE_BYTES, BloomCascade, CascadeTooLarge
 from shelfrank.llm.url_filter import RULE_COLUMNS, SUSPECT_WORDS, judge_urls, suspect_hosts
 from tests.llm.corpus import with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import AS_IF_HUGE, assert_same_rows, settings
 
 PAGES = "page_id bigint, url string"
 
@@ -31,7 +31,8 @@ def test_the_sample_is_judged_by_rule_and_else_by_host_name(spark, sample_dir):
     assert_same_rows(queries.url_verdicts(spark, sample_dir).drop("listed_host"), expected)
 
 
-def test_odd_urls_and_rules_without_a_join(spark, capsys):
+@pytest.mark.parametrize("plans", [{}, {**AS_IF_HUGE, CASCADE_BYTES.setting: 0}], ids=["cascade", "too large"])
+def test_odd_urls_and_rules_are_joined_only_if_the_cascade_is_too_large(spark, capsys, plans):
     cases = {
         None: ("", "", None, "allow", None),
         "example.net/en/": ("", "", None, "allow", None),
@@ -54,11 +55,13 @@ def test_odd_urls_and_rules_without_a_join(spark, capsys):
     rules = spark.createDataFrame([*queries.URL_RULES, *queries.URL_RULES, *odd_rules], RULE_COLUMNS)
     blocklist = spark.createDataFrame([("bad.org",), ("",), (None,)], "host string")
     rows = [*enumerate(cases), (None, "http://net/"), (None, "http://net/")]
+    rows += [(page_id, "a://www.bad.org/de/") for page_id in range(100, 150)]
 
-    verdicts = judge_urls(with_clashing_columns(spark.createDataFrame(rows, PAGES)), rules, blocklist)
-    assert_same_rows(verdicts, [(page_id, *cases[url]) for page_id, url in rows])
+    with settings(spark, plans):
+        verdicts = judge_urls(with_clashing_columns(spark.createDataFrame(rows, PAGES)), rules, blocklist)
+        assert_same_rows(verdicts, [(page_id, *cases[url]) for page_id, url in rows])
     verdicts.explain()
-    assert not re.search("Join|Exchange", capsys.readouterr().out)
+    assert bool(re.search("Join|Exchange", capsys.readouterr().out)) == bool(plans)
 
 
 def test_empty_tables(spark):
@@ -83,8 +86,7 @@ def test_the_cascade_is_exact_on_its_universe_and_small(spark):
     assert sum(words.nbytes for words, _ in cascade.levels) < 2 * 6000
 
 
-def test_a_cascade_that_is_too_large_to_broadcast_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(bloom_cascade, "_MAX_BYTES", 64)
+def test_a_cascade_that_is_too_large_to_broadcast_is_refused(spark):
     keys = spark.range(1000).selectExpr("string(id) AS key")
-    with pytest.raises(ValueError, match="split the list"):
+    with settings(spark, {CASCADE_BYTES.setting: 64}), pytest.raises(CascadeTooLarge, match="leaves 64"):
         BloomCascade.build(keys, keys)
