@@ -3,6 +3,9 @@
 Every document has a fixed pseudo-random position. A source's target is met by whole passes over the source plus the
 documents below a threshold position, which histograms of words per hash bucket find. No document is sorted, and
 applying a plan is a filter on the scan.
+
+Documents are taken whole, so a long one at the threshold can make a source miss its target. Its positions are then
+hashed again, which gives another *order* with other documents at the thresholds.
 """
 
 from collections.abc import Mapping, Sequence
@@ -26,13 +29,16 @@ class Recipe:
     ``weights`` maps sources to weights, a missing source weighing nothing. A sequence is instead dealt out again and
     again over the sources in code point order, null last. Each of ``budgets`` is the size of one mix as a multiple
     of the corpus; a smaller mix is contained in every larger one. No source gives more than ``max_passes`` times its
-    size, and what it cannot give is shared among the others by weight.
+    size, and what it cannot give is shared among the others by weight. A source uses the first of ``max_orders``
+    orders that misses none of its targets by more than the share ``tolerance``, or else the one that comes closest.
     """
 
     weights: Mapping[str | None, float] | Sequence[float] = (1.0,)
     budgets: Sequence[float] = (1.0,)
     max_passes: int = 2
     seed: int = 0
+    tolerance: float = 0.01
+    max_orders: int = 16
 
 
 @dataclass(frozen=True)
@@ -62,11 +68,8 @@ class MixPlan:
         return rows.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
 
     def _with_copies(self, rows: DataFrame, quotas: DataFrame) -> DataFrame:
-        if fits_broadcast(rows.sparkSession, self.quota_count):
-            joined = rows.join(F.broadcast(quotas), "group")
-        else:
-            joined = Skew.of(self.sizes, "group").lookup(rows, quotas, "group", salt_by=["position"])
-        return joined.withColumn("copies", F.col("passes") + (F.col("position") < F.col("threshold")).cast("int"))
+        joined = _join_sources(rows, quotas, self.quota_count, self.sizes)
+        return joined.withColumn("copies", F.col("passes") + (_position_in_order() < F.col("threshold")).cast("int"))
 
 
 def plan_mix(docs: DataFrame, recipe: Recipe) -> MixPlan:
@@ -89,12 +92,41 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> MixPlan:
         .withColumn("passes", F.coalesce(F.try_divide("target", "source_size").cast("int"), F.lit(0)))
         .withColumn("budget", F.greatest(F.col("target") - F.col("passes") * F.col("source_size"), F.lit(0.0)))
     )
-    words = sizes.select("group", "position", F.col("size").alias("weight"))
-    threshold = F.when(F.col("budget") > 0, F.col("threshold")).otherwise(0)
-    quotas, seen = materialize_measured(find_thresholds(words, budgets).withColumn("threshold", threshold))
+    is_off = F.col("miss") > recipe.tolerance
+    quotas, seen = materialize_measured(_quotas(sizes, budgets, 1, recipe.tolerance), off=F.count_if(is_off))
+    if seen["off"] and recipe.max_orders > 1:
+        off = quotas.where(is_off).select(*budgets.columns)
+        their_sizes = _join_sources(sizes, off.select("group").distinct(), seen["off"], sizes)
+        retried = _quotas(their_sizes, off, recipe.max_orders, recipe.tolerance)
+        quotas = materialize(quotas.where(~is_off).unionByName(retried))
     return MixPlan(recipe, sizes, quotas.drop("budget"), seen["rows"])
 
 
+def _quotas(sizes: DataFrame, budgets: DataFrame, orders: int, tolerance: float) -> DataFrame:
+    """The budgets with their source's ``order``, their ``threshold`` in it, and its greatest relative ``miss``."""
+    each_order, trial = F.explode(F.lit(list(range(orders)))), F.struct("group", "order")
+    words = sizes.withColumn("order", each_order).select(trial, _position_in_order(), "size")
+    trials = budgets.withColumn("order", each_order).withColumn("group", trial)
+    found = find_thresholds(words.toDF("group", "position", "weight"), trials).withColumn("group", F.col("group.group"))
+
+    miss = F.max(F.coalesce(F.try_divide("miss", "target"), F.lit(0.0))).over(Window.partitionBy("group", "order"))
+    rank = F.rank().over(Window.partitionBy("group").orderBy(F.greatest("miss", F.lit(tolerance)), "order"))
+    ranked = found.repartition("group").withColumn("miss", miss).withColumn("rank", rank)
+    threshold = F.when(F.col("budget") > 0, F.col("threshold")).otherwise(0)
+    return ranked.where(F.col("rank") == 1).drop("rank").withColumn("threshold", threshold)
+
+
+def _position_in_order() -> Column:
+    return F.when(F.col("order") == 0, F.col("position")).otherwise(random_position(0, "order", "position"))
+
+
+def _join_sources(rows: DataFrame, table: DataFrame, row_count: int, sizes: DataFrame) -> DataFrame:
+    """Join documents to a table of ``row_count`` rows by source. The narrow ``sizes`` tell which sources are hot."""
+    if fits_broadcast(rows.sparkSession, row_count):
+        return rows.join(F.broadcast(table), "group")
+    return Skew.of(sizes, "group").lookup(rows, table, "group", salt_by=["position"])
+
+
 def _placement(seed: int) -> list[Column]:
     # The prefix gives the null source a key that joins like any other and sorts last.
     group = F.coalesce(F.concat(F.lit("0"), F.col("source")), F.lit("1"))

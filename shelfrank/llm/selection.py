@@ -24,7 +24,8 @@ def find_thresholds(rows: DataFrame, budgets: DataFrame) -> DataFrame:
     ``rows`` has ``group``, ``position`` and ``weight``, and should be a stored table, as it is read twice.
     ``budgets`` has ``group``, ``tier`` and ``budget``. None of them is null. The result is ``budgets`` with the
     column ``threshold``. A larger budget of a group never gets a lower threshold, so the selections are nested.
-    Rows at one position are taken or left together.
+    Rows at one position are taken or left together, and the column ``miss`` tells how far off the budget that leaves
+    the selection. It is null if the budget covers the whole group.
     """
     inside = rows.where(F.col("weight") > 0)
     searches = budgets.select("group", "tier", F.lit(0).cast("long").alias("prefix"), F.col("budget").alias("left"))
@@ -34,7 +35,8 @@ def find_thresholds(rows: DataFrame, budgets: DataFrame) -> DataFrame:
         boundaries, seen = materialize_measured(_boundary_buckets(inside, searches), open=F.count_if("divisible"))
         is_nearer_with = (2 * F.col("left") >= F.col("weight")).cast("long")
         threshold = (F.col("first") + is_nearer_with).alias("threshold")
-        settled.append(boundaries.where(~F.col("divisible")).select("group", "tier", threshold))
+        miss = F.least("left", F.col("weight") - F.col("left")).alias("miss")
+        settled.append(boundaries.where(~F.col("divisible")).select("group", "tier", threshold, miss))
         if not seen["open"]:
             break
         still_open = boundaries.where("divisible")

@@ -41,7 +41,10 @@ def assert_mixed_by_the_recipe(report, docs):
 
 def test_the_sample_meets_its_targets(spark, sample_dir, sample_docs):
     docs = [(doc["doc_id"], doc["text"], doc["source"]) for doc in sample_docs]
-    assert_mixed_by_the_recipe(queries.source_mix(spark, sample_dir).collect(), docs)
+    report = queries.source_mix(spark, sample_dir)
+    assert_mixed_by_the_recipe(report.collect(), docs)
+    for _, target, taken in report.groupBy("source", "target").sum("taken").collect():
+        assert taken == pytest.approx(target, rel=queries.MIX.tolerance)
 
 
 @pytest.mark.parametrize("plans", [{}, AS_IF_HUGE], ids=["small", "huge"])
@@ -63,6 +66,19 @@ def test_smaller_mixes_lie_within_larger_ones_and_unnamed_sources_give_nothing(s
     assert taken.to_numpy().tolist() == [[4500, 18_000, 40_000], [1500, 6000, 32_000], [0, 0, 0]]
 
 
+def test_a_source_of_long_documents_finds_one_order_that_suits_all_its_nested_targets(spark):
+    text = "repeat('a ', if(id % 20 = 0, 400, 20)) AS text"
+    docs = spark.range(1800).selectExpr("id AS doc_id", text, "string(id DIV 200) AS source")
+
+    def greatest_miss(max_orders):
+        report = plan_mix(docs, Recipe(budgets=(0.5, 0.8), max_orders=max_orders)).report().toPandas()
+        assert (np.diff(report.pivot(index="doc_id", columns="budget", values="copies"), axis=1) >= 0).all()
+        mixes = report.groupby(["source", "budget"])
+        return (mixes["taken"].sum() / mixes["target"].max() - 1).abs().max()
+
+    assert greatest_miss(16) <= Recipe.tolerance < greatest_miss(1)
+
+
 def test_thresholds_take_what_sorting_would_even_if_positions_are_close(spark):
     draws, budgets = random.Random(0), [0.0, 0.2, 100.2, 777.2, 1e9]
     rows = [(group, draws.randrange(2**bits), draws.randrange(9)) for group, bits in [(0, 60), (1, 7)] * 300]
@@ -76,9 +92,10 @@ def test_thresholds_take_what_sorting_would_even_if_positions_are_close(spark):
         return sum(weight for owner, position, weight in rows if owner == group and position < threshold)
 
     assert len(found) == len(wanted)
-    for group, _, budget, threshold in found:
+    for group, _, budget, threshold, miss in found:
         possible = [below(group, cut) for cut in (2**60, *(position for _, position, _ in rows))]
         assert below(group, threshold) == min(possible, key=lambda total: abs(total - budget))
+        assert miss == (pytest.approx(abs(below(group, threshold) - budget)) if budget < max(possible) else None)
 
 
 def test_no_documents_and_no_words_give_an_empty_mix(odd_docs, no_docs):
