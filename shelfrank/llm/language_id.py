@@ -18,8 +18,8 @@ from shelfrank.llm.tasks import accumulate, in_large_tasks, per_text
 
 UNDETERMINED = "und"
 
-# The model is sent to every executor. At the default size, so many languages take 64 MB.
-_MAX_LANGUAGES = 256
+# The model is sent to every executor, and so many probabilities take 64 MB.
+_MAX_PROBABILITIES = 1 << 24
 # The share of each language's probability that is spread over all buckets, for n-grams that it has not seen.
 _SMOOTHING = 0.01
 _MAX_STEPS = 100
@@ -63,11 +63,15 @@ class LanguageModel:
 
     @classmethod
     def fit(cls, examples: DataFrame, orders: Sequence[int] = (2, 3, 4), bits: int = 16) -> "LanguageModel":
-        """Count the n-grams of all ``examples`` (``text``, ``lang``). Rows without a language or letters add none."""
+        """Count the n-grams of all ``examples`` (``text``, ``lang``). Rows without a language or letters add none.
+
+        The model's size is bounded: 256 languages fit at the default ``bits``, and twice as many with each bit less.
+        """
         examples = in_large_tasks(examples).where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-        names = sorted(row["lang"] for row in examples.select("lang").distinct().take(_MAX_LANGUAGES + 1))
-        if len(names) > _MAX_LANGUAGES:
-            raise ValueError(f"the examples name more than {_MAX_LANGUAGES} languages")
+        most = _MAX_PROBABILITIES >> bits
+        names = sorted(row["lang"] for row in examples.select("lang").distinct().take(most + 1))
+        if len(names) > most:
+            raise ValueError(f"the examples name more than {most} languages, which takes fewer than {bits} bits")
         index, grams = {name: i for i, name in enumerate(names)}, LetterGrams(orders, bits)
 
         def add(counts: np.ndarray, batch: pa.RecordBatch) -> None:

@@ -52,6 +52,15 @@ def test_only_texts_without_a_letter_are_undetermined(spark, odd_docs, model):
     assert identify_languages(documents(spark, ["12 ½ _ 😀 \u0301"]), model).collect() == [(0, "und", 0.0, [])]
 
 
+def test_fewer_bits_make_room_for_more_languages(spark):
+    rows = [(seed, prose(seed, 200), f"l{seed}") for seed in range(300)]
+    examples = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    with pytest.raises(ValueError, match="more than 256 languages"):
+        LanguageModel.fit(examples)
+    found = identify_languages(examples.where("doc_id IN (0, 299)"), LanguageModel.fit(examples, bits=12))
+    assert_same_rows(found.select("doc_id", "lang_pred"), [(0, "l0"), (299, "l299")])
+
+
 def test_empty_tables(odd_docs, no_docs, model):
     assert identify_languages(no_docs, model).collect() == []
     assert {row["lang_pred"] for row in identify_languages(odd_docs, LanguageModel.fit(no_docs)).collect()} == {"und"}
