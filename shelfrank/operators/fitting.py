@@ -22,6 +22,9 @@ from shelfrank.tables import PAIR
 
 KINDS = ("user", "product")
 
+# Iterations in one plan share one shuffle of the ratings. A lost executor costs no more than these.
+_ITERATIONS_PER_PLAN = 5
+
 
 class TrainingSet:
     """The usable rows of a rating table, with their number and their hot owners."""
@@ -68,17 +71,19 @@ class Alternation:
         return self.by_product.fit(users, self.params)
 
     def from_seed(self) -> FactorModel:
-        """Run all iterations from pseudo-random user vectors. Only the last one's scratch tables remain.
+        """Run all iterations from pseudo-random user vectors. Only the last plan's scratch tables remain.
 
         The users are fitted last, so their vectors follow from the products' just as those folded in later do.
         """
         draws = [F.xxhash64("user_id", F.lit(self.params.seed), F.lit(i)) / 2.0**64 for i in range(self.params.rank)]
-        users, iterations = self.by_product.routes.select("user_id", F.array(*draws).alias("features")), Succession()
-        for _ in range(self.params.iterations):
-            with iterations.next_step():
-                products = materialize(self.fit_products(users))
-            users = self.fit_users(products)
-        return FactorModel(materialize(users), products, self.params.rank)
+        users, plans = self.by_product.routes.withColumn("features", F.array(*draws)), Succession()
+        for remaining in reversed(range(self.params.iterations)):
+            products = self.by_product.relay(users, self.params)
+            if remaining % _ITERATIONS_PER_PLAN == 0:
+                with plans.next_step():
+                    products = materialize(products)
+            users = self.by_user.relay(products, self.params)
+        return FactorModel(materialize(users.drop("blocks")), products.drop("blocks"), self.params.rank)
 
 
 def fold_in(ratings: DataFrame, model: FactorModel, regularization: float = ModelParams.regularization) -> DataFrame:

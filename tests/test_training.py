@@ -8,7 +8,7 @@ from shelfrank.config import ModelParams
 from shelfrank.jobs import training
 from shelfrank.jobs.model_store import stored_model, stored_params
 from shelfrank.operators.evaluation import against_hot_list, split_by_time
-from shelfrank.operators.fitting import Alternation
+from shelfrank.operators.fitting import Alternation, TrainingSet
 from shelfrank.plans.limits import RATING_BLOCK_ROWS
 from shelfrank.queries import live
 from shelfrank.queries import training as queries
@@ -65,6 +65,23 @@ def test_a_seed_fixes_the_model_under_any_limits_and_partitioning(spark, store):
     assert not np.allclose(fitted({}, ratings, seed=1)[0][7], usual[0][7])
 
 
+def test_relayed_vectors_reach_all_their_blocks_without_a_join_or_a_second_shuffle_of_the_ratings(
+    store, odd_dir, as_if_huge, capsys
+):
+    data, params, ratings = TrainingSet(store.read(tables.RATINGS)), ModelParams(rank=2), ratings_of(odd_dir)
+    steps = Alternation.of(data.ratings, data.row_count, data.skew, params)
+    found = steps.by_product.routes.selectExpr("*", "array(1D, pmod(user_id, 3)) AS features")
+    expected = {user: np.array([1.0, user % 3]) for user in ratings["user_id"]}
+    for side in (steps.by_product, steps.by_user, steps.by_product):
+        assert side.count > 1 and side.has_split_owners
+        found, expected = side.relay(found, params), best_vectors(ratings, side.owner, expected)
+
+    assert_same_vectors({row["product_id"]: np.array(row["features"]) for row in found.collect()}, expected)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "ReusedExchange" in plan and "Join" not in plan
+
+
 def test_offline_lists_follow_from_the_returned_vectors(spark, odd_dir):
     rows = queries.offline_recommendations(spark, odd_dir).collect()
     users, products = vectors_of(rows)
