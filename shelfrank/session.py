@@ -4,11 +4,23 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# These can only be set before the session starts.
+_START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A live batch generates more classes than the default cache holds, and would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every stream runs in a session of its own. Without isolation they share compiled code and Python workers.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording where each column expression was written takes several calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Adaptive execution describes the whole plan anew after every stage, which adds up in a deep one.
+    "spark.sql.ui.explainMode": "simple",
     # Stream state grows with the users and products seen, so it belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -21,7 +33,7 @@ def build_session(
     name: str = "shelfrank", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or fetch a session. ``settings`` and whatever ``spark-submit`` sets win over the SQL defaults."""
-    builder = SparkSession.builder.appName(name).config(map={"spark.ui.enabled": "false", **(settings or {})})
+    builder = SparkSession.builder.appName(name).config(map={**_START_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     given = spark.sparkContext.getConf()
     defaults = dict(_SQL_DEFAULTS)

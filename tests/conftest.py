@@ -20,7 +20,6 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "2",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "FATAL",
         # No result may depend on the session's zone.
