@@ -25,7 +25,7 @@ PIECES = [
 
 def plain_spans(text):
     found = [
-        (match.start(rule.group), rank, match.end(), rule.kind)
+        (match.start(0 if rule.kind == "assign" else rule.group), rank, match.end(), rule.kind)
         for rank, rule in enumerate(RULES)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -95,5 +95,10 @@ def test_a_stored_index_serves_new_rules_and_only_its_candidates_are_matched(spa
     support.assert_same_rows(found, [(0, [("pin", 4, 8)]), (1, []), (2, []), (3, [])])
 
 
+def test_an_assignment_spans_its_name_and_value_but_only_the_value_must_be_long(spark):
+    docs = documents(spark, ["😀 Token = 'abcdef' password=abcde"])
+    support.assert_same_rows(scan_secrets(docs, RULES[:1]), [(0, [("assign", 2, 17)])])
+
+
 def test_no_documents_have_no_secrets(no_docs):
     assert scan_secrets(no_docs).count() == 0
