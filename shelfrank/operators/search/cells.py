@@ -80,6 +80,21 @@ class CellIndex:
         return cls(members.select("cell", "id", "features"), bands, frame, sample)
 
 
+def split_by_reach(targets: DataFrame, count: int, at_most: int) -> tuple[DataFrame, DataFrame, Frame, float]:
+    """Up to ``at_most`` outermost of ``count`` targets, the others, and a frame and a length that these stay within."""
+    frame = Frame.of(to_matrix(targets.orderBy(F.xxhash64("id"), "id").limit(_MIN_SAMPLE).toArrow()["features"]))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield batch.append_column("length", pa.array(lengths_of(frame.targets(to_matrix(batch["features"])))))
+
+    schema = "id bigint, features array<double>, length double"
+    measured, share = materialize(targets.select("id", "features").mapInArrow(measure, schema)), at_most / count
+    (edge,) = measured.approxQuantile("length", [1 - 0.9 * share], 0.05 * share)
+    is_outer = F.col("length") > edge
+    return measured.where(is_outer).drop("length"), measured.where(~is_outer).drop("length"), frame, edge
+
+
 def is_drawn(share: float) -> Column:
     """True for a pseudo-random ``share`` of the ids, the same on every run."""
     return F.pmod(F.xxhash64("id", F.lit("draw")), 1 << 40) < share * (1 << 40)

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from shelfrank.functions.numbers import at_nine_decimals
 from shelfrank.operators.arrays import directions_of, to_matrix
 from shelfrank.operators.search.block import MATCHES, Block, Rule
-from shelfrank.operators.search.cells import CellIndex
+from shelfrank.operators.search.cells import CellIndex, split_by_reach
 from shelfrank.operators.search.tiles import match_in_tiles, route, tile_rows
+from shelfrank.plans.joins import broadcast_if_small
 from shelfrank.plans.limits import VECTOR_BLOCK_ROWS
 from shelfrank.plans.parallel import side_by_side
 from shelfrank.plans.ranking import sorted_list, top_rows
 from shelfrank.plans.shaping import spread
-from shelfrank.plans.workspace import materialize_measured
+from shelfrank.plans.workspace import materialize, materialize_measured
 
 
 def find_matches(queries: DataFrame, targets: DataFrame, rule: Rule, excluded: DataFrame | None = None) -> DataFrame:
@@ -30,6 +31,39 @@ def find_matches(queries: DataFrame, targets: DataFrame, rule: Rule, excluded: D
     queries = spread(queries, "id", row_count=query_count).withColumn("bar", F.lit(float(rule.floor)))
     if count <= VECTOR_BLOCK_ROWS.of(targets.sparkSession):
         return _against_one_block(queries, targets, rule, excluded)
+    search = _against_cells if rule.cosine else _outermost_first
+    return search(queries, targets, count, rule, excluded)
+
+
+def _outermost_first(
+    queries: DataFrame, targets: DataFrame, count: int, rule: Rule, excluded: DataFrame | None
+) -> DataFrame:
+    """The highest dot products go to the outermost targets, so one block of them settles most queries.
+
+    Only a query whose list one of the other targets could still enter is sent to their cells.
+    """
+    outer, inner, frame, edge = split_by_reach(targets, count, VECTOR_BLOCK_ROWS.of(targets.sparkSession))
+    if outer.isEmpty():
+        return _against_cells(queries, targets, count, rule, excluded)
+
+    def within_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield batch.filter(frame.needed_reach(to_matrix(batch["features"]), batch["bar"].to_numpy()) <= edge)
+
+    first = materialize(_against_one_block(queries, outer, rule, excluded))
+    raised = _with_bars_of(first, queries, rule)
+    unsettled, seen = materialize_measured(raised.mapInArrow(within_reach, raised.schema))
+    if not seen["rows"]:
+        return first
+    ids = broadcast_if_small(unsettled.select("id"), seen["rows"])
+    excluded = None if excluded is None else excluded.join(ids, "id", "left_semi")
+    further = _against_cells(spread(unsettled, "id", row_count=seen["rows"]), inner, inner.count(), rule, excluded)
+    return first.join(ids, "id", "left_anti").union(_best_of(first.join(ids, "id", "left_semi").union(further), rule))
+
+
+def _against_cells(
+    queries: DataFrame, targets: DataFrame, count: int, rule: Rule, excluded: DataFrame | None
+) -> DataFrame:
     if rule.limit and excluded is None:
         # Of many targets with one vector only the lowest ids can make a list; one more stands in for the query.
         needed = top_rows(targets, ["features"], ["id"], rule.limit + 1).select("id", "features")
@@ -83,9 +117,17 @@ def _through_cells(queries: DataFrame, index: CellIndex, rule: Rule, excluded: D
         return partial.groupBy("id").agg(F.sort_array(F.flatten(F.collect_list("matches"))).alias("matches"))
 
     first = match_in_tiles(route(queries, bands[0].numbers, is_most_promising), index, rule, excluded, one_shard=True)
-    bars = first.select("id", F.get("matches", rule.limit - 1)["score"].alias("to_beat"))
-    raised = queries.join(bars, "id", "left").withColumn("bar", F.coalesce("to_beat", "bar"))
-    partial = match_in_tiles(route(raised, all_cells, can_reach_bar), index, rule, excluded)
+    visits = route(_with_bars_of(first, queries, rule), all_cells, can_reach_bar)
+    return _best_of(match_in_tiles(visits, index, rule, excluded), rule)
+
+
+def _with_bars_of(lists: DataFrame, queries: DataFrame, rule: Rule) -> DataFrame:
+    """The queries with their ``bar`` raised to the last score of a full list."""
+    bars = lists.select("id", F.get("matches", rule.limit - 1)["score"].alias("to_beat"))
+    return queries.join(bars, "id", "left").select("id", "features", F.greatest("to_beat", "bar").alias("bar"))
+
+
+def _best_of(partial: DataFrame, rule: Rule) -> DataFrame:
     order = [-(at_nine_decimals("match.score") if rule.cosine else F.col("match.score")), F.col("match.id")]
     best = top_rows(partial.select("id", F.explode("matches").alias("match")), ["id"], order, rule.limit)
     return best.groupBy("id").agg(sorted_list("match", order).alias("matches"))
