@@ -1,40 +1,97 @@
 """Why a product is recommended, in the terms that a shop front shows: "because you liked ..."."""
 
+import math
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.config import SIMILARITY_FLOOR
-from shelfrank.functions.numbers import at_nine_decimals
-from shelfrank.functions.vectors import cosine
+from shelfrank.functions.numbers import RANKING_SCALE, at_nine_decimals
+from shelfrank.operators.arrays import columns_of, lengths_of, places_in
 from shelfrank.operators.history import liked_pairs
 from shelfrank.operators.model import FactorModel
-from shelfrank.plans.parallel import side_by_side
-from shelfrank.plans.ranking import unnest
+from shelfrank.plans.limits import RATING_BLOCK_ROWS
+from shelfrank.plans.parcels import block_of, meet_in_blocks, routes_of
 from shelfrank.plans.skew import Skew
+from shelfrank.plans.workspace import materialize_measured
 from shelfrank.tables import PAIR
 
+_REASONS = "user_id bigint, product_id bigint, list_rank int, n_supporting bigint, because_id bigint, similarity double"
+_COSINES_AT_ONCE = 1 << 16
+
 
 def with_reasons(
     lists: DataFrame, model: FactorModel, ratings: DataFrame, floor: float = SIMILARITY_FLOOR
 ) -> DataFrame:
     """One row per entry of the stored ``lists``, with the user's likes whose cosine with it is above ``floor``.
 
-    ``n_supporting`` counts them, and ``because_id`` is the most similar, ties to the lower id. A user's list is short
-    and travels to the likes as one row, so the likes of even the busiest account never have to meet.
+    ``n_supporting`` counts them, and ``because_id`` is the most similar, ties to the lower id. Lists and likes travel
+    as ids, and a vector goes once to each block of users that needs it. The likes of a busy account are split.
     """
-    entries, vectors = unnest(lists, "recs").select(*PAIR, "list_rank"), model.products.select("product_id", "features")
-    listed_skew, rated_skew = side_by_side(
-        lists.sparkSession, lambda: Skew.of(entries, "product_id"), lambda: Skew.of(ratings, *PAIR)
+    skew, vectors = Skew.of(ratings, "user_id"), model.products.select("product_id", "features")
+    is_split = skew.is_hot("user_id")
+    share = F.when(is_split, F.pmod(F.xxhash64("product_id"), skew.shares)).alias("share")
+    likes = liked_pairs(ratings).select("*", share).repartition("user_id", "share").groupBy("user_id", "share")
+    listed = lists.select("user_id", F.col("recs.product_id").alias("listed")).where(F.size("listed") > 0)
+    both = listed.join(likes.agg(F.collect_list("product_id").alias("liked")), "user_id", "left")
+    both, needed = both.withColumn("liked", F.coalesce("liked", F.array())), F.concat("listed", "liked")
+    both, seen = materialize_measured(both, ids=F.sum(F.size(needed)), split=F.sum(F.when(is_split, F.size(needed))))
+
+    def explained(users: DataFrame, id_count: int) -> DataFrame:
+        count = max(1, math.ceil(id_count / RATING_BLOCK_ROWS.of(users.sparkSession)))
+        users = users.select("*", block_of(F.xxhash64("user_id", "share"), count))
+        routes = routes_of(users.select("block", F.explode(needed).alias("product_id")), "product_id")
+        dealt, routed = users.repartitionById(count, "block"), routes.join(vectors, "product_id")
+        return meet_in_blocks(dealt, routed, count, partial(_explain_block, floor=floor), _REASONS)
+
+    whole = explained(both.where(~is_split), seen["ids"] or 0)
+    if not seen["split"]:
+        return whole
+    reason = F.struct(-at_nine_decimals("similarity"), "because_id", "similarity")
+    closest = F.min(F.when(F.col("n_supporting") > 0, reason)).alias("closest")
+    shares = explained(both.where(is_split), seen["split"]).groupBy(*PAIR, "list_rank")
+    added_up = shares.agg(F.sum("n_supporting").alias("n_supporting"), closest)
+    return whole.union(added_up.select(*PAIR, "list_rank", "n_supporting", "closest.because_id", "closest.similarity"))
+
+
+def _explain_block(users: pa.Table, vectors: pa.Table, floor: float) -> pa.Table:
+    listed, liked = (pc.list_flatten(users[name]) for name in ("listed", "liked"))
+    list_sizes, like_counts = (pc.list_value_length(users[name]).to_numpy() for name in ("listed", "liked"))
+    listed_places, liked_places = (places_in(vectors["product_id"], ids) for ids in (listed, liked))
+    numbers, liked = columns_of(vectors["features"]), liked.to_numpy()
+    lengths, owners = lengths_of(numbers.T), np.repeat(np.arange(len(users)), list_sizes)
+    first_likes, widths = (np.cumsum(like_counts) - like_counts)[owners], like_counts[owners]
+
+    counts, because, similarity = (np.zeros(len(listed), kind) for kind in (np.int64, np.int64, np.float64))
+    cuts = np.flatnonzero(np.diff(np.cumsum(widths) // _COSINES_AT_ONCE)) + 1
+    for some in np.split(np.arange(len(listed)), cuts):
+        entries = np.repeat(some, widths[some])
+        likes = first_likes[entries] + _positions(widths[some])
+        mine, theirs = listed_places[entries], liked_places[likes]
+        scale = lengths[mine] * lengths[theirs]
+        dots = sum(column.take(mine) * column.take(theirs) for column in numbers)
+        cosines = np.divide(dots, scale, out=np.full(len(scale), -np.inf), where=scale > 0)
+        supports = (cosines > floor) & (mine != theirs)
+        entries, ids, cosines = entries[supports], liked[likes[supports]], cosines[supports]
+        supported, firsts, sizes = np.unique(entries, return_index=True, return_counts=True)
+        best = np.lexsort((ids, -np.rint(cosines * RANKING_SCALE), entries))[firsts]
+        counts[supported], because[supported], similarity[supported] = sizes, ids[best], cosines[best]
+    return pa.table(
+        {
+            "user_id": users["user_id"].take(owners),
+            "product_id": listed,
+            "list_rank": (_positions(list_sizes) + 1).astype(np.int32),
+            "n_supporting": counts,
+            "because_id": pa.array(because, mask=counts == 0),
+            "similarity": pa.array(similarity, mask=counts == 0),
+        }
     )
-    listed = listed_skew.lookup(entries, vectors, "product_id").groupBy("user_id")
-    listed = listed.agg(F.collect_list(F.struct("product_id", "features")).alias("listed"))
-    likes = rated_skew.lookup(liked_pairs(ratings), vectors, "product_id")
-    likes = likes.withColumnsRenamed({"product_id": "because_id", "features": "liked_features"})
-
-    similarity = cosine("features", "liked_features", model.rank).alias("similarity")
-    pairs = rated_skew.lookup(likes, listed, "user_id").select("*", F.inline("listed"))
-    pairs = pairs.where(F.col("because_id") != F.col("product_id")).select(*PAIR, "because_id", similarity)
-    closest = F.min(F.struct(-at_nine_decimals("similarity"), "because_id", "similarity")).alias("closest")
-    support = pairs.where(F.col("similarity") > floor).groupBy(*PAIR).agg(F.count("*").alias("n_supporting"), closest)
-    explained = entries.join(support, list(PAIR), "left").fillna({"n_supporting": 0})
-    return explained.select(*PAIR, "list_rank", "n_supporting", "closest.because_id", "closest.similarity")
+
+
+def _positions(sizes: np.ndarray) -> np.ndarray:
+    """The position of each value in its list, for consecutive lists of these sizes."""
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
