@@ -7,7 +7,7 @@ from shelfrank.operators.history import last_ratings, rated_pairs, usable
 from shelfrank.operators.matrix import similarity_to
 from shelfrank.operators.recents import as_recents, cached_recents, recents_in_order
 from shelfrank.operators.requests import Requests
-from shelfrank.operators.scoring import LiveScorer, best_first
+from shelfrank.operators.scoring import LiveScorer, best_first, per_request
 from shelfrank.plans.shaping import evaluate_once
 from shelfrank.plans.workspace import materialize
 from shelfrank.tables import PAIR
@@ -27,10 +27,11 @@ def candidates_of_messages(scorer: LiveScorer, messages: Requests, history: Data
 
 def scores_of_messages(scorer: LiveScorer, messages: Requests, history: DataFrame, cache: DataFrame) -> DataFrame:
     """One row per message and scored candidate, with the terms behind the score."""
-    chosen = scorer.candidates(messages, _rated_by(messages, history)).select("message_id", "user_id", "candidate_ids")
+    chosen = scorer.candidates(messages, _rated_by(messages, history)).select("message_id", *PAIR, "candidate_ids")
     chosen = messages.skew.lookup(chosen, _recents_of(scorer, messages, cache), "user_id")
-    rank = F.row_number().over(Window.partitionBy("message_id").orderBy(*best_first())).alias("list_rank")
     scored = scorer.scores(chosen, "message_id", messages.count)
+    its_list = Window.partitionBy(*per_request(scored, "message_id")).orderBy(*best_first())
+    rank = F.row_number().over(its_list).alias("list_rank")
     return scored.select("message_id", "candidate_id", rank, "n_liked", "n_disliked", "score")
 
 
@@ -39,7 +40,8 @@ def outcomes_of_messages(scorer: LiveScorer, messages: Requests, history: DataFr
     chosen = scorer.candidates(messages, _rated_by(messages, history)).select("message_id", "candidate_ids")
     rows = messages.rows.select("message_id", *PAIR).join(chosen, "message_id", "left")
     rows = materialize(messages.skew.lookup(rows, _recents_of(scorer, messages, cache), "user_id", "left"))
-    sizes = scorer.scores(rows, "message_id", messages.count).groupBy("message_id").count()
+    scored = scorer.scores(rows, "message_id", messages.count)
+    sizes = scored.groupBy(*per_request(scored, "message_id")).count().select("message_id", "count")
     outcome = (
         F.when(F.isnull("candidate_ids"), "no_similar_products")
         .when(F.size("candidate_ids") == 0, "all_rated")
