@@ -19,7 +19,8 @@ def predict_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted rating of every rated pair whose user and product both have a vector."""
     store = Store(spark, data_dir)
     pairs = rated_pairs(store.in_force(RATINGS))
-    return stored_model(store).predict(pairs.distinct(), Skew.of(pairs, *PAIR), keep_unknown=False)
+    skew = Skew.of(pairs, *PAIR)
+    return stored_model(store).predict(pairs.distinct(), skew, keep_unknown=False, row_count=pairs.count())
 
 
 def user_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
