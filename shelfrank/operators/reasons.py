@@ -14,7 +14,7 @@ from shelfrank.functions.numbers import RANKING_SCALE, at_nine_decimals
 from shelfrank.operators.arrays import columns_of, lengths_of, places_in
 from shelfrank.operators.history import liked_pairs
 from shelfrank.operators.model import FactorModel
-from shelfrank.plans.limits import RATING_BLOCK_ROWS
+from shelfrank.plans.limits import parcel_rows
 from shelfrank.plans.parcels import block_of, meet_in_blocks, routes_of
 from shelfrank.plans.skew import Skew
 from shelfrank.plans.workspace import materialize_measured
@@ -42,7 +42,7 @@ def with_reasons(
     both, seen = materialize_measured(both, ids=F.sum(F.size(needed)), split=F.sum(F.when(is_split, F.size(needed))))
 
     def explained(users: DataFrame, id_count: int) -> DataFrame:
-        count = max(1, math.ceil(id_count / RATING_BLOCK_ROWS.of(users.sparkSession)))
+        count = max(1, math.ceil(id_count / parcel_rows(users.sparkSession)))
         users = users.select("*", block_of(F.xxhash64("user_id", "share"), count))
         routes = routes_of(users.select("block", F.explode(needed).alias("product_id")), "product_id")
         dealt, routed = users.repartitionById(count, "block"), routes.join(vectors, "product_id")

@@ -2,7 +2,7 @@
 
 from shelfrank.config import ModelParams
 from shelfrank.operators.fitting import Alternation, TrainingSet
-from shelfrank.plans.limits import RATING_BLOCK_ROWS
+from shelfrank.plans.limits import PARCEL_ROWS, RATING_BLOCK_ROWS
 from tests.support import settings
 
 
@@ -11,7 +11,7 @@ def everyone_rates_everything(spark):
 
 
 def test_a_vector_travels_once_for_several_parcels_of_ratings(spark):
-    with settings(spark, {RATING_BLOCK_ROWS.setting: 100}):
+    with settings(spark, {RATING_BLOCK_ROWS.setting: 400, PARCEL_ROWS.setting: 100}):
         data = TrainingSet(everyone_rates_everything(spark))
         products = Alternation.of(data.ratings, data.row_count, data.skew, ModelParams()).by_product
     assert [sorted(row["blocks"]) for row in products.routes.collect()] == [[0, 1]] * 20
