@@ -1,15 +1,14 @@
 """The live scoring rule applied to logged messages and to the stored history, without a stream."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfrank.operators.history import last_ratings, rated_pairs, usable
 from shelfrank.operators.matrix import similarity_to
 from shelfrank.operators.recents import as_recents, cached_recents, recents_in_order
 from shelfrank.operators.requests import Requests
-from shelfrank.operators.scoring import LiveScorer, best_first, per_request
-from shelfrank.plans.shaping import evaluate_once
-from shelfrank.plans.workspace import materialize
+from shelfrank.operators.scoring import LiveScorer, best_first, per_request, recents_from
+from shelfrank.plans.ranking import unnest
 from shelfrank.tables import PAIR
 
 # Stands for the message id of a stored rating, which was known before any message.
@@ -37,23 +36,20 @@ def scores_of_messages(scorer: LiveScorer, messages: Requests, history: DataFram
 
 def outcomes_of_messages(scorer: LiveScorer, messages: Requests, history: DataFrame, cache: DataFrame) -> DataFrame:
     """One row per message with its ``n_candidates``, its ``list_size`` and the ``outcome`` that explains them."""
-    chosen = scorer.candidates(messages, _rated_by(messages, history)).select("message_id", "candidate_ids")
-    rows = messages.rows.select("message_id", *PAIR).join(chosen, "message_id", "left")
-    rows = materialize(messages.skew.lookup(rows, _recents_of(scorer, messages, cache), "user_id", "left"))
-    scored = scorer.scores(rows, "message_id", messages.count)
-    sizes = scored.groupBy(*per_request(scored, "message_id")).count().select("message_id", "count")
+    chosen = scorer.choose(messages, _rated_by(messages, history), recents_from(_recents_of(scorer, messages, cache)))
+    chosen = chosen.select("message_id", *PAIR, "recents", "candidate_ids", F.isnotnull("recents").alias("has_recents"))
     outcome = (
         F.when(F.isnull("candidate_ids"), "no_similar_products")
         .when(F.size("candidate_ids") == 0, "all_rated")
-        .when(F.isnull("recents"), "no_recent_ratings")
-        .when(F.isnull("count"), "no_evidence")
+        .when(~F.col("has_recents"), "no_recent_ratings")
+        .when(F.col("list_size") == 0, "no_evidence")
         .otherwise("served")
     )
-    return rows.join(sizes, "message_id", "left").select(
+    return scorer.with_list_sizes(chosen, "message_id", messages.count).select(
         "message_id",
         *PAIR,
         F.coalesce(F.array_size("candidate_ids"), F.lit(0)).alias("n_candidates"),
-        F.coalesce("count", F.lit(0)).cast("int").alias("list_size"),
+        "list_size",
         outcome.alias("outcome"),
     )
 
@@ -68,19 +64,23 @@ def scores_as_of_arrival(scorer: LiveScorer, messages: Requests, history: DataFr
 
     Those messages are the recent ratings, and their products count as rated.
     """
-    sent = messages.rows.select("message_id", *PAIR, "rating")
-    stored = _rated_by(messages, history).withColumn("message_id", F.lit(_FROM_THE_START))
-    known = stored.unionByName(sent.drop("rating")).groupBy(*PAIR).agg(F.min("message_id").alias("since"))
+    stored = _rated_by(messages, history).withColumn("since", F.lit(_FROM_THE_START))
+    known = stored.unionByName(messages.rows.select(*PAIR, F.col("message_id").alias("since")))
     so_far = F.filter("rated_product_id", lambda _, i: F.get("rated_since", i) <= F.col("message_id"))
-    chosen = evaluate_once(scorer.options(messages, materialize(known)), scorer.first_except(so_far))
-
     depth = scorer.params.recent_count - 1
-    recent = F.collect_list(F.struct("product_id", "rating"))
-    pasts = messages.skew.look_back(
-        sent, "user_id", ["message_id"], depth, lambda past: recent.over(past.rowsBetween(-depth, 0)).alias("recents")
-    )
-    both = chosen.join(pasts.select("message_id", "recents").hint("merge"), "message_id")
-    return scorer.scores(both, "message_id", messages.count).select("message_id", "candidate_id", "score")
+
+    def last_of(past: WindowSpec) -> Column:
+        return F.collect_list(F.struct("product_id", "rating")).over(past.rowsBetween(-depth, 0)).alias("recents")
+
+    def with_past(some: Requests) -> DataFrame:
+        return some.skew.look_back(some.rows, "user_id", ["message_id"], depth, last_of)
+
+    chosen = scorer.choose(messages, known, with_past, so_far).drop("rating")
+    if scorer.uses_blocks(messages.count):
+        scored = scorer.scores_in_blocks(chosen, "message_id")
+    else:
+        scored = scorer.scores(chosen, "message_id", messages.count)
+    return scored.select("message_id", "candidate_id", "score")
 
 
 def lists_from_history(scorer: LiveScorer, history: DataFrame) -> DataFrame:
@@ -102,8 +102,8 @@ def hidden_rating_trials(scorer: LiveScorer, history: DataFrame) -> DataFrame:
         )
     )
     requests = after_newest_rating(users.where(F.size("recents") > 0))
-    remaining = usable(history).join(requests.rows.select("rating_id"), "rating_id", "left_anti")
-    lists = scorer.user_lists(requests, materialize(remaining.select(*PAIR)))
+    remaining = F.filter("rated_product_id", lambda _, i: F.get("rated_rating_id", i) != F.col("rating_id"))
+    lists = scorer.user_lists(requests, usable(history).select(*PAIR, "rating_id"), rated_ids=remaining)
     hit = F.array_contains("recs.product_id", F.col("hidden_product_id"))
     return lists.select("user_id", "hidden_product_id", F.size("recs").alias("list_size"), hit.alias("hit"))
 
