@@ -27,8 +27,9 @@ def scratch_store(spark: SparkSession, data_dir: str) -> Store:
 
 
 def document_files(spark: SparkSession) -> Connector:
-    """JSON files in a scratch folder, which stand in for the shop's document database."""
-    return Connector("json", {"path": (scratch_folder(spark, "documents") / "{collection}").path})
+    """Compressed JSON files in a scratch folder, which stand in for the shop's document database."""
+    folder = scratch_folder(spark, "documents") / "{collection}"
+    return Connector("json", {"path": folder.path, "compression": "gzip"})
 
 
 def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
