@@ -17,6 +17,7 @@ from shelfrank.plans.limits import VECTOR_BLOCK_ROWS
 from shelfrank.plans.parallel import side_by_side
 from shelfrank.plans.ranking import sorted_list, top_rows
 from shelfrank.plans.shaping import spread
+from shelfrank.plans.skew import Skew
 from shelfrank.plans.workspace import materialize, materialize_measured
 
 
@@ -81,8 +82,12 @@ def _against_one_block(queries: DataFrame, targets: DataFrame, rule: Rule, exclu
     if excluded is not None:
         # Only held targets matter, which bounds each set by the size of the block.
         held_ids = F.broadcast(targets.select(F.col("id").alias("target_id")))
-        barred = excluded.join(held_ids, "target_id", "left_semi").distinct()
-        queries = queries.join(barred.groupBy("id").agg(F.collect_list("target_id").alias("excluded")), "id", "left")
+        barred, skew = excluded.join(held_ids, "target_id", "left_semi"), Skew.of(excluded, "id")
+        if skew.has_hot("id"):
+            barred = barred.where(~skew.is_hot("id")).union(barred.where(skew.is_hot("id")).distinct())
+        # Few of a query's pairs lie in one input split, so grouping them before the shuffle would only add a sort.
+        sets = barred.repartition("id").groupBy("id").agg(F.collect_set("target_id").alias("excluded"))
+        queries = queries.join(sets, "id", "left")
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = Block(*shared.value, rule)
