@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfrank.operators.history import last_ratings, rated_pairs, usable
+from shelfrank.operators.history import rated_pairs, usable
 from shelfrank.operators.matrix import similarity_to
-from shelfrank.operators.recents import as_recents, cached_recents, recents_in_order
+from shelfrank.operators.recents import cached_recents
 from shelfrank.operators.requests import Requests
 from shelfrank.operators.scoring import LiveScorer, best_first, per_request, recents_from
+from shelfrank.operators.user_histories import user_histories
 from shelfrank.plans.ranking import unnest
 from shelfrank.tables import PAIR
 
@@ -37,7 +38,7 @@ def scores_of_messages(scorer: LiveScorer, messages: Requests, history: DataFram
 def outcomes_of_messages(scorer: LiveScorer, messages: Requests, history: DataFrame, cache: DataFrame) -> DataFrame:
     """One row per message with its ``n_candidates``, its ``list_size`` and the ``outcome`` that explains them."""
     chosen = scorer.choose(messages, _rated_by(messages, history), recents_from(_recents_of(scorer, messages, cache)))
-    chosen = chosen.select("message_id", *PAIR, "recents", "candidate_ids", F.isnotnull("recents").alias("has_recents"))
+    chosen = chosen.drop("rating").withColumn("has_recents", F.isnotnull("recents"))
     outcome = (
         F.when(F.isnull("candidate_ids"), "no_similar_products")
         .when(F.size("candidate_ids") == 0, "all_rated")
@@ -85,25 +86,25 @@ def scores_as_of_arrival(scorer: LiveScorer, messages: Requests, history: DataFr
 
 def lists_from_history(scorer: LiveScorer, history: DataFrame) -> DataFrame:
     """``recs`` for every user, as if the user's last stored rating had just arrived."""
-    users = as_recents(last_ratings(history, scorer.params.recent_count))
+    users = user_histories(history, scorer.params.recent_count).select("user_id", "recents", "rated_product_id")
     return scorer.user_lists(after_newest_rating(users), rated_pairs(history))
 
 
 def hidden_rating_trials(scorer: LiveScorer, history: DataFrame) -> DataFrame:
     """For each user with two ratings or more: would the list before the last one have held its product?"""
     count = scorer.params.recent_count
-    users = (
-        last_ratings(history, count + 1)
-        .groupBy("user_id")
-        .agg(
-            F.min_by("rating_id", "list_pos").alias("rating_id"),
-            F.min_by("product_id", "list_pos").alias("hidden_product_id"),
-            F.slice(recents_in_order(), 2, count).alias("recents"),
-        )
+    remaining = F.filter("rated_product_id", lambda _, i: F.get("rated_rating_id", i) != F.col("rating_id"))
+    users = user_histories(usable(history), count + 1).select(
+        "user_id",
+        "rating_id",
+        F.get("recents", 0)["product_id"].alias("hidden_product_id"),
+        F.slice("recents", 2, count).alias("recents"),
+        remaining.alias("rated_product_id"),
     )
     requests = after_newest_rating(users.where(F.size("recents") > 0))
-    remaining = F.filter("rated_product_id", lambda _, i: F.get("rated_rating_id", i) != F.col("rating_id"))
-    lists = scorer.user_lists(requests, usable(history).select(*PAIR, "rating_id"), rated_ids=remaining)
+    # Only the rows that are looked up for a busy user still hold the hidden one.
+    rated_ids = F.when(F.isnull("rated_rating_id"), F.col("rated_product_id")).otherwise(remaining)
+    lists = scorer.user_lists(requests, usable(history).select(*PAIR, "rating_id"), rated_ids=rated_ids)
     hit = F.array_contains("recs.product_id", F.col("hidden_product_id"))
     return lists.select("user_id", "hidden_product_id", F.size("recs").alias("list_size"), hit.alias("hit"))
 

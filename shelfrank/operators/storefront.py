@@ -1,15 +1,25 @@
 """Lists that the shop can display: only listed products, with their details, and one list for every user."""
 
+from collections.abc import Iterator
+from functools import reduce
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.config import LIST_SIZE
+from shelfrank.operators.arrays import slices_of
 from shelfrank.operators.catalog import current_listings
 from shelfrank.operators.model import FactorModel
+from shelfrank.plans.limits import parcel_rows
+from shelfrank.plans.parcels import block_count, blocks_by_key, pass_by_blocks
 from shelfrank.plans.ranking import sorted_list, top_list, unnest
 from shelfrank.plans.skew import Skew
 from shelfrank.plans.workspace import materialize, materialize_measured
 
+_ROWS_AT_ONCE = 4096
+
 
 def known_users(*tables: DataFrame) -> DataFrame:
     """The distinct users of several tables."""
@@ -33,24 +43,47 @@ def shop_lists(
     ``popular`` products, which have no score. ``origin`` says which. Short lists are not filled up.
     """
     listed = products.select("product_id").distinct()
-    tastes, live = model.users, None
+    written = {}
     if live_recs is not None:
-        live = materialize(_listed_only(live_recs, listed))
-        users, tastes = (table.join(live, "user_id", "left_anti") for table in (users, tastes))
+        live, _ = written["live"] = materialize_measured(_listed_only(live_recs, listed))
+        users = users.join(live, "user_id", "left_anti")
 
+    # Only ids are joined to tell who still lacks a list, so the lists themselves are not shuffled by user.
+    users = materialize(users)
+    tastes = model.users.join(users, "user_id", "left_semi")
     showable = FactorModel(tastes, model.products.join(listed, "product_id", "left_semi"), model.rank)
-    chosen = users.join(showable.top_products(size), "user_id", "left").select(
-        "user_id",
-        F.when(F.isnull("recs"), "popular").otherwise("model").alias("origin"),
-        F.coalesce("recs", _hot_list(ratings, listed, size).scalar()).alias("recs"),
-    )
-    if live is not None:
-        chosen = chosen.unionByName(live.withColumn("origin", F.lit("live")))
-
-    lists, seen = materialize_measured(chosen)
-    entries = unnest(lists, "recs")
-    details = current_listings(products, "product_name", "image_url")
-    return Skew.of(entries, "product_id", row_count=seen["rows"]).lookup(entries, details, "product_id")
+    predicted, _ = written["model"] = materialize_measured(showable.top_products(size))
+    others = users.join(predicted, "user_id", "left_anti").withColumn("recs", _hot_list(ratings, listed, size).scalar())
+    written["popular"] = materialize_measured(others)
+
+    lists = (rows.select("user_id", F.lit(origin).alias("origin"), "recs") for origin, (rows, _) in written.items())
+    entries = unnest(reduce(DataFrame.union, lists), "recs")
+    list_count = sum(seen["rows"] for _, seen in written.values())
+    skew = Skew.of(entries, "product_id", row_count=list_count)
+    return _with_details(entries, current_listings(products, "product_name", "image_url"), skew, list_count * size)
+
+
+def _with_details(entries: DataFrame, details: DataFrame, skew: Skew, row_count: int) -> DataFrame:
+    """Many entries travel packed to bounded blocks. They leave by product, so the repeated details compress well."""
+    spark = entries.sparkSession
+    if row_count <= parcel_rows(spark):
+        return skew.lookup(entries, details, "product_id")
+    entries = entries.select("product_id", *entries.drop("product_id").columns)
+    count = block_count(spark, row_count, parcel_rows(spark))
+    own, needed = blocks_by_key(entries, "product_id", skew.is_hot("product_id"), count)
+    schema = entries.join(details, "product_id").schema.toNullable().toDDL()
+    return pass_by_blocks(entries.select("*", own), details.select("*", needed), count, _add_details, schema)
+
+
+def _add_details(entries: pa.Table, passing: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
+    for details in passing:
+        places = pc.index_in(entries["product_id"], details["product_id"], skip_nulls=True)
+        found = entries.append_column("place", places).filter(pc.is_valid(places)).sort_by("place")
+        for some in slices_of(found.to_batches(), _ROWS_AT_ONCE):
+            rows = pa.table(some.drop_columns("place"))
+            for name in details.drop_columns("product_id").column_names:
+                rows = rows.append_column(name, details[name].take(some["place"]))
+            yield from rows.to_batches()
 
 
 def _listed_only(lists: DataFrame, listed: DataFrame) -> DataFrame:
