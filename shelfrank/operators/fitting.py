@@ -103,7 +103,8 @@ class Alternation:
         """Lay about ``row_count`` usable ratings out by user and by product, for any number of iterations."""
         layouts = (RatingBlocks.of(ratings, owner, row_count, skew).materialized for owner in PAIR)
         is_large = row_count > PARCEL_ROWS.of(ratings.sparkSession)
-        return cls(*side_by_side(ratings.sparkSession, *layouts), params, is_large)
+        # A large layout fills the cores alone, and its shuffle files can go before the other's are written.
+        return cls(*side_by_side(ratings.sparkSession, *layouts, at_once=1 if is_large else 2), params, is_large)
 
     def fit_users(self, products: DataFrame) -> DataFrame:
         """Every user's best vector, given the products'."""
