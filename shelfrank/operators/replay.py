@@ -9,6 +9,8 @@ from shelfrank.operators.recents import cached_recents
 from shelfrank.operators.requests import Requests
 from shelfrank.operators.scoring import LiveScorer, best_first, per_request, recents_from
 from shelfrank.operators.user_histories import user_histories
+from shelfrank.plans.joins import fits_broadcast
+from shelfrank.plans.lookup import IdSet
 from shelfrank.plans.ranking import unnest
 from shelfrank.tables import PAIR
 
@@ -115,7 +117,9 @@ def after_newest_rating(users: DataFrame, at_most: int | None = None) -> Request
 
 
 def _rated_by(messages: Requests, history: DataFrame) -> DataFrame:
-    return messages.users.narrow(rated_pairs(history))
+    """Users send many messages each, so they may be few enough to filter the history when the messages are not."""
+    users = messages.users if fits_broadcast(history.sparkSession, messages.count) else IdSet.of(messages.users.ids)
+    return users.narrow(rated_pairs(history))
 
 
 def _recents_of(scorer: LiveScorer, messages: Requests, cache: DataFrame) -> DataFrame:
