@@ -1,14 +1,17 @@
 """Exact matches, at any number of queries and targets."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelfrank.functions.numbers import at_nine_decimals
-from shelfrank.operators.arrays import directions_of, to_matrix
+from shelfrank.operators.arrays import directions_of, places_in, to_matrix
 from shelfrank.operators.search.block import MATCHES, Block, Rule
 from shelfrank.operators.search.cells import CellIndex, split_by_reach
 from shelfrank.operators.search.lanes import match_in_lanes
@@ -48,18 +51,26 @@ def _outermost_first(
     if outer.isEmpty():
         return _against_cells(queries, targets, count, rule, excluded)
 
-    def within_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            yield batch.filter(frame.needed_reach(to_matrix(batch["features"]), batch["bar"].to_numpy()) <= edge)
-
-    first = materialize(_against_one_block(queries, outer, rule, excluded))
-    raised = _with_bars_of(first, queries, rule)
-    unsettled, seen = materialize_measured(raised.mapInArrow(within_reach, raised.schema))
-    if not seen["rows"]:
+    schema = f"{MATCHES}, features array<double>, bar double"
+    no_rows = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+
+    def match_and_sift(block: Block, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """The lists, and after them the unsettled queries with their raised bars."""
+        lists = pa.concat_tables([no_rows, *map(pa.table, block.match(batch))], promote_options="default")
+        bars = np.maximum(batch["bar"].to_numpy(), _last_scores(lists, batch["id"], rule.limit))
+        raised = pa.table({"id": batch["id"], "features": batch["features"], "bar": bars})
+        within_reach = raised.filter(frame.needed_reach(to_matrix(batch["features"]), bars) <= edge)
+        yield from pa.concat_tables([lists, within_reach], promote_options="default").combine_chunks().to_batches()
+
+    both = _against_one_block(queries, outer, rule, excluded, match_and_sift, schema)
+    both, seen = materialize_measured(both, open=F.count("bar"))
+    first = both.where(F.isnull("bar")).select("id", "matches")
+    if not seen["open"]:
         return first
-    ids = broadcast_if_small(unsettled.select("id"), seen["rows"])
+    unsettled = both.where(F.isnotnull("bar")).drop("matches")
+    ids = broadcast_if_small(unsettled.select("id"), seen["open"])
     excluded = None if excluded is None else excluded.join(ids, "id", "left_semi")
-    further = _against_cells(spread(unsettled, "id", row_count=seen["rows"]), inner, inner.count(), rule, excluded)
+    further = _against_cells(spread(unsettled, "id", row_count=seen["open"]), inner, inner.count(), rule, excluded)
     return first.join(ids, "id", "left_anti").union(_best_of(first.join(ids, "id", "left_semi").union(further), rule))
 
 
@@ -76,7 +87,14 @@ def _against_cells(
     return _through_cells(queries, index, rule, excluded)
 
 
-def _against_one_block(queries: DataFrame, targets: DataFrame, rule: Rule, excluded: DataFrame | None) -> DataFrame:
+def _against_one_block(
+    queries: DataFrame,
+    targets: DataFrame,
+    rule: Rule,
+    excluded: DataFrame | None,
+    step: Callable[[Block, pa.RecordBatch], Iterator[pa.RecordBatch]] = Block.match,
+    schema: str = MATCHES,
+) -> DataFrame:
     """The targets were counted and are few: every task gets them all and finishes its queries alone."""
     held = targets.toArrow()
     shared = queries.sparkSession.sparkContext.broadcast((held["id"].to_numpy(), to_matrix(held["features"])))
@@ -92,10 +110,10 @@ def _against_one_block(queries: DataFrame, targets: DataFrame, rule: Rule, exclu
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = Block(*shared.value, rule)
-        for batch in batches:
-            yield from block.match(batch)
+        for batch in filter(len, batches):
+            yield from step(block, batch)
 
-    return queries.mapInArrow(match, MATCHES)
+    return queries.mapInArrow(match, schema)
 
 
 def _through_cells(queries: DataFrame, index: CellIndex, rule: Rule, excluded: DataFrame | None) -> DataFrame:
@@ -135,6 +153,13 @@ def _with_bars_of(lists: DataFrame, queries: DataFrame, rule: Rule) -> DataFrame
     return queries.join(bars, "id", "left").select("id", "features", F.greatest("to_beat", "bar").alias("bar"))
 
 
+def _last_scores(lists: pa.Table, ids: pa.Array, limit: int) -> np.ndarray:
+    """The last score of each id's list if that is full, and else minus infinity."""
+    full = lists.filter(pc.equal(pc.list_value_length(lists["matches"]), limit))
+    scores = pc.struct_field(pc.list_flatten(full["matches"]), "score").to_numpy()[limit - 1 :: limit]
+    return np.append(scores, -np.inf)[places_in(full["id"], ids)]
+
+
 def _best_of(partial: DataFrame, rule: Rule) -> DataFrame:
     order = [-(at_nine_decimals("match.score") if rule.cosine else F.col("match.score")), F.col("match.id")]
     best = top_rows(partial.select("id", F.explode("matches").alias("match")), ["id"], order, rule.limit)
